@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import documents
-from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.logs import OK
 from tillhouse.operators.timeline import Timeline
 from tillhouse.sources.files import materialize
@@ -106,13 +105,11 @@ def latest_by_id(rows: DataFrame) -> DataFrame:
 def value_runs(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame:
     """Keep the rows at which a key's `value` changes, null being equal to null.
 
-    Each gains `run_no`, counting from 1, and `next`, the row that ends its run.
+    Each gains `next`, the row that ends its run.
     """
     order = list(timeline.order)
     compared = timeline.earlier(materialize(rows), before=(F.max, F.struct(*order, value)))
     changed = F.col("before").isNull() | ~F.col("before")[value].eqNullSafe(F.col(value))
     starts = materialize(compared.where(changed).drop("before"))
     details = [name for name in rows.columns if name not in (*timeline.keys, *order)]
-    numbered = timeline.earlier(starts, run_no=(F.sum, F.lit(1)))
-    ended = timeline.later(numbered, next=(F.min, F.struct(*order, *details)))
-    return ended.withColumn("run_no", or_zero("run_no") + 1)
+    return timeline.later(starts, next=(F.min, F.struct(*order, *details)))

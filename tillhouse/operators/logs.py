@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +55,16 @@ def arrival_day() -> Column:
     return times.day_of(F.unix_millis("received_at"))
 
 
+def arrived_on(messages: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The raw messages that arrived on the given days."""
+    if not days:
+        return messages.limit(0)
+    # The range is what lets the scan skip the files of other days.
+    start = F.timestamp_millis(F.lit(times.midnight_ms(min(days))))
+    end = F.timestamp_millis(F.lit(times.midnight_ms(max(days)) + times.DAY_MS))
+    return messages.where(F.col("received_at").between(start, end) & arrival_day().isin(list(days)))
+
+
 def is_start(doc: Column) -> Column:
     """Whether a message reports an app launch, which rules out page and display records."""
     return documents.is_object(doc, "$.start")

@@ -57,6 +57,11 @@ def date_and_hour(written: Column) -> dict[str, Column]:
     return {"create_date": written.substr(1, 10), "create_hour": written.substr(12, 2)}
 
 
+def id_block(name: str) -> Column:
+    """The block of 1,024 neighbouring ids that an id lies in; as a group key it bounds id sets."""
+    return F.shiftright(name, 10)
+
+
 def interval_join(
     few: DataFrame, many: DataFrame, key: str, lag: tuple[int, int], spread: int = 1
 ) -> DataFrame:

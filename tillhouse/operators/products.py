@@ -25,10 +25,9 @@ ACTION_TOPICS = ("favor", "cart", "refund", "comment")
 _DISTINCT_ORDERS = ("order_ct", "paid_order_ct", "refund_order_ct")
 
 
-def clicked_sku(prefix: str = "") -> Column:
-    """The SKU that a product page shows, else null; `prefix` leads to the page's fields."""
-    is_detail = F.col(f"{prefix}page_id") == DETAIL_PAGE
-    return F.when(is_detail, numeric_id(F.col(f"{prefix}item")))
+def clicked_sku() -> Column:
+    """The SKU that a flattened page event shows as a product page, else null."""
+    return F.when(F.col("page_id") == DETAIL_PAGE, numeric_id(F.col("item")))
 
 
 def clicks(flat_pages: DataFrame) -> DataFrame:

@@ -42,9 +42,10 @@ def price_history(messages: DataFrame) -> DataFrame:
         .dropna(subset="id")
         .select(F.col("id").alias("sku_id"), "seq", "price", "received_at")
     )
-    return changes.value_runs(prices, _SKU_TIMELINE, "price").select(
+    versions = changes.value_runs(prices, _SKU_TIMELINE, "price")
+    return _SKU_TIMELINE.numbered(versions, "version_no").select(
         "sku_id",
-        F.col("run_no").alias("version_no"),
+        "version_no",
         "price",
         F.col("seq").alias("from_seq"),
         F.col("received_at").alias("valid_from"),

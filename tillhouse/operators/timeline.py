@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.sources.tables import cached
 
 SLICE_ROWS_SETTING = "spark.tillhouse.minSliceRows"
@@ -49,6 +50,11 @@ class Timeline:
         """
         return self._scan(rows, results, F.desc)
 
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's 1-based position within its key."""
+        counted = self.earlier(rows, **{name: (F.sum, F.lit(1))})
+        return counted.withColumn(name, or_zero(name) + 1)
+
     def slices(self, rows: DataFrame) -> Column | None:
         """A number that rises along each large key and is null for the others.
 

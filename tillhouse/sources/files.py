@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Streaming jobs number their batches; a backfill into the same place names its own.
+BatchId = int | str
+
 
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -23,6 +26,11 @@ def folder_name(name: str) -> str:
     return re.sub(r"^_|[^A-Za-z0-9_]", lambda found: f"-{ord(found[0]):x}-", name) or "-"
 
 
+def batch_folder(path: str, batch_id: BatchId) -> str:
+    """The subfolder for one batch of a topic or table."""
+    return f"{path}/batch-{batch_id:0>10}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, located = _locate(spark, path)

@@ -39,6 +39,11 @@ class Database:
             format="jdbc", mode=mode, numPartitions=self.connections, **settings, **options
         )
 
+    def create_table(self, spark: SparkSession, table: str, schema: StructType, types: str) -> None:
+        """Create an empty table unless it exists; `types` overrides the types of some columns."""
+        nothing = spark.range(0, numPartitions=1).drop("id").to(schema)
+        self.write(nothing, table, mode="ignore", createTableColumnTypes=types)
+
 
 def default_database(spark: SparkSession) -> Database:
     """The database that the session names; in local mode, else a new one inside Spark's JVM."""

@@ -40,16 +40,16 @@ def replace_days(rows: DataFrame, path: str, *day_columns: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
-def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table written by `replace_days`; filters on the day skip whole folders."""
+def read_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that may be empty or split into folders, which filters then skip."""
     files.make_folder(spark, path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
     """Write a new table and return its stored content; fails if the path is taken."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(folders_by) or None)
+    return read_folders(rows.sparkSession, path, rows.schema)
 
 
 @dataclass(frozen=True)
@@ -59,18 +59,15 @@ class AppendTable:
     path: str
     schema: StructType
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:010d}"
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: files.BatchId) -> None:
         """Store the table's columns of a batch, unless that batch is there already."""
         write = rows.to(self.schema).write.parquet
-        files.create_once(rows.sparkSession, self._folder(batch_id), write)
+        files.create_once(rows.sparkSession, files.batch_folder(self.path, batch_id), write)
 
-    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, batch_id: files.BatchId | None = None) -> DataFrame:
         """All rows, or those of one batch."""
         files.make_folder(spark, self.path)
-        path = self.path if batch_id is None else self._folder(batch_id)
+        path = self.path if batch_id is None else files.batch_folder(self.path, batch_id)
         return spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:

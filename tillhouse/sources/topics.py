@@ -58,11 +58,11 @@ class Topic(ABC):
         """Stream typed records."""
 
     @abstractmethod
-    def forward(self, messages: DataFrame, batch_id: int) -> None:
+    def forward(self, messages: DataFrame, batch_id: files.BatchId) -> None:
         """Append one batch of raw messages unchanged."""
 
     @abstractmethod
-    def publish(self, rows: DataFrame, batch_id: int) -> None:
+    def publish(self, rows: DataFrame, batch_id: files.BatchId) -> None:
         """Append one batch of rows as JSON records."""
 
 
@@ -70,7 +70,7 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A folder with one subfolder per batch: JSON lines for records, Parquet for raw messages.
 
-    It has one writer. A batch appears whole and only once, however often it is written.
+    One job writes it. A batch appears whole and only once, however often it is written.
     """
 
     path: str
@@ -108,8 +108,8 @@ class FolderTopic(Topic):
         files.make_folder(spark, self.path)
         return decode(spark.read.text(self.path, recursiveFileLookup=True), schema).drop(RECORD)
 
-    def _batch(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:010d}"
+    def _batch(self, batch_id: files.BatchId) -> str:
+        return files.batch_folder(self.path, batch_id)
 
 
 @dataclass(frozen=True)

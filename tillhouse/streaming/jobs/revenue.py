@@ -30,8 +30,6 @@ UNPAID_ORDER = record(
     deadline=MOMENT,
 )
 
-# Order ids are remembered in sets of at most 2 ** 10 neighbouring ids.
-_ID_BLOCK_BITS = 10
 _PAYMENT_TOTALS = {"payment_ct": LONG, "order_ct": LONG, "amount": MONEY_TOTAL}
 
 
@@ -93,7 +91,7 @@ def payment_summary(run: Run) -> list[Flow]:
         key=[*summary.key, "block"],
     )
     payments = orders.with_time(run.records(layout.PAYMENTS, schemas.PAYMENT))
-    payments = payments.withColumn("block", F.shiftright("order_id", _ID_BLOCK_BITS))
+    payments = payments.withColumn("block", orders.id_block("order_id"))
     totals = [
         F.count("*").alias("payment_ct"),
         F.size(F.collect_set("order_id")).alias("order_ct"),

@@ -247,16 +247,12 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 class Job:
     """A streaming job, the topics and tables that it reads and writes, and its live disorder."""
 
+    name: str
     flows: FlowBuilder
     reads: Sequence[str]
     writes: Sequence[str]
     disorder: str | None = None
 
-    @property
-    def name(self) -> str:
-        """The name of the job's command and checkpoint folder."""
-        return self.flows.__name__
-
     def start(self, spark: SparkSession, layout: Layout, settings: Settings) -> list[StreamingQuery]:
         """Start the job without waiting for it."""
         return Run(self, spark, layout, settings).start()
@@ -275,5 +271,5 @@ class Job:
 def job(
     reads: Sequence[str], writes: Sequence[str], disorder: str | None = None
 ) -> Callable[[FlowBuilder], Job]:
-    """Declare a function that sets up flows as a job."""
-    return lambda flows: Job(flows, reads, writes, disorder)
+    """Declare a function that sets up flows as a job, which also names its checkpoint folder."""
+    return lambda flows: Job(flows.__name__, flows, reads, writes, disorder)
