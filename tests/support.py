@@ -1,7 +1,10 @@
 """Helpers to build inputs and to compare Spark results with DuckDB's."""
 
+import json
 import os
 from collections import Counter
+from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -34,6 +37,42 @@ def write_history(data_dir, **tables):
     return str(data_dir)
 
 
+def view(seq, ts, mid="phone", after=None, page_id="home", item=None):
+    """A page event; without `after`, the page before it, it is an entry."""
+    page = {"page_id": page_id, "last_page_id": after, "item": item, "during_time": 10}
+    return {"seq": seq, "ts": ts, "common": {"mid": mid}, "page": page}
+
+
+def message(seq, document, received_at=datetime(2024, 2, 20, tzinfo=UTC)):
+    """A raw message holding a text as it is, or anything else as JSON."""
+    text = document if isinstance(document, str | None) else json.dumps(document)
+    return {"seq": seq, "received_at": received_at, "message": text}
+
+
+def change(seq, table, kind="insert", **data):
+    """A raw database change."""
+    return message(seq, {"database": "shop", "table": table, "type": kind, "data": data})
+
+
+def rule(seq, table, sink_type, sink_table, sink_columns, sink_pk=None, on="insert", op="insert"):
+    """A row of the routing rules' change feed."""
+    fields = (seq, op, table, on, sink_type, sink_table, sink_columns, sink_pk)
+    return dict(zip(stored.SCHEMAS["table_process"].names, fields))
+
+
+def values(rows, *columns):
+    """The sorted values of one column of a DataFrame, or tuples of several or all."""
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def json_records(folder):
+    """The records in a folder topic, read without Spark."""
+    parts = Path(folder).glob("batch-*/part-*")
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
 def run_sql(sql, data_dir):
     """The Arrow result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:

@@ -74,8 +74,10 @@ def raw_text(doc: Column, path: str = "$") -> Column:
 def plain_text(found: Column) -> Column:
     """Like `raw_text`, but a number written with an exponent also becomes a plain decimal."""
     as_sent = raw_text(found)
-    plain = raw_text(as_sent.try_cast("decimal(38,18)").cast("variant"))
-    return F.coalesce(F.when(F.schema_of_variant(found) == "DOUBLE", plain), as_sent)
+    decimals = [as_sent.try_cast(f"decimal(38,{scale})").cast("variant") for scale in (37, 18, 0)]
+    plain = raw_text(F.coalesce(*decimals))
+    is_exact = plain.try_cast("double") == as_sent.try_cast("double")
+    return F.when((F.schema_of_variant(found) == "DOUBLE") & is_exact, plain).otherwise(as_sent)
 
 
 def text(doc: Column, path: str) -> Column:

@@ -96,7 +96,8 @@ ROUTED = f"""{CHANGES},
     routed AS (
         SELECT *, array_to_string(kept, ',') AS fields,
                '{{' || array_to_string(
-                   [to_json(k) || ':' || coalesce(data -> k, 'null') FOR k IN kept], ',')
+                   [to_json(k) || ':' || regexp_replace(coalesce(data -> k, 'null'), '[.]0$', '')
+                    FOR k IN kept], ',')
                || '}}' AS payload
         FROM (SELECT *, list_sort([k FOR k IN json_keys(data)
                                    IF list_contains(string_split(sink_columns, ','), k)]) AS kept

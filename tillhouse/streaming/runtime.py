@@ -42,6 +42,9 @@ _MOUNTED_DEFAULTS = {
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
+# This rule drops the inputs that are empty in a batch, which can change the schema of the state.
+_EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
+_PRUNE_EMPTY_INPUTS = "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
 # Spark turns adaptive execution off for a stateful query, including the work done on its output.
 _BATCH_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -210,7 +213,7 @@ class Run:
             for flow in self.job.flows(self)
         ]
         # A query copies the session's settings as it starts, so they need only hold until then.
-        with _starting, configured(self.spark, self._unset_defaults()):
+        with _starting, configured(self.spark, self._query_settings()):
             return [writer.start() for writer in writers]
 
     @property
@@ -223,14 +226,16 @@ class Run:
         marks = self.spark.readStream.text(self._end_folder)
         return marks.select(F.col("value").cast("long").alias("ts"))
 
-    def _unset_defaults(self) -> dict[str, str]:
+    def _query_settings(self) -> dict[str, str]:
         defaults = dict(_QUERY_DEFAULTS)
         if files.is_mounted(self.spark, self.checkpoint):
             defaults |= _MOUNTED_DEFAULTS
         if files.runs_on_one_machine(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
             defaults["spark.sql.shuffle.partitions"] = str(cores)
-        return {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        excluded = [self.spark.conf.get(_EXCLUDED_RULES, None), _PRUNE_EMPTY_INPUTS]
+        return settings | {_EXCLUDED_RULES: ",".join(filter(None, excluded))}
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
