@@ -10,6 +10,8 @@ import random
 from datetime import UTC, datetime
 from decimal import Decimal
 
+from tests.support import message, rule
+
 MIDNIGHT_MS = 1_708_992_000_000
 DAY_MS = 86_400_000
 
@@ -28,26 +30,33 @@ TEXTS = [
 ]
 PAGES = ["home", "good_list", "good_detail", "good_detail", "cart", "trade", "payment", "?", None]
 GAPS_MS = [0, 0, 1, 700, 1_000, 4_999, 5_000, 59_999, 60_000, 1_800_000, 1_800_001]
-BAD_TIMES = [None, "", "2024-02-30 10:15:00", "2024-02-26T10:15:00", "2024-2-26 10:15:00", "0000-00-00 00:00:00"]
-BROKEN_MESSAGES = [None, "", "ping", "[]", "null", '{"ts":', '{"a":1} {"b":2}', '{"a":1},', "two\nlines"]
+BAD_TIMES = [None, "", "2024-02-30 10:15:00", "2024-02-26T10:15:00", "2024-2-26 10:15:00"]
+BROKEN_MESSAGES = [None, "", "ping", "[]", "null", '{"ts":', "{} {}", '{"a":1},', "two\nlines"]
+ODD_ENVELOPES = [{"data": {}}, {"data": []}, {"database": None}, {"type": "delete"}]
+ODD_LOG_PARTS = [{"start": {}}, {"start": None}, {"common": {"mid": 7}}, {"displays": "x"}]
+ACTION_TABLES = {
+    "favor": "favor_info",
+    "cart": "cart_info",
+    "refund": "order_refund_info",
+    "comment": "comment_info",
+}
 
 _ORDER_COLUMNS = "id,province_id,order_status,user_id,total_amount,feight_fee,create_time"
 _LINE_COLUMNS = "id,order_id,sku_id,sku_num,create_time,split_total_amount"
-_SKU_COLUMNS = "id,sku_name,price,spu_id,tm_id,category3_id"
 RULES = [
-    (1, "snapshot", "order_info", "insert", "kafka", "dwd_order_info", _ORDER_COLUMNS, "id"),
-    (2, "snapshot", "order_detail", "insert", "kafka", "dwd_order_detail", _LINE_COLUMNS, None),
-    (3, "snapshot", "payment_info", "insert", "kafka", "dwd_payment_info", "id,order_id,create_time", None),
-    (4, "snapshot", "cart_info", "insert", "kafka", "dwd_cart_info", " id,sku_id,create_time", None),
-    (5, "snapshot", "favor_info", "insert", "kafka", None, "id", None),
-    (6, "snapshot", "sku_info", "insert", "hbase", "dim_sku_info", _SKU_COLUMNS, None),
-    (7, "snapshot", "sku_info", "update", "hbase", "dim_sku_info", "id,price,note", None),
-    (8, "snapshot", "sku_attr", "update", "hbase", "../odd name", "sku_id,kind,Value,value, x", "sku_id,kind"),
-    (9, "snapshot", "comment_info", "insert", "clickhouse", "comments", "id", None),
-    (1001, "update", "comment_info", "insert", "kafka", "dwd_comment_info", "sku_id,appraise,create_time", None),
-    (1501, "delete", "cart_info", "insert", None, None, None, None),
-    (2001, "insert", "order_refund_info", "insert", "kafka", "dwd_order_refund_info", None, None),
-    (3001, "delete", "gift_card", "insert", "kafka", "dwd_gift_card", "id", None),
+    rule(1, "order_info", "kafka", "dwd_order_info", _ORDER_COLUMNS, "id"),
+    rule(2, "order_detail", "kafka", "dwd_order_detail", _LINE_COLUMNS),
+    rule(3, "payment_info", "kafka", "dwd_payment_info", "id,order_id,create_time"),
+    rule(4, "cart_info", "kafka", "dwd_cart_info", " id,sku_id,create_time"),
+    rule(5, "favor_info", "kafka", None, "id"),
+    rule(6, "sku_info", "hbase", "dim_sku_info", "id,sku_name,price,spu_id,tm_id,category3_id"),
+    rule(7, "sku_info", "hbase", "dim_sku_info", "id,price,note", on="update"),
+    rule(8, "sku_attr", "hbase", "../odd name", "sku_id,kind,Value,value, x", "sku_id,kind"),
+    rule(9, "comment_info", "clickhouse", "comments", "id"),
+    rule(1001, "comment_info", "kafka", "dwd_comment_info", "sku_id,appraise,create_time"),
+    rule(1501, "cart_info", None, None, None, op="delete"),
+    rule(2001, "order_refund_info", "kafka", "dwd_order_refund_info", None),
+    rule(3001, "gift_card", "kafka", "dwd_gift_card", "id", op="delete"),
 ]
 
 
@@ -119,103 +128,114 @@ class _Shop(random.Random):
         ids = {name: self.skewed(4) for name in ("spu_id", "tm_id", "category3_id")}
         return {"id": sku_id, "sku_name": self.choice(TEXTS), "price": self.money(), **ids}
 
+    def fact(self, row_id, order_ms, lags, **fields):
+        create_time = self.time(order_ms + 1000 * self.choice(lags))
+        return {"id": row_id, "create_time": create_time, **fields}
+
     def facts(self):
         orders, lines, payments, actions = [], [], [], []
         for order_id in range(1, 81):
             ms = MIDNIGHT_MS + self.choice([-DAY_MS, -5_000, -1_000, 0, 4_000, 5_000, 3_600_000])
-            user = {"user_id": self.skewed(12)}
-            orders.append(
-                {"id": order_id, "province_id": self.skewed(4), "create_time": self.time(ms), **user}
-                | {name: self.money() for name in ("total_amount", "original_total_amount", "feight_fee")}
-                | {"order_status": self.rarely("placed")}
-            )
+            head = {
+                "user_id": self.skewed(12),
+                "province_id": self.skewed(4),
+                "order_status": self.rarely("placed"),
+                "total_amount": self.money(),
+                "original_total_amount": self.money(),
+                "feight_fee": self.money(),
+            }
+            orders.append(self.fact(order_id, ms, [0], **head))
             for _ in range(60 if order_id == 1 else self.randint(0, 6)):
-                lag = self.choice([-301, -300, 0, 0, 0, 300, 301])
-                lines.append(
-                    {"id": len(lines), "order_id": self.rarely(order_id, 999, None)}
-                    | {"sku_id": self.skewed(9), "sku_num": self.rarely(2), "sku_name": self.rarely("x")}
-                    | {"create_time": self.time(ms + lag * 1000), "split_total_amount": self.money()}
-                )
+                line = {
+                    "order_id": self.rarely(order_id, 999, None),
+                    "sku_id": self.skewed(9),
+                    "sku_num": self.rarely(2),
+                    "sku_name": self.rarely("as purchased"),
+                    "split_total_amount": self.money(),
+                }
+                lines.append(self.fact(len(lines), ms, [-301, -300, 0, 0, 0, 300, 301], **line))
             for _ in range(self.randint(0, 2)):
-                lag = self.choice([-6, -5, 0, 60, 2_700, 2_701])
-                payments.append(
-                    {"id": len(payments), "order_id": self.rarely(order_id), "user_id": self.skewed(12)}
-                    | {"total_amount": self.money(), "payment_type": self.choice(["card", None])}
-                    | {"create_time": self.time(ms + lag * 1000)}
-                )
-            for topic in self.sample(["favor", "cart", "refund", "comment"], 3):
-                lag = self.choice([-86_401, -86_400, -1, 0, 1])
-                actions.append(
-                    {"id": order_id, "topic": topic, "sku_id": self.skewed(9), **user}
-                    | {"sku_num": self.rarely(3), "order_id": self.rarely(order_id)}
-                    | {"refund_amount": self.money(), "create_time": self.time(ms + lag * 1000)}
-                    | {"appraise": self.choice(["1201", "1204", "1205", " 1205", None])}
-                )
-        tables = {"order_info": orders, "order_detail": lines, "payment_info": payments, "sku_action": actions}
-        return {name: self.twice_at_times(rows) for name, rows in tables.items()}
+                paid = {
+                    "order_id": self.rarely(order_id),
+                    "user_id": self.skewed(12),
+                    "total_amount": self.money(),
+                    "payment_type": self.choice(["card", None]),
+                }
+                payments.append(self.fact(len(payments), ms, [-6, -5, 0, 60, 2700, 2701], **paid))
+            for topic in self.sample(list(ACTION_TABLES), 3):
+                action = {
+                    "topic": topic,
+                    "user_id": head["user_id"],
+                    "sku_id": self.skewed(9),
+                    "sku_num": self.rarely(3),
+                    "order_id": self.rarely(order_id),
+                    "refund_amount": self.money(),
+                    "appraise": self.choice(["1201", "1204", "1205", " 1205", None]),
+                }
+                actions.append(self.fact(order_id, ms, [-86_401, -86_400, -1, 0, 1], **action))
+        names = ["order_info", "order_detail", "payment_info", "sku_action"]
+        return dict(zip(names, map(self.twice_at_times, [orders, lines, payments, actions])))
 
     def changes(self, facts):
-        actions = {"favor": "favor_info", "cart": "cart_info", "refund": "order_refund_info", "comment": "comment_info"}
         rows = [
-            (actions.get(row.get("topic"), table), "insert", row)
+            (ACTION_TABLES.get(row.get("topic"), table), "insert", row)
             for table, rows in facts.items()
             for row in rows
         ]
         for _ in range(90):
             status = {"order_status": self.choice(["paid", "done", None]), "id": self.skewed(20)}
-            rows.append(("order_info", self.rarely("update", "delete"), status))
-            rows.append(("sku_info", self.choice(["bootstrap-insert", "update"]), self.sku(self.skewed(12))))
             attribute = {"sku_id": self.skewed(3), "kind": self.rarely("size", ""), "Value": "A"}
-            rows.append(("sku_attr", "update", attribute | {"value": self.choice([True, [1], {"a": 1}, None])}))
+            attribute["value"] = self.choice([True, [1], {"a": 1}, None])
+            sku = self.sku(self.skewed(12))
+            rows.append(("order_info", self.rarely("update", "delete"), status))
+            rows.append(("sku_info", self.choice(["bootstrap-insert", "update"]), sku))
+            rows.append(("sku_attr", "insert", attribute))
         self.shuffle(rows)
-        rows.insert(0, ("sku_info", "insert", self.sku(1)))
-        for table, kind, row in rows:
-            row = {key: self.rarely(value, str(value)) if type(value) is int else value for key, value in row.items()}
-            envelope = {"database": "shop", "table": table, "type": kind, "ts": self.randint(1, 30), "data": row}
-            yield envelope | self.rarely({}, {"data": {}}, {"data": []}, {"database": None}, {"type": "delete"})
-
-    def raw_topic(self, documents, arrival_ms):
+        for table, kind, row in [("sku_info", "insert", self.sku(1))] * 3 + rows:
+            quoted = {key: str(value) for key, value in row.items() if type(value) is int}
+            envelope = {"database": "shop", "table": table, "type": kind, "ts": self.randint(1, 30)}
+            envelope["data"] = row | self.rarely({}, quoted)
+            yield envelope | self.rarely({}, *ODD_ENVELOPES)
+
+    def app_messages(self):
+        for event in self.page_events():
+            event = event | self.rarely({}, {"ts": str(event["ts"])}, *ODD_LOG_PARTS)
+            yield event | self.rarely({}, {"unknown": {"deep": [1.5]}})
+
+    def raw_topic(self, documents, first_ms, every_ms):
+        layouts = [{"separators": (",", ":")}] * 3 + [{}, {"indent": 1}]
         rows = []
         for index, document in enumerate(documents):
-            text = json.dumps(document, default=float, ensure_ascii=self.random() < 0.2, indent=self.rarely(None, 1))
-            rows.append(
-                {
-                    "seq": 10 * (index + 1),
-                    "received_at": datetime.fromtimestamp(arrival_ms(index, document) / 1000, UTC),
-                    "message": self.rarely(text, *BROKEN_MESSAGES) if index else text,
-                }
-            )
+            escapes = self.random() < 0.2
+            text = json.dumps(document, default=float, ensure_ascii=escapes, **self.choice(layouts))
+            arrival = datetime.fromtimestamp((first_ms + index * every_ms) / 1000, UTC)
+            rows.append(message(10 * (index + 1), self.rarely(text, *BROKEN_MESSAGES), arrival))
         return rows
 
-    def app_message(self, event):
-        odd = [{"start": {}}, {"start": None}, {"ts": str(event["ts"])}, {"common": {"mid": 7}}, {"displays": "x"}]
-        return event | self.rarely({}, *odd) | self.rarely({}, {"unknown": {"deep": [1.5]}})
+    def base_dimensions(self):
+        return [
+            {"id": index, "dim": dim, "name": self.choice([f"{dim} {index}", "", None])}
+            for dim in ("province", "spu", "trademark", "category3")
+            for index in (1, 2, 3)
+        ]
 
 
 def tables(seed=7):
     """The rows of every stored table, by name."""
     shop = _Shop(seed)
     facts = shop.facts()
-    rule_fields = "seq op source_table operate_type sink_type sink_table sink_columns sink_pk".split()
     birthdays = ["2000-01-01", "2014-02-28", "2024-02-27", "2030-06-01", "2001-02-30", "", None]
     return {
         **facts,
         "page_log": [{"seq": 3 * index, **event} for index, event in enumerate(shop.page_events())],
-        "ods_log": shop.raw_topic(
-            map(shop.app_message, shop.page_events()),
-            lambda index, _: MIDNIGHT_MS - DAY_MS + index * 400_000,
-        ),
-        "ods_db": shop.raw_topic(shop.changes(facts), lambda index, _: MIDNIGHT_MS + index * 1000),
-        "table_process": [dict(zip(rule_fields, rule)) for rule in RULES],
+        "ods_log": shop.raw_topic(shop.app_messages(), MIDNIGHT_MS - DAY_MS, every_ms=400_000),
+        "ods_db": shop.raw_topic(shop.changes(facts), MIDNIGHT_MS, every_ms=1_000),
+        "table_process": RULES,
         "user_info": [
             {"id": index, "gender": shop.choice(["F", "f", "", None]), "birthday": birthday}
             for index, birthday in enumerate(birthdays, start=1)
         ],
         "sku_info": [shop.sku(sku_id) for sku_id in range(1, 9)],
-        "base_dim": [
-            {"id": index, "dim": dim, "name": shop.choice([f"{dim} {index}", "", None]), "iso_code": "ZZ"}
-            for dim in ("province", "spu", "trademark", "category3")
-            for index in (1, 2, 3)
-        ],
+        "base_dim": shop.base_dimensions(),
         "word_dict": [{"word": word} for word in WORDS],
     }

@@ -25,9 +25,9 @@ def dice():
 
 @pytest.mark.usefixtures("as_if_large")
 def test_sliced_timeline_equals_a_scan_of_each_key(spark, dice):
+    keys = [dice.choice(["hot", "hot", None, str(seq)]) for seq in range(300)]
     rows = [
-        (dice.choice(["hot", "hot", None, str(seq)]), dice.randint(-3, 3), seq, dice.choice([1, 5, None]))
-        for seq in range(300)
+        (key, dice.randint(-3, 3), seq, dice.choice([1, 5, None])) for seq, key in enumerate(keys)
     ]
     timeline = Timeline(["key"], ["ts", "seq"])
     table = spark.createDataFrame(rows, "key string, ts long, seq long, amount long")
@@ -97,7 +97,8 @@ def shopping(spark, dice):
     orders = [{1, *dice.sample(range(2, 25), dice.randint(0, 4))} for _ in range(60)]
     orders += [set(dice.sample(range(1, 25), size)) for size in (8, 9, 10, 11, 12, 12)]
     rows = [(number, sku) for number, skus in enumerate(orders) for sku in skus]
-    lines = spark.createDataFrame([*rows, *rows[:9], (None, 1), (1, None)], "order_id long, sku_id long")
+    rows += [*rows[:9], (None, 1), (1, None)]
+    lines = spark.createDataFrame(rows, "order_id long, sku_id long")
     return orders, baskets.basket_items(lines)
 
 
@@ -139,7 +140,8 @@ def test_bundles_of_any_size_are_exact(shopping, chunk_skus):
 def test_components_join_long_chains_and_stars(spark):
     chain = [(node, node + 1) for node in range(400)]
     star = [(1_000, leaf) for leaf in range(1_001, 1_300)]
-    edges = spark.createDataFrame([*chain, *star, *star, (-5, -6), (9_999, 9_999)], "source long, target long")
+    pairs = [*chain, *star, *star, (-5, -6), (9_999, 9_999)]
+    edges = spark.createDataFrame(pairs, "source long, target long")
     members = defaultdict(list)
     for node, component in values(graphs.connected_components(edges)):
         members[component].append(node)
@@ -148,8 +150,10 @@ def test_components_join_long_chains_and_stars(spark):
 
 def test_pagerank_equals_power_iteration(spark, dice):
     size = 30
-    weights = Counter((dice.randrange(20), dice.choice([0, dice.randrange(25)])) for _ in range(150))
-    edges = [(*pair, weight) for pair, weight in weights.items()] + [(n, None, 1) for n in range(size)]
+    targets = [dice.choice([0, dice.randrange(25)]) for _ in range(150)]
+    weights = Counter((dice.randrange(20), target) for target in targets)
+    edges = [(*pair, weight) for pair, weight in weights.items()]
+    edges += [(node, None, 1) for node in range(size)]
     moves = np.zeros((size, size))
     for pair, weight in weights.items():
         moves[pair] = weight
@@ -171,7 +175,8 @@ def test_communities_are_not_merged_by_a_hub(spark):
 
 def test_neighbours_found_in_blocks_are_nearly_all_the_true_ones(spark):
     generator = np.random.default_rng(3)
-    points = generator.normal(size=(40, 16)).repeat(50, axis=0) + generator.normal(size=(2_000, 16)) / 4
+    centres = generator.normal(size=(40, 16)).repeat(50, axis=0)
+    points = centres + generator.normal(size=(2_000, 16)) / 4
     vectors = spark.createDataFrame(enumerate(points.tolist()), "id long, vector array<double>")
     found = values(nearest_neighbours(vectors, 5, block_rows=200), "id", "neighbour")
 

@@ -8,14 +8,19 @@ from tillhouse.cli import build_parser, main
 from tillhouse.plans import replays_sql
 from tillhouse.sources import jdbc
 
+PROVINCE_TABLE = """
+    stt VARCHAR(19), edt VARCHAR(19), ts BIGINT, order_amount DECIMAL(31,2), order_count BIGINT,
+    province_id BIGINT, province_name CLOB, area_code CLOB, iso_code CLOB, iso_3166_2 CLOB"""
+
 
 def test_group_of_jobs_runs_from_named_inputs_into_a_database(spark, small_dir, tmp_path):
     database = jdbc.default_database(spark)
-    database.create_table(spark, "province_stats", schemas.PROVINCE_STATS, "stt VARCHAR(19)")
-    inputs = [f"--input={name}={small_dir}/{name}.parquet" for name in ("ods_db", "table_process", "base_dim")]
-    places = [f"--output={tmp_path}/out", f"--checkpoint={tmp_path}/state", f"--database={database.url}"]
-    main(["run", "trade", *inputs, *places, "--mode=final", "--disorder=30 days", "--as-of=2024-03-01"])
-    # The embedded database has decimals of 31 digits at most.
+    database.create_table(spark, "province_stats", PROVINCE_TABLE)
+    tables = ("ods_db", "table_process", "base_dim")
+    inputs = [f"--input={name}={small_dir}/{name}.parquet" for name in tables]
+    places = [f"--output={tmp_path}/out", f"--checkpoint={tmp_path}/state"]
+    options = ["--mode=final", "--disorder=30 days", "--as-of=2024-03-01"]
+    main(["run", "trade", *inputs, *places, *options, f"--database={database.url}"])
     stored = database.read(spark, "province_stats").to(schemas.PROVINCE_STATS)
     assert_same_as_sql(stored, replays_sql.PROVINCE_STATS_FROM_RAW, small_dir)
 

@@ -53,7 +53,7 @@ def result(plan, spark, data_dir):
 
 def area_under_curve(outcomes, scores):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / negatives
 
 
 @pytest.mark.parametrize("plan", ESTIMATES, ids=lambda plan: plan.__name__)
@@ -75,7 +75,8 @@ def test_visitor_estimates_are_within_five_percent(spark, data_dir):
 
 def test_audience_overlap_holds_beyond_the_size_of_a_sketch(spark, tmp_path):
     audiences = {1: range(60_000), 2: range(40_000, 90_000), 3: range(3), 4: [""]}
-    clicks = [(sku, str(mid)) for sku, mids in audiences.items() for mid in mids] + [(5, "x"), (1, None)]
+    clicks = [(sku, str(mid)) for sku, mids in audiences.items() for mid in mids]
+    clicks += [(5, "x"), (1, None)]
     history = write_history(
         tmp_path,
         page_log=[view(0, None, mid, page_id="good_detail", item=str(sku)) for sku, mid in clicks],
@@ -109,7 +110,8 @@ def test_hot_skus_are_all_found_and_closely_counted(spark, data_dir):
         f"""WITH {DISPLAYS}
             SELECT {day("ts")} AS dt, {numeric("item")} AS sku_id, count(*) AS n,
                    (sum(count(*)) OVER (PARTITION BY dt))::BIGINT AS whole
-            FROM displays WHERE item_type = 'sku_id' AND sku_id NOTNULL AND ts NOTNULL GROUP BY 1, 2""",
+            FROM displays WHERE item_type = 'sku_id' AND sku_id NOTNULL AND ts NOTNULL
+            GROUP BY 1, 2""",
         data_dir,
     )
     both = exact.merge(result(replays.hot_skus, spark, data_dir), "outer", validate="1:1")
@@ -121,7 +123,8 @@ def test_hot_skus_are_all_found_and_closely_counted(spark, data_dir):
 
 def test_click_model_scores_every_later_impression(spark, data_dir, large_dir):
     scored = propensity.click_model(spark, data_dir)
-    later = f"WITH {IMPRESSIONS} SELECT seq, slot, sku_id, clicked FROM impressions WHERE ts >= {CUT_MS}"
+    later = f"""WITH {IMPRESSIONS}
+        SELECT seq, slot, sku_id, clicked FROM impressions WHERE ts >= {CUT_MS}"""
     assert_same_as_sql(scored.drop("probability"), later, data_dir)
     found = scored.toPandas()
     assert found.probability.between(0, 1).all()
@@ -133,7 +136,8 @@ def test_click_model_scores_every_later_impression(spark, data_dir, large_dir):
 def test_payment_model_scores_every_later_order(spark, data_dir, large_dir):
     scored = propensity.payment_model(spark, data_dir)
     later = f"""WITH {TIMED_ORDERS}
-        SELECT id AS order_id, id NOT IN (SELECT order_id FROM ({replays_sql.UNPAID_ORDERS})) AS paid
+        SELECT id AS order_id,
+               id NOT IN (SELECT order_id FROM ({replays_sql.UNPAID_ORDERS})) AS paid
         FROM timed_orders WHERE ts >= {CUT_MS}"""
     assert_same_as_sql(scored.drop("probability"), later, data_dir)
     found = scored.toPandas()
@@ -213,7 +217,8 @@ def test_forecast_beats_each_provinces_mean(spark, data_dir, large_dir):
     history = placed[placed.ts < CUT_MS].province_id.value_counts()
     found = result(demand.demand_forecast, spark, data_dir)
     assert found.province_id.value_counts().to_dict() == dict.fromkeys(history.index, 72)
-    assert found.actual_ct.sum() == (placed.province_id.isin(history.index) & (placed.ts >= CUT_MS)).sum()
+    later = placed[placed.ts >= CUT_MS]
+    assert found.actual_ct.sum() == later.province_id.isin(history.index).sum()
     assert (found.forecast >= 0).all()
     if data_dir == large_dir:
         mean = found.province_id.map(history) / (11 * 24)
@@ -228,7 +233,8 @@ def test_categories_of_held_out_skus_are_mostly_right(spark, sample_dir):
 
 def test_category_ignores_case_and_falls_back_on_the_commonest(spark, tmp_path):
     skus = [(1, "red 手机", 7), (2, "red cup", 8), (3, "blue cup", 8), (5, "RED 手机", 8)]
-    skus += [(6, "Red 手机", None), (7, "unheard of", None), (8, "…", None), (9, "", None), (10, None, 7)]
+    skus += [(6, "Red 手机", None), (7, "unheard of", None), (8, "…", None)]
+    skus += [(9, "", None), (10, None, 7)]
     history = write_history(
         tmp_path,
         sku_info=[dict(zip(("id", "sku_name", "category3_id"), sku)) for sku in skus],

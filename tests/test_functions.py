@@ -75,7 +75,8 @@ def test_json_values_convert_by_value(check):
         return lambda text: documents.typed(F.parse_json(text), "$", kind)
 
     no_number = dict.fromkeys(['"x"', '""', "true", "null", "[1]", "{}", "1" * 20])
-    check(as_type(schemas.LONG), {"7": 7, '"7"': 7, '"-7"': -7, "7.5": None, '" 7"': None, **no_number})
+    whole = {"7": 7, '"7"': 7, '"-7"': -7, "7.5": None, '" 7"': None}
+    check(as_type(schemas.LONG), whole | no_number)
     cents = "12345678901234567.89"
     check(as_type(schemas.MONEY), {cents: Decimal(cents), '"1.5"': Decimal("1.50"), **no_number})
     check(as_type(schemas.TEXT), {"7": "7", '""': "", '"\\u00e9"': "é", '"{}"': "{}", "{}": None})

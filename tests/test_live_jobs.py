@@ -120,7 +120,10 @@ def test_split_keeps_records_whole_and_flattens_displays(bench):
         {**page["displays"][0], **context, "_slot": 1},
         {**context, "_slot": 2},
     ]
-    assert bench.rejected(logs.log_split) == [(2, "malformed", "ping"), (3, "no_device", '{"ts": 1}')]
+    assert bench.rejected(logs.log_split) == [
+        (2, "malformed", "ping"),
+        (3, "no_device", '{"ts": 1}'),
+    ]
 
 
 def test_split_remembers_devices_across_a_restart(bench):
@@ -189,7 +192,8 @@ def test_rule_edits_apply_without_a_restart(bench):
         bench.send(layout.RULES, rule(1, "shirt", "kafka", "shirts", "id"))
         bench.send(layout.RAW_CHANGES, change(2, "shirt", id=1, size="S"), message(3, "{"))
         bench.send(layout.RULES, rule(4, "shirt", "hbase", "dim_shirt", "id,size,fit"))
-        bench.send(layout.RAW_CHANGES, change(5, "shirt", id=2, size="M"), change(6, "shirt", fit=1))
+        bench.send(layout.RAW_CHANGES, change(5, "shirt", id=2, size="M"))
+        bench.send(layout.RAW_CHANGES, change(6, "shirt", fit=1))
         bench.send(layout.RULES, rule(7, "shirt", "hbase", "dim_shirt", "id,fit,colour"))
         bench.send(layout.RAW_CHANGES, change(8, "shirt", id="2", size="L", fit=1e20, colour="red"))
     assert bench.topic("shirts") == [{"id": 1}]

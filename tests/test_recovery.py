@@ -11,7 +11,7 @@ from tests.support import assert_same_as_sql, values
 from tillhouse.plans import layers_sql, replays, replays_sql
 from tillhouse.session import configured
 from tillhouse.streaming import layout, warehouse
-from tillhouse.streaming.jobs import revenue
+from tillhouse.streaming.jobs import monitors, revenue
 from tillhouse.streaming.runtime import Flow, Mode
 
 PARTS = 3
@@ -108,6 +108,15 @@ def test_hot_sku_sketch_survives_restarts(spark, awkward_dir, request):
     assert values(replays.hot_skus(spark, awkward_dir)) == undisturbed != []
 
 
+def test_stop_between_the_last_input_and_the_closing_batch_loses_nothing(spark, awkward_dir):
+    with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        where = replays.replay(spark, awkward_dir, monitors.gap_sessions)
+    assert monitors.visits_table(where).read(spark).isEmpty()
+    monitors.gap_sessions.run(spark, where, replays.REPLAY)
+    visits = monitors.visits_table(where).read(spark)
+    assert_same_as_sql(visits, replays_sql.GAP_SESSIONS, awkward_dir)
+
+
 def test_second_run_of_the_warehouse_touches_no_file(spark, small_dir):
     def snapshot():
         found = Path(where.output.removeprefix("file:")).rglob("*")

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import json_records, values
-from tillhouse import schemas
 from tillhouse.schemas import LONG, MONEY, TEXT, record
 from tillhouse.sources import files, jdbc
-from tillhouse.sources.tables import AppendTable, KeyedTable
+from tillhouse.sources.tables import AppendTable, KeyedTable, helper
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, StoredTopic, open_topic
 
 PAIR = record(id=LONG, name=TEXT)
+NOON, EVENING = "2024-02-20 12:00:00", "2024-02-20 20:00:05"
 
 
 def test_failed_write_publishes_nothing_and_can_be_repeated(spark, tmp_path):
@@ -107,7 +107,7 @@ def test_text_dimension_is_read_by_label_and_typed(spark):
     long_name = "𠀀😀é " * 20_000
     rows = [("", long_name, "1"), ("12345678901234567.89", "", "2"), ("3.00", "hidden", "900")]
     stored = spark.createDataFrame(rows, "PRICE string, SKU_NAME string, ID string")
-    database.write(stored, "SKUS", createTableColumnTypes="ID VARCHAR(20)")
+    database.append(stored, "SKUS", createTableColumnTypes="ID VARCHAR(20)")
     schema = record(id=LONG, sku_name=TEXT, price=MONEY)
     found = jdbc.read_text_dimension(spark, database, "SKUS", schema, condition="ID <> '900'")
     assert values(found) == [(1, long_name, None), (2, "", Decimal("12345678901234567.89"))]
@@ -115,10 +115,26 @@ def test_text_dimension_is_read_by_label_and_typed(spark):
 
 def test_database_append_goes_by_name_without_helpers_and_only_once(spark):
     database = jdbc.default_database(spark)
-    database.create_table(spark, "stats", record(amount=MONEY, id=LONG, stt=TEXT), "stt VARCHAR(19)")
-    table = jdbc.DatabaseTable(database, "stats", key=["stt", "id"], helpers=["ids"])
-    rows = [("w1", None, Decimal("0.01"), [1]), ("w1", 2, Decimal("2.50"), [2]), ("w2", 2, None, [])]
-    schema = f"stt string, id long, amount {schemas.MONEY.simpleString()}, ids array<long>"
-    table.append(spark.createDataFrame(rows[:2], schema))
-    table.append(spark.createDataFrame(rows, schema))
-    assert values(table.read(spark), "stt", "id", "amount") == [row[:3] for row in rows]
+    database.create_table(spark, "stats", "amount DECIMAL(20,2), id BIGINT, stt VARCHAR(19)")
+    table = jdbc.DatabaseTable(database, "stats", key=["stt", "id"])
+    rows = [(NOON, None, Decimal("0.01")), (NOON, 2, Decimal("2.50")), (EVENING, 2, None)]
+    for batch in (rows[:2], rows):
+        stats = spark.createDataFrame(batch, record(stt=TEXT, id=LONG, amount=MONEY))
+        table.append(stats.select("*", helper(F.raise_error("never computed"), "ids")))
+    assert values(table.read(spark), "stt", "id", "amount") == rows
+
+
+def test_database_append_recovers_when_a_committed_task_runs_again(spark, monkeypatch):
+    database = jdbc.default_database(spark)
+    database.create_table(spark, "stats", "id BIGINT, stt VARCHAR(19), PRIMARY KEY (stt, id)")
+    rows = spark.range(20).withColumn("stt", F.lit(NOON))
+
+    def append_some_twice(_, missing, name):
+        monkeypatch.undo()
+        database.append(rows.where("id < 5"), name)
+        database.append(rows, name)
+
+    monkeypatch.setattr(jdbc.Database, "append", append_some_twice)
+    table = jdbc.DatabaseTable(database, "stats", key=["stt", "id"])
+    table.append(rows)
+    assert values(table.read(spark), "id") == list(range(20))

@@ -53,6 +53,7 @@ STATED = {
     layers.session_entries: layers_sql.SESSION_ENTRIES,
     layers.daily_visitors: layers_sql.DAILY_VISITORS,
     layers.bounces: layers_sql.BOUNCES,
+    layers.visitor_measures: layers_sql.VISITOR_MEASURES,
     layers.visitor_stats: layers_sql.VISITOR_STATS,
     layers.current_rules: layers_sql.CURRENT_RULES,
     layers.route_changes: layers_sql.ROUTED_CHANGES,

@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +78,7 @@ def _add_run_command(commands) -> None:
     add("--interval", default=defaults.interval, help="time between live batches")
     add("--as-of", type=datetime.fromisoformat, help="moment for ages and report stamps")
     add("--join-spread", type=int, default=defaults.join_spread, help="tasks per order in joins")
+    add("--hold-ms", type=int, default=defaults.hold_ms, help="time to gather a device's events")
     add("--database", type=Database, metavar="JDBC_URL", help="also append summaries here")
     add("--echo", action="store_true", help="also print summary rows")
     parser.set_defaults(execute=_run_jobs)
@@ -94,6 +95,18 @@ def _run_jobs(spark: SparkSession, options: dict) -> None:
     warehouse.run_jobs(spark, jobs, where, Settings(**options))
 
 
+def plans_in(module: ModuleType) -> list[Callable[..., DataFrame]]:
+    """A module's own public functions from (spark, data_dir) to a DataFrame."""
+    return [
+        function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation == "DataFrame"
+    ]
+
+
 def _add_plan(plans, plan: Callable[..., DataFrame]) -> None:
     """A subcommand whose options are the parameters of a function of (spark, data_dir)."""
     parser = plans.add_parser(plan.__name__, help=_summary(plan), description=inspect.getdoc(plan))
@@ -127,14 +140,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     _add_run_command(commands)
     for name, (purpose, modules) in _BATCH_COMMANDS.items():
-        plans = commands.add_parser(name, help=purpose).add_subparsers(required=True, metavar="NAME")
+        command = commands.add_parser(name, help=purpose)
+        plans = command.add_subparsers(required=True, metavar="NAME")
         for module in modules:
-            for label, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function)
-                is_own = function.__module__ == module.__name__ and not label.startswith("_")
-                takes_history = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if is_own and takes_history and signature.return_annotation == "DataFrame":
-                    _add_plan(plans, function)
+            for plan in plans_in(module):
+                _add_plan(plans, plan)
     return parser
 
 

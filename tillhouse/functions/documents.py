@@ -6,38 +6,52 @@ key. Clients quote numbers at will, so readers convert by value; what does not c
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
+from tillhouse.schemas import record
+
 # Columns whose JSON key has another name. Positions are prefixed so they clash with no client key.
 JSON_KEYS = {"display_order": "order", "seq": "_seq", "slot": "_slot"}
 
 _END_MARK = "end of message"
 
 
+def once(costly: Column) -> Column:
+    """Evaluate a column in one place. Spark would otherwise copy it into every filter above it."""
+    return F.explode(F.array(costly))
+
+
 def with_document(rows: DataFrame, source: str = "message") -> DataFrame:
     """Add `doc`: the text parsed as a variant, or null unless it is exactly one JSON object."""
     # Spark's parser ignores whatever follows the first value, so a mark is put behind the text.
     marked = F.try_parse_json(F.concat(F.lit("["), F.col(source), F.lit(f',"{_END_MARK}"]')))
     parsed = F.col("_parsed")
     whole = (raw_text(parsed, "$[1]") == _END_MARK) & is_object(parsed, "$[0]")
-    # Filters cannot be pushed through a generator, so none of them parses the text again.
     return (
-        rows.withColumn("_parsed", F.explode(F.array(marked)))
-        .withColumn("doc", F.explode(F.array(F.when(whole, value(parsed, "$[0]")))))
+        rows.withColumn("_parsed", once(marked))
+        .withColumn("doc", once(F.when(whole, value(parsed, "$[0]"))))
         .drop("_parsed")
     )
 
 
+def may_mention(*names: str, source: str = "message") -> Column:
+    """A cheap test that spares parsing: JSON holds a name only spelled out or with escapes."""
+    mentions = [F.col(source).contains(f'"{name}"') for name in names]
+    return reduce(or_, mentions, F.col(source).contains("\\"))
+
+
 def value(doc: Column, path: str) -> Column:
     """The variant at a path; null where the path is missing."""
     return F.try_variant_get(doc, path, "variant")
 
 
-def is_present(doc: Column, path: str) -> Column:
-    """Whether the path exists and does not hold a JSON null."""
-    found = value(doc, path)
+def is_present(found: Column) -> Column:
+    """Whether a value exists and is not a JSON null."""
     return found.isNotNull() & ~F.is_variant_null(found)
 
 
@@ -85,17 +99,17 @@ def text(doc: Column, path: str) -> Column:
     return F.when(~is_object(doc, path) & elements(doc, path).isNull(), raw_text(doc, path))
 
 
+def _whole_number(written: Column) -> Column:
+    return F.when(written.rlike(r"\A-?\d+\z"), written.try_cast("long"))
+
+
 def integer(doc: Column, path: str) -> Column:
     """A whole number, quoted or not."""
-    return F.regexp_extract(raw_text(doc, path), r"\A-?\d+\z", 0).try_cast("long")
+    return _whole_number(raw_text(doc, path))
 
 
 def typed(doc: Column, path: str, kind: DataType) -> Column:
-    """The value at a path converted to a Spark type, field by field."""
-    if isinstance(kind, StructType):
-        return F.struct(*typed_fields(doc, kind, path))
-    if isinstance(kind, ArrayType):
-        return F.transform(elements(doc, path), lambda item: typed(item, "$", kind.elementType))
+    """The single value at a path, converted to a Spark type."""
     if isinstance(kind, StringType):
         return text(doc, path)
     if isinstance(kind, IntegralType):
@@ -103,15 +117,42 @@ def typed(doc: Column, path: str, kind: DataType) -> Column:
     return raw_text(doc, path).try_cast(kind)
 
 
-def typed_fields(doc: Column, schema: StructType, path: str = "$") -> list[Column]:
-    """One column per field of `schema`, read from the object at `path`."""
-    columns = []
-    for field in schema:
-        column = typed(doc, f"{path}.{field.name}", field.dataType)
-        if key := JSON_KEYS.get(field.name):
-            column = F.coalesce(typed(doc, f"{path}.{key}", field.dataType), column)
-        columns.append(column.alias(field.name))
-    return columns
+def with_fields(rows: DataFrame, source: str, schema: StructType) -> DataFrame:
+    """Add the fields of `schema`, read from a JSON record that needs no validation.
+
+    Where many fields are wanted this is several times faster than going through a variant.
+    """
+    parsed = once(F.from_json(source, _as_sent(schema)))
+    fields = _converted_fields(F.col("_sent"), schema)
+    return rows.withColumn("_sent", parsed).select(*fields, *rows.columns)
+
+
+def _keys_of(name: str) -> list[str]:
+    return [JSON_KEYS[name], name] if name in JSON_KEYS else [name]
+
+
+def _as_sent(kind: DataType) -> DataType:
+    """The type to parse with: whole numbers as text, since they may be quoted."""
+    if isinstance(kind, StructType):
+        return record(**{key: _as_sent(f.dataType) for f in kind for key in _keys_of(f.name)})
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_sent(kind.elementType))
+    return StringType() if isinstance(kind, IntegralType) else kind
+
+
+def _converted(sent: Column, kind: DataType) -> Column:
+    if _as_sent(kind) == kind:
+        return sent
+    if isinstance(kind, ArrayType):
+        return F.transform(sent, lambda element: _converted(element, kind.elementType))
+    if isinstance(kind, StructType):
+        return F.struct(*_converted_fields(sent, kind))
+    return _whole_number(sent).try_cast(kind)
+
+
+def _converted_fields(sent: Column, schema: StructType) -> list[Column]:
+    values = [F.coalesce(*[sent[key] for key in _keys_of(field.name)]) for field in schema]
+    return [_converted(v, field.dataType).alias(field.name) for v, field in zip(values, schema)]
 
 
 def entries_of(**values: Column) -> Column:
@@ -123,3 +164,9 @@ def entries_of(**values: Column) -> Column:
 def overlay(base: Column, winner: Column) -> Column:
     """Merge two maps; where a key is in both, `winner` supplies the value."""
     return F.map_zip_with(base, winner, lambda _, old, new: F.coalesce(new, old))
+
+
+def joined_objects(*objects: Column) -> Column:
+    """The text of one JSON object with the members of several compact ones that share no key."""
+    members = [F.nullif(part.substr(F.lit(2), F.length(part) - 2), F.lit("")) for part in objects]
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))

@@ -22,12 +22,30 @@ MIN_SHARED_ORDERS = 2
 VECTOR_SIZE = 16
 
 
+def _category_votes(examples: DataFrame) -> DataFrame:
+    """Each `keyword`'s `vote` for every `choice` of category that it was seen in.
+
+    A vote is the squared share of the word's SKUs in that category, so telling words outweigh
+    common ones such as sizes. It is a decimal, whose sums do not depend on the order of adding.
+    The empty word, which every name has, gives the commonest category a vote of nothing.
+    """
+    same_word = Window.partitionBy("keyword")
+    share = F.col("count") / (F.sum("count").over(same_word) + 1)
+    rank = F.row_number().over(same_word.orderBy(F.desc("count"), "choice"))
+    is_word = F.col("keyword") != ""
+    return (
+        examples.groupBy("keyword", F.col("category3_id").alias("choice"))
+        .count()
+        .withColumns({"vote": F.when(is_word, share**2).otherwise(0.0), "rank": rank})
+        .where(is_word | (F.col("rank") == 1))
+        .select("keyword", "choice", F.col("vote").cast("decimal(18,15)"))
+    )
+
+
 def sku_category_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A category, predicted from the name, for the SKUs without one and for the held-out ones.
 
-    Each word of a name votes for the categories it was seen in. A vote is the squared share of the
-    word's SKUs in that category, so telling words outweigh common ones such as sizes. The stored
-    model is that table of votes, in which the empty word holds the category for unknown names.
+    The stored model is a table of how each word votes.
     """
     path = output or files.fresh_folder(spark, "sku_category_model")
     named = load(spark, data_dir, "sku_info").where(F.col("sku_name") != "")
@@ -38,20 +56,10 @@ def sku_category_model(spark: SparkSession, data_dir: str, output: str | None =
         .drop("sku_name")
     )
     trains = F.col("category3_id").isNotNull() & (F.col("id") % HOLDOUT_EVERY != 0)
-
-    counts = words.where(trains).groupBy("keyword", F.col("category3_id").alias("choice")).count()
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("keyword")) + 1)
-    is_word = F.col("keyword") != ""
-    commonest = F.row_number().over(Window.partitionBy("keyword").orderBy(F.desc("count"), "choice"))
-    votes = (
-        counts.withColumns({"vote": F.when(is_word, share**2).otherwise(0.0), "rank": commonest})
-        .where(is_word | (F.col("rank") == 1))
-        .select("keyword", "choice", F.col("vote").cast("decimal(18,15)"))
-    )
     winner = F.max_by("choice", F.struct("votes", -F.col("choice")))
     return (
         words.where(~trains)
-        .join(store(votes, path), "keyword")
+        .join(store(_category_votes(words.where(trains)), path), "keyword")
         .groupBy(F.col("id").alias("sku_id"), "category3_id", "choice")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("sku_id", "category3_id")
@@ -108,11 +116,10 @@ def sku_vectors(views: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     unlike a word2vec vocabulary, stay distributed.
     """
     clicked = views.select("mid", "ts", "seq", "is_entry", products.clicked_sku().alias("sku_id"))
-    click = F.when(F.col("sku_id").isNotNull(), F.struct("ts", "seq", "sku_id"))
-    # An entry wipes the last click, which keeps pairs within their session.
-    mark = F.when(F.col("is_entry") | click.isNotNull(), F.struct("ts", "seq", "sku_id"))
+    # Entries stay in the sequence, where they part the clicks of two sessions.
+    marks = clicked.where(F.col("is_entry") | F.col("sku_id").isNotNull())
     pairs = (
-        visits.DEVICE_TIMELINE.earlier(clicked.where(mark.isNotNull()), before=(F.max, mark))
+        visits.DEVICE_TIMELINE.earlier(marks, before=(F.max, F.struct("ts", "seq", "sku_id")))
         .where(~F.col("is_entry") & (F.col("before.sku_id") != F.col("sku_id")))
         .select(F.col("before.sku_id").alias("source"), F.col("sku_id").alias("target"))
     )
@@ -140,11 +147,12 @@ def similar_skus(
     catalogue = load(spark, data_dir, "sku_info")
     learned = sku_vectors(page_views(spark, data_dir)).join(catalogue, "id", "left_semi")
     vectors = store(learned, output or files.fresh_folder(spark, "sku_vectors"))
-    nearest = nearest_neighbours(vectors, places).toDF("sku_id", "place", "similar_sku_id", "similarity")
-    nearest = lookup(nearest, "sku_id", catalogue, "category3_id")
-    return lookup(
-        nearest, "similar_sku_id", catalogue, similar_sku_name="sku_name", other="category3_id"
-    ).select(
-        *("sku_id", "place", "similar_sku_id", "similar_sku_name", "similarity"),
+    nearest = lookup(nearest_neighbours(vectors, places), "id", catalogue, "category3_id")
+    return lookup(nearest, "neighbour", catalogue, "sku_name", other="category3_id").select(
+        F.col("id").alias("sku_id"),
+        "place",
+        F.col("neighbour").alias("similar_sku_id"),
+        F.col("sku_name").alias("similar_sku_name"),
+        "similarity",
         (F.col("category3_id") == F.col("other")).alias("same_category"),
     )

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.functions.numbers import or_zero, total
 from tillhouse.operators.windows import per_window
-from tillhouse.reports.buyers import timed_orders
 from tillhouse.sources.files import materialize
-from tillhouse.sources.stored import SCORING_DAY
+from tillhouse.sources.stored import SCORING_DAY, timed_orders
 
 
 def _is_weekend(day: Column) -> Column:

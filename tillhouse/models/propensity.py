@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import times
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import orders, sessions
-from tillhouse.reports.buyers import timed_orders
 from tillhouse.sources import files
-from tillhouse.sources.stored import SCORING_DAY, load
+from tillhouse.sources.stored import SCORING_DAY, load, timed_orders
 
 FEATURE_SLOTS = 2**14
 DEEPEST_POSITION = 12
@@ -96,8 +95,8 @@ def payment_model(
     }
     amounts = ("total_amount", "coupon_reduce_amount", "activity_reduce_amount", "feight_fee")
     placed = timed_orders(spark, data_dir, "order_status", *amounts)
-    payments = orders.timed(load(spark, data_dir, "payment_info")).select("order_id", "ts").distinct()
-    in_time = orders.interval_join(placed, payments, "order_id", orders.PAYMENT_LAG)
+    payments = orders.timed(load(spark, data_dir, "payment_info")).select("order_id", "ts")
+    in_time = orders.interval_join(placed, payments.distinct(), "order_id", orders.PAYMENT_LAG)
     paid = in_time.select("many.order_id", F.lit(True).alias("paid")).distinct()
     placed = files.materialize(placed.join(paid, "order_id", "left").fillna({"paid": False}))
     cut = times.midnight_ms(from_day)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
-from tillhouse.functions.numbers import numeric_id
+from tillhouse.functions.numbers import numeric_id, ratio
 from tillhouse.operators import orders, products, visits
 from tillhouse.operators.timeline import Timeline
 from tillhouse.sources import files
@@ -17,18 +17,31 @@ from tillhouse.sources.tables import store
 
 # How many SKUs of a user's own it takes to weigh as much as the taste of the crowd.
 CROWD_WEIGHT = 8.0
+WHOLE_SHOP = "all"
 
 
 def interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks, favourites and cart additions of a user on a catalogue SKU, with time and category."""
+    """Users' clicks, favourites and cart additions on catalogue SKUs, with time and category."""
     clicks = products.clicks(visits.flatten(load(spark, data_dir, "page_log")))
     actions = load(spark, data_dir, "sku_action").where(F.col("topic").isin("favor", "cart"))
-    catalogue = load(spark, data_dir, "sku_info").select(F.col("id").alias("sku_id"), "category3_id")
+    catalogue = load(spark, data_dir, "sku_info").withColumnRenamed("id", "sku_id")
     return (
         clicks.select(numeric_id(F.col("uid")).alias("user_id"), "sku_id", "ts")
         .union(orders.timed(actions).select("user_id", "sku_id", "ts"))
         .dropna()
-        .join(catalogue, "sku_id")
+        .join(catalogue.select("sku_id", "category3_id"), "sku_id")
+    )
+
+
+def _popularity(shelved: DataFrame) -> DataFrame:
+    """Each SKU's `rank` by users on each of its shelves, and its `share` of that shelf."""
+    stock = files.materialize(shelved.groupBy("shelf", "sku_id").count())
+    totals = stock.groupBy("shelf").agg(F.sum("count").alias("total"))
+    return files.materialize(
+        Timeline(["shelf"], ["descending", "sku_id"])
+        .numbered(stock.withColumn("descending", -F.col("count")), "rank")
+        .join(totals, "shelf")
+        .select("shelf", "rank", "sku_id", ratio("count", "total").alias("share"))
     )
 
 
@@ -42,27 +55,22 @@ def recommend(history: DataFrame, places: int, crowd_weight: float = CROWD_WEIGH
     the user has not touched can win, so taking that many more than they have touched is exact.
     """
     seen = files.materialize(history.select("user_id", "sku_id", "category3_id").distinct())
-    whole_shop = F.lit("all")
-    own_shelf = F.coalesce(F.col("category3_id").cast("string"), F.lit("none"))
-    shelved = seen.withColumn("shelf", F.explode(F.array(own_shelf, whole_shop)))
-
-    stock = files.materialize(shelved.groupBy("shelf", "sku_id").agg((-F.count("*")).alias("minus")))
-    ranked = (
-        Timeline(["shelf"], ["minus", "sku_id"])
-        .numbered(stock, "rank")
-        .join(stock.groupBy("shelf").agg(F.sum("minus").alias("shelf_minus")), "shelf")
-        .select("shelf", "rank", "sku_id", (F.col("minus") / F.col("shelf_minus")).alias("share"))
-    )
-    is_crowd = F.col("shelf") == whole_shop
-    touched = F.max("count").over(Window.partitionBy("user_id"))
-    picks = shelved.groupBy("user_id", "shelf").count().withColumn("touched", touched)
+    category = F.coalesce(F.col("category3_id").cast("string"), F.lit("none"))
+    shelved = seen.withColumn("shelf", F.explode(F.array(category, F.lit(WHOLE_SHOP))))
+    popularity = _popularity(shelved)
+    is_crowd = F.col("shelf") == WHOLE_SHOP
+    crowd = popularity.where(is_crowd).select("sku_id", F.col("share").alias("crowd_share"))
+
     own_taste = F.when(is_crowd, 0).otherwise(F.col("count") * F.col("share"))
-    score = (own_taste + crowd_weight * F.col("crowd")) / (F.col("touched") + crowd_weight)
+    score = (own_taste + crowd_weight * F.col("crowd_share")) / (F.col("touched") + crowd_weight)
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id")
     return (
-        picks.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
-        .join(ranked, ["shelf", "rank"])
-        .join(ranked.where(is_crowd).select("sku_id", F.col("share").alias("crowd")), "sku_id")
+        shelved.groupBy("user_id", "shelf")
+        .count()
+        .withColumn("touched", F.max("count").over(Window.partitionBy("user_id")))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
+        .join(popularity, ["shelf", "rank"])
+        .join(crowd, "sku_id")
         .join(seen, ["user_id", "sku_id"], "left_anti")
         .groupBy("user_id", "sku_id")
         .agg(F.max(score).alias("score"))

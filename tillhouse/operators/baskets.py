@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.files import materialize
@@ -34,7 +34,7 @@ def pair_occurrences(items: DataFrame, min_baskets: int, chunk_skus: int = CHUNK
     items = items.join(frequent, "sku_id", "left_semi")
     large = items.groupBy("order_id").count().where(F.col("count") > chunk_skus)
     if large.isEmpty():
-        return _within_chunks(_chunks(items.withColumn("chunk", F.lit(0))))
+        return _within_chunks(_chunks(items, F.lit(0)))
 
     large = materialize(large)
     by_size = Window.partitionBy("sku_id").orderBy(F.desc("count"), "order_id")
@@ -42,7 +42,7 @@ def pair_occurrences(items: DataFrame, min_baskets: int, chunk_skus: int = CHUNK
     spared = materialize(ranked.where(F.col("rank") < min_baskets).select("order_id", "sku_id"))
     chunk = F.pmod(F.hash("sku_id"), F.ceil(F.coalesce("count", F.lit(1)) / chunk_skus))
     taking_part = items.join(spared, ["order_id", "sku_id"], "left_anti")
-    chunks = materialize(_chunks(taking_part.join(large, "order_id", "left").withColumn("chunk", chunk)))
+    chunks = materialize(_chunks(taking_part.join(large, "order_id", "left"), chunk))
     met = materialize(_within_chunks(chunks).unionByName(_across_chunks(chunks)))
 
     candidates = met.select(PAIR).distinct()
@@ -55,9 +55,9 @@ def pair_occurrences(items: DataFrame, min_baskets: int, chunk_skus: int = CHUNK
     return met.unionByName(probes[0].unionByName(probes[1]).distinct())
 
 
-def _chunks(items: DataFrame) -> DataFrame:
+def _chunks(items: DataFrame, chunk: Column) -> DataFrame:
     skus = F.sort_array(F.collect_list("sku_id")).alias("skus")
-    return items.groupBy("order_id", "chunk").agg(skus)
+    return items.groupBy("order_id", chunk.alias("chunk")).agg(skus)
 
 
 def _within_chunks(chunks: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def _within_chunks(chunks: DataFrame) -> DataFrame:
 def _across_chunks(chunks: DataFrame) -> DataFrame:
     """Pairs from two chunks of one basket; each chunk meets the later ones in its own task."""
     lower_chunks = F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("chunk")
-    visitors = chunks.where("chunk > 0").select("order_id", lower_chunks, F.col("skus").alias("others"))
+    others = F.col("skus").alias("others")
+    visitors = chunks.where(F.col("chunk") > 0).select("order_id", lower_chunks, others)
     return (
         chunks.join(visitors, ["order_id", "chunk"])
         .select("order_id", "others", F.explode("skus").alias("one"))
@@ -99,8 +100,10 @@ def frequent_bundles(items: DataFrame, min_baskets: int, chunk_skus: int = CHUNK
     last and starts few candidates. A candidate is looked for only in the baskets of its parent.
     """
     occurrences = pair_occurrences(items, min_baskets, chunk_skus)
-    rarer_first = F.when(F.col("a_ct") <= F.col("b_ct"), F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
-    pairs = materialize(frequent_pairs(items, occurrences, min_baskets).withColumn("skus", rarer_first))
+    a_first, b_first = F.array("sku_a", "sku_b"), F.array("sku_b", "sku_a")
+    rarer_first = F.when(F.col("a_ct") <= F.col("b_ct"), a_first).otherwise(b_first)
+    pairs = frequent_pairs(items, occurrences, min_baskets)
+    pairs = materialize(pairs.withColumn("skus", rarer_first))
     partners = pairs.select(F.col("skus")[0].alias("last"), F.col("skus")[1].alias("sku_id"))
 
     found = occurrences.join(pairs, PAIR).select("skus", "order_id")
@@ -126,4 +129,4 @@ def _candidates(bundles: DataFrame, partners: DataFrame) -> DataFrame:
     extended = bundles.select("skus", F.element_at("skus", -1).alias("last")).join(partners, "last")
     sibling = F.array_append(F.array_remove("skus", F.col("last")), F.col("sku_id"))
     frequent = bundles.select(F.col("skus").alias("sibling"))
-    return extended.join(frequent, sibling == F.col("sibling"), "left_semi").select("skus", "sku_id")
+    return extended.join(frequent, sibling == F.col("sibling"), "left_semi").drop("last")

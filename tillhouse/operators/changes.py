@@ -28,30 +28,26 @@ def is_delete() -> Column:
 
 
 def _is_complete() -> Column:
-    database, table, kind, data = (
-        documents.is_present(F.col("doc"), f"$.{key}")
-        for key in ("database", "table", "type", "data")
-    )
-    return database & table & kind & data
+    named = F.concat("database", "source_table", "type").isNotNull()
+    return named & documents.is_present(F.col("data"))
 
 
 def _has_data() -> Column:
-    return (F.size(documents.entries(F.col("doc"), "$.data")) > 0).eqNullSafe(True)
+    return (F.size(documents.entries(F.col("data"))) > 0).eqNullSafe(True)
 
 
 def _unwrap(messages: DataFrame) -> DataFrame:
-    kind = documents.raw_text(F.col("doc"), "$.type")
-    return documents.with_document(messages).withColumns(
-        {
-            "source_table": documents.raw_text(F.col("doc"), "$.table"),
-            "type": kind,
-            "operate_type": F.replace(kind, F.lit("bootstrap-")),
-        }
+    envelope = "struct<database: string, table: string, type: string, data: variant>"
+    return (
+        documents.with_document(messages)
+        .select("*", F.inline(F.array(F.try_variant_get("doc", "$", envelope))))
+        .withColumnRenamed("table", "source_table")
+        .withColumn("operate_type", F.replace("type", F.lit("bootstrap-")))
     )
 
 
 def judge_changes(messages: DataFrame) -> DataFrame:
-    """Add `doc`, `source_table`, `type`, `operate_type` and a `verdict` to raw messages.
+    """Add `doc`, its `source_table`, `type`, `operate_type` and `data`, and a `verdict`.
 
     Only inserts and updates that name their database and table and carry data are 'ok'.
     """
@@ -69,18 +65,16 @@ def all_changes(messages: DataFrame, *tables: str) -> DataFrame:
     """Well-formed changes of any type, of the given source tables or else of all."""
     if not tables:
         return _unwrap(messages).where(_is_complete() & _has_data())
-    # A text can only name a table by spelling it out or with escapes; the rest is never parsed.
-    may_match = F.col("message").contains("\\")
-    for table in tables:
-        may_match |= F.col("message").contains(table)
-    wanted = F.col("source_table").isin(*tables)
-    return _unwrap(messages.where(may_match)).where(wanted & _is_complete() & _has_data())
+    likely = _unwrap(messages.where(documents.may_mention(*tables)))
+    return likely.where(F.col("source_table").isin(*tables) & _is_complete() & _has_data())
 
 
 def payload(schema: StructType, *names: str) -> list[Column]:
     """Typed columns of a change's data: the named fields of `schema`, or all of them."""
-    picked = StructType([schema[name] for name in names]) if names else schema
-    return documents.typed_fields(F.col("doc"), picked, "$.data")
+    return [
+        documents.typed(F.col("data"), f"$.{name}", schema[name].dataType).alias(name)
+        for name in names or schema.names
+    ]
 
 
 def message_counts(messages: DataFrame, *keys: str | Column) -> DataFrame:

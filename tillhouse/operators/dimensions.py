@@ -40,7 +40,9 @@ class Dimensions:
         )
 
 
-def lookup(rows: DataFrame, key: str, dimension: DataFrame, *same: str, **renamed: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, key: str, dimension: DataFrame, *same: str, **renamed: str
+) -> DataFrame:
     """Add columns of the dimension row whose id is `key`; null where there is none.
 
     Columns are taken under their own names or as `new_name="name"`, replacing any in `rows`.

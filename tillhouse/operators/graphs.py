@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins and aggregations over (`source`, `target`) edges.
 
-Every iteration ends in a reliable checkpoint, so a lost executor costs one iteration at most.
+Every iteration ends in the shared folder, so a lost executor costs one iteration at most.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
-from tillhouse.sources.files import materialize
+from tillhouse.sources.files import checkpointed, materialize
 from tillhouse.sources.tables import cached
 
 
@@ -70,7 +70,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     with cached(materialize(links.toDF("source", "target", "share").hint("rebalance"))) as links:
         for _ in range(iterations):
             passed = Observation()
-            inflows = materialize(
+            inflows = checkpointed(
                 links.join(scores, "source")
                 .groupBy(F.col("target").alias("node"))
                 .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("inflow"))
@@ -89,7 +89,8 @@ def communities(edges: DataFrame, iterations: int = 12) -> DataFrame:
     pulling everything together. A third of them rest in each iteration, so that neighbours do not
     swap places for ever. A community is named after its lowest node.
     """
-    links = materialize(both_ways(edges).groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    weight = F.sum("weight").alias("weight")
+    links = materialize(both_ways(edges).groupBy("source", "target").agg(weight))
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     labels = materialize(degrees.withColumn("community", F.col("node")))
     whole = labels.agg(F.sum("degree")).first()[0] or 1

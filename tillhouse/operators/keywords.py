@@ -115,7 +115,7 @@ def active_products(product_stats: DataFrame) -> DataFrame:
 
 
 def unpivot_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    """One (`source`, `ct`) row for each of a row's click, order and cart counts that is positive."""
+    """One (`source`, `ct`) row for each positive click, order or cart count of a row."""
     counts = [F.col(name).alias(source) for source, name in PRODUCT_SOURCES.items()]
     return rows.unpivot(list(keys), counts, "source", "ct").where(F.col("ct") > 0)
 

@@ -12,6 +12,11 @@ from tillhouse.functions import documents, times
 
 OK = "ok"
 
+# Compact JSON that begins with `common`, up to the value of its `is_new`, with no nesting before.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR = rf"(?:{_STRING}|[\w.+-]++)"
+_USUAL_FLAG = rf'\A\{{("common":\{{(?:(?!"is_new"){_STRING}:{_SCALAR},)*+"is_new":){_SCALAR}'
+
 
 def judge_logs(messages: DataFrame) -> DataFrame:
     """Add `verdict` and, where that is 'ok', the parsed `doc`, its device `mid` and time `ts`."""
@@ -97,41 +102,62 @@ def parse_logs(messages: DataFrame) -> DataFrame:
     )
 
 
-def split_logs(flagged: DataFrame) -> DataFrame:
-    """Turn valid messages (`seq`, `ts`, `doc`, corrected `is_new`) into (`kind`, `record`) rows.
+def message_kind() -> Column:
+    """'start' or 'page' for a parsed message that gives such a record, else 'other'."""
+    doc = F.col("doc")
+    return F.when(is_start(doc), "start").when(is_page(doc), "page").otherwise("other")
+
+
+def _corrected_common(doc: Column) -> Column:
+    sent = documents.entries(doc, "$.common")
+    return documents.overlay(sent, documents.entries_of(is_new=F.col("is_new")))
 
-    Start and page records are the whole message. A display record is flat: one element of
-    `displays`, the common fields, the page id and the time. All carry the message's position,
-    which later jobs need to order events of equal time.
+
+def whole_records(flagged: DataFrame, kind: str) -> DataFrame:
+    """The valid messages of one `kind` as JSON records with the corrected `is_new`.
+
+    Unknown keys stay. Each record gains the message's position, which later jobs need to order
+    events of equal time. A message in the apps' usual layout is edited as text, at a quarter of
+    the cost of taking it apart and writing it anew.
     """
-    doc, common = F.col("doc"), F.col("common")
-    corrected = documents.overlay(
-        documents.entries(doc, "$.common"), documents.entries_of(is_new=F.col("is_new"))
+    text, doc = F.col("message"), F.parse_json("message")
+    head = F.format_string('{"_seq":%d,$1"%s"', "seq", "is_new")
+    common = F.to_variant_object(_corrected_common(doc))
+    rebuilt = documents.overlay(
+        documents.entries(doc), documents.entries_of(common=common, seq=F.col("seq"))
     )
-    whole = documents.overlay(
-        documents.entries(doc),
-        documents.entries_of(common=F.to_variant_object(common), seq=F.col("seq")),
-    )
-    page_id = documents.text(doc, "$.page.page_id")
-    context = documents.overlay(
-        common, documents.entries_of(ts=F.col("ts"), page_id=page_id, seq=F.col("seq"))
+    is_usual = text.rlike(_USUAL_FLAG)
+    for obstacle in ("\n", "\r", '"_seq"'):
+        is_usual &= ~text.contains(obstacle)
+    record = F.when(is_usual, F.regexp_replace(text, F.lit(_USUAL_FLAG), head))
+    return flagged.where(F.col("kind") == kind).select(
+        record.otherwise(F.to_json(rebuilt)).alias("record")
     )
 
-    def display(element: Column, index: Column) -> Column:
-        slot = documents.entries_of(slot=index + 1)
-        own = F.coalesce(documents.overlay(documents.entries(element), slot), slot)
-        flat = documents.overlay(own, F.col("context"))
-        return F.struct(F.lit("display").alias("kind"), flat.alias("entries"))
 
-    kind = F.when(is_start(doc), "start").when(is_page(doc), "page")
-    event = F.struct(kind.alias("kind"), whole.alias("entries"))
-    displays = F.transform(F.when(~is_start(doc), documents.elements(doc, "$.displays")), display)
+def display_records(flagged: DataFrame) -> DataFrame:
+    """One flat record per element of `displays` in the valid messages that are no launches.
+
+    It has the element's fields and slot, and the message's common fields, page id, time and
+    position, which win where names clash.
+    """
+    doc = F.col("doc")
+    page_id = documents.text(doc, "$.page.page_id")
+    added = documents.entries_of(ts=F.col("ts"), page_id=page_id, seq=F.col("seq"))
+    own = F.map_filter(
+        documents.entries(F.col("element")), lambda key, _: ~F.array_contains("taken", key)
+    )
+    slot = F.struct((F.col("index") + 1).alias(documents.JSON_KEYS["slot"]))
+    record = documents.joined_objects(F.col("own"), F.col("shared"), F.col("slot"))
+    showing = flagged.where((F.col("kind") != "start") & documents.may_mention("displays"))
     return (
-        flagged.withColumn("common", corrected)
-        .withColumn("context", F.explode(F.array(context)))
-        .select(F.inline(F.array_prepend(F.coalesce(displays, F.array()), event)))
-        .where(F.col("kind").isNotNull())
-        .select("kind", F.to_json("entries").alias("record"))
+        documents.with_document(showing)
+        .select("doc", documents.overlay(_corrected_common(doc), added).alias("context"))
+        # What the elements of a message share is written out once.
+        .select("doc", F.map_keys("context").alias("taken"), F.to_json("context").alias("shared"))
+        .select("*", F.posexplode(documents.elements(doc, "$.displays")).alias("index", "element"))
+        .select(F.to_json(own).alias("own"), "shared", F.to_json(slot).alias("slot"))
+        .select(record.alias("record"))
     )
 
 

@@ -29,8 +29,9 @@ def nearest_neighbours(
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = unit_rows(batch)
+            shape = (rows.shape[1], SIGNATURE_BITS)
             for ordering in range(orderings):
-                planes = np.random.default_rng(ordering).normal(size=(rows.shape[1], SIGNATURE_BITS))
+                planes = np.random.default_rng(ordering).normal(size=shape)
                 sides = (rows @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))
                 yield batch.assign(signature=(ordering << SIGNATURE_BITS) + sides)
 

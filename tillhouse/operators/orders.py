@@ -57,11 +57,6 @@ def date_and_hour(written: Column) -> dict[str, Column]:
     return {"create_date": written.substr(1, 10), "create_hour": written.substr(12, 2)}
 
 
-def id_block(name: str) -> Column:
-    """The block of 1,024 neighbouring ids that an id lies in; as a group key it bounds id sets."""
-    return F.shiftright(name, 10)
-
-
 def interval_join(
     few: DataFrame, many: DataFrame, key: str, lag: tuple[int, int], spread: int = 1
 ) -> DataFrame:
@@ -76,7 +71,9 @@ def interval_join(
     if spread > 1:
         keys.append("_salt")
         few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-        many = many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(spread)))
+        # The input partition parts even identical rows, and is the same when a task runs again.
+        salt = F.hash(F.spark_partition_id(), *many.columns)
+        many = many.withColumn("_salt", F.pmod(salt, F.lit(spread)))
     if few.isStreaming:
         time, (low, high) = EVENT_TIME, [timedelta(seconds=bound) for bound in lag]
     else:

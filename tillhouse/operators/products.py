@@ -114,7 +114,9 @@ def product_totals(per_order: DataFrame) -> DataFrame:
             return F.count(F.when(F.col(name) > 0, F.col("order_id")))
         return total(name)
 
-    totals = [measure(name).cast(kind).alias(name) for name, kind in schemas.PRODUCT_MEASURES.items()]
+    totals = [
+        measure(name).cast(kind).alias(name) for name, kind in schemas.PRODUCT_MEASURES.items()
+    ]
     return per_order.groupBy("start_ms", "sku_id").agg(*totals, F.min("ts").alias("ts"))
 
 

@@ -37,7 +37,8 @@ def top_paths(
     A crawler's endless session must not be put together in one task for nothing. Equal paths are
     equally long, so a long one is only built if enough sessions share its length to earn a place.
     """
-    paged = views.select("mid", "ts", "seq", "is_entry", F.coalesce("page_id", F.lit("?")).alias("page"))
+    page = F.coalesce("page_id", F.lit("?")).alias("page")
+    paged = views.select("mid", "ts", "seq", "is_entry", page)
     steps = materialize(
         with_session(paged, before=(F.max, F.struct("ts", "seq", "page")))
         .where(F.col("is_entry") | ~F.col("page").eqNullSafe(F.col("before.page")))
@@ -84,7 +85,7 @@ def funnel_depth(views: DataFrame, keys: Sequence[str], steps: Sequence[str]) ->
     slices = Timeline(keys, DEVICE_TIMELINE.order).slices(views)
     part = [*keys] if slices is None else [*keys, "slice"]
     rows = views if slices is None else views.withColumn("slice", slices)
-    so_far = Window.partitionBy(*part).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*part).orderBy("ts", "seq")
     needs = [f"need_{index}" for index in range(len(steps))]
     for index, page in enumerate(steps):
         through_previous = F.min(needs[index - 1]).over(so_far) if index else F.lit(0)
@@ -107,22 +108,22 @@ def funnel_depth(views: DataFrame, keys: Sequence[str], steps: Sequence[str]) ->
 def mark_clicked(pages: DataFrame, wait_ms: int = CLICK_WAIT_MS) -> DataFrame:
     """One row per SKU impression of a view, `clicked` if the device opens that SKU soon after.
 
-    Each impression looks only at the next click on its SKU, so no pairs are formed.
+    Time is cut into periods as long as the wait. Only the last click of an impression's own period
+    and the first of the next can matter, so it joins one row at most, however busy the device.
     """
-    shown = products.impressions(logs.display_logs(pages)).dropna(subset=["mid", "ts"])
-    opened = products.clicks(page_views(pages)).select("mid", "item", "ts", "seq")
-    # At equal times the click comes first, and so does not count.
-    events = shown.withColumn("is_shown", F.lit(1)).unionByName(
-        opened.withColumn("is_shown", F.lit(0)), allowMissingColumns=True
-    )
-    click_time = F.when(F.col("is_shown") == 0, F.col("ts"))
-    return (
-        Timeline(["mid", "item"], ["ts", "is_shown", "seq"])
-        .later(events, clicked=(F.min, click_time))
-        .where(F.col("is_shown") == 1)
-        .withColumn("clicked", (F.col("clicked") - F.col("ts") <= wait_ms).eqNullSafe(True))
-        .drop("is_shown")
+    ts, period = F.col("ts"), times.floor_to(F.col("ts"), wait_ms)
+    key = ["mid", "item", "period"]
+    is_own = F.col("period") == period
+    nearby = materialize(
+        products.clicks(page_views(pages))
+        .withColumn("period", F.explode(F.array(period, period - wait_ms)))
+        .groupBy(key)
+        .agg(F.max(F.when(is_own, ts)).alias("last"), F.min(F.when(~is_own, ts)).alias("next"))
     )
+    clicked = ((F.col("last") > ts) | (F.col("next") - ts <= wait_ms)).eqNullSafe(True)
+    shown = products.impressions(logs.display_logs(pages)).dropna(subset=["mid", "ts"])
+    matched = shown.withColumn("period", period).join(nearby, key, "left")
+    return matched.select(*shown.columns, clicked.alias("clicked"))
 
 
 def sku_moves(views: DataFrame, gap_ms: int = BROWSING_GAP_MS) -> DataFrame:

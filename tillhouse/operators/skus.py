@@ -78,7 +78,7 @@ def versions_among(events: DataFrame) -> DataFrame:
 def as_on_arrival(events: DataFrame, known: DataFrame) -> DataFrame:
     """Give each line the latest earlier version of its SKU among `events`, else the `known` one."""
     version = F.col("version")
-    offered = F.struct("seq", version["sku_name"].alias("sku_name"), version["price"].alias("price"))
+    offered = F.struct("seq", "version.sku_name", "version.price")
     lines = _SKU_TIMELINE.earlier(
         events, latest=(F.max, F.when(version["id"].isNotNull(), offered))
     ).where(version.isNull())

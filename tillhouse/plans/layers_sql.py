@@ -109,7 +109,10 @@ ORDER_AMOUNTS = (
     "total_amount activity_reduce_amount coupon_reduce_amount original_total_amount feight_fee"
 )
 ORDER_COLUMNS = json_columns(
-    "data", "id province_id user_id", ORDER_AMOUNTS, "order_status expire_time create_time operate_time"
+    "data",
+    "id province_id user_id",
+    ORDER_AMOUNTS,
+    "order_status expire_time create_time operate_time",
 )
 
 ORDER_FACTS = f"""

@@ -25,7 +25,8 @@ REROUTED_CHANGES = f"""
     WITH {layers_sql.ROUTED},
     today AS (
         SELECT source_table, operate_type,
-               if(op <> 'delete' AND sink_type IN ('kafka', 'hbase'), sink_table, NULL) AS new_target
+               if(op <> 'delete' AND sink_type IN ('kafka', 'hbase'), sink_table, NULL)
+                   AS new_target
         FROM table_process QUALIFY seq = max(seq) OVER (PARTITION BY source_table, operate_type))
     SELECT source_table, operate_type,
            if(sink_type IN ('kafka', 'hbase'), sink_table, NULL) AS old_target, new_target,

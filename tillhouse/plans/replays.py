@@ -11,10 +11,9 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators import logs as log_operators
+from tillhouse.functions.times import DAY_MS
 from tillhouse.operators import skus, visits
 from tillhouse.plans import layers
 from tillhouse.session import concurrently
@@ -25,7 +24,7 @@ from tillhouse.streaming.jobs import changes, logs, monitors, revenue, trade, tr
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import ANY_DISORDER, Job, Mode, Settings
 
-REPLAY = Settings(mode=Mode.FINAL, disorder=ANY_DISORDER, as_of=REPORT_TIME)
+REPLAY = Settings(mode=Mode.FINAL, disorder=ANY_DISORDER, as_of=REPORT_TIME, hold_ms=DAY_MS)
 
 # The stored table, and part of it, that holds the history of each job input.
 _HISTORY = {
@@ -33,6 +32,7 @@ _HISTORY = {
     layout.RAW_LOG: ("ods_log", ""),
     layout.RAW_CHANGES: ("ods_db", ""),
     layout.PAGE_LOG: ("page_log", ""),
+    layout.DISPLAY_LOG: ("page_log", "#displays"),
     layout.ORDERS: ("order_info", ""),
     layout.ORDER_LINES: ("order_detail", ""),
     layout.PAYMENTS: ("payment_info", ""),
@@ -55,7 +55,6 @@ def _whole_events(picked: Plan, spark: SparkSession, data_dir: str) -> DataFrame
 
 
 _BACKFILLS: dict[str, Plan] = {
-    layout.DISPLAY_LOG: layers.display_logs,
     layout.DAILY_VISITORS: partial(_whole_events, layers.daily_visitors),
     layout.BOUNCES: partial(_whole_events, layers.bounces),
     layout.ORDER_WIDE: layers.order_wide,

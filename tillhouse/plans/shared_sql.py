@@ -151,7 +151,8 @@ LOGS = f"""
     logs AS (
         SELECT seq, received_at, doc, {json_columns("doc", integers="ts")},
                {json_columns("(doc -> '$.common')", texts="mid uid vc ch ar is_new")},
-               {json_columns("(doc -> '$.page')", "during_time", texts="page_id last_page_id item")},
+               {json_columns("(doc -> '$.page')", texts="page_id last_page_id item")},
+               {json_integer("doc", "$.page.during_time")} AS during_time,
                coalesce(json_type(doc, '$.start') = 'OBJECT', false) AS has_start,
                coalesce(json_type(doc, '$.page') = 'OBJECT', false) AS has_page,
                coalesce(json_array_length(doc, '$.displays'), 0)::INT AS display_ct

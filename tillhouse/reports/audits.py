@@ -56,7 +56,8 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose total disagrees with their discounts, their lines or their payments."""
-    parts = ("original_total_amount", "activity_reduce_amount", "coupon_reduce_amount", "feight_fee")
+    discounts = ("activity_reduce_amount", "coupon_reduce_amount")
+    parts = ("original_total_amount", *discounts, "feight_fee")
     heads = load_once(spark, data_dir, "order_info", "total_amount", *parts)
 
     def per_order(table: str, amount: str, name: str) -> DataFrame:
@@ -87,14 +88,14 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of the six dimension lookups is given no id, or one that it does not know."""
     dimensions = layers.dimensions(spark, data_dir)
-    is_orphan = F.col("reference").isNotNull() & F.col("found").isNull()
+    is_orphan = F.col("wanted").isNotNull() & F.col("found").isNull()
 
     def audit(name: str, table: str, column: str, dimension: str) -> DataFrame:
-        references = load(spark, data_dir, table).groupBy(F.col(column).alias("reference")).count()
-        return lookup(references, "reference", getattr(dimensions, dimension), found="id").agg(
+        ids = load(spark, data_dir, table).groupBy(F.col(column).alias("wanted")).count()
+        return lookup(ids, "wanted", getattr(dimensions, dimension), found="id").agg(
             F.lit(name).alias("lookup"),
             total("count").alias("row_ct"),
-            rows_where(F.col("reference").isNull()).alias("null_ct"),
+            rows_where(F.col("wanted").isNull()).alias("null_ct"),
             rows_where(is_orphan).alias("orphan_ct"),
             F.count_if(is_orphan).alias("orphan_id_ct"),
         )
@@ -123,7 +124,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each source table sends, as which JSON type and when: a watch on drift."""
-    data = documents.entries(F.col("doc"), "$.data")
+    data = documents.entries(F.col("data"))
     fields = changes.all_changes(load(spark, data_dir, "ods_db")).select(
         "seq", "source_table", F.explode(data).alias("field", "value")
     )

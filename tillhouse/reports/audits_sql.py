@@ -21,7 +21,8 @@ JOIN_LOSSES = f"""
     GROUP BY 1, 2, 3"""
 
 ORDER_RECONCILIATION = f"""
-    SELECT id AS order_id, total_amount, coalesce(l.n, 0) AS line_ct, coalesce(p.n, 0) AS payment_ct,
+    SELECT id AS order_id, total_amount,
+           coalesce(l.n, 0) AS line_ct, coalesce(p.n, 0) AS payment_ct,
            (coalesce(original_total_amount, 0) - coalesce(activity_reduce_amount, 0)
             - coalesce(coupon_reduce_amount, 0) + coalesce(feight_fee, 0)
             - coalesce(total_amount, 0))::DECIMAL(38,2) AS header_diff,

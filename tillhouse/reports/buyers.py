@@ -15,13 +15,7 @@ from tillhouse.operators.dimensions import lookup
 from tillhouse.operators.quantiles import exact_percentiles, rows_where
 from tillhouse.operators.timeline import Timeline
 from tillhouse.sources.files import materialize
-from tillhouse.sources.stored import REPORT_TIME, load, load_once
-
-
-def timed_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Each order with a readable time once, as `order_id`, `ts`, `dt` and the given columns."""
-    once = load_once(spark, data_dir, "order_info", "create_time", *columns)
-    return orders.timed(once).withColumnRenamed("id", "order_id").drop("create_time")
+from tillhouse.sources.stored import REPORT_TIME, load, load_once, timed_orders
 
 
 def buyer_profiles(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -80,7 +74,10 @@ def buyer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup(sold, "sku_id", load(spark, data_dir, "sku_info"), "category3_id")
         .groupBy(*group, "user_id")
-        .agg(F.count_distinct("order_id").alias("orders"), F.sum("split_total_amount").alias("spend"))
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("split_total_amount").alias("spend"),
+        )
         .groupBy(*group)
         .agg(
             F.count("user_id").alias("buyer_ct"),
@@ -137,10 +134,11 @@ def channel_attribution(
     placed = timed_orders(spark, data_dir, "user_id", "total_amount").select(
         "user_id", "ts", F.lit(1).alias("is_order"), F.col("order_id").alias("id"), "total_amount"
     )
+    events = touches.unionByName(placed, allowMissingColumns=True)
     lag = F.col("ts") - F.col("touch.ts")
     return (
         Timeline(["user_id"], ["ts", "is_order", "id"])
-        .earlier(touches.unionByName(placed, allowMissingColumns=True), touch=(F.max, F.col("entry")))
+        .earlier(events, touch=(F.max, F.col("entry")))
         .where(F.col("is_order") == 1)
         .withColumn("touch", F.when(lag <= reach_ms, F.col("touch")))
         .select(

@@ -77,7 +77,8 @@ ORDER_STATUS_DURATIONS = f"""
     WITH {CHANGES},
     stays AS (
         SELECT * FROM (
-            SELECT seq, {json_columns("doc", "ts")}, {json_columns("data", "id", texts="order_status")}
+            SELECT seq, {json_columns("doc", "ts")},
+                   {json_columns("data", "id", texts="order_status")}
             FROM changes WHERE source_table = 'order_info' AND is_upsert)
         WHERE ts IS NOT NULL AND id IS NOT NULL AND order_status IS NOT NULL
         QUALIFY order_status IS DISTINCT FROM

@@ -48,6 +48,7 @@ def entry_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors go from each page within a session, and how often they leave there."""
     is_exit = F.coalesce("next.is_entry", F.lit(True))
+    from_same_page = F.sum("move_ct").over(Window.partitionBy("from_page"))
     return (
         visits.with_next_view(page_views(spark, data_dir), "page_id", "is_entry")
         .groupBy(
@@ -56,7 +57,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
             is_exit.alias("is_exit"),
         )
         .agg(F.count("*").alias("move_ct"))
-        .withColumn("share", ratio("move_ct", F.sum("move_ct").over(Window.partitionBy("from_page"))))
+        .withColumn("share", ratio("move_ct", from_same_page))
     )
 
 

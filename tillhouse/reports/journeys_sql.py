@@ -28,7 +28,8 @@ TOP_SESSION_PATHS = f"""
     WITH {_SESSIONS},
     steps AS (
         SELECT *, coalesce(page_id, '?') AS step FROM sessions
-        QUALIFY step IS DISTINCT FROM lag(step) OVER (PARTITION BY mid, session_no ORDER BY ts, seq)),
+        QUALIFY step IS DISTINCT FROM
+                lag(step) OVER (PARTITION BY mid, session_no ORDER BY ts, seq)),
     paths AS (
         SELECT mid, string_agg(step, '>' ORDER BY ts, seq) AS path
         FROM steps GROUP BY mid, session_no)

@@ -87,13 +87,14 @@ def top_skus_per_category(spark: SparkSession, data_dir: str, places: int = 3) -
 
 def sku_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue SKU's totals from display to payment, also if nobody looks at it."""
+    pages = visits.flatten(load(spark, data_dir, "page_log"))
     actions = load_once(spark, data_dir, "sku_action", "sku_id")
     paid = load(spark, data_dir, "payment_info").select("order_id", F.lit(1).alias("paid_order_ct"))
     ordered = load(spark, data_dir, "order_detail").select("sku_id", "order_id").dropna().distinct()
     kinds = {
         "listed": load(spark, data_dir, "sku_info").select(F.col("id").alias("sku_id")),
         "display_ct": products.impressions(layers.display_logs(spark, data_dir)).select("sku_id"),
-        "click_ct": products.clicks(visits.flatten(load(spark, data_dir, "page_log"))).select("sku_id"),
+        "click_ct": products.clicks(pages).select("sku_id"),
         "favor_ct": actions.where(F.col("topic") == "favor").select("sku_id"),
         "cart_ct": actions.where(F.col("topic") == "cart").select("sku_id"),
         "order_ct": ordered.join(paid.distinct(), "order_id", "left").drop("order_id"),

@@ -16,7 +16,8 @@ from tillhouse.sources.stored import load
 def keyword_leaderboard(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """Each day's most searched words, next to their counts of the day before."""
     found = keywords.searches(load(spark, data_dir, "page_log")).dropna(subset="ts")
-    per_device = found.groupBy(times.day_of(F.col("ts")).alias("dt"), "phrase", "common.mid").count()
+    day = times.day_of(F.col("ts")).alias("dt")
+    per_device = found.groupBy(day, "phrase", "common.mid").count()
     day_before = Window.partitionBy("keyword").orderBy(F.unix_date("dt")).rangeBetween(-1, -1)
     ranking = Window.partitionBy("dt").orderBy(F.desc("search_ct"), "keyword")
     return (
@@ -32,18 +33,15 @@ def keyword_leaderboard(spark: SparkSession, data_dir: str, places: int = 20) ->
 
 def keyword_supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches for each word, set against the SKUs whose name has it."""
-    demand = keywords.searches(load(spark, data_dir, "page_log")).select("phrase", F.lit(True))
-    supply = load(spark, data_dir, "sku_info").select("sku_name", F.lit(False))
-    texts = (
-        demand.union(supply)
-        .toDF("text", "is_search")
-        .groupBy("text")
-        .agg(F.count_if("is_search").alias("searches"), F.count_if(~F.col("is_search")).alias("skus"))
-    )
+    found = keywords.searches(load(spark, data_dir, "page_log"))
+    demand = found.select("phrase", F.lit(1), F.lit(0))
+    supply = load(spark, data_dir, "sku_info").select("sku_name", F.lit(0), F.lit(1))
+    sums = [F.sum(name).alias(name) for name in ("search_ct", "sku_ct")]
+    texts = demand.union(supply).toDF("text", "search_ct", "sku_ct").groupBy("text").agg(*sums)
     return (
         keywords.with_keywords(texts, "text", load(spark, data_dir, "word_dict"))
         .groupBy("keyword")
-        .agg(F.sum("searches").alias("search_ct"), F.sum("skus").alias("sku_ct"))
+        .agg(*sums)
         .where(F.col("search_ct") > 0)
         .withColumn("searches_per_sku", ratio("search_ct", "sku_ct"))
     )

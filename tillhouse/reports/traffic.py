@@ -32,7 +32,8 @@ def visitor_cube(spark: SparkSession, data_dir: str) -> DataFrame:
             total("during_time").alias("dur_sum"),
         )
     )
-    subsets = [["dt", *kept] for size in range(len(SEGMENT) + 1) for kept in combinations(SEGMENT, size)]
+    sizes = range(len(SEGMENT) + 1)
+    subsets = [["dt", *kept] for size in sizes for kept in combinations(SEGMENT, size)]
     cube = per_device.groupingSets(subsets, "dt", *SEGMENT).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.count_distinct("mid").alias("device_ct"),
@@ -42,7 +43,7 @@ def visitor_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly traffic, bounce rate and dwell time of devices on their first day and on later ones."""
+    """Hourly traffic, bounce rate and dwell time of devices on their first day and later."""
     counts = {
         "pv_ct": F.count("*"),
         "sv_ct": F.count_if("is_entry"),
@@ -51,7 +52,8 @@ def hourly_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
         "dwell_ct": F.count("during_time"),
     }
     marked = visits.mark_bounces(page_views(spark, data_dir))
-    hours = per_window(marked, times.HOUR_MS, ["mid"], [c.alias(name) for name, c in counts.items()])
+    per_device = [count.alias(name) for name, count in counts.items()]
+    hours = per_window(marked, times.HOUR_MS, ["mid"], per_device)
     first_day = times.day_of(F.min("start_ms").over(Window.partitionBy("mid")))
     kind = F.when(times.day_of(F.col("start_ms")) == first_day, "new").otherwise("returning")
     return (
@@ -120,7 +122,10 @@ def crawler_devices(spark: SparkSession, data_dir: str, min_load: int = 30) -> D
         Timeline(["mid"], ["ts"])
         .earlier(steps, before=(F.sum, F.col("change")))
         .groupBy("mid")
-        .agg(F.max(load_now).alias("peak_load"), F.min_by(ts, F.struct(-load_now, ts)).alias("peak_ts"))
+        .agg(
+            F.max(load_now).alias("peak_load"),
+            F.min_by(ts, F.struct(-load_now, ts)).alias("peak_ts"),
+        )
         .where(F.col("peak_load") >= min_load)
     )
     totals = [F.count("*").alias("pv_ct"), F.count_distinct("uid").alias("user_ct")]
@@ -171,5 +176,6 @@ def identity_groups(spark: SparkSession, data_dir: str, max_users: int = 5) -> D
             F.greatest(F.count("node"), F.lit(1)).alias("user_ct"),
         )
     )
-    alone = devices.where(F.col("anchor").isNull()).select("mid", "shared", "mid", F.lit(1), F.lit(0))
-    return linked.join(groups, "component").drop("component").union(alone)
+    own_group = {"group_mid": F.col("mid"), "device_ct": F.lit(1), "user_ct": F.lit(0)}
+    alone = devices.where(F.col("anchor").isNull()).drop("anchor").withColumns(own_group)
+    return linked.join(groups, "component").drop("component").unionByName(alone)

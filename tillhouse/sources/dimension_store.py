@@ -48,7 +48,7 @@ def _cell(name: str) -> Column:
 
 
 def _with_data(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("data", F.explode(F.array(documents.entries(F.parse_json("payload")))))
+    return changes.withColumn("data", documents.once(documents.entries(F.parse_json("payload"))))
 
 
 @dataclass(frozen=True)
@@ -115,8 +115,7 @@ class DimensionStore:
         return f"{self.path}/{files.folder_name(name)}"
 
     def _define(self, changes: DataFrame) -> list[Definition]:
-        """Create the tables that a batch names for the first time; there are at most as many as
-        there are rules."""
+        """The tables that a batch names, new ones being created; one per rule at most."""
         spark = changes.sparkSession
         rule = F.struct("sink_columns", F.coalesce("sink_pk", F.lit(DEFAULT_KEY)))
         first_rules = changes.groupBy("sink_table").agg(F.min_by(rule, "seq")).collect()

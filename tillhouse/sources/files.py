@@ -131,7 +131,19 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, in storage that outlives any executor."""
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows and cut their lineage, in storage that outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a table in the shared folder, which outlives any executor.
+
+    Unlike a checkpoint it is compressed, is read by column, and tells Spark its true size, so that
+    a join broadcasts it only if it is small.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "interim")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -5,44 +5,62 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
+from tillhouse.sources.tables import without_helpers
 
 URL_SETTING = "spark.tillhouse.jdbcUrl"
-BATCH_ROWS = 1_024
+BATCH_ROWS = "1024"
 WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
-    """A connection: its URL, further JDBC options, and how many tasks may use it at once."""
+    """A connection: its URL, further JDBC properties, and how many tasks may use it at once."""
 
     url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(self, spark: SparkSession, table: str, **options: object) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, **partitioning: object) -> DataFrame:
         """A table or aliased subquery, with its column labels in lower case."""
-        settings = {"url": self.url, "dbtable": table, "fetchsize": BATCH_ROWS, **self.options}
-        rows = spark.read.load(format="jdbc", **settings, **options)
+        properties = {"fetchsize": BATCH_ROWS, **self.properties}
+        rows = spark.read.jdbc(self.url, table, properties=properties, **partitioning)
         return rows.toDF(*[label.lower() for label in rows.columns])
 
-    def write(self, rows: DataFrame, table: str, mode: str = "append", **options: object) -> None:
-        """Insert rows by column name, creating the table if there is none."""
-        settings = {"url": self.url, "dbtable": table, "batchsize": BATCH_ROWS, **self.options}
-        rows.write.save(
-            format="jdbc", mode=mode, numPartitions=self.connections, **settings, **options
-        )
+    def bounds(self, spark: SparkSession, table: str, column: str) -> tuple:
+        """The least and greatest value of a column, found by the database."""
+        query = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
+        return tuple(self.read(spark, query).first())
 
-    def create_table(self, spark: SparkSession, table: str, schema: StructType, types: str) -> None:
-        """Create an empty table unless it exists; `types` overrides the types of some columns."""
-        nothing = spark.range(0, numPartitions=1).drop("id").to(schema)
-        self.write(nothing, table, mode="ignore", createTableColumnTypes=types)
+    def append(self, rows: DataFrame, table: str, **options: str) -> None:
+        """Insert rows by column name, creating the table if there is none."""
+        limits = {"batchsize": BATCH_ROWS, "numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, table, "append", {**limits, **self.properties, **options})
+
+    def create_table(self, spark: SparkSession, table: str, definition: str) -> None:
+        """Create a table from its columns and constraints in SQL, unless it exists."""
+        try:
+            self.read(spark, table)
+        except (AnalysisException, Py4JJavaError):
+            self._execute(spark, f"CREATE TABLE {table} ({definition})")
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.properties)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()
 
 
 def default_database(spark: SparkSession) -> Database:
@@ -68,13 +86,12 @@ def read_text_dimension(
     is a number by whose ranges tasks share the table.
     """
     where = f" WHERE {condition}" if condition else ""
-    rows = f"(SELECT t.*, {split_by} AS SPLIT_KEY FROM {table} t{where}) picked"
-    bounds = f"(SELECT MIN(SPLIT_KEY) AS LOW, MAX(SPLIT_KEY) AS HIGH FROM {rows}) bounds"
-    low, high = (int(bound or 0) for bound in database.read(spark, bounds).first())
+    rows = f"(SELECT t.*, {split_by} AS split_key FROM {table} t{where}) picked"
+    low, high = (int(bound or 0) for bound in database.bounds(spark, rows, "split_key"))
     stored = database.read(
         spark,
         rows,
-        partitionColumn="SPLIT_KEY",
+        column="split_key",
         lowerBound=low,
         upperBound=high,
         numPartitions=database.connections,
@@ -86,37 +103,41 @@ def read_text_dimension(
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """An existing summary table whose primary key is `key`, which begins with the window start.
-
-    `helpers` names columns that only serve the calculation and are not stored.
-    """
+    """An existing summary table whose primary key, `key`, includes the window start `stt`."""
 
     database: Database
     name: str
     key: Sequence[str]
-    helpers: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows; filters are evaluated by the database."""
-        return self.database.read(spark, self.name)
+        """The table's rows, shared among tasks by ranges of time."""
+        return self._windows(spark, *self.database.bounds(spark, self.name, "stt"))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert, by column name, the rows whose key is not stored yet.
+    def append(self, rows: DataFrame, batch_id: files.BatchId | None = None) -> None:
+        """Insert, by column name and without helper columns, the rows whose key is not stored yet.
 
         A repeated batch therefore adds nothing, whatever its id. A task that is run again after
         it has committed breaks the primary key; the next attempt then inserts what is missing.
         """
         for attempts_left in reversed(range(WRITE_ATTEMPTS)):
             try:
-                self.database.write(self._missing(rows.drop(*self.helpers)), self.name)
+                self.database.append(self._missing(without_helpers(rows)), self.name)
                 return
             except Py4JJavaError:
                 if not attempts_left:
                     raise
 
+    def _windows(self, spark: SparkSession, first: str | None, last: str | None) -> DataFrame:
+        if first is None:
+            return self.database.read(spark, self.name).limit(0)
+        start = datetime.fromisoformat(first)
+        span = datetime.fromisoformat(last) - start + timedelta(seconds=1)
+        parts = self.database.connections
+        edges = [(start + span * n / parts).isoformat(" ", "seconds") for n in range(parts + 1)]
+        ranges = [f"stt >= '{low}' AND stt < '{high}'" for low, high in pairwise(edges)]
+        return self.database.read(spark, self.name, predicates=ranges)
+
     def _missing(self, rows: DataFrame) -> DataFrame:
-        lead = F.col(self.key[0])
-        low, high = rows.agg(F.min(lead), F.max(lead)).first()
-        in_range = self.read(rows.sparkSession).where(lead.between(low, high))
-        stored = files.materialize(in_range.select(F.struct(*self.key).alias("_stored")))
+        in_range = self._windows(rows.sparkSession, *rows.agg(F.min("stt"), F.max("stt")).first())
+        stored = in_range.select(F.struct(*self.key).alias("_stored"))
         return rows.join(stored, F.struct(*self.key) == F.col("_stored"), "left_anti")

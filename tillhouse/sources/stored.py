@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.operators.orders import timed
 
 SCHEMAS = {
     "ods_log": schemas.RAW_MESSAGE,
@@ -41,10 +42,27 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a stored table."""
-    return read_table(spark, table_path(data_dir, name), name)
+    rows = read_table(spark, table_path(data_dir, name), name)
+    return on_all_cores(rows) if SCHEMAS[name] is schemas.RAW_MESSAGE else rows
+
+
+def on_all_cores(messages: DataFrame) -> DataFrame:
+    """Deal out freshly read raw messages that came in too few pieces to keep all cores parsing.
+
+    An input with enough pieces, as any large one has, is not shuffled.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    pieces = messages.rdd.getNumPartitions()
+    return messages.repartition(cores, "seq") if pieces < cores else messages
 
 
 def load_once(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The key and the given columns of a fact table, without rows that were delivered again."""
     key = ["id", "topic"] if name == "sku_action" else ["id"]
     return load(spark, data_dir, name).select(*key, *columns).distinct()
+
+
+def timed_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each order with a readable time once, as `order_id`, `ts`, `dt` and the given columns."""
+    once = load_once(spark, data_dir, "order_info", "create_time", *columns)
+    return timed(once).withColumnRenamed("id", "order_id").drop("create_time")

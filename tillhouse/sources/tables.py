@@ -15,6 +15,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources import files
 
 _BATCH = "_batch"
+_HELPER = "tillhouse.helper"
 
 
 @contextmanager
@@ -27,8 +28,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but computed at once, so that joins are planned by the rows' true size."""
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
+def helper(column: Column, name: str) -> Column:
+    """Name a column and mark it as serving the calculation only, so that no sink stores it."""
+    return column.alias(name, metadata={_HELPER: True})
+
+
+def without_helpers(rows: DataFrame) -> DataFrame:
+    """Drop the columns marked by `helper`; Spark then does not compute them at all."""
+    return rows.drop(*[field.name for field in rows.schema if field.metadata.get(_HELPER)])
+
+
 def fan_out(rows: DataFrame, *writers: Callable[[DataFrame], object]) -> None:
-    """Compute rows once and hand them to several writers."""
+    """Compute rows once, without their helper columns, and hand them to several writers."""
+    rows = without_helpers(rows)
     with cached(rows) if len(writers) > 1 else nullcontext():
         concurrently(rows.sparkSession, *[partial(write, rows) for write in writers])
 

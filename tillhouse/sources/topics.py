@@ -8,7 +8,9 @@ keys it does not know.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +19,13 @@ from pyspark.sql.types import StringType, StructType
 
 from tillhouse import schemas
 from tillhouse.functions import documents
+from tillhouse.operators.logs import display_logs
 from tillhouse.sources import files
 
 RECORD = "record"
 
+_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def as_records(rows: DataFrame) -> DataFrame:
     """Add `record`, the whole row, to typed rows."""
@@ -30,18 +35,15 @@ def as_records(rows: DataFrame) -> DataFrame:
 def record_text(rows: DataFrame) -> Column:
     """JSON text of each row: of its `record` if it has one, else of all its columns."""
     if RECORD not in rows.columns:
-        return F.to_json(F.struct(*rows.columns))
+        return F.to_json(F.struct(*rows.columns), _JSON_OPTIONS)
     if isinstance(rows.schema[RECORD].dataType, StringType):
         return F.col(RECORD)
-    return F.to_json(RECORD)
+    return F.to_json(RECORD, _JSON_OPTIONS)
 
 
 def decode(lines: DataFrame, schema: StructType) -> DataFrame:
     """Type the JSON text in `value`, which is kept as `record`."""
-    parsed = documents.with_document(lines, "value")
-    return parsed.select(
-        *documents.typed_fields(F.col("doc"), schema), F.col("value").alias(RECORD)
-    )
+    return documents.with_fields(lines.select(F.col("value").alias(RECORD)), RECORD, schema)
 
 
 class Topic(ABC):
@@ -75,6 +77,9 @@ class FolderTopic(Topic):
 
     path: str
 
+    def _read_parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
+
     def _stream_parquet(
         self, spark: SparkSession, schema: StructType, limit: int | None
     ) -> DataFrame:
@@ -101,7 +106,7 @@ class FolderTopic(Topic):
     def read_messages(self, spark: SparkSession) -> DataFrame:
         """All raw messages so far, as a table."""
         files.make_folder(spark, self.path)
-        return spark.read.schema(schemas.RAW_MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return self._read_parquet(spark, schemas.RAW_MESSAGE)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All records so far, as a table."""
@@ -114,23 +119,28 @@ class FolderTopic(Topic):
 
 @dataclass(frozen=True)
 class StoredTopic(FolderTopic):
-    """A Parquet table read as a topic; `only` picks the rows with that `topic` value."""
+    """A Parquet table, or a `part` of it, read as a topic.
+
+    The part 'displays' of a page log is its flat displays. Any other is the rows of that `topic`.
+    """
 
-    only: str | None = None
+    part: str | None = None
 
     def _stream_parquet(self, spark, schema, limit):
         if not files.exists(spark, self.path):
             raise FileNotFoundError(self.path)
         return super()._stream_parquet(spark, schema, limit)
 
-    def _picked(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("topic") == self.only) if self.only else rows
+    def _picked(self, scan: Callable[[StructType], DataFrame], schema: StructType) -> DataFrame:
+        if self.part == "displays":
+            return display_logs(scan(schemas.PAGE_EVENT)).select(schema.names)
+        return scan(schema).where(F.col("topic") == self.part) if self.part else scan(schema)
 
     def stream(self, spark, schema, limit=None):
-        return as_records(self._picked(self._stream_parquet(spark, schema, limit)))
+        return as_records(self._picked(partial(self._stream_parquet, spark, limit=limit), schema))
 
     def read(self, spark, schema):
-        return self._picked(spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True))
+        return self._picked(partial(self._read_parquet, spark), schema)
 
     def _batch(self, batch_id):
         raise ValueError(f"{self.path} is a stored table, which jobs only read")
@@ -197,11 +207,11 @@ class KafkaTopic(Topic):
 
 
 def open_topic(location: str) -> Topic:
-    """The topic at `kafka://servers/name?option=value`, `table.parquet[#topic]` or a folder."""
+    """The topic at `kafka://servers/name?option=value`, `table.parquet[#part]` or a folder."""
     if location.startswith("kafka://"):
         parts = urlsplit(location)
         return KafkaTopic(parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
-    path, _, only = location.rstrip("/").partition("#")
+    path, _, part = location.rstrip("/").partition("#")
     if path.endswith(".parquet"):
-        return StoredTopic(path, only or None)
+        return StoredTopic(path, part or None)
     return FolderTopic(location.rstrip("/"))

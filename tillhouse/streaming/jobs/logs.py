@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.documents import with_document
 from tillhouse.functions.numbers import total
 from tillhouse.operators import logs, visits
-from tillhouse.sources.tables import fan_out
+from tillhouse.sources.tables import fan_out, measured
 from tillhouse.streaming import layout, ordering
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import Flow, Run, TextFlow, has_event_time, job
 
 ARCHIVE = "log_archive"
-SPLIT_TOPICS = {"start": layout.START_LOG, "page": layout.PAGE_LOG, "display": layout.DISPLAY_LOG}
+SPLIT = {
+    layout.START_LOG: partial(logs.whole_records, kind="start"),
+    layout.PAGE_LOG: partial(logs.whole_records, kind="page"),
+    layout.DISPLAY_LOG: logs.display_records,
+}
 RELAYED = {layout.RAW_LOG: "relayed_log", layout.RAW_CHANGES: "relayed_db"}
 
 
@@ -78,27 +81,28 @@ def relay_totals(spark: SparkSession, where: Layout) -> DataFrame:
     )
 
 
-@job(reads=[layout.RAW_LOG], writes=list(SPLIT_TOPICS.values()), disorder="3 seconds")
+@job(reads=[layout.RAW_LOG], writes=list(SPLIT), disorder="3 seconds")
 def log_split(run: Run) -> list[Flow]:
     """Validate app messages, correct the new-visitor flag and split them into three topics."""
     judged = logs.judge_logs(run.messages(layout.RAW_LOG))
-    off_calendar = (F.col("verdict") == logs.OK) & ~has_event_time()
-    judged = judged.withColumn("verdict", F.when(off_calendar, "no_time").otherwise(F.col("verdict")))
-    events = run.watermarked(judged.select("seq", "mid", "ts", "message"))
-    released = ordering.held_until_closed(events, visits.WINDOW_MS)
+    verdict = F.col("verdict")
+    off_calendar = (verdict == logs.OK) & ~has_event_time()
+    judged = judged.withColumn("verdict", F.when(off_calendar, "no_time").otherwise(verdict))
+    kind = logs.message_kind().alias("kind")
+    events = run.watermarked(judged.select("seq", "mid", "ts", kind, "message"))
+    hold_ms = run.settings.hold_ms
+    released = ordering.held_until_closed(events, hold_ms)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = ordering.first_events(batch, ["mid"], "seq")
-        flagged = visits.flag_new_visitors(batch.where(~F.col(ordering.SIGHTING)), firsts)
-
-        def publish(kind: str, records: DataFrame) -> None:
-            run.publisher(SPLIT_TOPICS[kind])(records.where(F.col("kind") == kind), batch_id)
+    def publish(topic: str, batch_id: int, flagged: DataFrame) -> None:
+        run.publisher(topic)(SPLIT[topic](flagged), batch_id)
 
-        records = logs.split_logs(with_document(flagged))
-        fan_out(records, *[partial(publish, kind) for kind in SPLIT_TOPICS])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with measured(ordering.first_events(batch, ["mid"], "seq")) as firsts:
+            flagged = visits.flag_new_visitors(batch.where(~F.col(ordering.SIGHTING)), firsts)
+            fan_out(flagged, *[partial(publish, topic, batch_id) for topic in SPLIT])
 
     return [
-        Flow(ordering.with_first_sightings(released, events, visits.WINDOW_MS), write),
+        Flow(ordering.with_first_sightings(released, events, hold_ms), write),
         run.quarantining(logs.rejected(judged)),
     ]
 

@@ -9,12 +9,11 @@ from pyspark.sql.types import ArrayType
 from tillhouse import schemas
 from tillhouse.functions import times
 from tillhouse.functions.numbers import total
-from tillhouse.operators import logs, products, visits
+from tillhouse.operators import lateness, logs, products, visits
 from tillhouse.operators.dimensions import lookup
-from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.windows import EVENT_TIME, duration, labelled, per_window
 from tillhouse.schemas import DATE, INT, LONG, TEXT, record
-from tillhouse.sources.tables import AppendTable, KeyedTable, cached
+from tillhouse.sources.tables import AppendTable, KeyedTable, cached, measured
 from tillhouse.sources.topics import RECORD
 from tillhouse.streaming import layout
 from tillhouse.streaming.layout import Layout
@@ -27,7 +26,6 @@ VISITS = "visits"
 TRENDING_SKUS = "trending_skus"
 HOT_SKUS = "hot_skus"
 
-LIVE_DISORDER_MS = 3_000
 EVENT_IDENTITY = ["mid", "ts", "page_id", "last_page_id", "item", "during_time"]
 VISIT_GAP_MS = 30 * times.MINUTE_MS
 TREND_WINDOW_MS = times.HOUR_MS
@@ -55,25 +53,18 @@ def late_data(run: Run) -> list[Flow]:
     `seq`, so the result does not depend on how the stream is cut.
     """
     table = lateness_table(run.layout)
-    window_ms = visits.WINDOW_MS
-    window_end = times.floor_to(F.col("ts"), window_ms) + window_ms
-    is_late = F.col("max_late_ms").isNotNull()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = table.read(batch.sparkSession)
-        newest_stored = F.lit(stored.agg(F.max("ts")).first()[0])
-        events = Timeline([], ["seq"]).earlier(batch.drop(RECORD), newest=(F.max, F.col("ts")))
-        overdue = F.greatest("newest", newest_stored) - LIVE_DISORDER_MS - window_end
-        with cached(events.withColumn("max_late_ms", F.when(overdue >= 0, overdue))) as judged:
+        newest = stored.agg(F.max("ts")).first()[0]
+        with (
+            cached(batch.drop(RECORD)) as events,
+            cached(lateness.with_lateness(events, newest)) as judged,
+            measured(judged.dropna(subset="late_ms").select("seq")) as late,
+        ):
             # The late rows go out before the table moves on, so a second attempt finds the same.
-            late = batch.join(judged.where(is_late), "seq", "left_semi")
-            run.publisher(LATE_EVENTS)(late, batch_id)
-            extremes = [F.max(name).alias(name) for name in ("max_late_ms", "ts")]
-            counts = [F.count_if(~is_late).alias("on_time_ct"), F.count_if(is_late).alias("late_ct")]
-            added = labelled(per_window(judged, window_ms, [], [*counts, *extremes]), window_ms)
-            touched = added.unionByName(stored.join(added, "stt", "left_semi"))
-            sums = [F.sum(name).alias(name) for name in ("on_time_ct", "late_ct")]
-            table.upsert(touched.groupBy("stt", "edt").agg(*sums, *extremes), batch_id)
+            run.publisher(LATE_EVENTS)(batch.join(late, "seq", "left_semi"), batch_id)
+            table.upsert(lateness.window_counts(judged, stored), batch_id)
 
     pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)
     return [Flow(pages.select("seq", "ts", RECORD).dropna(subset="ts"), write, stateful=False)]
@@ -96,7 +87,10 @@ def unique_views(run: Run) -> list[Flow]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         positions = batch.select(F.col("original_seq").alias("seq"))
-        run.publisher(UNIQUE_VIEWS)(batch.join(positions, "seq", "left_semi"), batch_id)
+        # Repeats are few as a rule, and then the events themselves need not be shuffled.
+        with measured(batch.select("seq").dropna().join(positions, "seq", "left_anti")) as repeats:
+            kept = batch.dropna(subset="seq").join(repeats, "seq", "left_anti")
+            run.publisher(UNIQUE_VIEWS)(kept, batch_id)
 
     both = views.select("seq", RECORD).unionByName(originals, allowMissingColumns=True)
     return [Flow(both, write, output_mode="update")]
@@ -143,7 +137,8 @@ def trending_skus(run: Run) -> list[Flow]:
         .agg(F.count("*").alias("click_ct"))
         .select(F.unix_millis("window.start").alias("start_ms"), "sku_id", "click_ct")
     )
-    place = F.row_number().over(Window.partitionBy("start_ms").orderBy(F.desc("click_ct"), "sku_id"))
+    ranking = Window.partitionBy("start_ms").orderBy(F.desc("click_ct"), "sku_id")
+    place = F.row_number().over(ranking)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         top = batch.withColumn("place", place).where(F.col("place") <= TREND_PLACES)

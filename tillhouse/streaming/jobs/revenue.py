@@ -30,12 +30,16 @@ UNPAID_ORDER = record(
     deadline=MOMENT,
 )
 
+# Order ids are remembered in sets of at most 2 ** 10 neighbouring ids.
+_ID_BLOCK_BITS = 10
 _PAYMENT_TOTALS = {"payment_ct": LONG, "order_ct": LONG, "amount": MONEY_TOTAL}
 
 
 def brand_revenue_table(where: Layout) -> KeyedTable:
     """Lines, units and revenue per day and brand so far."""
-    schema = record(dt=DATE, tm_id=LONG, tm_name=TEXT, line_ct=LONG, sku_num=LONG, amount=MONEY_TOTAL)
+    schema = record(
+        dt=DATE, tm_id=LONG, tm_name=TEXT, line_ct=LONG, sku_num=LONG, amount=MONEY_TOTAL
+    )
     return KeyedTable(where.path(BRAND_REVENUE), schema, key=["dt", "tm_id"])
 
 
@@ -90,14 +94,14 @@ def payment_summary(run: Run) -> list[Flow]:
         record(hour_start=MOMENT, payment_type=TEXT, block=LONG, **_PAYMENT_TOTALS),
         key=[*summary.key, "block"],
     )
-    payments = orders.with_time(run.records(layout.PAYMENTS, schemas.PAYMENT))
-    payments = payments.withColumn("block", orders.id_block("order_id"))
+    payments = run.watermarked(orders.with_time(run.records(layout.PAYMENTS, schemas.PAYMENT)))
+    payments = payments.withColumn("block", F.shiftright("order_id", _ID_BLOCK_BITS))
     totals = [
         F.count("*").alias("payment_ct"),
         F.size(F.collect_set("order_id")).alias("order_ct"),
         money_total("total_amount").alias("amount"),
     ]
-    per_block = per_window(run.watermarked(payments), times.HOUR_MS, ["payment_type", "block"], totals)
+    per_block = per_window(payments, times.HOUR_MS, ["payment_type", "block"], totals)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         blocks.upsert(batch, batch_id)

@@ -14,9 +14,6 @@ from tillhouse.sources.topics import RECORD, record_text
 from tillhouse.streaming import layout, ordering
 from tillhouse.streaming.runtime import Flow, Run, has_event_time, job
 
-# A visitor is reported this long after the event at most, plus the disorder. It divides a day.
-VISITOR_WINDOW_MS = 3_000
-
 
 def unusable_views(pages: DataFrame) -> DataFrame:
     """Page events without a device or a time, as rejected rows."""
@@ -33,9 +30,9 @@ def daily_visitors(run: Run) -> list[Flow]:
     pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)
     views = run.watermarked(visits.page_views(pages).select("mid", "dt", "ts", "seq", RECORD))
     first = F.min_by(F.struct("ts", "seq", RECORD), F.struct("ts", "seq")).alias("first")
-    candidates = per_window(views, VISITOR_WINDOW_MS, ["mid", "dt"], [first])
+    candidates = per_window(views, run.settings.hold_ms, ["mid", "dt"], [first])
     marked = ordering.with_first_sightings(
-        candidates.select("mid", "dt", "first.*"), views, VISITOR_WINDOW_MS, daily=True
+        candidates.select("mid", "dt", "first.*"), views, run.settings.hold_ms, daily=True
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -48,16 +45,16 @@ def daily_visitors(run: Run) -> list[Flow]:
 @job(reads=[layout.PAGE_LOG], writes=[layout.BOUNCES], disorder="3 seconds")
 def bounces(run: Run) -> list[Flow]:
     """Emit entry pages after which the device enters again or stays silent for five seconds."""
-    timeout = visits.BOUNCE_TIMEOUT_MS
+    hold_ms, timeout = run.settings.hold_ms, visits.BOUNCE_TIMEOUT_MS
     pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)
     # Only entries can be emitted, so the other views wait in the state without their content.
     content = F.when(F.col("is_entry"), record_text(pages)).alias(RECORD)
     views = visits.page_views(pages).select("mid", "ts", "seq", "is_entry", content)
-    released = ordering.held_until_closed(run.watermarked(views), timeout, lookahead_ms=timeout)
+    released = ordering.held_until_closed(run.watermarked(views), hold_ms, lookahead_ms=timeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bounced = visits.bounces(batch, timeout, within=["start_ms"])
-        in_own_window = F.col("ts") < F.col("start_ms") + timeout
+        in_own_window = F.col("ts") < F.col("start_ms") + hold_ms
         run.publisher(layout.BOUNCES)(bounced.where(in_own_window), batch_id)
 
     return [Flow(released, write), run.quarantining(unusable_views(pages))]
@@ -83,7 +80,9 @@ def visitor_stats(run: Run) -> list[Flow]:
     return [Flow(stats, partial(run.write_summary, layout.VISITOR_STATS))]
 
 
-@job(reads=[layout.PAGE_LOG, layout.DICTIONARY], writes=[layout.KEYWORD_STATS], disorder="3 seconds")
+@job(
+    reads=[layout.PAGE_LOG, layout.DICTIONARY], writes=[layout.KEYWORD_STATS], disorder="3 seconds"
+)
 def search_keywords(run: Run) -> list[Flow]:
     """Count the searches for each word every ten seconds.
 

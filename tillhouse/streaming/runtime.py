@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -77,6 +78,8 @@ class Settings:
         interval: the time between micro-batches of a live run.
         as_of: the moment for ages and report stamps; by default the time of each batch.
         join_spread: the tasks that share one order in stream joins; fixed by the first run.
+        hold_ms: how long jobs that order a device's events gather them before they do. Longer
+            is cheaper and later, with the same result. It divides a day; fixed by the first run.
         echo: also print summary rows.
     """
 
@@ -86,8 +89,13 @@ class Settings:
     interval: str = "3 seconds"
     as_of: datetime | None = None
     join_spread: int = 4
+    hold_ms: int = 5_000
     echo: bool = False
 
+    def __post_init__(self) -> None:
+        if self.hold_ms <= 0 or times.DAY_MS % self.hold_ms:
+            raise ValueError(f"hold_ms must divide a day, which {self.hold_ms} does not")
+
     def now(self) -> datetime:
         """The moment that a batch refers to."""
         return self.as_of or datetime.now(UTC)
@@ -131,7 +139,7 @@ class TextFlow:
 
     def writer(self) -> DataStreamWriter:
         """The query, ready to be given a checkpoint and a trigger."""
-        writer = self.rows.writeStream.format("text").option("path", self.path)
+        writer = self.rows.writeStream.format("text").options(path=self.path, compression="none")
         return writer.partitionBy(self.partition_by)
 
 
@@ -199,8 +207,12 @@ class Run:
         fan_out(rows, *[partial(write, batch_id=batch_id) for write in writers], *echo)
 
     def mark_end_of_input(self) -> None:
-        """Declare that no rows will follow those that the inputs hold now."""
-        files.write_note(self.spark, f"{self._end_folder}/mark", str(_END_OF_TIME_MS))
+        """Declare that no rows will follow those that the inputs hold now.
+
+        Every call adds a mark, because a query that was stopped just before it closed its windows
+        does nothing on restart unless it finds new input.
+        """
+        files.write_note(self.spark, f"{self._end_folder}/{uuid.uuid4()}", str(_END_OF_TIME_MS))
 
     def start(self) -> list[StreamingQuery]:
         """Start the job's queries, or resume them from their checkpoints."""
@@ -258,7 +270,9 @@ class Job:
     writes: Sequence[str]
     disorder: str | None = None
 
-    def start(self, spark: SparkSession, layout: Layout, settings: Settings) -> list[StreamingQuery]:
+    def start(
+        self, spark: SparkSession, layout: Layout, settings: Settings
+    ) -> list[StreamingQuery]:
         """Start the job without waiting for it."""
         return Run(self, spark, layout, settings).start()
 
