@@ -76,6 +76,12 @@ def test_segmentation_takes_the_longest_word_from_the_left(spark, dice):
     assert values(found) == sorted((text, list(cut(text))) for text in texts if any(cut(text)))
 
 
+def test_text_of_a_million_characters_is_cut_whole(spark):
+    texts = spark.range(1).select(F.repeat(F.lit("我是中国人"), 200_000).alias("text"))
+    dictionary = spark.createDataFrame([("中国",), ("中国人",), ("国人",)], schemas.WORD)
+    assert keywords.segment(texts, "text", dictionary).first().words == ["我", "是", "中国人"] * 200_000
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("places", [3, 100])
 def test_long_paths_are_ranked_like_short_ones(spark, dice, places):

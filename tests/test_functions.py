@@ -85,3 +85,11 @@ def test_json_values_convert_by_value(check):
 def test_stored_numbers_are_plain_decimals(check):
     plain = {"10.50": "10.5", "100.0": "100", "1e3": "1000", "25e-9": "0.000000025", '"1e3"': "1e3"}
     check(lambda text: documents.plain_text(F.parse_json(text)), {**plain, "[1, true]": "[1,true]"})
+
+
+def test_field_of_the_wrong_kind_spoils_no_other_field_of_a_record(spark):
+    text = '{"displays":[7,{"order":"2"},[1]],"page":{"during_time":{"a":1}},"ts":"5","_seq":9}'
+    rows = spark.createDataFrame([(text,)], "record string")
+    typed = documents.with_fields(rows, "record", schemas.PAGE_EVENT)
+    found = typed.select("seq", "ts", "page.during_time", "displays.display_order").first()
+    assert tuple(found) == (9, 5, None, [None, 2, None])

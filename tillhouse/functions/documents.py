@@ -132,11 +132,15 @@ def _keys_of(name: str) -> list[str]:
 
 
 def _as_sent(kind: DataType) -> DataType:
-    """The type to parse with: whole numbers as text, since they may be quoted."""
+    """The type to parse with.
+
+    Whole numbers are taken as text, since they may be quoted. So are the elements of a list, since
+    one of the wrong kind would make Spark's parser lose the fields after it.
+    """
     if isinstance(kind, StructType):
         return record(**{key: _as_sent(f.dataType) for f in kind for key in _keys_of(f.name)})
     if isinstance(kind, ArrayType):
-        return ArrayType(_as_sent(kind.elementType))
+        return ArrayType(StringType())
     return StringType() if isinstance(kind, IntegralType) else kind
 
 
@@ -144,7 +148,8 @@ def _converted(sent: Column, kind: DataType) -> Column:
     if _as_sent(kind) == kind:
         return sent
     if isinstance(kind, ArrayType):
-        return F.transform(sent, lambda element: _converted(element, kind.elementType))
+        inner = kind.elementType
+        return F.transform(sent, lambda item: _converted(F.from_json(item, _as_sent(inner)), inner))
     if isinstance(kind, StructType):
         return F.struct(*_converted_fields(sent, kind))
     return _whole_number(sent).try_cast(kind)

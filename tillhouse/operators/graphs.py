@@ -90,26 +90,29 @@ def communities(edges: DataFrame, iterations: int = 12) -> DataFrame:
     swap places for ever. A community is named after its lowest node.
     """
     weight = F.sum("weight").alias("weight")
-    links = materialize(both_ways(edges).groupBy("source", "target").agg(weight))
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("community", F.col("node")))
-    whole = labels.agg(F.sum("degree")).first()[0] or 1
+    merged = materialize(both_ways(edges).groupBy("source", "target").agg(weight))
+    degrees = merged.groupBy("source").agg(F.sum("weight").alias("degree"))
+    # A loop without weight puts each node's own community among its choices.
+    loops = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)})
+    links = materialize(merged.join(degrees, "source").unionByName(loops))
+    whole = merged.agg(weight).first()[0] or 1
+
+    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
+    gain = F.col("weight") - F.col("degree") * (others / whole)
+    best = F.max_by("community", F.struct(gain, -F.col("community"))).alias("community")
+    labels = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
     for iteration in range(iterations):
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        pulls = (
-            links.join(labels.select(F.col("node").alias("target"), "community"), "target")
-            .select(F.col("source").alias("node"), "community", "weight")
-            .union(labels.select("node", "community", F.lit(0)))
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("pull"))
+        targets = labels.select(F.col("node").alias("target"), "community")
+        rests = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(3)) == 0
+        labels = materialize(
+            links.join(targets, "target")
+            .groupBy(F.col("source").alias("node"), "degree", "community")
+            .agg(weight, F.max(F.col("source") == F.col("target")).alias("is_own"))
+            .where(F.col("is_own") | ~rests)
             .join(volumes, "community")
-            .join(labels.withColumnRenamed("community", "own"), "node")
+            .groupBy("node", "degree")
+            .agg(best)
         )
-        stays = F.col("community") == F.col("own")
-        others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-        gain = F.col("pull") - F.col("degree") * (others / whole)
-        rests = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(3)) == 0
-        best = F.max_by("community", F.struct(gain, -F.col("community"))).alias("community")
-        labels = materialize(pulls.where(stays | ~rests).groupBy("node", "degree").agg(best))
     names = labels.groupBy("community").agg(F.min("node").alias("name"))
     return labels.join(names, "community").select("node", F.col("name").alias("community"))

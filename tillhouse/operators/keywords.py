@@ -16,6 +16,9 @@ RESULT_PAGE = "good_list"
 SEARCH_SOURCE = "search"
 PRODUCT_SOURCES = {"click": "click_ct", "order": "order_ct", "cart": "cart_ct"}
 
+# A word can begin at each Han character and at each run of other letters and digits.
+_POSITION = f"{HAN}|{OTHER_LETTER_OR_DIGIT}+"
+
 
 def searches(pages: DataFrame) -> DataFrame:
     """The page events that show search results, with what was typed as `phrase`."""
@@ -34,55 +37,51 @@ def segment(rows: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
     A run of letters and digits outside Han is one word. A Han run is cut from the left, taking
     the longest dictionary word that fits, else one character. Texts without words give no row.
 
-    Every position of a text is joined to the dictionary words that begin there, so the dictionary
-    may be of any size, and a text that many rows share is cut once.
+    Every position of a text is joined to the dictionary words that begin there. So the dictionary
+    may be of any size, the work is linear in a text's length, and a repeated text is cut once.
     """
-    entries = dictionary.where(F.col("word").rlike(rf"\A{HAN}{{2,}}\z")).select("word").distinct()
-    longest = dictionary.agg(F.max(F.length("word"))).first()[0] or 1
-    # One match per Han character or other run, capturing as much as a word from there can cover.
-    other_run = f"{OTHER_LETTER_OR_DIGIT}+"
-    reach = f"(?=({HAN}{{1,{longest}}}|{other_run}))(?:{HAN}|{other_run})"
-
     ahead, word = F.col("ahead"), F.col("word")
-    positions = (
-        rows.select(text)
-        .distinct()
-        .withColumn("digest", F.unhex(F.sha2(text, 256)))
-        .select("*", F.posexplode(F.regexp_extract_all(F.lower(text), F.lit(reach), 1)))
-        # A text rides on its first position only, or a long one would be repeated quadratically.
-        .select("digest", "pos", F.col("col").alias("ahead"), _only_at_start(text))
-    )
+    entries = dictionary.select("word").where(word.rlike(rf"\A{HAN}{{2,}}\z"))
+    spans = [1, *sorted(entries.agg(F.collect_set(F.length(word))).first()[0])]
     begins_there = (ahead.substr(1, 2) == word.substr(1, 2)) & ahead.startswith(word)
-    unlisted = F.regexp_extract(ahead, f"{HAN}|{other_run}", 0)
     option = F.struct(
         "pos",
-        (-F.coalesce(F.length(word), F.lit(1))).alias("minus_span"),
-        F.coalesce(word, unlisted).alias("word"),
+        F.coalesce(F.length(word), F.lit(1)).alias("span"),
+        F.coalesce(word, F.regexp_extract(ahead, _POSITION, 0)).alias("word"),
     )
     return (
-        positions.join(entries, begins_there, "left")
+        _positions(rows.select(text).distinct(), text, reach=spans[-1])
+        .join(entries.distinct(), begins_there, "left")
         .groupBy("digest")
-        .agg(F.max("_text").alias(text), F.sort_array(F.collect_list(option)).alias("options"))
-        .select(text, _walk(F.col("options")).alias("words"))
+        .agg(F.max(text).alias(text), F.sort_array(F.collect_list(option)).alias("options"))
+        .select(text, _walk(F.col("options"), spans).alias("words"))
     )
 
 
-def _only_at_start(text: str) -> Column:
-    return F.when(F.col("pos") == 0, F.col(text)).alias("_text")
+def _positions(texts: DataFrame, text: str, reach: int) -> DataFrame:
+    """One row per position `pos` of a text, with as much `ahead` as a word from there can cover.
 
+    The text itself stays on the first row only and is otherwise known by its `digest`.
+    """
+    pattern = f"(?=({HAN}{{1,{reach}}}|{OTHER_LETTER_OR_DIGIT}+))(?:{_POSITION})"
+    outlooks = F.regexp_extract_all(F.lower(text), F.lit(pattern), 1)
+    return (
+        texts.withColumn("digest", F.unhex(F.sha2(text, 256)))
+        .select("*", F.posexplode(outlooks).alias("pos", "ahead"))
+        .withColumn(text, F.when(F.col("pos") == 0, F.col(text)))
+    )
 
-def _walk(options: Column) -> Column:
-    """From options sorted by position, longest first, take each that starts where the last ends."""
 
-    def step(state: Column, option: Column) -> Column:
-        taken = F.struct(
-            (option["pos"] - option["minus_span"]).alias("pos"),
-            F.array_append(state["words"], option["word"]).alias("words"),
-        )
-        return F.when(option["pos"] == state["pos"], taken).otherwise(state)
+def _walk(options: Column, spans: list[int]) -> Column:
+    """From options sorted by position and span, take the longest word wherever the last one ends.
 
-    start = F.struct(F.lit(0).alias("pos"), F.array().cast("array<string>").alias("words"))
-    return F.aggregate(options, start, step, lambda state: state["words"])
+    Each position's best option is written as `span:word `. A pattern then takes one such item and
+    skips those that its span covers, in a single pass.
+    """
+    longest = F.filter(options, lambda own, at: ~own.pos.eqNullSafe(F.get(options, at + 1).pos))
+    items = F.transform(longest, lambda own: F.concat(own.span, F.lit(":"), own.word, F.lit(" ")))
+    covered = "|".join(f"{span}:(?:[^ ]+ ){{{span}}}" for span in spans)
+    return F.regexp_extract_all(F.array_join(items, ""), F.lit(rf"(?=\d+:([^ ]+))(?:{covered})"), 1)
 
 
 def with_keywords(rows: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:

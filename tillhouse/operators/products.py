@@ -21,6 +21,7 @@ DETAIL_PAGE = "good_detail"
 SKU_ITEM = "sku_id"
 GOOD_APPRAISALS = ("1204", "1205")
 
+LINE_AMOUNT = "split_total_amount"
 ACTION_TOPICS = ("favor", "cart", "refund", "comment")
 _DISTINCT_ORDERS = ("order_ct", "paid_order_ct", "refund_order_ct")
 
@@ -60,7 +61,7 @@ class ProductEvents:
     refunds: DataFrame
     comments: DataFrame
 
-    def measures(self, amount: str = "split_total_amount") -> DataFrame:
+    def measures(self, amount: str = LINE_AMOUNT) -> DataFrame:
         """Stack all events as rows of `sku_id`, `ts`, `order_id` and what each adds to a measure.
 
         A line adds its own amount. With `amount="total_amount"` it adds its whole order's.

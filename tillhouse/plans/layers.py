@@ -169,22 +169,23 @@ def province_stats(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_
     return orders.province_stats(orders.province_orders(located), times.to_ms(as_of))
 
 
-def product_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of the eight kinds of event adds to the product statistics."""
+def product_events(spark: SparkSession, data_dir: str) -> products.ProductEvents:
+    """The eight inputs of the product statistics."""
     actions = load(spark, data_dir, "sku_action")
-    events = products.ProductEvents(
+    return products.ProductEvents(
         load(spark, data_dir, "page_log"),
         display_logs(spark, data_dir),
         joined_lines(spark, data_dir),
         paid_lines(spark, data_dir),
         *[actions.where(F.col("topic") == topic) for topic in products.ACTION_TOPICS],
     )
-    return events.measures()
 
 
-def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_stats(
+    spark: SparkSession, data_dir: str, amount: str = products.LINE_AMOUNT
+) -> DataFrame:
     """Thirteen measures per SKU and five seconds, with product, brand and category."""
-    per_order = products.product_orders(product_measures(spark, data_dir))
+    per_order = products.product_orders(product_events(spark, data_dir).measures(amount))
     return products.product_stats(per_order, dimensions(spark, data_dir))
 
 

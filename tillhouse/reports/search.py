@@ -75,22 +75,19 @@ def search_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_word_candidates(spark: SparkSession, data_dir: str, min_searches: int = 3) -> DataFrame:
     """Pairs of Han characters that shoppers keep searching together but that get cut apart."""
     found = keywords.searches(load(spark, data_dir, "page_log"))
+    phrases = found.select("phrase", "common.mid", F.sha2("phrase", 256).alias("digest"))
     han_runs = F.regexp_extract_all("phrase", F.lit(f"{HAN}{{2,}}"), 0)
-    runs = found.select("phrase").distinct().withColumn("run", F.explode(han_runs))
-
-    def with_next_piece(piece: Column, index: Column) -> Column:
-        return F.concat(piece, F.get("words", index + 1))
+    runs = phrases.drop("mid").distinct().select("digest", F.explode(han_runs).alias("run"))
 
+    neighbours = F.transform("words", lambda piece, at: F.concat(piece, F.get("words", at + 1)))
     candidates = (
-        keywords.segment(runs, "run", load(spark, data_dir, "word_dict"))
-        .select("run", F.explode(F.transform("words", with_next_piece)).alias("candidate"))
+        runs.join(keywords.segment(runs, "run", load(spark, data_dir, "word_dict")), "run")
+        .select("digest", F.explode(neighbours).alias("candidate"))
         .where(F.length("candidate") == 2)
-        .join(runs.select("run", F.sha2("phrase", 256).alias("digest")), "run")
-        .select("digest", "candidate")
         .distinct()
     )
     return (
-        found.groupBy(F.sha2("phrase", 256).alias("digest"), "common.mid")
+        phrases.groupBy("digest", "mid")
         .count()
         .join(candidates, "digest")
         .groupBy("candidate")
