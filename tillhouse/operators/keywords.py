@@ -50,23 +50,29 @@ def segment(rows: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
         F.coalesce(word, F.regexp_extract(ahead, _POSITION, 0)).alias("word"),
     )
     return (
-        _positions(rows.select(text).distinct(), text, reach=spans[-1])
+        _positions(rows, text, reach=spans[-1])
         .join(entries.distinct(), begins_there, "left")
         .groupBy("digest")
-        .agg(F.max(text).alias(text), F.sort_array(F.collect_list(option)).alias("options"))
+        .agg(
+            # Unlike max, this does not copy the text for every position.
+            F.collect_list(text)[0].alias(text),
+            F.sort_array(F.collect_list(option)).alias("options"),
+        )
         .select(text, _walk(F.col("options"), spans).alias("words"))
     )
 
 
-def _positions(texts: DataFrame, text: str, reach: int) -> DataFrame:
-    """One row per position `pos` of a text, with as much `ahead` as a word from there can cover.
+def _positions(rows: DataFrame, text: str, reach: int) -> DataFrame:
+    """One row per position `pos` of each distinct text, with as much `ahead` as a word can cover.
 
     The text itself stays on the first row only and is otherwise known by its `digest`.
     """
     pattern = f"(?=({HAN}{{1,{reach}}}|{OTHER_LETTER_OR_DIGIT}+))(?:{_POSITION})"
     outlooks = F.regexp_extract_all(F.lower(text), F.lit(pattern), 1)
     return (
-        texts.withColumn("digest", F.unhex(F.sha2(text, 256)))
+        rows.select(text)
+        .distinct()
+        .withColumn("digest", F.unhex(F.sha2(text, 256)))
         .select("*", F.posexplode(outlooks).alias("pos", "ahead"))
         .withColumn(text, F.when(F.col("pos") == 0, F.col(text)))
     )
