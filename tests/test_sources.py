@@ -1,8 +1,8 @@
 """Folders, topics, output tables and databases."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,20 +42,19 @@ def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         files.fresh_folder(spark, "anything")
 
 
-def test_keyed_table_keeps_the_newest_row_through_snapshots(spark, tmp_path):
-    table = KeyedTable(str(tmp_path), PAIR, ["id"], snapshot_every=2)
+def test_keyed_table_keeps_the_newest_row_through_merges(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), PAIR, ["id"], merge_every=2)
+    batches = [{1: "a", None: "b"}, {1: None}, {None: "c", 2: "d"}, {2: "e"}]
+    batches += [{}, {1: "f"}, {3: "g"}]
     expected = {}
-    for batch_id, rows in enumerate(
-        [[(1, "a"), (None, "b")], [(1, None)], [(None, "c"), (2, "d")], [(2, "e")]]
-    ):
-        table.upsert(spark.createDataFrame(rows, PAIR), batch_id)
+    for batch_id, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows.items(), PAIR), batch_id)
         table.upsert(spark.createDataFrame([(1, "a repeated batch is ignored")], PAIR), batch_id)
-        expected |= dict(rows)
-        assert dict(values(table.read(spark))) == expected
-        assert table.read(spark).count() == len(expected)
-    assert [Path(path).name[-9:] for path in table.superseded(spark)] == [
-        f"{batch_id}-changes" for batch_id in range(3)
-    ]
+        expected |= rows
+        assert Counter(values(table.read(spark))) == Counter(expected.items())
+    in_use = set(map(str, tmp_path.iterdir())) - set(table.superseded(spark))
+    assert sorted(path[-10:] for path in in_use) == ["3-level-02", "5-level-01", "6-level-00"]
+    assert values(table.read_range(spark.range(2, 4), "id")) == [(2, "e"), (3, "g")]
 
 
 def test_keyed_table_can_rank_rows_by_a_column(spark, tmp_path):

@@ -6,7 +6,7 @@ beyond that shuffles it, with adaptive execution splitting the partitions of hot
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,22 @@ class Dimensions:
             base_category3=part("category3", "name"),
         )
 
+    def needed_by(self, batch: DataFrame) -> Dimensions:
+        """The same, with the two dimensions that grow cut to the ids in a cached batch."""
+        users, skus = self.user_info, referenced(self.sku_info, batch, "sku_id")
+        if "user_id" in batch.columns:
+            users = referenced(users, batch, "user_id")
+        return replace(self, user_info=users, sku_info=skus)
+
+
+def referenced(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The dimension rows that `rows` refer to.
+
+    A lookup cannot broadcast the rows it keeps, but this join can. So a micro-batch only scans a
+    large dimension instead of shuffling it.
+    """
+    return dimension.join(rows.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
+
 
 def lookup(
     rows: DataFrame, key: str, dimension: DataFrame, *same: str, **renamed: str

@@ -92,9 +92,8 @@ def _walk(options: Column, spans: list[int]) -> Column:
 
 def with_keywords(rows: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
     """One row per distinct `keyword` of each row's text. Aggregate repeated texts beforehand."""
-    words = segment(rows, text, dictionary).withColumn("words", F.array_distinct("words"))
-    # The outer form keeps Spark from deriving a filter that would cut every text a second time.
-    return rows.join(words, text).withColumn("keyword", F.explode_outer("words")).drop("words")
+    worded = rows.join(segment(rows, text, dictionary), text, "left")
+    return worded.withColumn("keyword", F.explode(F.array_distinct("words"))).drop("words")
 
 
 def phrase_counts(found: DataFrame, window_ms: int = SEARCH_WINDOW_MS) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,13 +97,18 @@ class AppendTable:
         return files.stream_reader(spark).schema(self.schema).parquet(self.path)
 
 
+def _level(folder: str) -> int:
+    return int(folder.rpartition("-")[2])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. After
-    `snapshot_every` of them a full snapshot is written; a read takes the last snapshot and the
-    changes since. Nothing is overwritten, so a failed write leaves the previous version readable.
+    An upsert writes only the changed rows, as a new folder, and a read takes each key's newest row.
+    Whenever `merge_every` folders of one level have gathered they are merged into one of the next
+    level, so reads stay short and old rows are seldom rewritten. Nothing is overwritten, so a
+    failed write leaves the previous version readable.
 
     The row with the greatest `newest_by` wins, by default that of the latest batch. With
     `keep_on_null`, a null does not replace an earlier value of its column.
@@ -113,26 +119,36 @@ class KeyedTable:
     key: Sequence[str]
     newest_by: str = _BATCH
     keep_on_null: bool = False
-    snapshot_every: int = 32
+    merge_every: int = 16
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch that has at most one row per key, unless it was applied before."""
         spark = rows.sparkSession
-        changes = rows.to(self.schema).withColumn(_BATCH, F.lit(batch_id).cast("long"))
-        files.create_once(spark, f"{self.path}/{batch_id:010d}-changes", changes.write.parquet)
-        current = self._current_folders(spark)
-        if len(current) > self.snapshot_every:
-            snapshot = f"{self.path}/{self.last_batch(spark):010d}-snapshot"
-            files.create_once(spark, snapshot, self._merged(spark, current).write.parquet)
+        if batch_id <= self.last_batch(spark):
+            return
+        content = rows.to(self.schema).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        for level in count():
+            folder = f"{self.path}/{batch_id:010d}-level-{level:02d}"
+            files.create_once(spark, folder, content.write.parquet)
+            peers = [name for name in self._current_folders(spark) if _level(name) <= level]
+            if len(peers) < self.merge_every:
+                return
+            content = self._merged(spark, peers)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        return self._merged(spark, self._current_folders(spark)).select(*self.schema.names)
+        return self._merged(spark, self._current_folders(spark)).drop(_BATCH)
+
+    def read_range(self, rows: DataFrame, column: str) -> DataFrame:
+        """Only the current rows whose key `column` lies within the range it has in `rows`."""
+        spark = rows.sparkSession
+        in_range = F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+        return self._merged(spark, self._current_folders(spark), in_range).drop(_BATCH)
 
-    def last_batch(self, spark: SparkSession) -> int | None:
-        """Id of the latest batch applied, or None for a table that was never written."""
+    def last_batch(self, spark: SparkSession) -> int:
+        """Id of the latest batch applied; -1 for a table that was never written."""
         folders = files.children(spark, self.path)
-        return int(folders[-1].split("-")[0]) if folders else None
+        return int(folders[-1].partition("-")[0]) if folders else -1
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to clear."""
@@ -140,19 +156,23 @@ class KeyedTable:
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _current_folders(self, spark: SparkSession) -> list[str]:
-        folders = files.children(spark, self.path)
-        snapshots = [at for at, name in enumerate(folders) if name.endswith("-snapshot")]
-        return folders[max(snapshots, default=0) :]
-
-    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        return spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in folders])
-
-    def _merged(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        base = self._scan(spark, folders[:1])
-        if len(folders) < 2:
+        """Oldest first. A folder contains all earlier ones of lower levels."""
+        current = []
+        for name in reversed(files.children(spark, self.path)):
+            if not current or _level(name) >= _level(current[0]):
+                current.insert(0, name)
+        return current
+
+    def _merged(
+        self, spark: SparkSession, folders: list[str], wanted: Column | str = "true"
+    ) -> DataFrame:
+        reader = spark.read.schema(StructType([*self.schema, StructField(_BATCH, LongType())]))
+        paths = [f"{self.path}/{name}" for name in folders]
+        base = reader.parquet(*paths[:1]).where(wanted)
+        if len(paths) < 2:
             return base
-        changes = self._scan(spark, folders[1:])
+        # The oldest folder is usually the largest; only its changed rows need to be shuffled.
+        changes = reader.parquet(*paths[1:]).where(wanted)
         changed = changes.select(F.struct(*self.key).alias("_changed"))
         is_changed = F.struct(*self.key) == F.col("_changed")
         contested = base.join(changed, is_changed, "left_semi").unionByName(changes)

@@ -12,7 +12,7 @@ from tillhouse.operators import orders
 from tillhouse.operators.dimensions import lookup
 from tillhouse.operators.windows import EVENT_TIME, duration, per_window
 from tillhouse.schemas import DATE, LONG, MOMENT, MONEY, MONEY_TOTAL, TEXT, record
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.tables import KeyedTable, measured
 from tillhouse.streaming import layout
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import Flow, Run, job
@@ -52,18 +52,20 @@ def brand_revenue(run: Run) -> list[Flow]:
     table = brand_revenue_table(run.layout)
     sums = [total(name).alias(name) for name in ("line_ct", "sku_num", "amount")]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        dimensions = run.layout.dimensions(batch.sparkSession)
-        per_sku = batch.groupBy("dt", "sku_id").agg(*sums)
-        added = lookup(per_sku, "sku_id", dimensions.sku_info, "tm_id")
-        changed = (
+    def plus_stored(added: DataFrame) -> DataFrame:
+        return (
             added.withColumn("is_added", F.lit(True))
-            .unionByName(table.read(batch.sparkSession), allowMissingColumns=True)
+            .unionByName(table.read(added.sparkSession), allowMissingColumns=True)
             .groupBy(*table.key)
             .agg(*sums, F.max("is_added").alias("is_added"))
             .where("is_added")
         )
-        table.upsert(lookup(changed, "tm_id", dimensions.base_trademark, "tm_name"), batch_id)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with measured(batch.groupBy("dt", "sku_id").agg(*sums)) as per_sku:
+            dimensions = run.layout.dimensions(per_sku)
+            changed = plus_stored(lookup(per_sku, "sku_id", dimensions.sku_info, "tm_id"))
+            table.upsert(lookup(changed, "tm_id", dimensions.base_trademark, "tm_name"), batch_id)
 
     lines = orders.timed(run.records(layout.ORDER_LINES, schemas.ORDER_LINE)).select(
         "dt",
@@ -91,8 +93,8 @@ def payment_summary(run: Run) -> list[Flow]:
     summary = payment_summary_table(run.layout)
     blocks = KeyedTable(
         f"{run.checkpoint}/blocks",
-        record(hour_start=MOMENT, payment_type=TEXT, block=LONG, **_PAYMENT_TOTALS),
-        key=[*summary.key, "block"],
+        record(start_ms=LONG, payment_type=TEXT, block=LONG, **_PAYMENT_TOTALS),
+        key=["start_ms", "payment_type", "block"],
     )
     payments = run.watermarked(orders.with_time(run.records(layout.PAYMENTS, schemas.PAYMENT)))
     payments = payments.withColumn("block", F.shiftright("order_id", _ID_BLOCK_BITS))
@@ -105,12 +107,12 @@ def payment_summary(run: Run) -> list[Flow]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         blocks.upsert(batch, batch_id)
-        touched = blocks.read(batch.sparkSession).join(batch, "hour_start", "left_semi")
+        touched = blocks.read_range(batch, "start_ms")
+        hours = touched.withColumn("hour_start", F.timestamp_millis("start_ms"))
         sums = [F.sum(name).alias(name) for name in _PAYMENT_TOTALS]
-        summary.upsert(touched.groupBy(*summary.key).agg(*sums), batch_id)
+        summary.upsert(hours.groupBy(*summary.key).agg(*sums), batch_id)
 
-    hours = per_block.withColumn("hour_start", F.timestamp_millis("start_ms"))
-    return [Flow(hours, write, output_mode="update")]
+    return [Flow(per_block, write, output_mode="update")]
 
 
 @job(reads=[layout.ORDERS, layout.PAYMENTS], writes=[UNPAID_ORDERS], disorder="3 seconds")

@@ -57,7 +57,7 @@ def order_wide(run: Run) -> list[Flow]:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dimensions = run.layout.dimensions(batch.sparkSession)
+        dimensions = run.layout.dimensions(batch)
         wide = orders.order_wide(batch, dimensions, run.settings.now().date())
         run.publisher(layout.ORDER_WIDE)(wide, batch_id)
 
@@ -92,7 +92,7 @@ def product_stats(run: Run) -> list[Flow]:
     per_order = products.product_orders(run.watermarked(events.measures()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stats = products.product_stats(batch, run.layout.dimensions(batch.sparkSession))
+        stats = products.product_stats(batch, run.layout.dimensions(batch))
         run.write_summary(layout.PRODUCT_STATS, stats, batch_id, layout.PRODUCT_STATS_TOPIC)
 
     return [Flow(per_order, write)]
@@ -120,9 +120,7 @@ def product_keywords(run: Run) -> list[Flow]:
     table = run.layout.product_keywords()
 
     def plus_stored(added: DataFrame, batch: DataFrame) -> DataFrame:
-        first, last = batch.agg(F.min("stt"), F.max("stt")).first()
-        stored = table.read(batch.sparkSession).where(F.col("stt").between(first, last))
-        before = stored.select(*table.key, F.col("ct").alias("before"))
+        before = table.read_range(batch, "stt").select(*table.key, F.col("ct").alias("before"))
         totals = added.join(before, list(table.key), "left")
         return totals.withColumn("ct", F.col("ct") + or_zero("before"))
 
@@ -131,10 +129,10 @@ def product_keywords(run: Run) -> list[Flow]:
         with cached(batch):
             dictionary = run.layout.stored(spark, layout.DICTIONARY)
             totals = keywords.product_keyword_stats(batch, dictionary, run.settings.report_ms())
-            if table.last_batch(spark) is not None:
+            if table.last_batch(spark) >= 0:
                 totals = plus_stored(totals, batch)
             table.upsert(totals, batch_id)
 
     stats = run.table(layout.PRODUCT_STATS_TOPIC, schemas.PRODUCT_STATS)
     needed = stats.select("stt", "edt", "sku_name", *keywords.PRODUCT_SOURCES.values())
-    return [Flow(needed, write, stateful=False)]
+    return [Flow(keywords.active_products(needed), write, stateful=False)]

@@ -92,10 +92,11 @@ class Layout:
         """The dimension tables written from the change feed."""
         return DimensionStore(self.path(DIMENSIONS))
 
-    def dimensions(self, spark: SparkSession) -> Dimensions:
-        """The dimensions as they stand now: the stored ones with the feed's changes on top."""
+    def dimensions(self, batch: DataFrame) -> Dimensions:
+        """A batch's dimensions as they stand now: the stored ones under the feed's changes."""
+        spark = batch.sparkSession
         tables = [self.stored(spark, name) for name in ("user_info", "sku_info", "base_dim")]
-        return self.dimension_store().overlay(spark, Dimensions.of(*tables))
+        return self.dimension_store().overlay(spark, Dimensions.of(*tables)).needed_by(batch)
 
     def summary(self, name: str) -> AppendTable:
         """The closed windows of one of the four summary tables."""
