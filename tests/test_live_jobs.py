@@ -15,7 +15,7 @@ from tests.support import change, json_records, message, rule, values, view, wri
 from tillhouse import schemas
 from tillhouse.plans.replays import REPLAY
 from tillhouse.session import configured
-from tillhouse.sources import stored
+from tillhouse.sources import jdbc, stored
 from tillhouse.streaming import layout
 from tillhouse.streaming.jobs import changes, logs, monitors, revenue, trade, traffic
 from tillhouse.streaming.layout import Layout
@@ -29,6 +29,7 @@ INPUTS = {
     layout.ORDERS: schemas.ORDER,
     layout.ORDER_LINES: schemas.ORDER_LINE,
     layout.PAYMENTS: schemas.PAYMENT,
+    layout.PRODUCT_STATS_TOPIC: schemas.PRODUCT_STATS,
 }
 
 
@@ -36,14 +37,15 @@ class Bench:
     """A layout whose inputs a test feeds while jobs run on it."""
 
     def __init__(self, spark, folder):
-        self.spark, self.folder, self.queries, self.numbers = spark, folder, [], count()
+        self.spark, self.folder = spark, folder
+        self.queries, self.numbers, self.database = [], count(), None
 
     def prepare(self, *jobs):
         written_here = {name for job in jobs for name in job.writes}
         inputs = {name: f"{self.folder}/{name}.parquet" for name in INPUTS.keys() - written_here}
         for path in inputs.values():
             os.makedirs(path, exist_ok=True)
-        self.where = Layout(f"{self.folder}/out", f"{self.folder}/checkpoint", inputs)
+        self.where = Layout(f"{self.folder}/out", f"{self.folder}/state", inputs, self.database)
 
     @contextmanager
     def running(self, *jobs):
@@ -187,6 +189,30 @@ def test_closed_window_is_written_once_and_late_rows_are_dropped(bench):
     ]
 
 
+def test_product_keywords_replace_their_totals_and_leave_search_rows_alone(bench):
+    def clicks(name, click_ct):
+        window = {"stt": written(NOON), "edt": written(NOON + 5_000)}
+        return {**window, "sku_name": name, "click_ct": click_ct, "order_ct": 0, "cart_ct": 0}
+
+    bench.database = jdbc.default_database(bench.spark)
+    texts = ", ".join(f"{name} VARCHAR(19)" for name in ("stt", "edt", "keyword", "source"))
+    bench.database.create_table(bench.spark, layout.KEYWORD_STATS, f"{texts}, ct BIGINT, ts BIGINT")
+    with bench.running(traffic.search_keywords, trade.product_keywords):
+        searches = [view(n, NOON + n * 60_000, page_id="good_list", item="red") for n in (0, 1)]
+        bench.send(layout.PAGE_LOG, *searches)
+        bench.send(layout.PRODUCT_STATS_TOPIC, clicks("red cup", 2))
+        bench.send(layout.PRODUCT_STATS_TOPIC, clicks("Red", 3))
+    for table in (
+        bench.where.read_summary(bench.spark, layout.KEYWORD_STATS),
+        bench.where.database_table(layout.KEYWORD_STATS).read(bench.spark),
+    ):
+        assert values(table, "keyword", "source", "ct") == [
+            ("cup", "click", 2),
+            ("red", "click", 5),
+            ("red", "search", 1),
+        ]
+
+
 def test_rule_edits_apply_without_a_restart(bench):
     with bench.running(changes.change_routing, changes.dimension_upsert):
         bench.send(layout.RULES, rule(1, "shirt", "kafka", "shirts", "id"))

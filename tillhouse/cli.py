@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from threading import Thread
 from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
@@ -79,7 +81,8 @@ def _add_run_command(commands) -> None:
     add("--as-of", type=datetime.fromisoformat, help="moment for ages and report stamps")
     add("--join-spread", type=int, default=defaults.join_spread, help="tasks per order in joins")
     add("--hold-ms", type=int, default=defaults.hold_ms, help="time to gather a device's events")
-    add("--database", type=Database, metavar="JDBC_URL", help="also append summaries here")
+    add("--amount", choices=[defaults.amount, "total_amount"], default=defaults.amount)
+    add("--database", type=Database, metavar="JDBC_URL", help="also keep the summaries here")
     add("--echo", action="store_true", help="also print summary rows")
     parser.set_defaults(execute=_run_jobs)
 
@@ -92,7 +95,22 @@ def _run_jobs(spark: SparkSession, options: dict) -> None:
         dict(options.pop("input")),
         options.pop("database"),
     )
-    warehouse.run_jobs(spark, jobs, where, Settings(**options))
+    settings = Settings(**options)
+    if settings.mode is Mode.LIVE:
+        _stop_on_signal(spark)
+    warehouse.run_jobs(spark, jobs, where, settings)
+
+
+def _stop_on_signal(spark: SparkSession) -> None:
+    """Make Ctrl-C and termination an orderly end of the live jobs."""
+
+    def stop_queries() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    # The handler interrupts a call into Spark, so further calls need a thread of their own.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: Thread(target=stop_queries).start())
 
 
 def plans_in(module: ModuleType) -> list[Callable[..., DataFrame]]:

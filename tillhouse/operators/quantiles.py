@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import or_zero, total
+from tillhouse.functions.numbers import total
 from tillhouse.operators.timeline import Timeline
 from tillhouse.sources.files import materialize
 
@@ -27,12 +27,17 @@ def exact_percentiles(
     values, each of which has its number of rows as `count`.
     """
     histogram = materialize(rows.groupBy(F.struct(*keys).alias("group"), value).count())
-    sizes = histogram.groupBy("group").agg(F.sum("count").alias("size"))
-    ranked = Timeline(["group"], [value]).earlier(histogram, below=(F.sum, F.col("count")))
-    covered = (or_zero("below") + F.col("count")) * 100
+    # A header row ahead of each group carries the group's size to its values, without a join.
+    size = F.sum("count").alias("size")
+    headers = histogram.groupBy("group").agg(F.min(value).alias(value), size)
+    headed = histogram.unionByName(headers, allowMissingColumns=True).fillna({"count": 0})
+    ranked = Timeline(["group"], [value, "count"]).earlier(
+        headed, below=(F.sum, F.col("count")), size=(F.max, F.col("size"))
+    )
+    covered = (F.col("below") + F.col("count")) * 100
     percentiles = [
         F.min(F.when(covered >= percent * F.col("size"), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    summary = ranked.join(sizes, "group").groupBy("group").agg(*percentiles, *others)
+    summary = ranked.where(F.col("count") > 0).groupBy("group").agg(*percentiles, *others)
     return summary.select("group.*", *summary.columns[1:])

@@ -51,9 +51,10 @@ class Database:
         try:
             self.read(spark, table)
         except (AnalysisException, Py4JJavaError):
-            self._execute(spark, f"CREATE TABLE {table} ({definition})")
+            self.execute(spark, f"CREATE TABLE {table} ({definition})")
 
-    def _execute(self, spark: SparkSession, statement: str) -> None:
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Have the database carry out one statement."""
         properties = spark._jvm.java.util.Properties()
         properties.update(self.properties)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
@@ -127,6 +128,15 @@ class DatabaseTable:
                 if not attempts_left:
                     raise
 
+    def replace_windows(self, rows: DataFrame, condition: str) -> None:
+        """Put `rows` in place of the rows that meet a SQL condition within their range of time."""
+        first, last = rows.agg(F.min("stt"), F.max("stt")).first()
+        if first is not None:
+            first, last = datetime.fromisoformat(first), datetime.fromisoformat(last)
+            outdated = f"stt BETWEEN '{first}' AND '{last}' AND ({condition})"
+            self.database.execute(rows.sparkSession, f"DELETE FROM {self.name} WHERE {outdated}")
+            self.append(rows)
+
     def _windows(self, spark: SparkSession, first: str | None, last: str | None) -> DataFrame:
         if first is None:
             return self.database.read(spark, self.name).limit(0)

@@ -89,7 +89,7 @@ def product_stats(run: Run) -> list[Flow]:
     One watermark covers all inputs, so that a quiet topic such as refunds holds no window open.
     """
     events = products.ProductEvents(*[run.records(*topic) for topic in _PRODUCT_INPUTS.items()])
-    per_order = products.product_orders(run.watermarked(events.measures()))
+    per_order = products.product_orders(run.watermarked(events.measures(run.settings.amount)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stats = products.product_stats(batch, run.layout.dimensions(batch))
@@ -132,6 +132,9 @@ def product_keywords(run: Run) -> list[Flow]:
             if table.last_batch(spark) >= 0:
                 totals = plus_stored(totals, batch)
             table.upsert(totals, batch_id)
+            if copy := run.layout.database_table(layout.KEYWORD_STATS):
+                own_rows = f"source <> '{keywords.SEARCH_SOURCE}'"
+                copy.replace_windows(table.read_range(batch, "stt"), own_rows)
 
     stats = run.table(layout.PRODUCT_STATS_TOPIC, schemas.PRODUCT_STATS)
     needed = stats.select("stt", "edt", "sku_name", *keywords.PRODUCT_SOURCES.values())

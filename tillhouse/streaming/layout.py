@@ -113,8 +113,6 @@ class Layout:
             rows = rows.unionByName(self.product_keywords().read(spark))
         return rows
 
-    def summary_tables(self, name: str) -> list[AppendTable | DatabaseTable]:
-        """Where a summary's closed windows go: its folder, and its database table if any."""
-        if self.database is None:
-            return [self.summary(name)]
-        return [self.summary(name), DatabaseTable(self.database, name, _SUMMARIES[name][1])]
+    def database_table(self, name: str) -> DatabaseTable | None:
+        """The copy of a summary table in the database, if there is a database."""
+        return self.database and DatabaseTable(self.database, name, _SUMMARIES[name][1])

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import times
+from tillhouse.operators.products import LINE_AMOUNT
 from tillhouse.operators.windows import EVENT_TIME
 from tillhouse.session import configured
 from tillhouse.sources import files
@@ -74,12 +75,14 @@ class Settings:
 
     Attributes:
         disorder: how far a row may lag behind the newest; by default the job's own value.
-        batch_limit: the most files, or broker records, per input and micro-batch.
+        batch_limit: the most files, or broker records, per input and micro-batch. The disorder
+            must then cover the time that the files of one upstream batch span.
         interval: the time between micro-batches of a live run.
         as_of: the moment for ages and report stamps; by default the time of each batch.
         join_spread: the tasks that share one order in stream joins; fixed by the first run.
         hold_ms: how long jobs that order a device's events gather them before they do. Longer
             is cheaper and later, with the same result. It divides a day; fixed by the first run.
+        amount: what a line adds to its SKU's revenue; 'total_amount' adds its whole order's.
         echo: also print summary rows.
     """
 
@@ -90,6 +93,7 @@ class Settings:
     as_of: datetime | None = None
     join_spread: int = 4
     hold_ms: int = 5_000
+    amount: str = LINE_AMOUNT
     echo: bool = False
 
     def __post_init__(self) -> None:
@@ -201,7 +205,8 @@ class Run:
 
     def write_summary(self, name: str, rows: DataFrame, batch_id: int, *topics: str) -> None:
         """Send closed windows to a summary's tables and to any topics."""
-        writers = [table.append for table in self.layout.summary_tables(name)]
+        tables = [self.layout.summary(name), self.layout.database_table(name)]
+        writers = [table.append for table in tables if table]
         writers += [self.publisher(topic) for topic in topics]
         echo = [lambda shown: shown.show(truncate=False)] if self.settings.echo else []
         fan_out(rows, *[partial(write, batch_id=batch_id) for write in writers], *echo)
