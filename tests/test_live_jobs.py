@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -65,7 +66,7 @@ class Bench:
             query.processAllAvailable()
 
     def topic(self, name):
-        return json_records(self.where.path(name))
+        return json_records(self.where.topic(name).path)
 
     def positions(self, topic):
         return values(self.where.topic(topic).read(self.spark, schemas.PAGE_EVENT), "seq")
@@ -173,6 +174,22 @@ def test_bounces_are_decided_as_other_devices_move_the_watermark(bench):
     assert bench.positions(layout.BOUNCES) == [1, 2, 3]
 
 
+def test_event_from_the_future_is_set_aside_and_makes_no_other_late(bench):
+    next_year = int(time.time() * 1000) + 365 * DAY_MS
+    with bench.running(traffic.bounces):
+        for seq, ts in enumerate([next_year, NOON, NOON + 60_000]):
+            bench.send(layout.PAGE_LOG, view(seq, ts))
+    assert bench.positions(layout.BOUNCES) == [1]
+    assert bench.rejected(traffic.bounces, "seq") == [0]
+
+
+def test_settings_that_shape_the_state_cannot_change_on_restart(bench):
+    bench.prepare(trade.order_wide)
+    trade.order_wide.run(bench.spark, bench.where, Settings(Mode.DRAIN))
+    with pytest.raises(ValueError, match="started with join_spread=4"):
+        trade.order_wide.run(bench.spark, bench.where, Settings(Mode.DRAIN, join_spread=8))
+
+
 def test_closed_window_is_written_once_and_late_rows_are_dropped(bench):
     def search(seq, ts):
         return view(seq, ts, page_id="good_list", item="Red red ring")

@@ -8,7 +8,7 @@ from tests.awkward_shop import MIDNIGHT_MS, written
 from tests.support import change, message, rule, values, view, write_history
 from tillhouse import schemas
 from tillhouse.operators import changes, keywords, orders, products, routing
-from tillhouse.plans import layers
+from tillhouse.plans import layers, replays
 
 
 def fact(row_id, seconds=0, **fields):
@@ -46,6 +46,19 @@ def test_joins_include_both_ends_of_their_ranges(spark, tmp_path):
     ]
 
 
+def test_streams_keep_events_at_the_epoch_itself(spark, tmp_path):
+    at_epoch = {"create_time": written(0)}
+    history = write_history(
+        tmp_path,
+        page_log=[view(1, 0), view(2, 1_800_001)],
+        order_info=[{"id": 1, **at_epoch}],
+        order_detail=[{"id": 2, "order_id": 1, **at_epoch}],
+    )
+    assert values(replays.gap_sessions(spark, history), "start_ts") == [0, 1_800_001]
+    assert values(replays.bounces(spark, history), "seq") == [1, 2]
+    assert values(replays.order_wide(spark, history), "detail_id") == [2]
+
+
 def test_line_adds_its_own_amount_unless_the_orders_total_is_asked_for(spark, tmp_path):
     lines = [fact(n, order_id=1, sku_id=5, split_total_amount=Decimal(n)) for n in (10, 20)]
     history = write_history(

@@ -76,6 +76,7 @@ def _add_run_command(commands) -> None:
     add("--checkpoint", required=True, help="folder for input positions and state")
     add("--mode", type=Mode, choices=list(Mode), default=defaults.mode)
     add("--disorder", help="how far a row may lag, such as '3 seconds'; default: the job's own")
+    add("--max-lead-ms", type=int, default=defaults.max_lead_ms, help="lead over the clock allowed")
     add("--batch-limit", type=int, help="most files or broker records per input and batch")
     add("--interval", default=defaults.interval, help="time between live batches")
     add("--as-of", type=datetime.fromisoformat, help="moment for ages and report stamps")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.numbers import numeric_id, total
+from tillhouse.functions.numbers import money_total, numeric_id, total
 from tillhouse.operators.dimensions import Dimensions, with_product
 from tillhouse.operators.orders import with_time
 from tillhouse.operators.windows import labelled, per_window
@@ -23,7 +24,19 @@ GOOD_APPRAISALS = ("1204", "1205")
 
 LINE_AMOUNT = "split_total_amount"
 ACTION_TOPICS = ("favor", "cart", "refund", "comment")
-_DISTINCT_ORDERS = ("order_ct", "paid_order_ct", "refund_order_ct")
+
+
+class Kind(IntEnum):
+    """What happened to a SKU. Streaming state holds these numbers, so they must not change."""
+
+    DISPLAY = 1
+    CLICK = 2
+    FAVOR = 3
+    CART = 4
+    ORDER = 5
+    PAYMENT = 6
+    REFUND = 7
+    COMMENT = 8
 
 
 def clicked_sku() -> Column:
@@ -62,63 +75,69 @@ class ProductEvents:
     comments: DataFrame
 
     def measures(self, amount: str = LINE_AMOUNT) -> DataFrame:
-        """Stack all events as rows of `sku_id`, `ts`, `order_id` and what each adds to a measure.
+        """Stack all events as narrow rows: `kind`, `sku_id`, `ts`, `order_id`, `units`, `amount`.
 
-        A line adds its own amount. With `amount="total_amount"` it adds its whole order's.
+        The units are those ordered, or 1 for a good review. A line adds its own amount; with
+        `amount="total_amount"` it adds its whole order's.
         """
 
-        def adding(events: DataFrame, *kept: str, **added: Column) -> DataFrame:
+        def of(kind: Kind, events: DataFrame, *kept: str, **added: Column) -> DataFrame:
             values = [value.alias(name) for name, value in added.items()]
-            return events.select("sku_id", "ts", *kept, *values)
+            return events.select(F.lit(kind.value).alias("kind"), "sku_id", "ts", *kept, *values)
 
-        one = F.lit(1)
-        paid_lines = with_time(self.paid_lines, "payment_create_time")
+        ordered = with_time(self.order_lines)
+        paid = with_time(self.paid_lines, "payment_create_time")
         kinds = [
-            adding(clicks(self.pages.select("ts", "page.*")), click_ct=one),
-            adding(impressions(self.displays), display_ct=one),
-            adding(with_time(self.favors), favor_ct=one),
-            adding(with_time(self.carts), cart_ct=one),
-            adding(
-                with_time(self.order_lines),
-                "order_id",
-                order_ct=one,
-                order_sku_num=F.col("sku_num"),
-                order_amount=F.col(amount),
-            ),
-            adding(paid_lines, "order_id", paid_order_ct=one, payment_amount=F.col(amount)),
-            adding(with_time(self.refunds), "order_id", "refund_amount", refund_order_ct=one),
-            adding(
-                with_time(self.comments),
-                comment_ct=one,
-                good_comment_ct=is_good_review().cast("int"),
-            ),
+            of(Kind.DISPLAY, impressions(self.displays)),
+            of(Kind.CLICK, clicks(self.pages.select("ts", "page.*"))),
+            of(Kind.FAVOR, with_time(self.favors)),
+            of(Kind.CART, with_time(self.carts)),
+            of(Kind.ORDER, ordered, "order_id", units=F.col("sku_num"), amount=F.col(amount)),
+            of(Kind.PAYMENT, paid, "order_id", amount=F.col(amount)),
+            of(Kind.REFUND, with_time(self.refunds), "order_id", amount=F.col("refund_amount")),
+            of(Kind.COMMENT, with_time(self.comments), units=is_good_review().cast("long")),
         ]
         stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
         return stacked.where(F.col("sku_id").isNotNull() & F.col("ts").isNotNull())
 
 
 def product_orders(measures: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
-    """Sum measures per window, SKU and order; events without an order share the null order.
+    """Sum measures per window, SKU, kind and order; events without an order share the null order.
 
     With the order in the key, a best seller's distinct orders spread over all tasks instead of
     filling one set.
     """
-    sums = [F.sum(name).alias(name) for name in schemas.PRODUCT_MEASURES]
-    return per_window(measures, window_ms, ["sku_id", "order_id"], [*sums, F.min("ts").alias("ts")])
+    sums = [
+        F.count("*").alias("events"),
+        F.sum("units").alias("units"),
+        F.sum("amount").alias("amount"),
+        F.min("ts").alias("ts"),
+    ]
+    return per_window(measures, window_ms, ["sku_id", "kind", "order_id"], sums)
 
 
 def product_totals(per_order: DataFrame) -> DataFrame:
     """The thirteen measures per window and SKU, from whole windows of `product_orders`."""
 
-    def measure(name: str) -> Column:
-        if name in _DISTINCT_ORDERS:
-            return F.count(F.when(F.col(name) > 0, F.col("order_id")))
-        return total(name)
-
-    totals = [
-        measure(name).cast(kind).alias(name) for name, kind in schemas.PRODUCT_MEASURES.items()
-    ]
-    return per_order.groupBy("start_ms", "sku_id").agg(*totals, F.min("ts").alias("ts"))
+    def of(kind: Kind, name: str) -> Column:
+        return F.when(F.col("kind") == kind.value, F.col(name))
+
+    return per_order.groupBy("start_ms", "sku_id").agg(
+        total(of(Kind.DISPLAY, "events")).alias("display_ct"),
+        total(of(Kind.CLICK, "events")).alias("click_ct"),
+        total(of(Kind.FAVOR, "events")).alias("favor_ct"),
+        total(of(Kind.CART, "events")).alias("cart_ct"),
+        total(of(Kind.ORDER, "units")).alias("order_sku_num"),
+        money_total(of(Kind.ORDER, "amount")).alias("order_amount"),
+        F.count(of(Kind.ORDER, "order_id")).alias("order_ct"),
+        money_total(of(Kind.PAYMENT, "amount")).alias("payment_amount"),
+        F.count(of(Kind.PAYMENT, "order_id")).alias("paid_order_ct"),
+        F.count(of(Kind.REFUND, "order_id")).alias("refund_order_ct"),
+        money_total(of(Kind.REFUND, "amount")).alias("refund_amount"),
+        total(of(Kind.COMMENT, "events")).alias("comment_ct"),
+        total(of(Kind.COMMENT, "units")).alias("good_comment_ct"),
+        F.min("ts").alias("ts"),
+    )
 
 
 def product_stats(

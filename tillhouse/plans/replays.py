@@ -24,7 +24,9 @@ from tillhouse.streaming.jobs import changes, logs, monitors, revenue, trade, tr
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import ANY_DISORDER, Job, Mode, Settings
 
-REPLAY = Settings(mode=Mode.FINAL, disorder=ANY_DISORDER, as_of=REPORT_TIME, hold_ms=DAY_MS)
+REPLAY = Settings(
+    mode=Mode.FINAL, disorder=ANY_DISORDER, max_lead_ms=None, as_of=REPORT_TIME, hold_ms=DAY_MS
+)
 
 # The stored table, and part of it, that holds the history of each job input.
 _HISTORY = {

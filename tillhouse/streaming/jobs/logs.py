@@ -13,7 +13,7 @@ from tillhouse.operators import logs, visits
 from tillhouse.sources.tables import fan_out, measured
 from tillhouse.streaming import layout, ordering
 from tillhouse.streaming.layout import Layout
-from tillhouse.streaming.runtime import Flow, Run, TextFlow, has_event_time, job
+from tillhouse.streaming.runtime import Flow, Run, TextFlow, job
 
 ARCHIVE = "log_archive"
 SPLIT = {
@@ -86,7 +86,7 @@ def log_split(run: Run) -> list[Flow]:
     """Validate app messages, correct the new-visitor flag and split them into three topics."""
     judged = logs.judge_logs(run.messages(layout.RAW_LOG))
     verdict = F.col("verdict")
-    off_calendar = (verdict == logs.OK) & ~has_event_time()
+    off_calendar = (verdict == logs.OK) & ~run.has_event_time()
     judged = judged.withColumn("verdict", F.when(off_calendar, "no_time").otherwise(verdict))
     kind = logs.message_kind().alias("kind")
     events = run.watermarked(judged.select("seq", "mid", "ts", kind, "message"))

@@ -13,7 +13,7 @@ from tillhouse.operators import keywords, orders, products
 from tillhouse.sources.tables import cached
 from tillhouse.sources.topics import RECORD, record_text
 from tillhouse.streaming import layout
-from tillhouse.streaming.runtime import Flow, Run, has_event_time, job
+from tillhouse.streaming.runtime import Flow, Run, job
 
 _PRODUCT_INPUTS = {
     layout.PAGE_LOG: schemas.PAGE_EVENT,
@@ -32,11 +32,11 @@ def at_create_time(run: Run, facts: DataFrame) -> DataFrame:
     return run.watermarked(orders.with_time(facts.drop(RECORD)))
 
 
-def unreadable_times(*streams: DataFrame) -> DataFrame:
+def unreadable_times(run: Run, *streams: DataFrame) -> DataFrame:
     """The facts that `at_create_time` leaves out, as rejected rows."""
     rejected = [
         orders.with_time(facts)
-        .where(~has_event_time())
+        .where(~run.has_event_time())
         .select(F.lit("no_time").alias("verdict"), record_text(facts).alias("message"))
         for facts in streams
     ]
@@ -61,7 +61,7 @@ def order_wide(run: Run) -> list[Flow]:
         wide = orders.order_wide(batch, dimensions, run.settings.now().date())
         run.publisher(layout.ORDER_WIDE)(wide, batch_id)
 
-    return [Flow(joined, write), run.quarantining(unreadable_times(heads, lines))]
+    return [Flow(joined, write), run.quarantining(unreadable_times(run, heads, lines))]
 
 
 @job(reads=[layout.PAYMENTS, layout.ORDER_WIDE], writes=[layout.PAYMENT_WIDE], disorder="3 seconds")
@@ -74,7 +74,7 @@ def payment_wide(run: Run) -> list[Flow]:
     )
     return [
         Flow(joined, run.publisher(layout.PAYMENT_WIDE)),
-        run.quarantining(unreadable_times(payments, wide)),
+        run.quarantining(unreadable_times(run, payments, wide)),
     ]
 
 

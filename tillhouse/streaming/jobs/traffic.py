@@ -12,14 +12,14 @@ from tillhouse.operators import keywords, visits
 from tillhouse.operators.windows import EVENT_TIME, per_window
 from tillhouse.sources.topics import RECORD, record_text
 from tillhouse.streaming import layout, ordering
-from tillhouse.streaming.runtime import Flow, Run, has_event_time, job
+from tillhouse.streaming.runtime import Flow, Run, job
 
 
-def unusable_views(pages: DataFrame) -> DataFrame:
+def unusable_views(run: Run, pages: DataFrame) -> DataFrame:
     """Page events without a device or a time, as rejected rows."""
     no_device = F.col("common.mid").isNull()
     verdict = F.when(no_device, "no_device").otherwise("no_time")
-    return pages.where(no_device | ~has_event_time()).select(
+    return pages.where(no_device | ~run.has_event_time()).select(
         "seq", verdict.alias("verdict"), record_text(pages).alias("message")
     )
 
@@ -39,7 +39,7 @@ def daily_visitors(run: Run) -> list[Flow]:
         firsts = ordering.first_events(batch, ["mid", "dt"], RECORD)
         run.publisher(layout.DAILY_VISITORS)(firsts, batch_id)
 
-    return [Flow(marked, write), run.quarantining(unusable_views(pages))]
+    return [Flow(marked, write), run.quarantining(unusable_views(run, pages))]
 
 
 @job(reads=[layout.PAGE_LOG], writes=[layout.BOUNCES], disorder="3 seconds")
@@ -57,7 +57,7 @@ def bounces(run: Run) -> list[Flow]:
         in_own_window = F.col("ts") < F.col("start_ms") + hold_ms
         run.publisher(layout.BOUNCES)(bounced.where(in_own_window), batch_id)
 
-    return [Flow(released, write), run.quarantining(unusable_views(pages))]
+    return [Flow(released, write), run.quarantining(unusable_views(run, pages))]
 
 
 @job(

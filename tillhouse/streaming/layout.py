@@ -55,7 +55,7 @@ _SUMMARIES = {
 
 @dataclass(frozen=True)
 class Layout:
-    """Topics and tables lie in `output` under their names, unless `inputs` places them elsewhere.
+    """Tables lie in `output` and topics in its `topics`, unless `inputs` places them elsewhere.
 
     Batches are numbered by the checkpoint and recognised by that number in the output, so the two
     folders belong together: start both anew or neither.
@@ -67,12 +67,13 @@ class Layout:
     database: Database | None = None
 
     def path(self, name: str) -> str:
-        """The location of a topic or table."""
+        """The location of the named table."""
         return self.inputs.get(name) or f"{self.output}/{files.folder_name(name)}"
 
     def topic(self, name: str) -> Topic:
-        """The named topic."""
-        return open_topic(self.path(name))
+        """The named topic. Rules name topics freely, so they are kept apart from the tables."""
+        own = f"{self.output}/topics/{files.folder_name(name)}"
+        return open_topic(self.inputs.get(name, own))
 
     def stored(self, spark: SparkSession, name: str) -> DataFrame:
         """The present content of a table kept by someone else; empty if it was never supplied."""

@@ -34,8 +34,9 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A busy key's sessions are merged before they are shuffled.
+    # A busy key's sessions are merged before the shuffle, and its lookups are split after it.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 # On a mounted file system a plain rename is atomic and files have checksums already.
 _MOUNTED_DEFAULTS = {
@@ -48,10 +49,7 @@ _MOUNTED_DEFAULTS = {
 _EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
 _PRUNE_EMPTY_INPUTS = "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
 # Spark turns adaptive execution off for a stateful query, including the work done on its output.
-_BATCH_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+_BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 _starting = threading.Lock()
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -75,6 +73,8 @@ class Settings:
 
     Attributes:
         disorder: how far a row may lag behind the newest; by default the job's own value.
+        max_lead_ms: how far ahead of the clock an event may be. Without a limit, one device with
+            a wrong date would move the watermark and make all other rows late.
         batch_limit: the most files, or broker records, per input and micro-batch. The disorder
             must then cover the time that the files of one upstream batch span.
         interval: the time between micro-batches of a live run.
@@ -88,6 +88,7 @@ class Settings:
 
     mode: Mode = Mode.LIVE
     disorder: str | None = None
+    max_lead_ms: int | None = times.MINUTE_MS
     batch_limit: int | None = None
     interval: str = "3 seconds"
     as_of: datetime | None = None
@@ -147,11 +148,6 @@ class TextFlow:
         return writer.partitionBy(self.partition_by)
 
 
-def has_event_time() -> Column:
-    """Whether `ts` is a time that a watermark, which starts in 1970, has yet to pass."""
-    return F.col("ts").isNotNull() & F.col("ts").between(1, times.LAST_MS)
-
-
 class Run:
     """What a job sees of its surroundings while it sets up its flows."""
 
@@ -176,17 +172,25 @@ class Run:
         rows.createOrReplaceTempView(topic)
         return rows
 
+    def has_event_time(self) -> Column:
+        """Whether `ts` is a time that the job can use; watermarks start in 1970."""
+        latest = F.lit(times.LAST_MS)
+        if self.settings.max_lead_ms is not None:
+            latest = F.unix_millis(F.current_timestamp()) + self.settings.max_lead_ms
+        return F.col("ts").isNotNull() & F.col("ts").between(0, latest)
+
     def watermarked(self, rows: DataFrame) -> DataFrame:
         """The rows that have a usable `ts`, with it as watermarked `event_time`.
 
         The end-of-input mark passes through the watermark with them and is removed after it. It
         is what lets Spark close the last windows of a finite input.
         """
-        ts = F.col("ts")
+        # The first watermark is the epoch itself, so an event of that instant is put just after it.
+        event_time = F.timestamp_micros(F.greatest(F.col("ts") * 1_000, F.lit(1)))
         return (
-            rows.where(has_event_time())
+            rows.where(self.has_event_time())
             .unionByName(self._end_marks, allowMissingColumns=True)
-            .withColumn(EVENT_TIME, F.timestamp_millis(ts))
+            .withColumn(EVENT_TIME, event_time)
             .withWatermark(EVENT_TIME, self.settings.disorder or self.job.disorder)
             .where(F.unix_millis(EVENT_TIME) < _END_OF_TIME_MS)
         )
@@ -221,6 +225,7 @@ class Run:
 
     def start(self) -> list[StreamingQuery]:
         """Start the job's queries, or resume them from their checkpoints."""
+        self._check_fixed_settings()
         live = self.settings.mode is Mode.LIVE
         trigger = {"processingTime": self.settings.interval} if live else {"availableNow": True}
         writers = [
@@ -243,6 +248,14 @@ class Run:
         marks = self.spark.readStream.text(self._end_folder)
         return marks.select(F.col("value").cast("long").alias("ts"))
 
+    def _check_fixed_settings(self) -> None:
+        """Refuse settings under which the keys in the stored state would mean something else."""
+        path = f"{self.checkpoint}/fixed_settings"
+        wanted = f"join_spread={self.settings.join_spread}, hold_ms={self.settings.hold_ms}"
+        files.write_note(self.spark, path, wanted)
+        if (fixed := files.read_note(self.spark, path)) != wanted:
+            raise ValueError(f"{self.checkpoint} was started with {fixed}, not {wanted}")
+
     def _query_settings(self) -> dict[str, str]:
         defaults = dict(_QUERY_DEFAULTS)
         if files.is_mounted(self.spark, self.checkpoint):
