@@ -41,13 +41,13 @@ class Dimensions:
 
     def needed_by(self, batch: DataFrame) -> Dimensions:
         """The same, with the two dimensions that grow cut to the ids in a cached batch."""
-        users, skus = self.user_info, referenced(self.sku_info, batch, "sku_id")
+        users, skus = self.user_info, used_by(self.sku_info, batch, "sku_id")
         if "user_id" in batch.columns:
-            users = referenced(users, batch, "user_id")
+            users = used_by(users, batch, "user_id")
         return replace(self, user_info=users, sku_info=skus)
 
 
-def referenced(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def used_by(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The dimension rows that `rows` refer to.
 
     A lookup cannot broadcast the rows it keeps, but this join can. So a micro-batch only scans a

@@ -34,7 +34,7 @@ def judge_logs(messages: DataFrame) -> DataFrame:
     usable = F.col("verdict") == OK
     return (
         documents.with_document(messages)
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", documents.once(verdict))
         .withColumns(
             {
                 "mid": F.when(usable, documents.raw_text(doc, "$.common.mid")),
@@ -102,10 +102,11 @@ def parse_logs(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_kind() -> Column:
-    """'start' or 'page' for a parsed message that gives such a record, else 'other'."""
+def valid_events(judged: DataFrame) -> DataFrame:
+    """The valid messages with what splitting needs; `kind` is 'start', 'page' or 'other'."""
     doc = F.col("doc")
-    return F.when(is_start(doc), "start").when(is_page(doc), "page").otherwise("other")
+    kind = F.when(is_start(doc), "start").when(is_page(doc), "page").otherwise("other")
+    return accepted(judged).select("seq", "mid", "ts", kind.alias("kind"), "message")
 
 
 def _corrected_common(doc: Column) -> Column:
@@ -161,6 +162,16 @@ def display_records(flagged: DataFrame) -> DataFrame:
     )
 
 
+def split_overview(starts: DataFrame, pages: DataFrame, displays: DataFrame) -> DataFrame:
+    """The main fields of typed start, page and display records in one table, by `topic`."""
+    shared = ["seq", F.lit(0).alias("slot"), "common.mid", "common.is_new", "ts"]
+    events = pages.select(F.lit("page").alias("topic"), *shared, "page.page_id", "page.item")
+    events = events.unionByName(
+        starts.select(F.lit("start").alias("topic"), *shared), allowMissingColumns=True
+    )
+    return events.unionByName(displays.withColumn("topic", F.lit("display")).select(events.columns))
+
+
 def display_logs(pages: DataFrame) -> DataFrame:
     """One flat row per element of the decoded events' `displays`, with its 1-based `slot`."""
     return pages.select("*", F.posexplode("displays").alias("index", "shown")).select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions import times
+from tillhouse.functions.documents import with_fields
 from tillhouse.operators import changes, keywords, logs, orders, products, routing, visits
 from tillhouse.operators.dimensions import Dimensions, lookup, with_province
 from tillhouse.operators.windows import labelled
@@ -34,6 +35,17 @@ def dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
     return Dimensions.of(*tables)
 
 
+def split_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start, page and display records of the raw app messages, with the corrected flag."""
+    events = materialize(logs.valid_events(logs.judge_logs(load(spark, data_dir, "ods_log"))))
+    flagged = visits.flag_new_visitors(events)
+    return logs.split_overview(
+        with_fields(logs.whole_records(flagged, "start"), "record", schemas.START_EVENT),
+        with_fields(logs.whole_records(flagged, "page"), "record", schemas.PAGE_EVENT),
+        with_fields(logs.display_records(flagged), "record", schemas.DISPLAY_EVENT),
+    )
+
+
 def display_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per item that a page displayed."""
     return logs.display_logs(load(spark, data_dir, "page_log"))

@@ -88,8 +88,7 @@ def log_split(run: Run) -> list[Flow]:
     verdict = F.col("verdict")
     off_calendar = (verdict == logs.OK) & ~run.has_event_time()
     judged = judged.withColumn("verdict", F.when(off_calendar, "no_time").otherwise(verdict))
-    kind = logs.message_kind().alias("kind")
-    events = run.watermarked(judged.select("seq", "mid", "ts", kind, "message"))
+    events = run.watermarked(logs.valid_events(judged))
     hold_ms = run.settings.hold_ms
     released = ordering.held_until_closed(events, hold_ms)
 
@@ -109,12 +108,8 @@ def log_split(run: Run) -> list[Flow]:
 
 def read_split_topics(spark: SparkSession, where: Layout) -> DataFrame:
     """The main fields of the start, page and display records, in one table."""
-    starts = where.topic(layout.START_LOG).read(spark, schemas.START_EVENT)
-    pages = where.topic(layout.PAGE_LOG).read(spark, schemas.PAGE_EVENT)
-    displays = where.topic(layout.DISPLAY_LOG).read(spark, schemas.DISPLAY_EVENT)
-    shared = ["seq", F.lit(0).alias("slot"), "common.mid", "common.is_new", "ts"]
-    events = pages.select(F.lit("page").alias("topic"), *shared, "page.page_id", "page.item")
-    events = events.unionByName(
-        starts.select(F.lit("start").alias("topic"), *shared), allowMissingColumns=True
+    return logs.split_overview(
+        where.topic(layout.START_LOG).read(spark, schemas.START_EVENT),
+        where.topic(layout.PAGE_LOG).read(spark, schemas.PAGE_EVENT),
+        where.topic(layout.DISPLAY_LOG).read(spark, schemas.DISPLAY_EVENT),
     )
-    return events.unionByName(displays.withColumn("topic", F.lit("display")).select(events.columns))

@@ -10,7 +10,7 @@ from tillhouse import schemas
 from tillhouse.functions import times
 from tillhouse.functions.numbers import total
 from tillhouse.operators import lateness, logs, products, visits
-from tillhouse.operators.dimensions import lookup, referenced
+from tillhouse.operators.dimensions import lookup, used_by
 from tillhouse.operators.windows import EVENT_TIME, duration, labelled, per_window
 from tillhouse.schemas import DATE, INT, LONG, TEXT, record
 from tillhouse.sources.tables import AppendTable, KeyedTable, cached, measured
@@ -142,7 +142,7 @@ def trending_skus(run: Run) -> list[Flow]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         top = batch.withColumn("place", place).where(F.col("place") <= TREND_PLACES)
-        skus = referenced(run.layout.stored(batch.sparkSession, "sku_info"), batch, "sku_id")
+        skus = used_by(run.layout.stored(batch.sparkSession, "sku_info"), batch, "sku_id")
         named = lookup(top, "sku_id", skus, "sku_name")
         trending_table(run.layout).upsert(labelled(named, TREND_WINDOW_MS), batch_id)
 
