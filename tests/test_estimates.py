@@ -121,6 +121,17 @@ def test_hot_skus_are_all_found_and_closely_counted(spark, data_dir):
     assert ((listed.display_ct - listed.n).abs() <= 0.001 * listed.whole).all()
 
 
+def test_hot_skus_hold_for_a_catalogue_far_larger_than_the_sketch(spark, tmp_path):
+    shown = [1] * 66_000 + [2] * 1_000 + [3] * 799 + list(range(10, 132_211))
+    pages = [
+        view(seq, CUT_MS) | {"displays": [{"item": str(n), "item_type": "sku_id"} for n in skus]}
+        for seq, skus in enumerate(np.random.default_rng(1).permutation(shown).reshape(-1, 100))
+    ]
+    found = values(replays.hot_skus(spark, write_history(tmp_path, page_log=pages)).drop("dt"))
+    assert [sku for sku, *_ in found] == [1, 2]
+    np.testing.assert_allclose(found, [(1, 66_000, 200_000), (2, 1_000, 200_000)], atol=200)
+
+
 def test_click_model_scores_every_later_impression(spark, data_dir, large_dir):
     scored = propensity.click_model(spark, data_dir)
     later = f"""WITH {IMPRESSIONS}
