@@ -1,4 +1,6 @@
-"""Every result that SQL can state, held against DuckDB on the sample tables."""
+"""Every result that SQL can state, held against DuckDB on sample, awkward and empty tables."""
+
+from dataclasses import replace
 
 import pytest
 
@@ -18,6 +20,7 @@ from tillhouse.reports import (
     traffic,
     traffic_sql,
 )
+from tillhouse.streaming import layout, warehouse
 
 STATED = {
     replays.log_archive: replays_sql.ARCHIVE_TOTALS,
@@ -132,3 +135,11 @@ def test_awkward_tables(spark, awkward_dir, plan):
 @pytest.mark.parametrize("plan", STATED, ids=_name)
 def test_empty_tables(spark, empty_dir, plan):
     assert_same_as_sql(plan(spark, empty_dir), STATED[plan], empty_dir)
+
+
+@pytest.mark.parametrize("hold_ms", [2_000, 5_000])
+def test_how_long_events_are_held_does_not_change_the_result(spark, awkward_dir, hold_ms):
+    settings = replace(replays.REPLAY, hold_ms=hold_ms)
+    where = replays.replay(spark, awkward_dir, *warehouse.TRAFFIC_LAYERS, settings=settings)
+    stats = where.read_summary(spark, layout.VISITOR_STATS)
+    assert_same_as_sql(stats, replays_sql.VISITOR_STATS_FROM_RAW, awkward_dir)
