@@ -143,13 +143,14 @@ def test_bundles_of_any_size_are_exact(shopping, chunk_skus):
     assert values(baskets.frequent_bundles(items, 3, chunk_skus)) == expected
 
 
-def test_components_join_long_chains_and_stars(spark):
+@pytest.mark.parametrize("task_edges", [0, 100, 1_000])
+def test_components_join_long_chains_and_stars(spark, task_edges):
     chain = [(node, node + 1) for node in range(400)]
     star = [(1_000, leaf) for leaf in range(1_001, 1_300)]
     pairs = [*chain, *star, *star, (-5, -6), (9_999, 9_999)]
     edges = spark.createDataFrame(pairs, "source long, target long")
     members = defaultdict(list)
-    for node, component in values(graphs.connected_components(edges)):
+    for node, component in values(graphs.connected_components(edges, task_edges)):
         members[component].append(node)
     assert sorted(members.values()) == [[-6, -5], list(range(401)), list(range(1_000, 1_300))]
 

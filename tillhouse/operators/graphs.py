@@ -5,8 +5,11 @@ Every iteration ends in the shared folder, so a lost executor costs one iteratio
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,34 +27,59 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)), *edges.drop("source", "target").columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def lowest_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For nodes 0 to `size` - 1 of a graph held in one task, the lowest node each can reach."""
+    roots = np.arange(size)
+    while (apart := sources != targets).any():
+        sources, targets = sources[apart], targets[apart]
+        np.minimum.at(roots, np.maximum(sources, targets), np.minimum(sources, targets))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+        sources, targets = roots[sources], roots[targets]
+    return roots
+
+
+def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataFrame:
     """Each `node` of an edge between two nodes, with one node of its `component` as the label.
 
     Every node is merged into the neighbour with the lowest hash, with a new hash each time. That
     shrinks even a long chain by a constant factor per iteration (Bögeholz, Brand and Todor, 2020).
+    One task finishes the graph once it has shrunk to `task_edges` edges.
     """
     merges = []
     for seed in count():
-        edges = materialize(both_ways(edges.where(F.col("source") != F.col("target"))).distinct())
-        if merges and edges.isEmpty():
+        ends = F.least("source", "target"), F.greatest("source", "target")
+        proper = edges.where(F.col("source") != F.col("target"))
+        edges = materialize(proper.select(*ends).toDF("source", "target").distinct())
+        if edges.count() <= task_edges:
             break
-        choices = edges.select("source", F.explode(F.array("source", "target")).alias("choice"))
+        choices = both_ways(edges).select(
+            "source", F.explode(F.array("source", "target")).alias("choice")
+        )
         lowest = F.min_by("choice", F.xxhash64("choice", F.lit(seed)))
         merged = materialize(choices.groupBy("source").agg(lowest).toDF("node", "component"))
         merges.append(merged)
         edges = (
-            edges.where(F.col("source") < F.col("target"))
-            .join(merged.toDF("source", "new_source"), "source")
+            edges.join(merged.toDF("source", "new_source"), "source")
             .join(merged.toDF("target", "new_target"), "target")
             .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
         )
-    labels = merges.pop()
+    labels = edges.coalesce(1).mapInArrow(_label_nodes, edges.schema).toDF("node", "component")
     for merged in reversed(merges):
         followed = merged.join(labels.toDF("component", "final"), "component", "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
+def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in (0, 1) for batch in batches])
+        numbered = ends.dictionary_encode()
+        nodes = numbered.dictionary
+        roots = lowest_reachable(len(nodes), *np.split(numbered.indices.to_numpy(), 2))
+        yield pa.record_batch([nodes, nodes.take(roots)], schema=batches[0].schema)
+
+
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each `node`, by the edges' `weight`.
 

@@ -59,6 +59,14 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written into a folder the suffix of their format."""
+    for name in children(spark, folder):
+        system, written = _locate(spark, f"{folder}/{name}")
+        if not system.rename(written, _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+            raise OSError(f"Could not rename {folder}/{name}")
+
+
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for the files that appear anywhere below a folder."""
     reader = spark.readStream.option("recursiveFileLookup", True)
