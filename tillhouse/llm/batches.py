@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.operators.groups import runs
+
 PORTION_BYTES = 1 << 21
 PORTION_ROWS = 4096
 
@@ -33,12 +34,6 @@ def portions(texts: pa.Array) -> Iterator[slice]:
     return runs(np.cumsum(sizes, dtype=np.int64) // PORTION_BYTES)
 
 
-def runs(keys: np.ndarray) -> Iterator[slice]:
-    """The slices over which an array keeps its value."""
-    changes = (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()
-    return (slice(start, end) for start, end in pairwise([0, *changes, len(keys)]) if end)
-
-
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where consecutive pieces of the given lengths start, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -74,36 +69,3 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     held = unused_name()
     spread = {name: F.col(held)[name] for name in names}
     return rows.withColumn(held, struct).withColumns(spread).drop(held)
-
-
-def map_groups(
-    rows: DataFrame,
-    key: str,
-    compute: Callable[[pa.RecordBatch, Iterator[slice]], Iterable[Sequence]],
-    fields: pa.Schema,
-) -> DataFrame:
-    """Process many small groups, whose size the caller bounds, at the cost of a few large ones.
-
-    `compute` gets a batch of whole groups and their slices, and yields the columns of its results.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, key):
-            if results := list(compute(batch, runs(batch[key].to_numpy()))):
-                columns = [np.concatenate(pieces) for pieces in zip(*results)]
-                yield pa.record_batch(columns, schema=fields)
-
-    grouped = rows.repartition(key).sortWithinPartitions(key)
-    return grouped.mapInArrow(run, from_arrow_schema(fields))
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    unfinished = []
-    for batch in batches:
-        batch = pa.concat_batches([*unfinished, batch])
-        keys = batch[key].to_numpy()
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group:
-            yield batch.slice(0, last_group)
-        unfinished = [batch.slice(last_group)]
-    yield from unfinished

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import map_groups
 from tillhouse.operators.graphs import connected_components
+from tillhouse.operators.groups import map_groups
 from tillhouse.sources.files import materialize
 
 SLICE_ITEMS = 512

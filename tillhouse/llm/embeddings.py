@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import blocking
-from tillhouse.llm.batches import map_groups, runs, with_fields
+from tillhouse.llm.batches import with_fields
 from tillhouse.llm.quantisation import Quantiser, folded, hamming_distances, unit_length
 from tillhouse.operators.graphs import lowest_reachable
+from tillhouse.operators.groups import map_groups, runs
 from tillhouse.sources.files import materialize
 
 ENCODED_AT_ONCE = 1024

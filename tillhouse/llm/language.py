@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import annotate, portions, runs, whole_text
+from tillhouse.llm.batches import annotate, portions, whole_text
+from tillhouse.operators.groups import runs
 from tillhouse.sources.files import materialize
 
 UNDETERMINED = "und"

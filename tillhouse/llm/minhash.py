@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import blocking
-from tillhouse.llm.batches import annotate, map_groups, offsets_of, runs, scramble, unused_name
+from tillhouse.llm.batches import annotate, offsets_of, scramble, unused_name
 from tillhouse.operators.graphs import connected_components, lowest_reachable
+from tillhouse.operators.groups import map_groups, runs
 from tillhouse.sources.files import materialize
 
 BINS = 256

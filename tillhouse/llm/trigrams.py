@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.batches import offsets_of, runs
+from tillhouse.llm.batches import offsets_of
+from tillhouse.operators.groups import runs
 
 MAX_SPELLINGS = 32
 
