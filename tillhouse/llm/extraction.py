@@ -9,12 +9,13 @@ paragraphs. Link text, and text that the page labels as furniture, count as no t
 from __future__ import annotations
 
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.batches import annotate, offsets_of
+from tillhouse.llm.batches import annotate
 from tillhouse.llm.html_lines import HEADINGS, Element, Line, read_lines
 
 
@@ -40,10 +41,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     lines, elements = read_lines(html)
     own_chars = np.array([max(0, len(line.text) - line.link_chars) for line in lines])
-    eligible = _outside_furniture(lines, elements, own_chars)
+    is_headline = np.array([line.element.tag == "h1" for line in lines], bool)
+    eligible = _outside_furniture(lines, elements, own_chars, is_headline)
     for tag in ("main", "article"):
         marked = eligible & _covered([x for x in elements if x.tag == tag], len(lines))
-        if own_chars[marked].any() and _is_story(lines, marked, eligible, own_chars):
+        if _is_story(marked, eligible, own_chars, is_headline):
             eligible = marked
     own_chars = own_chars * eligible
     if not own_chars.any():
@@ -51,7 +53,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     ratios = own_chars / np.array([max(1, line.tags) for line in lines])
     smoothed = smooth(np.log1p(ratios), sigma)
     is_dense = smoothed >= min(cluster_threshold(smoothed), smoothed[own_chars > 0].max())
-    region = _region(lines, elements, own_chars * is_dense, eligible)
+    region = _region(lines, elements, own_chars * is_dense, np.flatnonzero(is_headline & eligible))
     return "\n".join(line.text for line, is_kept in zip(lines, region & eligible) if is_kept)
 
 
@@ -71,29 +73,29 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _covered(elements: list[Element], size: int) -> np.ndarray:
-    """Which lines lie in any of the elements."""
-    steps = np.zeros(size + 1, np.int64)
+    """Which lines lie in any of some elements that are in page order."""
+    covered, reached = np.zeros(size, bool), 0
     for element in elements:
-        steps[element.start] += 1
-        steps[element.end] -= 1
-    return np.cumsum(steps[:-1]) > 0
+        if element.end > reached:
+            covered[element.start : element.end], reached = True, element.end
+    return covered
 
 
 def _is_story(
-    lines: list[Line], marked: np.ndarray, eligible: np.ndarray, own_chars: np.ndarray
+    marked: np.ndarray, eligible: np.ndarray, own_chars: np.ndarray, is_headline: np.ndarray
 ) -> bool:
     """Whether lines marked as the article are that, and not teasers beside the headline's text."""
-    headlines = [at for at in np.flatnonzero(eligible) if lines[at].element.tag == "h1"]
-    holds_much = 3 * own_chars[marked].sum() >= own_chars[eligible].sum()
-    return holds_much or not headlines or marked[headlines].any()
+    chars = own_chars[marked].sum()
+    has_rival = is_headline[eligible].any() and not is_headline[marked].any()
+    return chars > 0 and not (has_rival and 3 * chars < own_chars[eligible].sum())
 
 
 def _outside_furniture(
-    lines: list[Line], elements: list[Element], own_chars: np.ndarray
+    lines: list[Line], elements: list[Element], own_chars: np.ndarray, is_headline: np.ndarray
 ) -> np.ndarray:
     """Which lines are neither labelled as furniture nor part of a list of links."""
-    chars_before = offsets_of(own_chars)
-    headlines_before = offsets_of([line.element.tag == "h1" for line in lines])
+    chars_before = [0, *accumulate(own_chars.tolist())]
+    headlines_before = [0, *accumulate(is_headline.tolist())]
 
     def wraps_article(element: Element) -> bool:
         chars = chars_before[element.end] - chars_before[element.start]
@@ -101,12 +103,12 @@ def _outside_furniture(
         return has_headline and 2 * chars > chars_before[-1] and element.end - element.start > 2
 
     furniture = [x for x in elements if x.is_furniture and not wraps_article(x)]
-    headers = [x for x in furniture if x.tag == "header" or "header" in x.classes]
+    headers = [x for x in furniture if "header" in f"{x.tag} {x.classes}"]
+    others = [x for x in furniture if "header" not in f"{x.tag} {x.classes}"]
     articles = [x for x in elements if x.tag in ("article", "main")]
     is_heading = np.array([line.element.tag in HEADINGS for line in lines], bool)
     is_title = is_heading & _covered(articles, len(lines))
-    is_labelled = _covered(list(set(furniture) - set(headers)), len(lines))
-    is_labelled |= _covered(headers, len(lines)) & ~is_title
+    is_labelled = _covered(others, len(lines)) | (_covered(headers, len(lines)) & ~is_title)
     is_link = np.array(
         [line.link_chars > 0.6 * len(line.text) and line.element.tag != "p" for line in lines], bool
     )
@@ -114,15 +116,15 @@ def _outside_furniture(
 
 
 def _region(
-    lines: list[Line], elements: list[Element], content_chars: np.ndarray, eligible: np.ndarray
+    lines: list[Line], elements: list[Element], content_chars: np.ndarray, headlines: np.ndarray
 ) -> np.ndarray:
     """The lines of the container that holds the most content, and of those that continue it."""
-    headlines = [at for at in np.flatnonzero(eligible) if lines[at].element.tag == "h1"]
     votes: Counter[Element] = Counter()
-    for at in np.flatnonzero(content_chars):
-        votes[lines[at].container] += content_chars[at]
+    for line, chars in zip(lines, content_chars.tolist()):
+        if chars:
+            votes[line.container] += chars
     # An article follows its headline directly, which long reader comments do not.
-    if headlines:
+    if len(headlines):
         following = np.flatnonzero(content_chars[headlines[0] + 1 :]) + headlines[0] + 1
         for at in following[:1]:
             votes[lines[at].container] *= 4
@@ -136,12 +138,12 @@ def _region(
     kind = (core.tag, core.classes, core.parent)
     parts = {x for x in votes if (x.tag, x.classes, x.parent) == kind and _continues(x, core)}
     is_own = np.array([line.container in parts for line in lines])
-    is_own &= np.array([2 * line.link_chars < len(line.text) for line in lines]) | (content_chars > 0)
-    first, last = np.flatnonzero(is_own)[[0, -1]]
+    is_prose = np.array([2 * line.link_chars < len(line.text) for line in lines])
+    first, last = np.flatnonzero(is_own & (is_prose | (content_chars > 0)))[[0, -1]]
     region = np.zeros(len(lines), bool)
     region[first : last + 1] = True
     if not region[headlines].any():
-        region[[at for at in headlines if at < first][-1:]] = True
+        region[headlines[headlines < first][-1:]] = True
     return region
 
 

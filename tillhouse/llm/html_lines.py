@@ -131,6 +131,10 @@ class _LineReader(HTMLParser):
         """Read `<![…>` as a comment, as browsers do; the inherited method raises on most."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Spare the parser its count of lines and columns."""
+        return j
+
     def close(self) -> None:
         # What is left of a tag or comment at the end of a page that was cut off is not text.
         if re.match(r"<[A-Za-z/!?]", self.rawdata):
@@ -174,9 +178,10 @@ class _LineReader(HTMLParser):
         return closed.tag
 
     def _end_line(self) -> None:
-        if self._top.is_unseen:
+        if self._top.is_unseen or not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._tags, self._link_chars, self._top, self._container()))
+            place = self._top, self._container()
+            self.lines.append(Line(text, self._tags, self._link_chars, *place))
             self._tags = 0
         self._parts, self._link_chars = [], 0
