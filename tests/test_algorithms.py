@@ -14,6 +14,7 @@ from tillhouse import schemas
 from tillhouse.operators import baskets, graphs, keywords, sessions, visits
 from tillhouse.operators.neighbours import nearest_neighbours
 from tillhouse.operators.timeline import Timeline
+from tillhouse.sources.files import materialize
 
 EDGES = "source long, target long, weight long"
 
@@ -83,9 +84,10 @@ def test_text_of_a_million_characters_is_cut_whole(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("places", [3, 100])
+@pytest.mark.parametrize("places", [3, 6, 100])
 def test_long_paths_are_ranked_like_short_ones(spark, dice, places):
     routes = ["abababab"] * 5 + ["a"] * 6 + ["ab"] * 4 + ["ba"] * 2 + ["abc" * 30, "aabbaa"]
+    routes += ["abc" * 29 + "b", "cba" * 9]
     events = [
         view(100 * number + step, step, mid=str(number), after="a" if step else None, page_id=page)
         for number, route in enumerate(routes)
@@ -191,3 +193,12 @@ def test_neighbours_found_in_blocks_are_nearly_all_the_true_ones(spark):
     nearest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
     assert len(found) == nearest.size
     assert np.mean([neighbour in nearest[point] for point, neighbour in found]) > 0.95
+
+
+def test_descent_finds_the_neighbours_that_small_blocks_miss(spark):
+    points = np.random.default_rng(4).normal(size=(3_000, 16))
+    vectors = spark.createDataFrame(enumerate(points.tolist()), "id long, vector array<double>")
+    found = values(nearest_neighbours(materialize(vectors), 5, block_rows=32), "id", "neighbour")
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T, axis=1)[:, 1:6]
+    assert np.mean([neighbour in nearest[point] for point, neighbour in found]) > 0.95

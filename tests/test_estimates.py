@@ -158,10 +158,11 @@ def test_payment_model_scores_every_later_order(spark, data_dir, large_dir):
         assert found.probability.mean() == pytest.approx(found.paid.mean(), abs=0.03)
 
 
-def test_payment_model_does_not_see_later_payments(spark, awkward_dir, tmp_path):
+def test_payment_model_does_not_see_the_scored_orders_payments(spark, awkward_dir, tmp_path):
     tables = awkward_shop.tables()
     cut = awkward_shop.written(CUT_MS)
-    tables["payment_info"] = [p for p in tables["payment_info"] if (p["create_time"] or "") < cut]
+    scored = {order["id"] for order in tables["order_info"] if (order["create_time"] or "") >= cut}
+    tables["payment_info"] = [p for p in tables["payment_info"] if p["order_id"] not in scored]
     with_them, without = (
         values(propensity.payment_model(spark, history), "order_id", "probability")
         for history in (awkward_dir, write_history(tmp_path, **tables))
@@ -169,6 +170,28 @@ def test_payment_model_does_not_see_later_payments(spark, awkward_dir, tmp_path)
     np.testing.assert_allclose(with_them, without, atol=1e-6)
 
 
+def test_payment_model_learns_from_the_last_minutes_before_the_day(spark, tmp_path):
+    late = [{"id": n, "order_id": n, "create_time": "2024-02-26 23:59:00"} for n in range(50)]
+    placed = [*late, {"id": 99, "create_time": "2024-02-27 12:00:00"}]
+    history = write_history(tmp_path, order_info=placed, payment_info=late)
+    assert values(propensity.payment_model(spark, history), "probability")[0] > 0.9
+
+
+def test_click_model_tells_deep_positions_and_every_sku_apart(spark, tmp_path):
+    def showing(seq, ts, *shown):
+        displays = [{"item": str(x), "item_type": "sku_id", "display_order": n} for x, n in shown]
+        return view(seq, ts, mid=str(seq)) | {"displays": displays}
+
+    pages = [showing(-1, CUT_MS, (3, 100), (3, 150), (1, 1), (2, 1))]
+    for n in range(100):
+        pages.append(showing(n, 0, (1_000 + n, 100), (2_000 + n, 150), (1, 1), (2, 1)))
+        for seq, sku in ((1_000 + n, 1_000 + n), (2_000 + n, 1)):
+            pages.append(view(seq, 1, str(n), page_id="good_detail", item=str(sku)))
+    scored = propensity.click_model(spark, write_history(tmp_path, page_log=pages))
+    chance = dict(values(scored, "slot", "probability"))
+    assert chance[1] > chance[2] + 0.3 and chance[3] > chance[4] + 0.3
+
+
 @pytest.mark.parametrize("history", ["awkward_dir", "sample_dir", "large_dir"])
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, request, history):
     data_dir = request.getfixturevalue(history)

@@ -16,11 +16,14 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import orders, sessions
 from tillhouse.sources import files
 from tillhouse.sources.stored import SCORING_DAY, load, timed_orders
+from tillhouse.sources.tables import store
 
 FEATURE_SLOTS = 2**14
-DEEPEST_POSITION = 12
 # The ridge penalty, as if each weight had been seen to be 0 about this many times.
 PRIOR_STRENGTH = 5.0
+# A SKU's click rate is smoothed by this many impressions at the shop's rate.
+PRIOR_IMPRESSIONS = 50
+RATE_FOLDS = 5
 
 
 def _hashed(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -59,25 +62,61 @@ def score(rows: DataFrame, features: Mapping[str, Column], path: str) -> DataFra
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+def _sku_lifts(history: DataFrame) -> DataFrame:
+    """Each SKU's `lift`, the log of its smoothed click rate over the shop's.
+
+    The lift for a `fold` leaves that fold out, so that no impression helps to explain itself. The
+    fold numbered `RATE_FOLDS` has no impressions, and so its lift rests on all.
+    """
+    counts = history.groupBy("sku_id", "fold").agg(
+        F.count("*").alias("shown"), F.count_if("clicked").alias("clicks")
+    )
+    counts = files.materialize(counts)
+    clicks, shown = counts.agg(F.sum("clicks"), F.sum("shown")).first()
+    usual = ((clicks or 0) + 1) / ((shown or 0) + 2)
+
+    def of_others(name: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("fold") != F.col("left_out"), F.col(name))))
+
+    padded_clicks = of_others("clicks") + PRIOR_IMPRESSIONS * usual
+    rate = padded_clicks / (of_others("shown") + PRIOR_IMPRESSIONS)
+    return (
+        counts.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(RATE_FOLDS))))
+        .groupBy("sku_id", "left_out")
+        .agg(F.log(rate / usual).alias("lift"))
+        .withColumnRenamed("left_out", "fold")
+    )
+
+
 def click_model(
     spark: SparkSession, data_dir: str, output: str | None = None, from_day: date = SCORING_DAY
 ) -> DataFrame:
-    """Learn click chances from the impressions before a day, and score those from then on."""
+    """Learn click chances from the impressions before a day, and score those from then on.
+
+    The stored model is a regression and a table with the click rate of every SKU.
+    """
     path = output or files.fresh_folder(spark, "click_model")
-    position = F.least(F.coalesce("display_order", "slot"), F.lit(DEEPEST_POSITION))
+    position = F.coalesce("display_order", "slot")
     features = {
         "on_page": F.col("page_id"),
         "shown_as": F.col("display_type"),
         "position": position.cast("string"),
-        "sku": F.col("sku_id").cast("string"),
+        "depth": F.log1p(F.abs(position.cast("double"))),
+        "sku_lift": F.round("lift", 1),
     }
     kept = ["seq", "slot", "sku_id", "clicked"]
-    shown = sessions.mark_clicked(load(spark, data_dir, "page_log"))
-    shown = files.materialize(shown.select(*kept, "ts", "page_id", "display_type", "display_order"))
     cut = times.midnight_ms(from_day)
+    fold = F.when(F.col("ts") < cut, F.pmod(F.hash("seq"), F.lit(RATE_FOLDS))).otherwise(RATE_FOLDS)
+    shown = sessions.mark_clicked(load(spark, data_dir, "page_log")).withColumn("fold", fold)
+    shown = files.materialize(
+        shown.select(*kept, "fold", "ts", "page_id", "display_type", "display_order")
+    )
     # An impression of the last minute has an outcome that only later events settle.
-    train(shown.where(F.col("ts") < cut - sessions.CLICK_WAIT_MS), "clicked", features, path)
-    return score(shown.where(F.col("ts") >= cut), features, path).select(*kept, "probability")
+    history = shown.where(F.col("ts") < cut - sessions.CLICK_WAIT_MS)
+    lifts = store(_sku_lifts(history), f"{path}/sku_lifts")
+    train(history.join(lifts, ["sku_id", "fold"]), "clicked", features, f"{path}/regression")
+    later = shown.where(F.col("ts") >= cut).join(lifts, ["sku_id", "fold"], "left")
+    return score(later, features, f"{path}/regression").select(*kept, "probability")
 
 
 def payment_model(
@@ -100,7 +139,6 @@ def payment_model(
     paid = in_time.select("many.order_id", F.lit(True).alias("paid")).distinct()
     placed = files.materialize(placed.join(paid, "order_id", "left").fillna({"paid": False}))
     cut = times.midnight_ms(from_day)
-    settled = F.col("ts") < cut - orders.PAYMENT_LAG[1] * times.SECOND_MS
-    train(placed.where(settled), "paid", features, path)
+    train(placed.where(F.col("ts") < cut), "paid", features, path)
     scored = score(placed.where(F.col("ts") >= cut), features, path)
     return scored.select("order_id", "paid", "probability")

@@ -5,6 +5,7 @@ Every iteration ends in the shared folder, so a lost executor costs one iteratio
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -17,6 +18,9 @@ from tillhouse.functions.numbers import total
 from tillhouse.sources.files import checkpointed, materialize
 from tillhouse.sources.tables import cached
 
+# A rise of less than this is rounding.
+MODULARITY_TOLERANCE = 1e-9
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """The edges and their reverses."""
@@ -110,12 +114,13 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return scores.toDF("node", "score")
 
 
-def communities(edges: DataFrame, iterations: int = 12) -> DataFrame:
+def communities(edges: DataFrame, patience: int = 3) -> DataFrame:
     """The `community` of each `node` in an undirected graph whose edges have a `weight`.
 
     Nodes move to the neighbouring community that gains the most modularity, which keeps a hub from
     pulling everything together. A third of them rest in each iteration, so that neighbours do not
-    swap places for ever. A community is named after its lowest node.
+    swap places for ever. The best grouping is returned once modularity has not risen for `patience`
+    iterations. A community is named after its lowest node.
     """
     weight = F.sum("weight").alias("weight")
     merged = materialize(both_ways(edges).groupBy("source", "target").agg(weight))
@@ -123,24 +128,37 @@ def communities(edges: DataFrame, iterations: int = 12) -> DataFrame:
     # A loop without weight puts each node's own community among its choices.
     loops = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)})
     links = materialize(merged.join(degrees, "source").unionByName(loops))
-    whole = merged.agg(weight).first()[0] or 1
+    whole = merged.agg(weight).first()[0]
+    if not whole:
+        return degrees.select("source", "source").toDF("node", "community")
 
     others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / whole)
     best = F.max_by("community", F.struct(gain, -F.col("community"))).alias("community")
     labels = degrees.toDF("node", "degree").withColumn("community", F.col("node"))
-    for iteration in range(iterations):
+    best_labels, best_modularity, best_iteration = labels, -math.inf, 0
+    for iteration in count():
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
         targets = labels.select(F.col("node").alias("target"), "community")
         rests = F.pmod(F.xxhash64("node", F.lit(iteration)), F.lit(3)) == 0
-        labels = materialize(
+        seen = Observation()
+        moved = materialize(
             links.join(targets, "target")
             .groupBy(F.col("source").alias("node"), "degree", "community")
             .agg(weight, F.max(F.col("source") == F.col("target")).alias("is_own"))
             .where(F.col("is_own") | ~rests)
             .join(volumes, "community")
             .groupBy("node", "degree")
-            .agg(best)
+            .agg(best, total(F.when(F.col("is_own"), gain)).alias("own_gain"))
+            .observe(seen, total("own_gain").alias("gain"))
+            .drop("own_gain")
         )
-    names = labels.groupBy("community").agg(F.min("node").alias("name"))
-    return labels.join(names, "community").select("node", F.col("name").alias("community"))
+        # That of the labels before the move, but for a constant.
+        modularity = seen.get["gain"] / whole
+        if modularity > best_modularity + MODULARITY_TOLERANCE:
+            best_labels, best_modularity, best_iteration = labels, modularity, iteration
+        elif iteration - best_iteration >= patience:
+            break
+        labels = moved
+    names = best_labels.groupBy("community").agg(F.min("node").alias("name"))
+    return best_labels.join(names, "community").select("node", F.col("name").alias("community"))

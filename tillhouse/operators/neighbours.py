@@ -1,65 +1,116 @@
-"""Nearest neighbours by cosine similarity, with work that grows linearly with the vectors."""
+"""Nearest neighbours by cosine similarity, with work that grows almost linearly with the vectors.
+
+The method is neighbour descent (Dong, Charikar and Li, 2011): a neighbour's neighbour is likely to
+be a neighbour too.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillhouse.operators.groups import map_groups
+from tillhouse.sources.files import materialize
 
 SIGNATURE_BITS = 40
+# Lists longer than the result give the descent more ways out of a dead end.
+SPARE_PLACES = 10
+
+_OFFERS = pa.schema({"id": pa.int64(), "neighbour": pa.int64(), "similarity": pa.float64()})
 
 
 def nearest_neighbours(
-    vectors: DataFrame, places: int, orderings: int = 6, block_rows: int = 1_024
+    vectors: DataFrame, places: int, orderings: int = 4, block_rows: int = 1_024
 ) -> DataFrame:
     """For each `id`, by `place`, the `neighbour` and `similarity` of its nearest `vector`s.
 
-    Vectors are sorted by which side of some random hyperplanes they lie on, which puts similar ones
-    close together, and are compared only within blocks of that order. Several orderings make up for
-    unlucky cuts. Similarities are exact; a true neighbour is missed if it never shares a block.
+    The lists are seeded from blocks of similar vectors. Then all vectors that are listed by, or
+    list, the same one are compared, again and again until no list changes. Similarities are exact.
     """
+    kept = places + SPARE_PLACES
+    vectors = vectors.select("id", "vector")
+    seeds = _seeds(vectors, kept, orderings, block_rows)
+    lists = materialize(_best(seeds.withColumn("is_new", F.lit(True)), kept))
+    while not lists.where("is_new").isEmpty():
+        offers = _introductions(lists, vectors, kept, block_rows).withColumn("is_new", F.lit(True))
+        known = lists.select(*_OFFERS.names, F.lit(False))
+        lists = materialize(_best(offers.union(known), kept))
+    return lists.where(F.col("place") <= places).select("id", "place", "neighbour", "similarity")
+
+
+def _best(offers: DataFrame, kept: int) -> DataFrame:
+    """The nearest of each id's offers; of equally near ones, those it had before."""
+    nearest_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "is_new", "neighbour")
+    return (
+        offers.repartition("id")
+        .groupBy("id", "neighbour")
+        .agg(F.max("similarity").alias("similarity"), F.min("is_new").alias("is_new"))
+        .withColumn("place", F.row_number().over(nearest_first))
+        .where(F.col("place") <= kept)
+    )
+
+
+def _unit_rows(batch: pa.RecordBatch) -> np.ndarray:
+    rows = batch["vector"].flatten().to_numpy().astype(np.float64).reshape(len(batch), -1)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
 
-    def unit_rows(batch: pd.DataFrame) -> np.ndarray:
-        rows = np.stack(batch["vector"]).astype(np.float64)
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _seeds(vectors: DataFrame, kept: int, orderings: int, block_rows: int) -> DataFrame:
+    """Sort the vectors by their sides of random hyperplanes, and compare them block by block."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = unit_rows(batch)
-            shape = (rows.shape[1], SIGNATURE_BITS)
+            rows = _unit_rows(batch)
             for ordering in range(orderings):
-                planes = np.random.default_rng(ordering).normal(size=shape)
+                dice = np.random.default_rng(ordering)
+                planes = dice.normal(size=(rows.shape[1], SIGNATURE_BITS))
                 sides = (rows @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))
-                yield batch.assign(signature=(ordering << SIGNATURE_BITS) + sides)
+                yield batch.append_column("signature", (ordering << SIGNATURE_BITS) + sides)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), block_rows):
-                block = batch.iloc[start : start + block_rows].drop_duplicates("id")
-                ids, rows = block["id"].to_numpy(), unit_rows(block)
+                # The last block reaches back, so that it is as full as the others.
+                block = batch.slice(max(0, min(start, len(batch) - block_rows)), block_rows)
+                ids, once = np.unique(block["id"].to_numpy(), return_index=True)
+                rows, found = _unit_rows(block)[once], min(kept, len(ids) - 1)
                 similarity = np.clip(rows @ rows.T, -1, 1)
                 np.fill_diagonal(similarity, -np.inf)
-                found = min(places, len(ids) - 1)
                 best = np.argpartition(-similarity, found, axis=1)[:, :found]
-                yield pd.DataFrame(
-                    {
-                        "id": ids.repeat(found),
-                        "neighbour": ids[best].ravel(),
-                        "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
-                    }
-                )
-
-    nearest_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
-    return (
-        vectors.select("id", F.col("vector").cast("array<float>"))
-        .mapInPandas(sign, "id long, vector array<float>, signature long")
-        .orderBy("signature", "id")
-        .mapInPandas(compare, "id long, neighbour long, similarity double")
-        .groupBy("id", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-        .select("id", F.row_number().over(nearest_first).alias("place"), "neighbour", "similarity")
-        .where(F.col("place") <= places)
-    )
+                nearness = np.take_along_axis(similarity, best, axis=1).ravel()
+                offers = [ids.repeat(found), ids[best].ravel(), nearness]
+                yield pa.record_batch(offers, schema=_OFFERS)
+
+    signed = vectors.mapInArrow(sign, vectors.withColumn("signature", F.col("id")).schema)
+    return signed.orderBy("signature", "id").mapInArrow(compare, from_arrow_schema(_OFFERS))
+
+
+def _introductions(lists: DataFrame, vectors: DataFrame, kept: int, block_rows: int) -> DataFrame:
+    """Offers from the circles that have a new member, as far as they would improve a list."""
+    ends = [
+        F.struct(F.col(one).alias("centre"), F.col(other).alias("id"))
+        for one, other in (("id", "neighbour"), ("neighbour", "id"))
+    ]
+    members = lists.select(F.inline(F.array(*ends)), "is_new")
+    stirred = members.join(members.where("is_new").select("centre"), "centre", "left_semi")
+    bars = lists.where(F.col("place") == kept).select("id", F.col("similarity").alias("bar"))
+    circles = stirred.join(vectors.join(bars, "id", "left").fillna({"bar": -2.0}), "id")
+
+    def compare(batch: pa.RecordBatch, circles: Iterator[slice]) -> Iterator[tuple]:
+        ids, bars, rows = batch["id"].to_numpy(), batch["bar"].to_numpy(), _unit_rows(batch)
+        is_new = batch["is_new"].to_numpy(zero_copy_only=False)
+        for circle in circles:
+            for start in range(circle.start, circle.stop, block_rows):
+                some = slice(start, min(start + block_rows, circle.stop))
+                similarity = rows[some] @ rows[circle].T
+                is_offer = similarity > bars[some, None] + 1e-12
+                is_offer &= ids[some, None] != ids[circle]
+                ones, others = np.nonzero(is_offer & (is_new[some, None] | is_new[circle]))
+                yield ids[some][ones], ids[circle][others], similarity[ones, others].clip(-1, 1)
+
+    return map_groups(circles, "centre", compare, _OFFERS)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import times
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import logs, products
 from tillhouse.operators.timeline import Running, Timeline
 from tillhouse.operators.visits import DEVICE_TIMELINE, page_views, with_next_view
@@ -34,8 +35,8 @@ def top_paths(
 ) -> DataFrame:
     """The most common routes of sessions, with repeats of a page reduced to one step.
 
-    A crawler's endless session must not be put together in one task for nothing. Equal paths are
-    equally long, so a long one is only built if enough sessions share its length to earn a place.
+    A crawler's endless session must not be put together in one task for nothing. So long paths
+    compete by a hash of their steps and by their beginning, and only the winners are built.
     """
     page = F.coalesce("page_id", F.lit("?")).alias("page")
     paged = views.select("mid", "ts", "seq", "is_entry", page)
@@ -51,15 +52,29 @@ def top_paths(
     if long_sessions.isEmpty():
         return _ranked_paths(steps, places)
 
-    def without(sessions: DataFrame) -> DataFrame:
-        return steps.join(sessions, F.struct(*SESSION) == F.col("long"), "left_anti")
-
-    last = _ranked_paths(without(long_sessions), places).where(F.col("place") == places).first()
-    alike = F.count("*").over(Window.partitionBy("characters"))
-    hopeless = long_sessions.withColumn("alike", alike).where(
-        F.col("alike") < (last.session_ct if last else 0)
+    def of(sessions: DataFrame, how: str) -> DataFrame:
+        return steps.join(sessions, F.struct(*SESSION) == F.col("long"), how)
+
+    short = _ranked_paths(of(long_sessions, "left_anti"), places).drop("place")
+    outlines = materialize(_outlines(of(long_sessions, "left_semi"), long_characters))
+    rivals = outlines.groupBy("digest", "path").agg(F.count("*").alias("session_ct"))
+    # Long paths that tie in count and beginning share a rank, so all of them are built.
+    rank = F.rank().over(Window.orderBy(F.desc("session_ct"), "path"))
+    ranked = rivals.unionByName(short, allowMissingColumns=True).withColumn("rank", rank)
+    winners = ranked.where(F.col("rank") <= places).select("digest")
+    return _ranked_paths(of(outlines.join(winners, "digest", "left_anti"), "left_anti"), places)
+
+
+def _outlines(steps: DataFrame, characters: int) -> DataFrame:
+    """For each `long` session, a `digest` of its steps and a `path` of its first `characters`."""
+    width = (F.sum, F.length("page") + 1)
+    placed = Timeline(SESSION, DEVICE_TIMELINE.order).earlier(steps, offset=width)
+    offset = or_zero("offset")
+    opening = F.collect_list(F.when(offset <= characters, F.struct(offset, "page")))
+    return placed.groupBy(F.struct(*SESSION).alias("long")).agg(
+        F.bit_xor(F.xxhash64(offset, "page")).alias("digest"),
+        F.array_join(F.sort_array(opening)["page"], ">").alias("path"),
     )
-    return _ranked_paths(without(hopeless), places)
 
 
 def _ranked_paths(steps: DataFrame, places: int) -> DataFrame:

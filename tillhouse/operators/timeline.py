@@ -9,6 +9,7 @@ is done, never its result.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -23,7 +24,9 @@ from tillhouse.sources.tables import cached
 SLICE_ROWS_SETTING = "spark.tillhouse.minSliceRows"
 MIN_SLICE_ROWS = 32_768
 SAMPLES_PER_SLICE = 16
-MAX_SLICES = 8_192
+# Beyond this many slices, their number and their size both grow as the root of the rows.
+EVEN_SLICES = 8_192
+ROOT_GROWTH = 8
 
 # An aggregate that can be applied to its own results, such as sum, min or max, and its argument.
 Running = tuple[Callable[[Column | str], Column], Column]
@@ -99,14 +102,15 @@ class Timeline:
 
 
 def _cuts(places: DataFrame) -> list[tuple]:
-    """At most `MAX_SLICES` sorted (key hash, order...) points that cut the large keys evenly."""
+    """Sorted (key hash, order...) points that cut the large keys evenly."""
     slice_rows = int(places.sparkSession.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     step = min(SAMPLES_PER_SLICE, slice_rows)
     with cached(places.sample(step / slice_rows, seed=0)) as probe:
         size = probe.count()
         if size <= step:
             return []
-        sample = probe.sample(min(1.0, MAX_SLICES * step / size), seed=1).collect()
+        slices = max(EVEN_SLICES, math.isqrt(size * slice_rows // step) // ROOT_GROWTH)
+        sample = probe.sample(min(1.0, slices * step / size), seed=1).collect()
     by_key = groupby(sorted(map(tuple, sample)), key=lambda place: place[0])
     return [cut for _, own in by_key for cut in list(own)[step::step]]
 
