@@ -30,6 +30,7 @@ INPUTS = {
     layout.ORDERS: schemas.ORDER,
     layout.ORDER_LINES: schemas.ORDER_LINE,
     layout.PAYMENTS: schemas.PAYMENT,
+    layout.ORDER_WIDE: schemas.ORDER_WIDE,
     layout.PRODUCT_STATS_TOPIC: schemas.PRODUCT_STATS,
 }
 
@@ -39,19 +40,21 @@ class Bench:
 
     def __init__(self, spark, folder):
         self.spark, self.folder = spark, folder
-        self.queries, self.numbers, self.database = [], count(), None
+        self.queries, self.numbers = [], count()
+        self.database = self.dimension_database = None
 
     def prepare(self, *jobs):
         written_here = {name for job in jobs for name in job.writes}
         inputs = {name: f"{self.folder}/{name}.parquet" for name in INPUTS.keys() - written_here}
         for path in inputs.values():
             os.makedirs(path, exist_ok=True)
-        self.where = Layout(f"{self.folder}/out", f"{self.folder}/state", inputs, self.database)
+        databases = self.database, self.dimension_database
+        self.where = Layout(f"{self.folder}/out", f"{self.folder}/state", inputs, *databases)
 
     @contextmanager
-    def running(self, *jobs):
+    def running(self, *jobs, **options):
         self.prepare(*jobs)
-        settings = Settings(interval="0 seconds", as_of=REPLAY.as_of)
+        settings = Settings(interval="0 seconds", as_of=REPLAY.as_of, **options)
         self.queries = [q for job in jobs for q in job.start(self.spark, self.where, settings)]
         try:
             yield
@@ -176,21 +179,21 @@ def test_bounces_are_decided_as_other_devices_move_the_watermark(bench):
 
 def test_event_from_the_future_is_set_aside_and_makes_no_other_late(bench):
     next_year = int(time.time() * 1000) + 365 * DAY_MS
-    with bench.running(traffic.bounces):
+    with bench.running(traffic.bounces, max_lead_ms=60_000):
         for seq, ts in enumerate([next_year, NOON, NOON + 60_000]):
             bench.send(layout.PAGE_LOG, view(seq, ts))
     assert bench.positions(layout.BOUNCES) == [1]
-    assert bench.rejected(traffic.bounces, "seq") == [0]
+    assert bench.rejected(traffic.bounces, "seq", "verdict") == [(0, "future")]
 
 
 def test_settings_that_shape_the_state_cannot_change_on_restart(bench):
     bench.prepare(trade.order_wide)
     trade.order_wide.run(bench.spark, bench.where, Settings(Mode.DRAIN))
-    with pytest.raises(ValueError, match="started with join_spread=4"):
+    with pytest.raises(ValueError, match="started with join_spread=1"):
         trade.order_wide.run(bench.spark, bench.where, Settings(Mode.DRAIN, join_spread=8))
 
 
-def test_closed_window_is_written_once_and_late_rows_are_dropped(bench):
+def test_closed_window_is_written_once_and_late_rows_are_set_aside(bench):
     def search(seq, ts):
         return view(seq, ts, page_id="good_list", item="Red red ring")
 
@@ -204,6 +207,32 @@ def test_closed_window_is_written_once_and_late_rows_are_dropped(bench):
         (written(NOON), "red", 2),
         (written(NOON), "ring", 2),
     ]
+    assert bench.rejected(traffic.search_keywords, "seq", "verdict") == [(4, "late")]
+
+
+def test_every_line_is_either_counted_or_kept_as_late(bench):
+    def wide(line_id, ms):
+        amount = Decimal(10**line_id)
+        return {"detail_id": line_id, "create_time": written(ms), "split_total_amount": amount}
+
+    with bench.running(trade.province_stats):
+        bench.send(layout.ORDER_WIDE, wide(0, NOON), wide(1, NOON + 14_000))
+        # The watermark stands at nine seconds: the first window has closed, the second has not.
+        bench.send(layout.ORDER_WIDE, wide(2, NOON + 4_000), wide(3, NOON + 5_000))
+        bench.send(layout.ORDER_WIDE, wide(4, NOON + 60_000))
+    stats = bench.where.read_summary(bench.spark, layout.PROVINCE_STATS)
+    assert values(stats, "order_amount") == [1, 10, 1_000]
+    ((verdict, text),) = bench.rejected(trade.province_stats, "verdict", "message")
+    assert (verdict, json.loads(text)["detail_id"]) == ("late", 2)
+
+
+def test_product_statistics_can_wait_for_a_lagging_input(bench):
+    with bench.running(trade.product_stats, wait_for_all=True):
+        bench.send(layout.PAGE_LOG, view(1, NOON + DAY_MS, page_id="good_detail", item="1"))
+        bench.send(layout.ORDER_WIDE, {"order_id": 1, "sku_id": 1, "create_time": written(NOON)})
+    trade.product_stats.run(bench.spark, bench.where, Settings(Mode.FINAL, wait_for_all=True))
+    stats = bench.where.read_summary(bench.spark, layout.PRODUCT_STATS)
+    assert values(stats, "click_ct", "order_ct") == [(0, 1), (1, 0)]
 
 
 def test_product_keywords_replace_their_totals_and_leave_search_rows_alone(bench):
@@ -273,6 +302,35 @@ def test_dimension_updates_reach_later_orders_only(bench):
     ]
 
 
+def test_dimensions_can_come_from_the_shops_database(bench):
+    database = bench.dimension_database = jdbc.default_database(bench.spark)
+    for table, columns in {
+        "user_info": "gender birthday",
+        "sku_info": "sku_name price spu_id tm_id category3_id",
+        "base_province": "name area_code iso_code iso_3166_2",
+        "spu_info": "spu_name",
+        "base_trademark": "tm_name",
+        "base_category3": "name",
+    }.items():
+        texts = ", ".join(f"{name} VARCHAR(20)" for name in ["id", *columns.split()])
+        database.create_table(bench.spark, f"dim_{table}", texts)
+    database.execute(
+        bench.spark,
+        "INSERT INTO dim_sku_info VALUES ('1', 'cup', '2.50', '', '5', '')",
+        "INSERT INTO dim_base_trademark VALUES ('5', 'Brand')",
+    )
+    with bench.running(trade.order_wide):
+        bench.send(layout.ORDERS, fact(1, NOON))
+        bench.send(layout.ORDER_LINES, line(1, 1, NOON))
+        database.execute(bench.spark, "UPDATE dim_sku_info SET sku_name = 'mug'")
+        bench.send(layout.ORDER_LINES, line(2, 1, NOON))
+    wide = bench.where.topic(layout.ORDER_WIDE).read(bench.spark, schemas.ORDER_WIDE)
+    assert values(wide, "detail_id", "sku_name", "order_price", "tm_name") == [
+        (1, "cup", Decimal("2.50"), "Brand"),
+        (2, "mug", Decimal("2.50"), "Brand"),
+    ]
+
+
 def test_join_state_expires_and_unreadable_times_are_set_aside(bench):
     with bench.running(trade.order_wide):
         for number, ms in enumerate([NOON, NOON + 3_600_000]):

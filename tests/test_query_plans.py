@@ -1,13 +1,15 @@
 """The shape of the physical plans, on which their cost at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tillhouse.cli import plans_in
-from tillhouse.plans import layers
+from tillhouse.plans import layers, loads
 from tillhouse.reports import audits, buyers, journeys, sales, search, sketches, traffic
 from tillhouse.session import configured
+from tillhouse.sources.tables import DayTable
 
 MODULES = [layers, audits, buyers, journeys, sales, search, sketches, traffic]
 PLANS = [plan for module in MODULES for plan in plans_in(module)]
@@ -46,6 +48,36 @@ def test_each_message_is_parsed_once(explain, plan):
     assert explain(plan).count("parseJson") == 1
 
 
+@pytest.fixture
+def unstored(monkeypatch):
+    """Show in one plan what the layers otherwise store on the way."""
+    monkeypatch.setattr(layers, "materialize", lambda rows: rows)
+
+
+def test_product_statistics_scan_the_actions_once_and_join_no_order_again(explain):
+    plan = explain(layers.product_stats)
+    assert plan.count("sku_action.parquet") == 1 and "order_info.parquet" not in plan
+
+
+def test_visitor_statistics_do_not_go_back_to_the_page_log(explain):
+    assert "page_log.parquet" not in explain(layers.visitor_stats)
+
+
+@pytest.mark.usefixtures("unstored")
+def test_product_keywords_read_no_displays_and_no_payments(explain):
+    assert not re.search("displays|payment_info", explain(layers.product_keyword_stats))
+
+
+@pytest.mark.usefixtures("unstored")
+def test_a_days_backfill_pushes_its_range_to_all_five_tables(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(DayTable, "replace", lambda _, rows, **__: rows.explain("formatted"))
+    day = date(2024, 2, 20)
+    loads.backfill_product_days(spark, small_dir, None, day, day)
+    scans = re.findall(r"(\w+)\.parquet\]\nPushedFilters: (.*)", capsys.readouterr().out)
+    assert len({table for table, _ in scans}) == 5
+    assert all("GreaterThanOrEqual(" in pushed and "LessThan" in pushed for _, pushed in scans)
+
+
 def test_daily_visitors_are_reduced_before_their_only_shuffle(explain):
     shuffles = explain(layers.daily_visitors).split("Exchange")
     assert len(shuffles) == 2 and "partial_min_by" in shuffles[1]

@@ -42,6 +42,7 @@ RECOVERED = {
     replays.trending_skus: replays_sql.TRENDING_SKUS,
     replays.brand_revenue: replays_sql.BRAND_REVENUE,
     replays.unpaid_orders: replays_sql.UNPAID_ORDERS,
+    replays.shop_days: replays_sql.SHOP_DAYS,
     payment_summary: replays_sql.PAYMENT_SUMMARY,
 }
 

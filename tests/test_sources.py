@@ -1,15 +1,22 @@
 """Folders, topics, output tables and databases."""
 
+import json
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import json_records, values
+from tests.awkward_shop import DAY_MS
+from tests.support import json_records, values, view
+from tillhouse import schemas
 from tillhouse.schemas import LONG, MONEY, TEXT, record
 from tillhouse.sources import files, jdbc
+from tillhouse.sources.compaction import CompactedTopic
+from tillhouse.sources.dimension_store import DimensionStore
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.tables import AppendTable, KeyedTable, helper
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, StoredTopic, open_topic
 
@@ -52,7 +59,7 @@ def test_keyed_table_keeps_the_newest_row_through_merges(spark, tmp_path):
         table.upsert(spark.createDataFrame([(1, "a repeated batch is ignored")], PAIR), batch_id)
         expected |= rows
         assert Counter(values(table.read(spark))) == Counter(expected.items())
-    in_use = set(map(str, tmp_path.iterdir())) - set(table.superseded(spark))
+    in_use = set(map(str, tmp_path.glob("*-level-*"))) - set(table.superseded(spark))
     assert sorted(path[-10:] for path in in_use) == ["3-level-02", "5-level-01", "6-level-00"]
     assert values(table.read_range(spark.range(2, 4), "id")) == [(2, "e"), (3, "g")]
 
@@ -65,6 +72,72 @@ def test_keyed_table_can_rank_rows_by_a_column(spark, tmp_path):
     assert values(table.read(spark)) == [(1, "new", 9)]
 
 
+def test_an_upsert_after_many_batches_lists_nothing(spark, tmp_path, monkeypatch):
+    table = KeyedTable(str(tmp_path), PAIR, ["id"])
+    table.upsert(spark.createDataFrame([(1, "first")], PAIR), 0)
+    entry = table.state(spark)
+    for number in range(2, 30_001):
+        note = tmp_path / f"_journal/{number // 1000:07d}/{number:010d}.json"
+        note.parent.mkdir(exist_ok=True)
+        note.write_text(json.dumps(entry | {"number": number, "batch": number - 1}))
+
+    looked_up, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *place: looked_up.append(place) or exists(*place))
+    monkeypatch.delattr(files, "children")
+    table.upsert(spark.createDataFrame([(2, "last")], PAIR), 30_000)
+    assert len(looked_up) <= 32
+    assert values(table.read(spark)) == [(1, "first"), (2, "last")]
+
+
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    journal = Journal(str(tmp_path))
+    start = journal.latest(spark)
+    journal.add(spark, start, writer=1)
+    with pytest.raises(OSError, match="second writer"):
+        journal.add(spark, start, writer=2)
+
+
+def test_each_dimension_cell_goes_by_its_own_position(spark, tmp_path):
+    def routed(seq, **cells):
+        payload = {"id": 1, **cells}
+        return {"seq": seq, "sink_table": "t", "sink_columns": ",".join(payload)} | {
+            "payload": json.dumps(payload)
+        }
+
+    store = DimensionStore(str(tmp_path))
+    first = [routed(1, name="old", price=1), routed(10, price=3)]
+    for batch_id, changes in enumerate([first, [routed(5, name="new", price=2)]]):
+        store.apply(spark.createDataFrame(changes, schemas.ROUTED_CHANGE), batch_id)
+    cells = dict(values(store.cells(spark), "column_name", "cell"))
+    assert cells == {"id": "1", "name": "new", "price": "3"}
+
+
+def test_compaction_shows_each_row_once_and_spares_other_days(spark, tmp_path, monkeypatch):
+    compacted = CompactedTopic(f"{tmp_path}/topic", f"{tmp_path}/history")
+
+    def publish(batch_id, *pages):
+        rows = spark.createDataFrame(list(pages), schemas.PAGE_EVENT).coalesce(1)
+        FolderTopic(compacted.topic).publish(rows, batch_id)
+
+    def compact():
+        compacted.compact(spark)
+        return set(map(Path, compacted.table.read(spark).inputFiles()))
+
+    publish(0, view(1, 0), view(2, DAY_MS), view(3, None))
+    before = compact()
+    publish(1, view(4, 1), view(5, None))
+    with monkeypatch.context() as stopped, pytest.raises(AttributeError):
+        stopped.delattr(Journal, "add")
+        compact()
+    assert values(compacted.read(spark), "seq") == [1, 2, 3, 4, 5]
+    after = compact()
+    assert values(compacted.table.read(spark), "seq") == values(compacted.read(spark), "seq")
+    assert values(compacted.read(spark), "seq") == [1, 2, 3, 4, 5]
+    assert [path.parent.name for path in before & after] == ["dt=1970-01-02"]
+    assert len(after) == 3 and compact() == after
+    assert len(compacted.retired(spark)) == 2 and len(compacted.table.superseded(spark)) == 4
+
+
 def test_topic_round_trip_keeps_cents_and_characters(spark, tmp_path):
     schema = record(id=LONG, name=TEXT, amount=MONEY)
     rows = [(1, 'a "b"\n😀 ', Decimal("123456789012345678.91")), (2, None, Decimal("-0.10"))]
@@ -123,6 +196,18 @@ def test_database_append_goes_by_name_without_helpers_and_only_once(spark):
     assert values(table.read(spark), "stt", "id", "amount") == rows
 
 
+def test_database_upsert_touches_only_its_keys_and_is_all_or_nothing(spark):
+    database = jdbc.default_database(spark)
+    database.create_table(spark, "stats", "stt VARCHAR(19), id BIGINT, ct BIGINT NOT NULL")
+    table = jdbc.DatabaseTable(database, "stats", key=["stt", "id"])
+    schema = record(stt=TEXT, id=LONG, ct=LONG)
+    table.upsert(spark.createDataFrame([(NOON, 1, 1), (NOON, 2, 1)], schema))
+    table.upsert(spark.createDataFrame([(NOON, 1, 5), (EVENING, 1, 1)], schema))
+    with pytest.raises(Exception, match="NULL"):
+        table.upsert(spark.createDataFrame([(NOON, 2, None)], schema))
+    assert values(table.read(spark)) == [(NOON, 1, 5), (NOON, 2, 1), (EVENING, 1, 1)]
+
+
 def test_database_append_recovers_when_a_committed_task_runs_again(spark, monkeypatch):
     database = jdbc.default_database(spark)
     database.create_table(spark, "stats", "id BIGINT, stt VARCHAR(19), PRIMARY KEY (stt, id)")

@@ -48,6 +48,7 @@ STATED = {
     replays.gap_sessions: replays_sql.GAP_SESSIONS,
     replays.trending_skus: replays_sql.TRENDING_SKUS,
     replays.unpaid_orders: replays_sql.UNPAID_ORDERS,
+    replays.shop_days: replays_sql.SHOP_DAYS,
     layers.split_logs: replays_sql.SPLIT_LOGS,
     layers.flag_new_visitors: layers_sql.NEW_VISITOR_FLAGS,
     layers.mark_visits: layers_sql.MARKED_VISITS,

@@ -1,5 +1,6 @@
 """The warehouse's rules on cases small enough to work out by hand."""
 
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.awkward_shop import MIDNIGHT_MS, written
 from tests.support import change, message, rule, values, view, write_history
 from tillhouse import schemas
-from tillhouse.operators import changes, keywords, orders, products, routing
+from tillhouse.operators import changes, keywords, logs, orders, products, routing
 from tillhouse.plans import layers, replays
 
 
@@ -92,6 +93,29 @@ def test_deleted_rule_stays_unless_deletes_are_applied(spark):
     assert routing.current_rules(feed, apply_deletes=True).isEmpty()
 
 
+def test_a_dated_rule_edit_applies_by_arrival_and_not_by_position(spark):
+    morning, noon, evening = (datetime(2024, 2, 20, hour, tzinfo=UTC) for hour in (9, 12, 18))
+    edits = [rule(1, "t", "kafka", "old", "id"), rule(2, "t", "kafka", "new", "id")]
+    edits[1]["received_at"] = noon
+    arrivals = {5: evening, 900: morning}
+    feed = [change(seq, "t", id=1) | {"received_at": at} for seq, at in arrivals.items()]
+    routed = routing.route_changes(
+        changes.judge_changes(spark.createDataFrame(feed, schemas.RAW_MESSAGE)),
+        spark.createDataFrame(edits, schemas.RULE_CHANGE),
+    )
+    assert values(routed, "seq", "sink_table") == [(5, "new"), (900, "old")]
+
+
+def test_repeated_keys_are_valid_and_text_after_the_object_is_not(spark):
+    # Made-up messages, in a session that has none of the library's settings.
+    valid = '{"common":{"mid":"m"},"ts":1,"x":1,"x":2}'
+    feed = [message(1, valid), message(2, valid.replace(',"x":2', "") + ',"end of message"')]
+    other = spark.newSession()
+    other.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    judged = logs.judge_logs(other.createDataFrame(feed, schemas.RAW_MESSAGE))
+    assert values(judged, "seq", "verdict") == [(1, "ok"), (2, "malformed")]
+
+
 def test_only_positive_counts_become_keyword_rows(spark):
     counts = spark.createDataFrame([(3, 0, 1)], "click_ct long, order_ct long, cart_ct long")
     assert values(keywords.unpivot_counts(counts)) == [("cart", 1), ("click", 3)]

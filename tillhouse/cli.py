@@ -77,13 +77,18 @@ def _add_run_command(commands) -> None:
     add("--mode", type=Mode, choices=list(Mode), default=defaults.mode)
     add("--disorder", help="how far a row may lag, such as '3 seconds'; default: the job's own")
     add("--max-lead-ms", type=int, default=defaults.max_lead_ms, help="lead over the clock allowed")
+    add("--drop-late", dest="keep_late", action="store_false", help="do not quarantine late rows")
+    add("--wait-for-all", action="store_true", help="product statistics wait for every input")
+    add("--batch-bytes", type=int, help="size of a final run's batches; measures the disorder")
     add("--batch-limit", type=int, help="most files or broker records per input and batch")
     add("--interval", default=defaults.interval, help="time between live batches")
     add("--as-of", type=datetime.fromisoformat, help="moment for ages and report stamps")
     add("--join-spread", type=int, default=defaults.join_spread, help="tasks per order in joins")
+    add("--hot-order-lines", type=int, default=defaults.hot_order_lines, help="lines per join task")
     add("--hold-ms", type=int, default=defaults.hold_ms, help="time to gather a device's events")
     add("--amount", choices=[defaults.amount, "total_amount"], default=defaults.amount)
     add("--database", type=Database, metavar="JDBC_URL", help="also keep the summaries here")
+    add("--dimension-database", type=Database, metavar="JDBC_URL", help="take dimensions from here")
     add("--echo", action="store_true", help="also print summary rows")
     parser.set_defaults(execute=_run_jobs)
 
@@ -95,6 +100,7 @@ def _run_jobs(spark: SparkSession, options: dict) -> None:
         options.pop("checkpoint"),
         dict(options.pop("input")),
         options.pop("database"),
+        options.pop("dimension_database"),
     )
     settings = Settings(**options)
     if settings.mode is Mode.LIVE:

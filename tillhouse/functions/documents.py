@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 from tillhouse.schemas import record
+from tillhouse.session import prepare
 
 # Columns whose JSON key has another name. Positions are prefixed so they clash with no client key.
 JSON_KEYS = {"display_order": "order", "seq": "_seq", "slot": "_slot"}
 
-_END_MARK = "end of message"
-
 
 def once(costly: Column) -> Column:
     """Evaluate a column in one place. Spark would otherwise copy it into every filter above it."""
@@ -28,10 +27,13 @@ def once(costly: Column) -> Column:
 
 def with_document(rows: DataFrame, source: str = "message") -> DataFrame:
     """Add `doc`: the text parsed as a variant, or null unless it is exactly one JSON object."""
+    prepare(rows.sparkSession)
     # Spark's parser ignores whatever follows the first value, so a mark is put behind the text.
-    marked = F.try_parse_json(F.concat(F.lit("["), F.col(source), F.lit(f',"{_END_MARK}"]')))
+    # It is the text's own hash, which the text cannot contain.
+    mark = F.xxhash64(source).cast("string")
+    marked = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), mark, F.lit("]")))
     parsed = F.col("_parsed")
-    whole = (raw_text(parsed, "$[1]") == _END_MARK) & is_object(parsed, "$[0]")
+    whole = (raw_text(parsed, "$[1]") == mark) & is_object(parsed, "$[0]")
     return (
         rows.withColumn("_parsed", once(marked))
         .withColumn("doc", once(F.when(whole, value(parsed, "$[0]"))))

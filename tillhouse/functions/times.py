@@ -1,16 +1,21 @@
 """Event times, days and window labels.
 
-Times travel as epoch milliseconds. Everything here is UTC whatever the session's time zone, and
-gives null instead of failing on a value that is no time.
+Times travel as epoch milliseconds. Days and labels are those of the shop's zone, and written times
+are read in a zone of their own. Both are UTC, whatever Spark's own zone, unless the settings below
+name others. Everything here gives null instead of failing on a value that is no time.
 """
 
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, time
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+SHOP_ZONE_SETTING = "spark.tillhouse.shopTimeZone"
+WRITTEN_ZONE_SETTING = "spark.tillhouse.writtenTimeZone"
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -23,10 +28,16 @@ LAST_MS = 253_402_300_799_999
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
-def epoch_ms(text: Column) -> Column:
+def zone_of(setting: str, spark: SparkSession | None = None) -> str:
+    """The zone that a setting names, by default in the active session."""
+    return (spark or SparkSession.active()).conf.get(setting, "UTC")
+
+
+def epoch_ms(text: Column, zone: str | None = None) -> Column:
     """Epoch milliseconds of a real moment written exactly `yyyy-MM-dd HH:mm:ss`."""
-    in_utc = F.concat(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(text.rlike(rf"\A{_DATE} \d\d:\d\d:\d\d\z"), F.unix_millis(in_utc))
+    zone = zone or zone_of(WRITTEN_ZONE_SETTING)
+    placed = F.concat(text, F.lit("Z" if zone == "UTC" else f" {zone}")).try_cast("timestamp")
+    return F.when(text.rlike(rf"\A{_DATE} \d\d:\d\d:\d\d\z"), F.unix_millis(placed))
 
 
 def read_date(text: Column) -> Column:
@@ -48,15 +59,27 @@ def floor_to(ms: Column, size_ms: int) -> Column:
     return F.try_subtract(ms, F.pmod(ms, F.lit(size_ms)))
 
 
-def day_of(ms: Column) -> Column:
+def wall_clock(ms: Column, zone: str | None = None) -> Column:
+    """A time moved so that in UTC it reads as the shop's clocks did."""
+    zone = zone or zone_of(SHOP_ZONE_SETTING)
+    return ms if zone == "UTC" else F.unix_millis(F.from_utc_timestamp(moment(ms), zone))
+
+
+def day_of(ms: Column, zone: str | None = None) -> Column:
     """Calendar day of a time."""
-    return F.date_from_unix_date(F.floor(_on_calendar(ms) / DAY_MS).cast("int"))
+    return F.date_from_unix_date(F.floor(_on_calendar(wall_clock(ms, zone)) / DAY_MS).cast("int"))
+
+
+def end_of_day(day: Column) -> Column:
+    """Epoch milliseconds of the midnight that ends a day."""
+    on_the_clock = F.timestamp_millis((F.unix_date(day).cast("long") + 1) * DAY_MS)
+    return F.unix_millis(F.to_utc_timestamp(on_the_clock, zone_of(SHOP_ZONE_SETTING)))
 
 
 def label(ms: Column) -> Column:
     """A whole-second time written `yyyy-MM-dd HH:mm:ss`."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", _on_calendar(ms), epoch).cast("string")
+    return F.timestamp_add("MILLISECOND", _on_calendar(wall_clock(ms)), epoch).cast("string")
 
 
 def window_labels(start_ms: Column, size_ms: int) -> dict[str, Column]:
@@ -71,7 +94,7 @@ def age_in_years(birthday: Column, day: Column) -> Column:
 
 def midnight_ms(day: date) -> int:
     """Epoch milliseconds at which a day begins."""
-    return to_ms(datetime.combine(day, time(), UTC))
+    return to_ms(datetime.combine(day, time(), ZoneInfo(zone_of(SHOP_ZONE_SETTING))))
 
 
 def to_ms(at: datetime) -> int:

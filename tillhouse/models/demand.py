@@ -49,7 +49,8 @@ def demand_forecast(
     """
     cut = times.midnight_ms(from_day)
     start = F.col("start_ms")
-    calendar = {"dt": times.day_of(start), "time_of_day": F.pmod(start, F.lit(times.DAY_MS))}
+    time_of_day = F.pmod(times.wall_clock(start), F.lit(times.DAY_MS))
+    calendar = {"dt": times.day_of(start), "time_of_day": time_of_day}
     placed = timed_orders(spark, data_dir, "province_id").dropna(subset="province_id")
     counts = per_window(placed, times.HOUR_MS, ["province_id"], [F.count("*").alias("order_ct")])
     counts = materialize(counts)

@@ -6,6 +6,7 @@ beyond that shuffles it, with adaptive execution splitting the partitions of hot
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -39,12 +40,19 @@ class Dimensions:
             base_category3=part("category3", "name"),
         )
 
-    def needed_by(self, batch: DataFrame) -> Dimensions:
-        """The same, with the two dimensions that grow cut to the ids in a cached batch."""
-        users, skus = self.user_info, used_by(self.sku_info, batch, "sku_id")
-        if "user_id" in batch.columns:
-            users = used_by(users, batch, "user_id")
-        return replace(self, user_info=users, sku_info=skus)
+    def cut_to(self, wanted: Mapping[str, DataFrame]) -> Dimensions:
+        """The same, with only the ids that `wanted` has for some of the dimensions."""
+        cut = {name: used_by(getattr(self, name), ids, "id") for name, ids in wanted.items()}
+        return replace(self, **cut)
+
+
+def ids_needed_by(batch: DataFrame) -> dict[str, DataFrame]:
+    """The ids that a cached batch refers to, for each of the two dimensions that grow."""
+    return {
+        dimension: batch.select(F.col(key).alias("id")).distinct()
+        for dimension, key in (("user_info", "user_id"), ("sku_info", "sku_id"))
+        if key in batch.columns
+    }
 
 
 def used_by(dimension: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -28,20 +28,23 @@ def with_lateness(
     return scanned.select(*events.columns, F.when(overdue >= 0, overdue).alias("late_ms"))
 
 
-def window_counts(judged: DataFrame, counted_before: DataFrame) -> DataFrame:
-    """Punctual and late events of the windows that `judged` touches, on top of earlier counts."""
+def window_counts(judged: DataFrame) -> DataFrame:
+    """Punctual and late events per window."""
     measures = [
         F.count_if(F.col("late_ms").isNull()).alias("on_time_ct"),
         F.count("late_ms").alias("late_ct"),
         F.max("late_ms").alias("max_late_ms"),
-        F.max("ts").alias("ts"),
     ]
-    added = labelled(per_window(judged, WINDOW_MS, [], measures), WINDOW_MS)
+    return labelled(per_window(judged, WINDOW_MS, [], measures), WINDOW_MS)
+
+
+def on_top_of(added: DataFrame, counted_before: DataFrame) -> DataFrame:
+    """New `window_counts` together with the earlier ones of the same windows."""
     return (
         added.unionByName(counted_before.join(added, "stt", "left_semi"))
         .groupBy("stt", "edt")
         .agg(
             *[F.sum(name).alias(name) for name in ("on_time_ct", "late_ct")],
-            *[F.max(name).alias(name) for name in ("max_late_ms", "ts")],
+            F.max("max_late_ms").alias("max_late_ms"),
         )
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def arrived_on(messages: DataFrame, days: Sequence[date]) -> DataFrame:
         return messages.limit(0)
     # The range is what lets the scan skip the files of other days.
     start = F.timestamp_millis(F.lit(times.midnight_ms(min(days))))
-    end = F.timestamp_millis(F.lit(times.midnight_ms(max(days)) + times.DAY_MS))
+    end = F.timestamp_millis(F.lit(times.midnight_ms(max(days) + timedelta(days=1))))
     return messages.where(F.col("received_at").between(start, end) & arrival_day().isin(list(days)))
 
 
@@ -102,11 +102,11 @@ def parse_logs(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_events(judged: DataFrame) -> DataFrame:
-    """The valid messages with what splitting needs; `kind` is 'start', 'page' or 'other'."""
+def classified(judged: DataFrame) -> DataFrame:
+    """Judged messages with only what splitting needs; `kind` is 'start', 'page' or 'other'."""
     doc = F.col("doc")
     kind = F.when(is_start(doc), "start").when(is_page(doc), "page").otherwise("other")
-    return accepted(judged).select("seq", "mid", "ts", kind.alias("kind"), "message")
+    return judged.select("seq", "verdict", "mid", "ts", kind.alias("kind"), "message")
 
 
 def _corrected_common(doc: Column) -> Column:

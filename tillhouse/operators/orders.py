@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +43,20 @@ MERGED_FIELDS = (
 )
 
 
+@dataclass(frozen=True)
+class Spread:
+    """How many `tasks` share each key of a stream join, and the (key, tasks) of `hot` ones."""
+
+    tasks: int = 1
+    hot: Sequence[Sequence[int]] = ()
+
+    def of(self, key: str) -> Column:
+        """The tasks of the key in a column."""
+        pairs = [F.lit(number).cast("long") for pair in self.hot for number in pair]
+        own = [F.try_element_at(F.create_map(*pairs), key)] if pairs else []
+        return F.coalesce(*own, F.lit(self.tasks))
+
+
 def with_time(facts: DataFrame, written: str = "create_time") -> DataFrame:
     """Add `ts`, the written time in epoch milliseconds; null where it is unreadable."""
     return facts.withColumn("ts", times.epoch_ms(F.col(written)))
@@ -58,22 +74,22 @@ def date_and_hour(written: Column) -> dict[str, Column]:
 
 
 def interval_join(
-    few: DataFrame, many: DataFrame, key: str, lag: tuple[int, int], spread: int = 1
+    few: DataFrame, many: DataFrame, key: str, lag: tuple[int, int], spread: Spread = Spread()
 ) -> DataFrame:
     """Pair rows of equal `key` where the time of `many` lies `lag` seconds from that of `few`.
 
     The sides keep the aliases 'few' and 'many'. On streams the bound is stated on the watermarked
     event time, so Spark expires buffered rows. Adaptive execution splits a hot key of tables but
-    not of streams; for those, `spread` deals each key's `many` rows out to that number of tasks
+    not of streams; for those, `spread` deals each key's `many` rows out to its number of tasks
     and gives each of them a copy of the `few` rows.
     """
     keys = [key]
-    if spread > 1:
+    if spread.tasks > 1 or spread.hot:
         keys.append("_salt")
-        few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread.of(key) - 1)))
         # The input partition parts even identical rows, and is the same when a task runs again.
         salt = F.hash(F.spark_partition_id(), *many.columns)
-        many = many.withColumn("_salt", F.pmod(salt, F.lit(spread)))
+        many = many.withColumn("_salt", F.pmod(salt, spread.of(key)))
     if few.isStreaming:
         time, (low, high) = EVENT_TIME, [timedelta(seconds=bound) for bound in lag]
     else:
@@ -85,7 +101,7 @@ def interval_join(
 
 
 def join_orders(
-    orders: DataFrame, lines: DataFrame, lag: tuple[int, int] = LINE_LAG, spread: int = 1
+    orders: DataFrame, lines: DataFrame, lag: tuple[int, int] = LINE_LAG, spread: Spread = Spread()
 ) -> DataFrame:
     """Pair timed orders with their timed lines; names and prices are those of the purchase."""
     orders = orders.withColumnRenamed("id", "order_id")
@@ -115,7 +131,10 @@ def order_wide(joined: DataFrame, dimensions: Dimensions, age_on: date) -> DataF
 
 
 def join_payments(
-    payments: DataFrame, lines: DataFrame, lag: tuple[int, int] = PAYMENT_LAG, spread: int = 1
+    payments: DataFrame,
+    lines: DataFrame,
+    lag: tuple[int, int] = PAYMENT_LAG,
+    spread: Spread = Spread(),
 ) -> DataFrame:
     """Pair timed payments with the joined or wide lines of their order, at the payment's `ts`.
 
@@ -135,7 +154,7 @@ def join_payments(
     )
 
 
-def payment_wide(payments: DataFrame, wide: DataFrame, spread: int = 1) -> DataFrame:
+def payment_wide(payments: DataFrame, wide: DataFrame, spread: Spread = Spread()) -> DataFrame:
     """One wide row per timed payment and timed wide line of its order."""
     return join_payments(payments, wide, spread=spread).select(schemas.PAYMENT_WIDE.names)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from enum import IntEnum
 from functools import reduce
 
@@ -23,7 +22,6 @@ SKU_ITEM = "sku_id"
 GOOD_APPRAISALS = ("1204", "1205")
 
 LINE_AMOUNT = "split_total_amount"
-ACTION_TOPICS = ("favor", "cart", "refund", "comment")
 
 
 class Kind(IntEnum):
@@ -39,6 +37,10 @@ class Kind(IntEnum):
     COMMENT = 8
 
 
+ACTIONS = {"favor": Kind.FAVOR, "cart": Kind.CART, "refund": Kind.REFUND, "comment": Kind.COMMENT}
+_DETAILS = {"order_id": schemas.LONG, "units": schemas.LONG, "amount": schemas.MONEY}
+
+
 def clicked_sku() -> Column:
     """The SKU that a flattened page event shows as a product page, else null."""
     return F.when(F.col("page_id") == DETAIL_PAGE, numeric_id(F.col("item")))
@@ -61,44 +63,54 @@ def is_good_review() -> Column:
     return F.col("appraise").isin(*GOOD_APPRAISALS)
 
 
-@dataclass(frozen=True)
-class ProductEvents:
-    """The eight inputs of the product statistics, as tables or as streams."""
-
-    pages: DataFrame
-    displays: DataFrame
-    order_lines: DataFrame
-    paid_lines: DataFrame
-    favors: DataFrame
-    carts: DataFrame
-    refunds: DataFrame
-    comments: DataFrame
-
-    def measures(self, amount: str = LINE_AMOUNT) -> DataFrame:
-        """Stack all events as narrow rows: `kind`, `sku_id`, `ts`, `order_id`, `units`, `amount`.
-
-        The units are those ordered, or 1 for a good review. A line adds its own amount; with
-        `amount="total_amount"` it adds its whole order's.
-        """
-
-        def of(kind: Kind, events: DataFrame, *kept: str, **added: Column) -> DataFrame:
-            values = [value.alias(name) for name, value in added.items()]
-            return events.select(F.lit(kind.value).alias("kind"), "sku_id", "ts", *kept, *values)
-
-        ordered = with_time(self.order_lines)
-        paid = with_time(self.paid_lines, "payment_create_time")
-        kinds = [
-            of(Kind.DISPLAY, impressions(self.displays)),
-            of(Kind.CLICK, clicks(self.pages.select("ts", "page.*"))),
-            of(Kind.FAVOR, with_time(self.favors)),
-            of(Kind.CART, with_time(self.carts)),
-            of(Kind.ORDER, ordered, "order_id", units=F.col("sku_num"), amount=F.col(amount)),
-            of(Kind.PAYMENT, paid, "order_id", amount=F.col(amount)),
-            of(Kind.REFUND, with_time(self.refunds), "order_id", amount=F.col("refund_amount")),
-            of(Kind.COMMENT, with_time(self.comments), units=is_good_review().cast("long")),
-        ]
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)
-        return stacked.where(F.col("sku_id").isNotNull() & F.col("ts").isNotNull())
+def _measures(events: DataFrame, kind: Column, **details: Column | str) -> DataFrame:
+    """Events as narrow rows: `kind`, `sku_id`, `ts`, `order_id`, `units` and `amount`."""
+    values = [
+        F.coalesce(details.get(name, F.lit(None))).cast(type_).alias(name)
+        for name, type_ in _DETAILS.items()
+    ]
+    narrow = events.select(kind.alias("kind"), "sku_id", "ts", *values)
+    return narrow.where(F.isnotnull("sku_id") & F.isnotnull("ts"))
+
+
+def display_measures(displays: DataFrame) -> DataFrame:
+    """The measure rows of flat displays."""
+    return _measures(impressions(displays), F.lit(Kind.DISPLAY.value))
+
+
+def click_measures(pages: DataFrame) -> DataFrame:
+    """The measure rows of page events."""
+    return _measures(clicks(pages.select("ts", "page.*")), F.lit(Kind.CLICK.value))
+
+
+def order_measures(lines: DataFrame, amount: str = LINE_AMOUNT) -> DataFrame:
+    """The measure rows of joined lines; with 'total_amount' each adds its whole order's."""
+    kind = F.lit(Kind.ORDER.value)
+    return _measures(with_time(lines), kind, order_id="order_id", units="sku_num", amount=amount)
+
+
+def payment_measures(paid_lines: DataFrame, amount: str = LINE_AMOUNT) -> DataFrame:
+    """The measure rows of lines joined to payments, at the time of the payment."""
+    paid = with_time(paid_lines, "payment_create_time")
+    return _measures(paid, F.lit(Kind.PAYMENT.value), order_id="order_id", amount=amount)
+
+
+def action_measures(actions: DataFrame) -> DataFrame:
+    """The measure rows of all four `ACTIONS`, told apart by `topic`. A good review is one unit."""
+    topic = F.col("topic")
+    kind = F.coalesce(*[F.when(topic == name, kind.value) for name, kind in ACTIONS.items()])
+    return _measures(
+        with_time(actions.where(topic.isin(*ACTIONS))),
+        kind,
+        order_id=F.when(topic == "refund", F.col("order_id")),
+        units=F.when(topic == "comment", is_good_review()),
+        amount=F.when(topic == "refund", F.col("refund_amount")),
+    )
+
+
+def stacked(*measures: DataFrame) -> DataFrame:
+    """Measure rows of several kinds together, to be summed in one shuffle."""
+    return reduce(lambda a, b: a.union(b), measures)
 
 
 def product_orders(measures: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:

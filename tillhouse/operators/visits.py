@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
@@ -119,17 +119,15 @@ def visitor_measures(
     views: DataFrame, visitors: DataFrame, bounced: DataFrame, *carry: str
 ) -> DataFrame:
     """Stack views, daily visitors and bounces as rows of measures, to be summed in one shuffle."""
-    shared = [*SEGMENT, "ts", *carry]
-    traffic = views.select(
-        *shared,
-        F.lit(1).alias("pv_ct"),
-        F.col("is_entry").cast("int").alias("sv_ct"),
-        F.col("during_time").alias("dur_sum"),
-    )
-    for events, measure in ((visitors, "uv_ct"), (bounced, "uj_ct")):
-        counted = events.select(*shared, F.lit(1).alias(measure))
-        traffic = traffic.unionByName(counted, allowMissingColumns=True)
-    return traffic
+
+    def adding(events: DataFrame, **added: Column) -> DataFrame:
+        amounts = dict.fromkeys(MEASURES, F.lit(0)) | added
+        measures = [or_zero(amount).cast("long").alias(name) for name, amount in amounts.items()]
+        return events.select(*SEGMENT, "ts", *carry, *measures)
+
+    one, entry = F.lit(1), F.col("is_entry").cast("int")
+    traffic = adding(views, pv_ct=one, sv_ct=entry, dur_sum=F.col("during_time"))
+    return traffic.union(adding(visitors, uv_ct=one)).union(adding(bounced, uj_ct=one))
 
 
 def visitor_stats(measures: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:

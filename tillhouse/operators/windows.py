@@ -11,10 +11,45 @@ from tillhouse.functions import times
 
 EVENT_TIME = "event_time"
 
+_EARLIEST_MS = times.FIRST_MS - 2 * times.DAY_MS
+_LATEST_MS = times.LAST_MS + 2 * times.DAY_MS
+# Spark's watermark starts in 1970, so streams move all times past that by a whole number of days.
+_SHIFT_MS = times.DAY_MS - _EARLIEST_MS
+
 
 def duration(ms: int) -> str:
     """Milliseconds as a Spark interval text."""
-    return f"{ms} milliseconds"
+    return f"{ms // times.DAY_MS} days {ms % times.DAY_MS} milliseconds"
+
+
+def within_reach(ms: Column) -> Column:
+    """A time, or one just outside the calendar in place of any that is further out."""
+    return F.greatest(F.least(ms, F.lit(_LATEST_MS)), F.lit(_EARLIEST_MS))
+
+
+def stream_time(ms: Column) -> Column:
+    """A time within reach as the timestamp that watermarks and Spark's windows go by."""
+    return F.timestamp_millis(ms + _SHIFT_MS)
+
+
+def window_start() -> Column:
+    """The true `start_ms` of the `window` that Spark formed over stream times."""
+    return (F.unix_millis("window.start") - _SHIFT_MS).alias("start_ms")
+
+
+def window_end(window_ms: int, slide_ms: int | None = None) -> Column:
+    """When the last window that holds an event's `ts` ends."""
+    return times.floor_to(within_reach(F.col("ts")), slide_ms or window_ms) + window_ms
+
+
+def day_end() -> Column:
+    """When an event's day `dt` ends; never, for a time outside the calendar."""
+    return within_reach(times.end_of_day(F.col("dt")))
+
+
+def expiry(events: DataFrame, watermarked: str, ms: Column) -> Column:
+    """A key column that makes Spark drop state once the watermark of another has passed `ms`."""
+    return stream_time(ms).alias("expiry", metadata=events.schema[watermarked].metadata)
 
 
 def per_window(
@@ -22,14 +57,15 @@ def per_window(
 ) -> DataFrame:
     """Aggregate per window and keys; the window is given as `start_ms`.
 
-    A stream is grouped on its watermarked `event_time`, so that Spark closes each window. A table
-    is grouped on plain arithmetic over `ts`, which is cheaper.
+    A stream is also grouped on its watermarked `event_time`, so that Spark closes each window.
     """
+    start = times.floor_to(F.col("ts"), window_ms).alias("start_ms")
     if not events.isStreaming:
-        start = times.floor_to(F.col("ts"), window_ms).alias("start_ms")
         return events.groupBy(start, *keys).agg(*aggregates)
-    windows = events.groupBy(F.window(EVENT_TIME, duration(window_ms)), *keys).agg(*aggregates)
-    return windows.withColumn("start_ms", F.unix_millis("window.start")).drop("window")
+    if times.DAY_MS % window_ms:
+        raise ValueError(f"The window of a stream must divide a day, which {window_ms} ms does not")
+    window = F.window(EVENT_TIME, duration(window_ms))
+    return events.groupBy(window, start, *keys).agg(*aggregates).drop("window")
 
 
 def labelled(windows: DataFrame, window_ms: int) -> DataFrame:

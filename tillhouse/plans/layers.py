@@ -6,7 +6,9 @@ which makes them the cheaper way through a large history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,8 @@ def dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
 
 def split_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start, page and display records of the raw app messages, with the corrected flag."""
-    events = materialize(logs.valid_events(logs.judge_logs(load(spark, data_dir, "ods_log"))))
-    flagged = visits.flag_new_visitors(events)
+    judged = logs.classified(logs.judge_logs(load(spark, data_dir, "ods_log")))
+    flagged = visits.flag_new_visitors(materialize(logs.accepted(judged)))
     return logs.split_overview(
         with_fields(logs.whole_records(flagged, "start"), "record", schemas.START_EVENT),
         with_fields(logs.whole_records(flagged, "page"), "record", schemas.PAGE_EVENT),
@@ -93,8 +95,9 @@ def mark_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each view, daily visitor and bounce adds to the visitor statistics."""
-    inputs = [layer(spark, data_dir) for layer in (page_views, daily_visitors, bounces)]
-    return visits.visitor_measures(*inputs)
+    needed = ["mid", "dt", "ts", "seq", "is_entry", "during_time", *visits.SEGMENT]
+    views = materialize(page_views(spark, data_dir).select(needed))
+    return visits.visitor_measures(views, visits.daily_visitors(views), visits.bounces(views))
 
 
 def visitor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,15 +184,19 @@ def province_stats(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_
     return orders.province_stats(orders.province_orders(located), times.to_ms(as_of))
 
 
-def product_events(spark: SparkSession, data_dir: str) -> products.ProductEvents:
-    """The eight inputs of the product statistics."""
-    actions = load(spark, data_dir, "sku_action")
-    return products.ProductEvents(
-        load(spark, data_dir, "page_log"),
-        display_logs(spark, data_dir),
-        joined_lines(spark, data_dir),
-        paid_lines(spark, data_dir),
-        *[actions.where(F.col("topic") == topic) for topic in products.ACTION_TOPICS],
+def product_measures(
+    table: Callable[[str], DataFrame], amount: str = products.LINE_AMOUNT
+) -> DataFrame:
+    """The measure rows of all eight kinds, from stored tables by name. Orders are joined once."""
+    joined = orders.join_orders(*[orders.timed(table(x)) for x in ("order_info", "order_detail")])
+    lines = materialize(joined.select("order_id", "sku_id", "sku_num", "create_time", "ts", amount))
+    paid = orders.join_payments(orders.timed(table("payment_info")), lines)
+    return products.stacked(
+        products.display_measures(logs.display_logs(table("page_log"))),
+        products.click_measures(table("page_log")),
+        products.order_measures(lines, amount),
+        products.payment_measures(paid, amount),
+        products.action_measures(table("sku_action")),
     )
 
 
@@ -197,10 +204,24 @@ def product_stats(
     spark: SparkSession, data_dir: str, amount: str = products.LINE_AMOUNT
 ) -> DataFrame:
     """Thirteen measures per SKU and five seconds, with product, brand and category."""
-    per_order = products.product_orders(product_events(spark, data_dir).measures(amount))
+    per_order = products.product_orders(product_measures(partial(load, spark, data_dir), amount))
     return products.product_stats(per_order, dimensions(spark, data_dir))
 
 
+def active_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name, clicks, orders and cart additions of each SKU, per five seconds that have any."""
+    carts = load(spark, data_dir, "sku_action").where(F.col("topic") == "cart")
+    measures = products.stacked(
+        products.click_measures(load(spark, data_dir, "page_log")),
+        products.order_measures(joined_lines(spark, data_dir)),
+        products.action_measures(carts),
+    )
+    per_order = products.product_orders(measures)
+    totals = labelled(products.product_totals(per_order), products.WINDOW_MS)
+    named = lookup(totals, "sku_id", load(spark, data_dir, "sku_info"), "sku_name")
+    return named.select("stt", "edt", "sku_name", *keywords.PRODUCT_SOURCES.values())
+
+
 def explode_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct words of every search, found without a dictionary."""
     found = keywords.searches(load(spark, data_dir, "page_log"))
@@ -233,7 +254,6 @@ def product_keyword_stats(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """Clicks, orders and cart additions per word of the SKUs' names and five seconds."""
-    needed = ["stt", "edt", "sku_name", *keywords.PRODUCT_SOURCES.values()]
-    active = materialize(keywords.active_products(product_stats(spark, data_dir).select(needed)))
+    active = materialize(active_products(spark, data_dir))
     dictionary = load(spark, data_dir, "word_dict")
     return keywords.product_keyword_stats(active, dictionary, times.to_ms(as_of))

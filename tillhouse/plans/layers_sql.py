@@ -63,10 +63,11 @@ MARKED_VISITS = f"""
 
 VISITOR_MEASURES = f"""
     WITH {VIEWS}, {MARKED}
-    SELECT vc, ch, ar, is_new, ts, 1 AS pv_ct, is_entry::INT AS sv_ct, during_time AS dur_sum
+    SELECT vc, ch, ar, is_new, ts, 0::BIGINT AS uv_ct, 1::BIGINT AS pv_ct,
+           is_entry::BIGINT AS sv_ct, 0::BIGINT AS uj_ct, coalesce(during_time, 0) AS dur_sum
     FROM marked
-    UNION ALL BY NAME SELECT vc, ch, ar, is_new, ts, 1 AS uv_ct FROM marked WHERE is_daily_first
-    UNION ALL BY NAME SELECT vc, ch, ar, is_new, ts, 1 AS uj_ct FROM marked WHERE bounce NOTNULL"""
+    UNION ALL SELECT vc, ch, ar, is_new, ts, 1, 0, 0, 0, 0 FROM marked WHERE is_daily_first
+    UNION ALL SELECT vc, ch, ar, is_new, ts, 0, 0, 0, 1, 0 FROM marked WHERE bounce NOTNULL"""
 
 VISITOR_WINDOWS = f"""{MARKED},
     visitor_stats AS (

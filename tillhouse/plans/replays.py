@@ -1,32 +1,36 @@
 """The streaming jobs run over stored history to its end, each returning what it wrote.
 
-A replay reads the stored tables as streams, treats no row as late and closes every window. Output
-and checkpoints go to a new folder in the cluster's shared folder. Where one job is replayed on its
-own, the topics that other jobs would have written for it are backfilled in batch.
+A replay reads the stored tables as streams, treats no row as late and closes every window. A large
+history is read in several batches under its measured disorder, so state follows that disorder and
+not the history's length. Output and checkpoints go to a new folder in the cluster's shared folder.
+Where one job is replayed on its own, the topics that other jobs would have written for it are
+backfilled in batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.functions.times import DAY_MS
+from tillhouse.functions import times
 from tillhouse.operators import skus, visits
 from tillhouse.plans import layers
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, configured
 from tillhouse.sources import files
 from tillhouse.sources.stored import REPORT_TIME, load, table_path
 from tillhouse.streaming import layout, warehouse
-from tillhouse.streaming.jobs import changes, logs, monitors, revenue, trade, traffic
+from tillhouse.streaming.jobs import changes, days, logs, monitors, revenue, trade, traffic
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import ANY_DISORDER, Job, Mode, Settings
 
 REPLAY = Settings(
-    mode=Mode.FINAL, disorder=ANY_DISORDER, max_lead_ms=None, as_of=REPORT_TIME, hold_ms=DAY_MS
+    mode=Mode.FINAL, disorder=ANY_DISORDER, keep_late=False, as_of=REPORT_TIME, hold_ms=times.DAY_MS
 )
+BATCH_BYTES_PER_CORE = 64 << 20
 
 # The stored table, and part of it, that holds the history of each job input.
 _HISTORY = {
@@ -56,12 +60,20 @@ def _whole_events(picked: Plan, spark: SparkSession, data_dir: str) -> DataFrame
     return load(spark, data_dir, "page_log").join(picked(spark, data_dir), "seq", "left_semi")
 
 
-_BACKFILLS: dict[str, Plan] = {
-    layout.DAILY_VISITORS: partial(_whole_events, layers.daily_visitors),
-    layout.BOUNCES: partial(_whole_events, layers.bounces),
-    layout.ORDER_WIDE: layers.order_wide,
-    layout.PAYMENT_WIDE: layers.payment_wide,
-    layout.PRODUCT_STATS_TOPIC: layers.product_stats,
+# For each job, the derived topics that it reads, with no more in them than it needs.
+_BACKFILLS: dict[str, dict[str, Plan]] = {
+    traffic.visitor_stats.name: {
+        layout.DAILY_VISITORS: partial(_whole_events, layers.daily_visitors),
+        layout.BOUNCES: partial(_whole_events, layers.bounces),
+    },
+    trade.product_keywords.name: {layout.PRODUCT_STATS_TOPIC: layers.active_products},
+    trade.product_stats.name: {
+        layout.ORDER_WIDE: layers.joined_lines,
+        layout.PAYMENT_WIDE: layers.paid_lines,
+    },
+    # Listed last, so that whole wide orders win where several jobs read them.
+    trade.province_stats.name: {layout.ORDER_WIDE: layers.order_wide},
+    trade.payment_wide.name: {layout.ORDER_WIDE: layers.order_wide},
 }
 
 
@@ -75,10 +87,12 @@ def history_layout(spark: SparkSession, data_dir: str, jobs: Sequence[Job]) -> L
         if name not in written
     }
 
+    wanted = [topics for name, topics in _BACKFILLS.items() if name in {job.name for job in jobs}]
+    derived = {name: plan for some in wanted for name, plan in some.items() if name not in written}
+
     def backfill(name: str) -> None:
-        _BACKFILLS[name](spark, data_dir).write.parquet(inputs[name])
+        derived[name](spark, data_dir).write.parquet(inputs[name])
 
-    derived = {name for job in jobs for name in job.reads if name in _BACKFILLS} - written
     inputs |= {name: table_path(f"{root}/backfill", name) for name in derived}
     concurrently(spark, *[partial(backfill, name) for name in derived])
     return Layout(f"{root}/output", f"{root}/checkpoint", inputs)
@@ -87,7 +101,9 @@ def history_layout(spark: SparkSession, data_dir: str, jobs: Sequence[Job]) -> L
 def replay(spark: SparkSession, data_dir: str, *jobs: Job, settings: Settings = REPLAY) -> Layout:
     """Run jobs over the stored history, and return the layout that holds their output."""
     where = history_layout(spark, data_dir, jobs)
-    warehouse.run_jobs(spark, jobs, where, settings)
+    cores = spark.sparkContext.defaultParallelism
+    batch_bytes = settings.batch_bytes or BATCH_BYTES_PER_CORE * cores
+    warehouse.run_jobs(spark, jobs, where, replace(settings, batch_bytes=batch_bytes))
     return where
 
 
@@ -204,7 +220,7 @@ def line_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window, the page events that a three-second watermark would keep and drop."""
     where = replay(spark, data_dir, monitors.late_data)
-    return monitors.lateness_table(where).read(spark).drop("ts")
+    return monitors.lateness_table(where).read(spark)
 
 
 def unique_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,3 +253,12 @@ def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were not paid within 45 minutes."""
     where = replay(spark, data_dir, revenue.unpaid_orders)
     return where.topic(revenue.UNPAID_ORDERS).read(spark, revenue.UNPAID_ORDER)
+
+
+def shop_days(
+    spark: SparkSession, data_dir: str, shop_zone: str = "Asia/Shanghai", written_zone: str = "UTC"
+) -> DataFrame:
+    """The headline figures per business day; the zones default to those of the stored history."""
+    zones = {times.SHOP_ZONE_SETTING: shop_zone, times.WRITTEN_ZONE_SETTING: written_zone}
+    with configured(spark, zones):
+        return days.shop_days_table(replay(spark, data_dir, days.shop_days)).read(spark)

@@ -217,3 +217,19 @@ UNPAID_ORDERS = f"""
     FROM timed_orders o
     WHERE NOT EXISTS (SELECT 1 FROM timed_payments p
                       WHERE p.order_id = o.id AND p.ts - o.ts BETWEEN -5000 AND 2700000)"""
+
+# Shanghai is eight hours ahead all year.
+SHOP_DAYS = f"""
+    WITH facts AS (
+        SELECT 'view' AS kind, ts, common.mid AS mid FROM page_log WHERE mid NOTNULL
+        UNION ALL BY NAME
+        SELECT DISTINCT 'order' AS kind, {readable("create_time")} AS ts, id, user_id, total_amount
+        FROM order_info
+        UNION ALL BY NAME
+        SELECT DISTINCT 'payment' AS kind, {readable("create_time")} AS ts, id, total_amount
+        FROM payment_info)
+    SELECT {day("ts + 8 * 3600000")} AS dt, count(mid) AS pv_ct, count(DISTINCT mid) AS uv_ct,
+           count(*) FILTER (kind = 'order') AS order_ct, count(DISTINCT user_id) AS buyer_ct,
+           {money_total("if(kind = 'order', total_amount, 0)")} AS order_amount,
+           {money_total("if(kind = 'payment', total_amount, 0)")} AS payment_amount
+    FROM facts WHERE ts NOTNULL GROUP BY 1"""

@@ -12,7 +12,7 @@ from tillhouse.operators.timeline import Timeline
 from tillhouse.plans.layers import page_views
 from tillhouse.sources import files
 from tillhouse.sources.stored import load
-from tillhouse.sources.tables import read_folders, replace_days
+from tillhouse.sources.tables import DayTable
 
 # 2 ** 14 buckets or hashes give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -27,8 +27,9 @@ def store_visitor_sketches(views: DataFrame, path: str) -> DataFrame:
         # Hashed first, because the sketch would ignore the device whose id is empty.
         F.hll_sketch_agg(F.xxhash64("mid"), SKETCH_BITS).alias("devices"),
     )
-    replace_days(sketches, path)
-    return read_folders(views.sparkSession, path, sketches.schema)
+    table = DayTable(path, sketches.schema)
+    table.replace(sketches)
+    return table.read(views.sparkSession)
 
 
 def visitors_from_sketches(sketches: DataFrame) -> DataFrame:

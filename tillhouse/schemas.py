@@ -40,6 +40,7 @@ RULE_CHANGE = record(
     seq=LONG,
     **_all(TEXT, "op source_table operate_type"),
     **_all(TEXT, "sink_type sink_table sink_columns sink_pk sink_extend"),
+    received_at=MOMENT,
 )
 ROUTED_CHANGE = record(
     seq=LONG, **_all(TEXT, "sink_type sink_table sink_columns sink_pk fields payload")

@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_PLAN_DEFAULTS = {
+    # Split the partition of a hot join key even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON may repeat a key; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
 SESSION_DEFAULTS = {
+    **_PLAN_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split the partition of a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +37,17 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give any session the SQL settings that the plans rely on, unless it has its own.
+
+    Its Python workers also look for this package where the submitting machine has it.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
+    for key, value in _PLAN_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields, replace
 from functools import partial
 
@@ -21,6 +22,8 @@ from tillhouse.sources.tables import KeyedTable
 
 DEFAULT_KEY = "id"
 _KEY, _SEQ = "_key", "_seq"
+# Each cell has the position of the change that wrote it, so changes may come in any order.
+_CELL = schemas.record(seq=schemas.LONG, text=schemas.TEXT)
 
 
 @dataclass(frozen=True)
@@ -68,11 +71,11 @@ class DimensionStore:
 
     def table(self, definition: Definition) -> KeyedTable:
         """The stored rows of one dimension."""
-        columns = dict.fromkeys(definition.stored_names().values(), schemas.TEXT)
+        columns = dict.fromkeys(definition.stored_names().values(), _CELL)
         schema = schemas.record(**{_KEY: ArrayType(schemas.TEXT), _SEQ: schemas.LONG}, **columns)
-        return KeyedTable(self._folder(definition.name), schema, [_KEY], _SEQ, keep_on_null=True)
+        return KeyedTable(self._folder(definition.name), schema, [_KEY], newest_by=None)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
+    def apply(self, changes: DataFrame, batch_id: files.BatchId) -> DataFrame:
         """Upsert a batch of routed dimension changes, and return those that lack a key value."""
         touched = self._define(changes)
         key = F.lit(None).cast("array<string>")
@@ -92,21 +95,29 @@ class DimensionStore:
         cells = spark.createDataFrame([], layout).limit(0)
         for definition in self.definitions(spark).values():
             names = definition.stored_names()
-            row = F.map_from_arrays(F.lit(list(names)), F.array(*names.values()))
+            row = F.map_from_arrays(F.lit(list(names)), F.array(*names.values())["text"])
             stored = self.table(definition).read(spark)
             cells = cells.union(
                 stored.select(F.lit(definition.name), F.array_join(_KEY, ","), F.explode(row))
             )
         return cells.where(F.col("cell").isNotNull())
 
-    def overlay(self, spark: SparkSession, initial: Dimensions) -> Dimensions:
-        """The initial dimensions with rows replaced or added, by id, from the `dim_` tables."""
+    def overlay(
+        self,
+        spark: SparkSession,
+        initial: Dimensions,
+        wanted: Mapping[str, DataFrame] | None = None,
+    ) -> Dimensions:
+        """The initial dimensions with rows replaced or added, by id, from the `dim_` tables.
+
+        Where `wanted` has the ids needed of a dimension, only their versions are merged.
+        """
         definitions = self.definitions(spark)
         current = {}
         for dimension in fields(Dimensions):
             if definition := definitions.get(f"dim_{dimension.name}"):
                 before = getattr(initial, dimension.name)
-                changed = self._typed(spark, definition, before)
+                changed = self._typed(definition, before, (wanted or {}).get(dimension.name))
                 kept = before.join(changed, "id", "left_anti")
                 current[dimension.name] = kept.unionByName(latest_by_id(changed).drop("last_seq"))
         return replace(initial, **current)
@@ -126,23 +137,29 @@ class DimensionStore:
         definitions = self.definitions(spark)
         return [definitions[name] for name, _ in first_rules]
 
-    def _upsert(self, definition: Definition, changes: DataFrame, batch_id: int) -> None:
+    def _upsert(self, definition: Definition, changes: DataFrame, batch_id: files.BatchId) -> None:
         def last_written(name: str) -> Column:
             is_listed = F.find_in_set(F.lit(name), F.col("sink_columns")) > 0
-            return F.max_by(_cell(name), F.when(is_listed, F.col("seq")))
+            return F.max(F.when(is_listed, F.struct("seq", _cell(name).alias("text"))))
 
         cells = [last_written(name).alias(to) for name, to in definition.stored_names().items()]
         own = changes.where(F.col("sink_table") == definition.name)
         rows = own.groupBy(_KEY).agg(F.max("seq").alias(_SEQ), *cells)
         self.table(definition).upsert(rows, batch_id)
 
-    def _typed(self, spark: SparkSession, definition: Definition, like: DataFrame) -> DataFrame:
+    def _typed(self, definition: Definition, like: DataFrame, ids: DataFrame | None) -> DataFrame:
+        def narrow(rows: DataFrame) -> DataFrame:
+            if ids is None or DEFAULT_KEY not in definition.key:
+                return rows
+            own_id = rows[_KEY][definition.key.index(DEFAULT_KEY)].try_cast("long")
+            return rows.join(ids.toDF("_wanted"), own_id == F.col("_wanted"), "left_semi")
+
         names = definition.stored_names()
         columns = [
-            (F.col(column.name) if column.name in names else F.lit(None))
+            (F.col(column.name)["text"] if column.name in names else F.lit(None))
             .try_cast(column.dataType)
             .alias(column.name)
             for column in like.schema
         ]
-        stored = self.table(definition).read(spark)
+        stored = self.table(definition).read(like.sparkSession, narrow)
         return stored.select(*columns, F.col(_SEQ).alias("seq")).dropna(subset="id")

@@ -16,6 +16,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BatchId = int | str
 
 
+class ByteLimit(int):
+    """A bound on a micro-batch in bytes, where a plain number counts files."""
+
+
 def _locate(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
@@ -59,6 +63,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path; 0 if it is missing."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength() if system.exists(located) else 0
+
+
 def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written into a folder the suffix of their format."""
     for name in children(spark, folder):
@@ -67,12 +77,19 @@ def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None
             raise OSError(f"Could not rename {folder}/{name}")
 
 
-def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for the files that appear anywhere below a folder."""
+def stream_reader(
+    spark: SparkSession, limit: int | None = None, any_age: bool = False
+) -> DataStreamReader:
+    """A reader for the files that appear anywhere below a folder.
+
+    Spark remembers a week of file names, and skips files that appear with an older date. Jobs write
+    theirs in order of time; for files from elsewhere, `any_age` remembers all.
+    """
     reader = spark.readStream.option("recursiveFileLookup", True)
-    # Spark would otherwise skip files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if any_age:
+        reader = reader.option("maxFileAge", "36500d")
+    unit = "maxBytesPerTrigger" if isinstance(limit, ByteLimit) else "maxFilesPerTrigger"
+    return reader.option(unit, limit) if limit else reader
 
 
 def create_once(spark: SparkSession, target: str, write: Callable[[str], object]) -> None:

@@ -20,6 +20,7 @@ from tillhouse.sources.tables import without_helpers
 URL_SETTING = "spark.tillhouse.jdbcUrl"
 BATCH_ROWS = "1024"
 WRITE_ATTEMPTS = 3
+MOST_LISTED_IDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,24 @@ class Database:
         except (AnalysisException, Py4JJavaError):
             self.execute(spark, f"CREATE TABLE {table} ({definition})")
 
-    def execute(self, spark: SparkSession, statement: str) -> None:
-        """Have the database carry out one statement."""
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """A column's name as Spark writes it when it creates a table."""
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Have the database carry out statements, in one transaction."""
         properties = spark._jvm.java.util.Properties()
         properties.update(self.properties)
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Py4JJavaError:
+            connection.rollback()
+            raise
         finally:
             connection.close()
 
@@ -102,6 +114,14 @@ def read_text_dimension(
     )
 
 
+def among_ids(ids: DataFrame) -> str | None:
+    """A condition that picks a few ids by the key of a text dimension; None if they are many."""
+    listed = [f"'{row.id:d}'" for row in ids.dropna().take(MOST_LISTED_IDS + 1)]
+    if len(listed) > MOST_LISTED_IDS:
+        return None
+    return f"ID IN ({', '.join(listed)})" if listed else "1 = 0"
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """An existing summary table whose primary key, `key`, includes the window start `stt`."""
@@ -128,14 +148,30 @@ class DatabaseTable:
                 if not attempts_left:
                     raise
 
-    def replace_windows(self, rows: DataFrame, condition: str) -> None:
-        """Put `rows` in place of the rows that meet a SQL condition within their range of time."""
-        first, last = rows.agg(F.min("stt"), F.max("stt")).first()
-        if first is not None:
-            first, last = datetime.fromisoformat(first), datetime.fromisoformat(last)
-            outdated = f"stt BETWEEN '{first}' AND '{last}' AND ({condition})"
-            self.database.execute(rows.sparkSession, f"DELETE FROM {self.name} WHERE {outdated}")
-            self.append(rows)
+    def upsert(self, rows: DataFrame) -> None:
+        """Put rows, whose keys hold no null, in place of those with the same keys.
+
+        Tasks fill a staging table made for the purpose, and one transaction takes the rows over. So
+        no other row is touched, and readers see no gap.
+        """
+        spark, stage = rows.sparkSession, f"{self.name}_{uuid.uuid4().hex[:8]}"
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        widths = rows.agg(*[F.max(F.octet_length(name)) for name in texts]).first()
+        types = [f"{name} VARCHAR({width or 1})" for name, width in zip(texts, widths)]
+        self.database.append(rows.limit(0), stage, createTableColumnTypes=", ".join(types))
+        staged = {name: f"s.{self.database.quoted(spark, name)}" for name in rows.columns}
+        same_key = " AND ".join(f"{staged[name]} = {self.name}.{name}" for name in self.key)
+        try:
+            self.database.append(rows, stage)
+            self.database.execute(
+                spark,
+                f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {same_key})",
+                # A task that ran twice has staged its rows twice.
+                f"INSERT INTO {self.name} ({', '.join(staged)}) "
+                f"SELECT DISTINCT {', '.join(staged.values())} FROM {stage} s",
+            )
+        finally:
+            self.database.execute(spark, f"DROP TABLE {stage}")
 
     def _windows(self, spark: SparkSession, first: str | None, last: str | None) -> DataFrame:
         if first is None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.operators.orders import timed
+from tillhouse.session import prepare
 
 SCHEMAS = {
     "ods_log": schemas.RAW_MESSAGE,
@@ -37,7 +38,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a path with the declared schema of the named table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

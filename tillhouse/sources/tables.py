@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import count
 
@@ -14,10 +16,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.session import concurrently
 from tillhouse.sources import files
+from tillhouse.sources.journal import Journal
 
 _BATCH = "_batch"
 _HELPER = "tillhouse.helper"
 
+# Picks rows by their key.
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -54,23 +60,65 @@ def fan_out(rows: DataFrame, *writers: Callable[[DataFrame], object]) -> None:
         concurrently(rows.sparkSession, *[partial(write, rows) for write in writers])
 
 
-def replace_days(rows: DataFrame, path: str, *day_columns: str) -> None:
-    """Write one folder per day, replacing the days that occur in `rows` and no others."""
-    day_columns = day_columns or ("dt",)
-    writer = rows.hint("rebalance", *day_columns).write.partitionBy(*day_columns)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+def store(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
+    """Write a new table and return its stored content; fails if the path is taken."""
+    rows.write.parquet(path, partitionBy=list(folders_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.schema.names)
 
 
-def read_folders(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table that may be empty or split into folders, which filters then skip."""
-    files.make_folder(spark, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+@dataclass(frozen=True)
+class DayTable:
+    """A table with one folder per day, whose days are replaced whole and all at once.
 
+    A run writes its days to new folders, and the journal says which folder holds each day now.
+    """
 
-def store(rows: DataFrame, path: str, *folders_by: str) -> DataFrame:
-    """Write a new table and return its stored content; fails if the path is taken."""
-    rows.write.parquet(path, partitionBy=list(folders_by) or None)
-    return read_folders(rows.sparkSession, path, rows.schema)
+    path: str
+    schema: StructType
+    day_columns: Sequence[str] = ("dt",)
+
+    def replace(
+        self, rows: DataFrame, cleared: tuple[date, date] | None = None, **facts: object
+    ) -> None:
+        """Replace the days that occur in `rows`, and empty the others in the range `cleared`.
+
+        `facts` are noted in the same journal entry, and so take effect together with the rows.
+        """
+        spark, journal = rows.sparkSession, Journal(self.path)
+        latest = journal.latest(spark)
+        run = f"run={latest['number'] + 1:06d}-{uuid.uuid4().hex[:8]}"
+        balanced = rows.to(self.schema).hint("rebalance", *self.day_columns)
+        balanced.write.partitionBy(*self.day_columns).parquet(f"{self.path}/{run}")
+        days = latest.get("days", {})
+        if cleared:
+            first, last = (f"{self.day_columns[0]}={day}" for day in cleared)
+            days = {day: at for day, at in days.items() if not first <= day.split("/")[0] <= last}
+        journal.add(spark, latest, days=days | dict.fromkeys(self._days(spark, run), run), **facts)
+
+    def read(self, spark: SparkSession, entry: dict | None = None) -> DataFrame:
+        """The current rows, or those of a journal entry. Filters on the day skip folders."""
+        files.make_folder(spark, self.path)
+        reader = spark.read.schema(self.schema).option("basePath", self.path)
+        entry = entry or Journal(self.path).latest(spark)
+        return reader.parquet(*self._folders(entry)).select(*self.schema.names)
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Day folders that new readers no longer need, for a retention policy to clear."""
+        latest = Journal(self.path).latest(spark)
+        unfinished = f"run={latest['number'] + 1:06d}"
+        runs = [run for run in files.children(spark, self.path) if run < unfinished]
+        written = {f"{self.path}/{run}/{day}" for run in runs for day in self._days(spark, run)}
+        return sorted(written - set(self._folders(latest)))
+
+    def _folders(self, entry: dict) -> list[str]:
+        return [f"{self.path}/{run}/{day}" for day, run in entry.get("days", {}).items()]
+
+    def _days(self, spark: SparkSession, run: str) -> list[str]:
+        days = [""]
+        for _ in self.day_columns:
+            below = ((day, files.children(spark, f"{self.path}/{run}{day}")) for day in days)
+            days = [f"{day}/{name}" for day, names in below for name in names]
+        return [day.lstrip("/") for day in days]
 
 
 @dataclass(frozen=True)
@@ -107,81 +155,89 @@ class KeyedTable:
 
     An upsert writes only the changed rows, as a new folder, and a read takes each key's newest row.
     Whenever `merge_every` folders of one level have gathered they are merged into one of the next
-    level, so reads stay short and old rows are seldom rewritten. Nothing is overwritten, so a
-    failed write leaves the previous version readable.
+    level, so reads stay short and old rows are seldom rewritten. The journal names the current
+    folders, so no batch lists the old ones, and a failed write leaves the table as it was.
 
-    The row with the greatest `newest_by` wins, by default that of the latest batch. With
-    `keep_on_null`, a null does not replace an earlier value of its column.
+    The row with the greatest `newest_by` wins, by default that of the latest batch. With None,
+    each column keeps its own greatest value.
     """
 
     path: str
     schema: StructType
     key: Sequence[str]
-    newest_by: str = _BATCH
-    keep_on_null: bool = False
+    newest_by: str | None = _BATCH
     merge_every: int = 16
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a batch that has at most one row per key, unless it was applied before."""
+    def upsert(self, rows: DataFrame, batch_id: files.BatchId, **facts: object) -> None:
+        """Apply a batch that has at most one row per key, unless it was applied before.
+
+        A named batch comes between the numbered ones without using up a number. `facts` are noted
+        in the same journal entry, and so take effect together with the rows.
+        """
         spark = rows.sparkSession
-        if batch_id <= self.last_batch(spark):
+        latest = self.state(spark)
+        is_named = isinstance(batch_id, str)
+        if batch_id == latest.get("named_batch") or (not is_named and batch_id <= latest["batch"]):
             return
-        content = rows.to(self.schema).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        number = latest["batch"] if is_named else batch_id
+        content = rows.to(self.schema).withColumn(_BATCH, F.lit(latest["number"]).cast("long"))
+        folders = latest["folders"]
         for level in count():
-            folder = f"{self.path}/{batch_id:010d}-level-{level:02d}"
-            files.create_once(spark, folder, content.write.parquet)
-            peers = [name for name in self._current_folders(spark) if _level(name) <= level]
+            name = f"{uuid.uuid4().hex[:8]}-{latest['number']:010d}-level-{level:02d}"
+            content.write.parquet(f"{self.path}/{name}")
+            folders = [*(folder for folder in folders if _level(folder) >= level), name]
+            peers = [folder for folder in folders if _level(folder) == level]
             if len(peers) < self.merge_every:
-                return
-            content = self._merged(spark, peers)
+                break
+            # In order of the key, so that a read of some keys skips most of a large folder.
+            content = self._merged(spark, peers).sort(*self.key)
+        applied = {"named_batch": batch_id} if is_named else {}
+        Journal(self.path).add(spark, latest, batch=number, folders=folders, **applied, **facts)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return self._merged(spark, self._current_folders(spark)).drop(_BATCH)
+    def read(self, spark: SparkSession, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The current rows; `narrow` picks keys before their versions are merged."""
+        return self._merged(spark, self.state(spark)["folders"], narrow).drop(_BATCH)
 
     def read_range(self, rows: DataFrame, column: str) -> DataFrame:
         """Only the current rows whose key `column` lies within the range it has in `rows`."""
-        spark = rows.sparkSession
-        in_range = F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
-        return self._merged(spark, self._current_folders(spark), in_range).drop(_BATCH)
+        bounds = F.min(column), F.max(column), F.max(F.isnull(column))
+        low, high, has_null = rows.agg(*bounds).first()
+        in_range = F.col(column).between(low, high) | (F.isnull(column) & bool(has_null))
+        return self.read(rows.sparkSession, lambda stored: stored.where(in_range))
+
+    def state(self, spark: SparkSession) -> dict:
+        """The last numbered `batch` applied (-1 if none), the `folders`, and any noted facts."""
+        return {"batch": -1, "folders": [], **Journal(self.path).latest(spark)}
 
     def last_batch(self, spark: SparkSession) -> int:
-        """Id of the latest batch applied; -1 for a table that was never written."""
-        folders = files.children(spark, self.path)
-        return int(folders[-1].partition("-")[0]) if folders else -1
+        """Id of the latest numbered batch applied; -1 if there was none."""
+        return self.state(spark)["batch"]
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to clear."""
-        unused = set(files.children(spark, self.path)) - set(self._current_folders(spark))
-        return [f"{self.path}/{name}" for name in sorted(unused)]
-
-    def _current_folders(self, spark: SparkSession) -> list[str]:
-        """Oldest first. A folder contains all earlier ones of lower levels."""
-        current = []
-        for name in reversed(files.children(spark, self.path)):
-            if not current or _level(name) >= _level(current[0]):
-                current.insert(0, name)
-        return current
+        latest = self.state(spark)
+        unused = sorted(set(files.children(spark, self.path)) - set(latest["folders"]))
+        finished = [name for name in unused if int(name.split("-")[1]) < latest["number"]]
+        return [f"{self.path}/{name}" for name in finished]
 
     def _merged(
-        self, spark: SparkSession, folders: list[str], wanted: Column | str = "true"
+        self, spark: SparkSession, folders: list[str], narrow: Narrowing = lambda rows: rows
     ) -> DataFrame:
         reader = spark.read.schema(StructType([*self.schema, StructField(_BATCH, LongType())]))
         paths = [f"{self.path}/{name}" for name in folders]
-        base = reader.parquet(*paths[:1]).where(wanted)
+        base = narrow(reader.parquet(*paths[:1]))
         if len(paths) < 2:
             return base
         # The oldest folder is usually the largest; only its changed rows need to be shuffled.
-        changes = reader.parquet(*paths[1:]).where(wanted)
+        changes = narrow(reader.parquet(*paths[1:]))
         changed = changes.select(F.struct(*self.key).alias("_changed"))
         is_changed = F.struct(*self.key) == F.col("_changed")
         contested = base.join(changed, is_changed, "left_semi").unionByName(changes)
-        values = [self._newest(name) for name in base.columns if name not in self.key]
+        values = [self._newest(name).alias(name) for name in base.columns if name not in self.key]
         settled = contested.groupBy(*self.key).agg(*values)
         return base.join(changed, is_changed, "left_anti").unionByName(settled)
 
     def _newest(self, name: str) -> Column:
-        rank = F.struct(self.newest_by, F.col(_BATCH).alias("_tie"))
-        if self.keep_on_null:
-            rank = F.when(F.col(name).isNotNull(), rank)
-        return F.max_by(name, rank).alias(name)
+        if self.newest_by is None:
+            return F.max(name)
+        return F.max_by(name, F.struct(self.newest_by, F.col(_BATCH).alias("_tie")))

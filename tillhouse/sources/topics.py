@@ -15,12 +15,14 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse import schemas
 from tillhouse.functions import documents
 from tillhouse.operators.logs import display_logs
 from tillhouse.sources import files
+from tillhouse.sources.lines import placed
 
 RECORD = "record"
 
@@ -41,13 +43,36 @@ def record_text(rows: DataFrame) -> Column:
     return F.to_json(RECORD, _JSON_OPTIONS)
 
 
-def decode(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Type the JSON text in `value`, which is kept as `record`."""
-    return documents.with_fields(lines.select(F.col("value").alias(RECORD)), RECORD, schema)
+def decode(lines: DataFrame, schema: StructType, position: Column | None = None) -> DataFrame:
+    """Type the JSON text in `value`, which is kept as `record`.
+
+    A record that does not state its own `seq` takes `position`.
+    """
+    text = F.col("value").alias(RECORD)
+    if position is None or "seq" not in schema.names:
+        return documents.with_fields(lines.select(text), RECORD, schema)
+    typed = documents.with_fields(lines.select(text, position.alias("position")), RECORD, schema)
+    return typed.withColumn("seq", F.coalesce("seq", "position")).drop("position")
+
+
+def _decode_files(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Like `decode`, with positions that follow each file's lines from a start of its own."""
+    if "seq" not in schema.names:
+        return decode(lines, schema)
+    position = F.shiftrightunsigned(F.xxhash64("file"), 2) + F.col("block") + F.col("index")
+    return decode(placed(lines), schema, position)
+
+
+def _with_file_time(scan: DataFrame) -> DataFrame:
+    return scan.withColumn("modified", F.col("_metadata.file_modification_time"))
 
 
 class Topic(ABC):
-    """`limit` bounds a micro-batch, in files for a folder and in records for a broker."""
+    """`limit` bounds a micro-batch, in files or bytes for a folder and in records for a broker."""
+
+    def waiting_bytes(self, spark: SparkSession) -> int:
+        """How much of the topic can be looked at before streaming it; of a broker, nothing."""
+        return 0
 
     @abstractmethod
     def stream_messages(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
@@ -77,6 +102,12 @@ class FolderTopic(Topic):
 
     path: str
 
+    def waiting_bytes(self, spark):
+        return files.size(spark, self.path)
+
+    def _reader(self, spark: SparkSession, limit: int | None) -> DataStreamReader:
+        return files.stream_reader(spark, limit)
+
     def _read_parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
@@ -86,14 +117,14 @@ class FolderTopic(Topic):
         # A file stream takes a single file only when it is named by a pattern.
         parent, slash, name = self.path.rpartition("/")
         pattern = f"{parent}{slash}{{{name}}}"
-        return files.stream_reader(spark, limit).schema(schema).parquet(pattern)
+        return self._reader(spark, limit).schema(schema).parquet(pattern)
 
     def stream_messages(self, spark, limit=None):
         return self._stream_parquet(spark, schemas.RAW_MESSAGE, limit)
 
     def stream(self, spark, schema, limit=None):
         files.make_folder(spark, self.path)
-        return decode(files.stream_reader(spark, limit).text(self.path), schema)
+        return _decode_files(self._reader(spark, limit).text(self.path), schema)
 
     def forward(self, messages, batch_id):
         envelopes = messages.select(*schemas.RAW_MESSAGE.names)
@@ -113,6 +144,16 @@ class FolderTopic(Topic):
         files.make_folder(spark, self.path)
         return decode(spark.read.text(self.path, recursiveFileLookup=True), schema).drop(RECORD)
 
+    def stored_messages(self, spark: SparkSession) -> DataFrame:
+        """All raw messages so far, with the time their file was `modified`."""
+        return _with_file_time(self.read_messages(spark))
+
+    def stored_records(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Some fields of all stored rows, with the time their file was `modified`."""
+        files.make_folder(spark, self.path)
+        lines = _with_file_time(spark.read.text(self.path, recursiveFileLookup=True))
+        return documents.with_fields(lines, "value", schema)
+
     def _batch(self, batch_id: files.BatchId) -> str:
         return files.batch_folder(self.path, batch_id)
 
@@ -126,10 +167,10 @@ class StoredTopic(FolderTopic):
 
     part: str | None = None
 
-    def _stream_parquet(self, spark, schema, limit):
+    def _reader(self, spark, limit):
         if not files.exists(spark, self.path):
             raise FileNotFoundError(self.path)
-        return super()._stream_parquet(spark, schema, limit)
+        return files.stream_reader(spark, limit, any_age=True)
 
     def _picked(self, scan: Callable[[StructType], DataFrame], schema: StructType) -> DataFrame:
         if self.part == "displays":
@@ -142,6 +183,9 @@ class StoredTopic(FolderTopic):
     def read(self, spark, schema):
         return self._picked(partial(self._read_parquet, spark), schema)
 
+    def stored_records(self, spark, schema):
+        return _with_file_time(self._read_parquet(spark, schema))
+
     def _batch(self, batch_id):
         raise ValueError(f"{self.path} is a stored table, which jobs only read")
 
@@ -194,7 +238,7 @@ class KafkaTopic(Topic):
 
     def stream(self, spark, schema, limit=None):
         messages = self.stream_messages(spark, limit)
-        return decode(messages.select(F.col("message").alias("value")), schema)
+        return decode(messages.withColumnRenamed("message", "value"), schema, F.col("seq"))
 
     def forward(self, messages, batch_id):
         self._send(messages, F.col("message"))

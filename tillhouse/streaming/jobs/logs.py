@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions import times
 from tillhouse.functions.numbers import total
 from tillhouse.operators import logs, visits
-from tillhouse.sources.tables import fan_out, measured
+from tillhouse.operators.windows import window_end
+from tillhouse.schemas import DATE, LONG, record
+from tillhouse.sources import files, lines
+from tillhouse.sources.tables import KeyedTable, cached, fan_out, measured
 from tillhouse.streaming import layout, ordering
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import Flow, Run, TextFlow, job
@@ -23,6 +27,11 @@ SPLIT = {
 }
 RELAYED = {layout.RAW_LOG: "relayed_log", layout.RAW_CHANGES: "relayed_db"}
 
+# Spark gives an input of up to this size to as few tasks as it has files.
+_ONE_TASK_BYTES = 128 << 20
+# The position of an imported line is its day, followed by its line number in this many bits.
+_LINE_BITS = 40
+
 
 @job(reads=[layout.COLLECTED_LOG], writes=[ARCHIVE, layout.RAW_LOG])
 def log_archive(run: Run) -> list[Flow | TextFlow]:
@@ -54,6 +63,45 @@ def archive_totals(spark: SparkSession, where: Layout) -> DataFrame:
     return counts.join(sizes, "dt", "full")
 
 
+@job(reads=[ARCHIVE], writes=[layout.RAW_LOG], in_order=True)
+def archive_import(run: Run) -> list[Flow]:
+    """Feed daily files of plain lines into the raw topic, with day and line number as position.
+
+    A file's day is the last date in its path, or else the day it was written. A day's lines are
+    numbered on from batch to batch, and within a batch in the order of the files' names.
+    """
+    counters = KeyedTable(f"{run.checkpoint}/lines", record(dt=DATE, lines=LONG), key=["dt"])
+    path = run.layout.path(ARCHIVE)
+    found = files.stream_reader(run.spark, run.settings.batch_limit, any_age=True).text(path)
+    named_day = F.regexp_extract("file", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date")
+    day = F.coalesce(named_day, times.day_of(F.unix_millis("modified")))
+    in_order = Window.partitionBy("dt").orderBy("file", "block")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            added = batch.groupBy("dt", "file", "block").agg(F.count("*").alias("lines"))
+            counted = added.unionByName(counters.read_range(batch, "dt"), allowMissingColumns=True)
+            before = F.sum("lines").over(in_order) - F.col("lines")
+            with measured(counted.withColumn("before", before)) as blocks:
+                first_of_day = F.shiftleft(F.unix_date("dt").cast("long"), _LINE_BITS)
+                messages = batch.join(blocks, ["dt", "file", "block"]).select(
+                    (first_of_day + F.col("before") + F.col("index")).alias("seq"),
+                    F.timestamp_millis(times.end_of_day(F.col("dt") - 1)).alias("received_at"),
+                    F.col("value").alias("message"),
+                )
+                # The lines go out before the counts move on, so a second attempt finds the same.
+                run.layout.topic(layout.RAW_LOG).forward(messages, batch_id)
+                counters.upsert(blocks.groupBy("dt").agg(F.sum("lines").alias("lines")), batch_id)
+
+    return [Flow(lines.placed(found).withColumn("dt", day), write, stateful=False)]
+
+
+def archive_place() -> list[Column]:
+    """The day `dt` and the `line_no` that the `seq` of an imported line stands for."""
+    day = F.date_from_unix_date(F.shiftright("seq", _LINE_BITS).cast("int"))
+    return [day.alias("dt"), F.col("seq").bitwiseAND(2**_LINE_BITS - 1).alias("line_no")]
+
+
 @job(reads=list(RELAYED), writes=list(RELAYED.values()))
 def topic_relay(run: Run) -> list[Flow]:
     """Republish both raw topics as keyless JSON records, for instance from a broker to folders."""
@@ -84,12 +132,13 @@ def relay_totals(spark: SparkSession, where: Layout) -> DataFrame:
 @job(reads=[layout.RAW_LOG], writes=list(SPLIT), disorder="3 seconds")
 def log_split(run: Run) -> list[Flow]:
     """Validate app messages, correct the new-visitor flag and split them into three topics."""
-    judged = logs.judge_logs(run.messages(layout.RAW_LOG))
-    verdict = F.col("verdict")
-    off_calendar = (verdict == logs.OK) & ~run.has_event_time()
-    judged = judged.withColumn("verdict", F.when(off_calendar, "no_time").otherwise(verdict))
-    events = run.watermarked(logs.valid_events(judged))
+    messages = run.messages(layout.RAW_LOG)
+    if 0 < run.layout.topic(layout.RAW_LOG).waiting_bytes(run.spark) < _ONE_TASK_BYTES:
+        messages = messages.repartition("received_at", "seq")
+    judged = _computed_once(logs.classified(logs.judge_logs(messages)))
+    run.set_aside(logs.rejected(judged))
     hold_ms = run.settings.hold_ms
+    events = run.watermarked(logs.accepted(judged).drop("verdict"), window_end(hold_ms))
     released = ordering.held_until_closed(events, hold_ms)
 
     def publish(topic: str, batch_id: int, flagged: DataFrame) -> None:
@@ -100,10 +149,15 @@ def log_split(run: Run) -> list[Flow]:
             flagged = visits.flag_new_visitors(batch.where(~F.col(ordering.SIGHTING)), firsts)
             fan_out(flagged, *[partial(publish, topic, batch_id) for topic in SPLIT])
 
-    return [
-        Flow(ordering.with_first_sightings(released, events, hold_ms), write),
-        run.quarantining(logs.rejected(judged)),
-    ]
+    return [Flow(ordering.with_first_sightings(released, events, hold_ms), write)]
+
+
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """Have all branches of a stream read one shuffle of it, instead of each computing it anew.
+
+    Spark reuses a shuffle only if the branches cannot push their filters and pruning below it.
+    """
+    return rows.repartition("seq").select(F.inline(F.array(F.struct("*"))))
 
 
 def read_split_topics(spark: SparkSession, where: Layout) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql.types import ArrayType
 from tillhouse import schemas
 from tillhouse.functions import times
 from tillhouse.functions.numbers import total
-from tillhouse.operators import lateness, logs, products, visits
+from tillhouse.operators import lateness, logs, products, visits, windows
 from tillhouse.operators.dimensions import lookup, used_by
-from tillhouse.operators.windows import EVENT_TIME, duration, labelled, per_window
+from tillhouse.operators.windows import EVENT_TIME, duration, labelled, window_end
 from tillhouse.schemas import DATE, INT, LONG, TEXT, record
 from tillhouse.sources.tables import AppendTable, KeyedTable, cached, measured
 from tillhouse.sources.topics import RECORD
 from tillhouse.streaming import layout
+from tillhouse.streaming.jobs.traffic import checked_pages
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import Flow, Run, job
 
@@ -40,12 +41,12 @@ HOT_CANDIDATES = 250
 
 
 def lateness_table(where: Layout) -> KeyedTable:
-    """Punctual and late events per window, with the window's greatest `ts`."""
-    schema = record(stt=TEXT, edt=TEXT, on_time_ct=LONG, late_ct=LONG, max_late_ms=LONG, ts=LONG)
+    """Punctual and late events per window."""
+    schema = record(stt=TEXT, edt=TEXT, on_time_ct=LONG, late_ct=LONG, max_late_ms=LONG)
     return KeyedTable(where.path(LATENESS), schema, key=["stt"])
 
 
-@job(reads=[layout.PAGE_LOG], writes=[LATENESS, LATE_EVENTS])
+@job(reads=[layout.PAGE_LOG], writes=[LATENESS, LATE_EVENTS], in_order=True)
 def late_data(run: Run) -> list[Flow]:
     """Count and keep the page events that a three-second watermark would drop.
 
@@ -55,8 +56,7 @@ def late_data(run: Run) -> list[Flow]:
     table = lateness_table(run.layout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(batch.sparkSession)
-        newest = stored.agg(F.max("ts")).first()[0]
+        newest = table.state(batch.sparkSession).get("newest_ts")
         with (
             cached(batch.drop(RECORD)) as events,
             cached(lateness.with_lateness(events, newest)) as judged,
@@ -64,7 +64,10 @@ def late_data(run: Run) -> list[Flow]:
         ):
             # The late rows go out before the table moves on, so a second attempt finds the same.
             run.publisher(LATE_EVENTS)(batch.join(late, "seq", "left_semi"), batch_id)
-            table.upsert(lateness.window_counts(judged, stored), batch_id)
+            added = lateness.window_counts(judged)
+            counts = lateness.on_top_of(added, table.read_range(added, "stt"))
+            newest = events.agg(F.greatest(F.max("ts"), F.lit(newest))).first()[0]
+            table.upsert(counts, batch_id, newest_ts=newest)
 
     pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)
     return [Flow(pages.select("seq", "ts", RECORD).dropna(subset="ts"), write, stateful=False)]
@@ -77,9 +80,9 @@ def unique_views(run: Run) -> list[Flow]:
     The state holds only each event's identity and lowest position, until the disorder has passed.
     A batch's view is kept if it is the one at that position.
     """
-    views = visits.page_views(run.records(layout.PAGE_LOG, schemas.PAGE_EVENT))
+    views = visits.page_views(checked_pages(run))
     originals = (
-        run.watermarked(views.select("seq", *EVENT_IDENTITY))
+        run.watermarked(views.select("seq", *EVENT_IDENTITY, RECORD))
         .groupBy(EVENT_TIME, *EVENT_IDENTITY)
         .agg(F.min("seq").alias("original_seq"))
         .select("original_seq")
@@ -105,9 +108,10 @@ def visits_table(where: Layout) -> AppendTable:
 @job(reads=[layout.PAGE_LOG], writes=[VISITS], disorder="3 seconds")
 def gap_sessions(run: Run) -> list[Flow]:
     """Group each device's page views into visits that end after thirty minutes of silence."""
-    views = visits.page_views(run.records(layout.PAGE_LOG, schemas.PAGE_EVENT))
+    views = visits.page_views(checked_pages(run))
+    needed = views.select("seq", "mid", "ts", "page_id", "during_time", RECORD)
     closed = (
-        run.watermarked(views.select("mid", "ts", "page_id", "during_time"))
+        run.watermarked(needed, window_end(VISIT_GAP_MS, slide_ms=1))
         .groupBy("mid", F.session_window(EVENT_TIME, duration(VISIT_GAP_MS)))
         .agg(
             F.min("ts").alias("start_ts"),
@@ -131,11 +135,12 @@ def trending_skus(run: Run) -> list[Flow]:
     """Rank the ten most clicked SKUs of the past hour, every ten minutes."""
     pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)
     hour = F.window(EVENT_TIME, duration(TREND_WINDOW_MS), duration(TREND_SLIDE_MS))
+    clicks = products.clicks(visits.flatten(pages)).select("seq", "sku_id", "ts", RECORD)
     counts = (
-        run.watermarked(products.clicks(visits.flatten(pages)).select("sku_id", "ts"))
+        run.watermarked(clicks, window_end(TREND_WINDOW_MS, TREND_SLIDE_MS))
         .groupBy(hour, "sku_id")
         .agg(F.count("*").alias("click_ct"))
-        .select(F.unix_millis("window.start").alias("start_ms"), "sku_id", "click_ct")
+        .select(windows.window_start(), "sku_id", "click_ct")
     )
     ranking = Window.partitionBy("start_ms").orderBy(F.desc("click_ct"), "sku_id")
     place = F.row_number().over(ranking)
@@ -168,8 +173,10 @@ def read_hot_skus(spark: SparkSession, where: Layout) -> DataFrame:
 def hot_skus(run: Run) -> list[Flow]:
     """Track each day's most displayed SKUs in one frequent-items sketch of fixed size per day."""
     displays = logs.display_logs(run.records(layout.PAGE_LOG, schemas.PAGE_EVENT))
-    shown = run.watermarked(products.impressions(displays).select("sku_id", "ts"))
+    shown = products.impressions(displays).select("seq", "sku_id", "ts")
+    shown = run.watermarked(shown.withColumn("dt", times.day_of(F.col("ts"))), windows.day_end())
     top = F.expr(f"approx_top_k(sku_id, {HOT_CANDIDATES}, {HOT_SKUS_TRACKED})")
-    days = per_window(shown, times.DAY_MS, [], [top.alias("top"), F.count("*").alias("day_ct")])
-    days = days.withColumn("dt", times.day_of(F.col("start_ms")))
+    days = shown.groupBy(windows.expiry(shown, EVENT_TIME, windows.day_end()), "dt").agg(
+        top.alias("top"), F.count("*").alias("day_ct")
+    )
     return [Flow(days, _hot_table(run.layout).upsert, output_mode="update")]

@@ -10,10 +10,11 @@ from tillhouse.functions import times
 from tillhouse.functions.numbers import money_total, total
 from tillhouse.operators import orders
 from tillhouse.operators.dimensions import lookup
-from tillhouse.operators.windows import EVENT_TIME, duration, per_window
+from tillhouse.operators.windows import EVENT_TIME, duration, per_window, window_end
 from tillhouse.schemas import DATE, LONG, MOMENT, MONEY, MONEY_TOTAL, TEXT, record
 from tillhouse.sources.tables import KeyedTable, measured
 from tillhouse.streaming import layout
+from tillhouse.streaming.jobs.trade import at_create_time, readable
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import Flow, Run, job
 
@@ -52,10 +53,10 @@ def brand_revenue(run: Run) -> list[Flow]:
     table = brand_revenue_table(run.layout)
     sums = [total(name).alias(name) for name in ("line_ct", "sku_num", "amount")]
 
-    def plus_stored(added: DataFrame) -> DataFrame:
+    def plus_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
         return (
             added.withColumn("is_added", F.lit(True))
-            .unionByName(table.read(added.sparkSession), allowMissingColumns=True)
+            .unionByName(stored, allowMissingColumns=True)
             .groupBy(*table.key)
             .agg(*sums, F.max("is_added").alias("is_added"))
             .where("is_added")
@@ -64,7 +65,8 @@ def brand_revenue(run: Run) -> list[Flow]:
     def write(batch: DataFrame, batch_id: int) -> None:
         with measured(batch.groupBy("dt", "sku_id").agg(*sums)) as per_sku:
             dimensions = run.layout.dimensions(per_sku)
-            changed = plus_stored(lookup(per_sku, "sku_id", dimensions.sku_info, "tm_id"))
+            added = lookup(per_sku, "sku_id", dimensions.sku_info, "tm_id")
+            changed = plus_stored(added, table.read_range(per_sku, "dt"))
             table.upsert(lookup(changed, "tm_id", dimensions.base_trademark, "tm_name"), batch_id)
 
     lines = orders.timed(run.records(layout.ORDER_LINES, schemas.ORDER_LINE)).select(
@@ -96,7 +98,8 @@ def payment_summary(run: Run) -> list[Flow]:
         record(start_ms=LONG, payment_type=TEXT, block=LONG, **_PAYMENT_TOTALS),
         key=["start_ms", "payment_type", "block"],
     )
-    payments = run.watermarked(orders.with_time(run.records(layout.PAYMENTS, schemas.PAYMENT)))
+    payments = run.records(layout.PAYMENTS, schemas.PAYMENT)
+    payments = at_create_time(run, payments, window_end(times.HOUR_MS))
     payments = payments.withColumn("block", F.shiftright("order_id", _ID_BLOCK_BITS))
     totals = [
         F.count("*").alias("payment_ct"),
@@ -130,18 +133,19 @@ def unpaid_orders(run: Run) -> list[Flow]:
         "create_time",
         F.timestamp_millis(F.col("ts") + late_ms).alias("deadline"),
     )
-    placed = orders.timed(run.records(layout.ORDERS, schemas.ORDER)).select(
+    placed = readable(run, run.records(layout.ORDERS, schemas.ORDER)).select(
         F.col("id").alias("order_id"),
         (F.col("ts") + early_ms).alias("ts"),
         F.lit(duration(late_ms - early_ms)).alias("span"),
         details.alias("order"),
     )
-    paid = orders.timed(run.records(layout.PAYMENTS, schemas.PAYMENT)).select(
+    paid = readable(run, run.records(layout.PAYMENTS, schemas.PAYMENT)).select(
         "order_id", "ts", F.lit(duration(1)).alias("span")
     )
+    paid = run.watermarked(paid.dropna(subset="order_id"), window_end(1))
     unpaid = (
-        run.watermarked(placed)
-        .unionByName(run.watermarked(paid.dropna(subset="order_id")), allowMissingColumns=True)
+        run.watermarked(placed, window_end(late_ms - early_ms, slide_ms=1))
+        .unionByName(paid, allowMissingColumns=True)
         .groupBy("order_id", F.session_window(EVENT_TIME, F.col("span")))
         .agg(F.max("order").alias("order"), F.max(F.col("order").isNull()).alias("is_paid"))
         .where(~F.col("is_paid"))

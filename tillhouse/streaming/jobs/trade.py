@@ -2,45 +2,40 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions import times
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import keywords, orders, products
+from tillhouse.operators.windows import window_end
 from tillhouse.sources.tables import cached
 from tillhouse.sources.topics import RECORD, record_text
 from tillhouse.streaming import layout
 from tillhouse.streaming.runtime import Flow, Run, job
 
-_PRODUCT_INPUTS = {
-    layout.PAGE_LOG: schemas.PAGE_EVENT,
-    layout.DISPLAY_LOG: schemas.DISPLAY_EVENT,
-    layout.ORDER_WIDE: schemas.ORDER_WIDE,
-    layout.PAYMENT_WIDE: schemas.PAYMENT_WIDE,
-    layout.FAVORS: schemas.SKU_ACTION,
-    layout.CARTS: schemas.SKU_ACTION,
-    layout.REFUNDS: schemas.SKU_ACTION,
-    layout.COMMENTS: schemas.SKU_ACTION,
+_ACTION_TOPICS = {
+    "favor": layout.FAVORS,
+    "cart": layout.CARTS,
+    "refund": layout.REFUNDS,
+    "comment": layout.COMMENTS,
 }
 
 
-def at_create_time(run: Run, facts: DataFrame) -> DataFrame:
-    """The facts with a readable `create_time`, watermarked on it."""
-    return run.watermarked(orders.with_time(facts.drop(RECORD)))
+def readable(run: Run, facts: DataFrame, zone: str | None = None) -> DataFrame:
+    """The facts with a readable `create_time`, as `ts`. The others go to the quarantine."""
+    timed = facts.withColumn("ts", times.epoch_ms(F.col("create_time"), zone))
+    rejected = F.lit("no_time").alias("verdict"), record_text(facts).alias("message")
+    run.set_aside(timed.where(F.col("ts").isNull()).select(*rejected))
+    return timed.where(F.col("ts").isNotNull())
 
 
-def unreadable_times(run: Run, *streams: DataFrame) -> DataFrame:
-    """The facts that `at_create_time` leaves out, as rejected rows."""
-    rejected = [
-        orders.with_time(facts)
-        .where(~run.has_event_time())
-        .select(F.lit("no_time").alias("verdict"), record_text(facts).alias("message"))
-        for facts in streams
-    ]
-    return reduce(lambda a, b: a.unionByName(b), rejected)
+def at_create_time(run: Run, facts: DataFrame, open_until: Column | None = None) -> DataFrame:
+    """The facts with a readable `create_time`, watermarked on it."""
+    return run.watermarked(readable(run, facts), open_until).drop(RECORD)
 
 
 @job(
@@ -52,16 +47,15 @@ def order_wide(run: Run) -> list[Flow]:
     """Join orders and lines within five minutes, and add the dimensions as they stand by then."""
     heads = run.records(layout.ORDERS, schemas.ORDER)
     lines = run.records(layout.ORDER_LINES, schemas.ORDER_LINE)
-    joined = orders.join_orders(
-        at_create_time(run, heads), at_create_time(run, lines), spread=run.settings.join_spread
-    )
+    sides = at_create_time(run, heads), at_create_time(run, lines)
+    joined = orders.join_orders(*sides, spread=run.spread(layout.ORDER_LINES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         dimensions = run.layout.dimensions(batch)
         wide = orders.order_wide(batch, dimensions, run.settings.now().date())
         run.publisher(layout.ORDER_WIDE)(wide, batch_id)
 
-    return [Flow(joined, write), run.quarantining(unreadable_times(run, heads, lines))]
+    return [Flow(joined, write)]
 
 
 @job(reads=[layout.PAYMENTS, layout.ORDER_WIDE], writes=[layout.PAYMENT_WIDE], disorder="3 seconds")
@@ -70,16 +64,17 @@ def payment_wide(run: Run) -> list[Flow]:
     payments = run.records(layout.PAYMENTS, schemas.PAYMENT)
     wide = run.records(layout.ORDER_WIDE, schemas.ORDER_WIDE)
     joined = orders.payment_wide(
-        at_create_time(run, payments), at_create_time(run, wide), run.settings.join_spread
+        at_create_time(run, payments), at_create_time(run, wide), run.spread(layout.ORDER_WIDE)
     )
-    return [
-        Flow(joined, run.publisher(layout.PAYMENT_WIDE)),
-        run.quarantining(unreadable_times(run, payments, wide)),
-    ]
+    return [Flow(joined, run.publisher(layout.PAYMENT_WIDE))]
 
 
 @job(
-    reads=[*_PRODUCT_INPUTS, layout.DIMENSIONS],
+    reads=[
+        *(layout.PAGE_LOG, layout.DISPLAY_LOG, layout.ORDER_WIDE, layout.PAYMENT_WIDE),
+        *_ACTION_TOPICS.values(),
+        layout.DIMENSIONS,
+    ],
     writes=[layout.PRODUCT_STATS, layout.PRODUCT_STATS_TOPIC],
     disorder="20 seconds",
 )
@@ -87,9 +82,24 @@ def product_stats(run: Run) -> list[Flow]:
     """Combine eight event streams into thirteen measures per SKU and five seconds.
 
     One watermark covers all inputs, so that a quiet topic such as refunds holds no window open.
+    With `wait_for_all` each has its own, so that a topic that lags loses no row.
     """
-    events = products.ProductEvents(*[run.records(*topic) for topic in _PRODUCT_INPUTS.items()])
-    per_order = products.product_orders(run.watermarked(events.measures(run.settings.amount)))
+    amount = run.settings.amount
+    inputs = [
+        products.click_measures(run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)),
+        products.display_measures(run.records(layout.DISPLAY_LOG, schemas.DISPLAY_EVENT)),
+        products.order_measures(run.records(layout.ORDER_WIDE, schemas.ORDER_WIDE), amount),
+        products.payment_measures(run.records(layout.PAYMENT_WIDE, schemas.PAYMENT_WIDE), amount),
+    ]
+    for name, topic in _ACTION_TOPICS.items():
+        actions = run.records(topic, schemas.SKU_ACTION).withColumn("topic", F.lit(name))
+        inputs.append(products.action_measures(actions))
+    watermarked = partial(run.watermarked, open_until=window_end(products.WINDOW_MS))
+    if run.settings.wait_for_all or run.batches > 1:
+        measures = products.stacked(*map(watermarked, inputs))
+    else:
+        measures = watermarked(products.stacked(*inputs))
+    per_order = products.product_orders(measures)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stats = products.product_stats(batch, run.layout.dimensions(batch))
@@ -101,7 +111,8 @@ def product_stats(run: Run) -> list[Flow]:
 @job(reads=[layout.ORDER_WIDE], writes=[layout.PROVINCE_STATS], disorder="5 seconds")
 def province_stats(run: Run) -> list[Flow]:
     """Report revenue and exact distinct orders per province every five seconds."""
-    wide = at_create_time(run, run.table(layout.ORDER_WIDE, schemas.ORDER_WIDE))
+    wide = run.table(layout.ORDER_WIDE, schemas.ORDER_WIDE)
+    wide = at_create_time(run, wide, window_end(orders.PROVINCE_WINDOW_MS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stats = orders.province_stats(batch, run.settings.report_ms())
@@ -133,8 +144,9 @@ def product_keywords(run: Run) -> list[Flow]:
                 totals = plus_stored(totals, batch)
             table.upsert(totals, batch_id)
             if copy := run.layout.database_table(layout.KEYWORD_STATS):
-                own_rows = f"source <> '{keywords.SEARCH_SOURCE}'"
-                copy.replace_windows(table.read_range(batch, "stt"), own_rows)
+                current = table.read_range(batch, "stt")
+                with cached(current.join(totals, list(table.key), "left_semi")) as touched:
+                    copy.upsert(touched)
 
     stats = run.table(layout.PRODUCT_STATS_TOPIC, schemas.PRODUCT_STATS)
     needed = stats.select("stt", "edt", "sku_name", *keywords.PRODUCT_SOURCES.values())

@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators import keywords, visits
-from tillhouse.operators.windows import EVENT_TIME, per_window
+from tillhouse.operators.windows import EVENT_TIME, per_window, window_end, within_reach
 from tillhouse.sources.topics import RECORD, record_text
 from tillhouse.streaming import layout, ordering
 from tillhouse.streaming.runtime import Flow, Run, job
 
 
-def unusable_views(run: Run, pages: DataFrame) -> DataFrame:
-    """Page events without a device or a time, as rejected rows."""
+def checked_pages(run: Run) -> DataFrame:
+    """The page topic, with its events that lack a device or a time also sent to the quarantine."""
+    pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)
     no_device = F.col("common.mid").isNull()
     verdict = F.when(no_device, "no_device").otherwise("no_time")
-    return pages.where(no_device | ~run.has_event_time()).select(
-        "seq", verdict.alias("verdict"), record_text(pages).alias("message")
-    )
+    unusable = pages.where(no_device | F.col("ts").isNull())
+    run.set_aside(unusable.select("seq", verdict, record_text(pages)).toDF(*schemas.REJECTED.names))
+    return pages
 
 
 @job(reads=[layout.PAGE_LOG], writes=[layout.DAILY_VISITORS], disorder="3 seconds")
 def daily_visitors(run: Run) -> list[Flow]:
     """Emit each device's earliest page view of every day, seconds after it happens."""
-    pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)
-    views = run.watermarked(visits.page_views(pages).select("mid", "dt", "ts", "seq", RECORD))
+    views = visits.page_views(checked_pages(run)).select("mid", "dt", "ts", "seq", RECORD)
+    views = run.watermarked(views, window_end(run.settings.hold_ms))
     first = F.min_by(F.struct("ts", "seq", RECORD), F.struct("ts", "seq")).alias("first")
     candidates = per_window(views, run.settings.hold_ms, ["mid", "dt"], [first])
     marked = ordering.with_first_sightings(
@@ -39,25 +40,25 @@ def daily_visitors(run: Run) -> list[Flow]:
         firsts = ordering.first_events(batch, ["mid", "dt"], RECORD)
         run.publisher(layout.DAILY_VISITORS)(firsts, batch_id)
 
-    return [Flow(marked, write), run.quarantining(unusable_views(run, pages))]
+    return [Flow(marked, write)]
 
 
 @job(reads=[layout.PAGE_LOG], writes=[layout.BOUNCES], disorder="3 seconds")
 def bounces(run: Run) -> list[Flow]:
     """Emit entry pages after which the device enters again or stays silent for five seconds."""
     hold_ms, timeout = run.settings.hold_ms, visits.BOUNCE_TIMEOUT_MS
-    pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)
+    views = visits.page_views(checked_pages(run)).select("mid", "ts", "seq", "is_entry", RECORD)
+    views = run.watermarked(views, window_end(hold_ms + timeout, hold_ms))
     # Only entries can be emitted, so the other views wait in the state without their content.
-    content = F.when(F.col("is_entry"), record_text(pages)).alias(RECORD)
-    views = visits.page_views(pages).select("mid", "ts", "seq", "is_entry", content)
-    released = ordering.held_until_closed(run.watermarked(views), hold_ms, lookahead_ms=timeout)
+    views = views.withColumn(RECORD, F.when(F.col("is_entry"), record_text(views)))
+    released = ordering.held_until_closed(views, hold_ms, lookahead_ms=timeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bounced = visits.bounces(batch, timeout, within=["start_ms"])
-        in_own_window = F.col("ts") < F.col("start_ms") + hold_ms
+        in_own_window = within_reach(F.col("ts")) < F.col("start_ms") + hold_ms
         run.publisher(layout.BOUNCES)(bounced.where(in_own_window), batch_id)
 
-    return [Flow(released, write), run.quarantining(unusable_views(run, pages))]
+    return [Flow(released, write)]
 
 
 @job(
@@ -71,11 +72,9 @@ def visitor_stats(run: Run) -> list[Flow]:
     Visitors and bounces trail the views they derive from. Each input has a watermark of its own,
     so that a window waits for the slowest.
     """
-    needed = [*visits.SEGMENT, "ts", "is_entry", "during_time"]
-    inputs = [
-        run.watermarked(visits.page_views(run.records(topic, schemas.PAGE_EVENT)).select(needed))
-        for topic in run.job.reads
-    ]
+    streams = [visits.page_views(run.records(topic, schemas.PAGE_EVENT)) for topic in run.job.reads]
+    needed = [*visits.SEGMENT, "ts", "is_entry", "during_time", "seq", RECORD]
+    inputs = [run.watermarked(x.select(needed), window_end(visits.WINDOW_MS)) for x in streams]
     stats = visits.visitor_stats(visits.visitor_measures(*inputs, EVENT_TIME))
     return [Flow(stats, partial(run.write_summary, layout.VISITOR_STATS))]
 
@@ -90,7 +89,9 @@ def search_keywords(run: Run) -> list[Flow]:
     dictionary as it stands then.
     """
     found = keywords.searches(run.table(layout.PAGE_LOG, schemas.PAGE_EVENT))
-    per_phrase = keywords.phrase_counts(run.watermarked(found.select("phrase", "ts")))
+    needed = found.select("seq", "phrase", "ts")
+    timed = run.watermarked(needed, window_end(keywords.SEARCH_WINDOW_MS))
+    per_phrase = keywords.phrase_counts(timed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         dictionary = run.layout.stored(batch.sparkSession, layout.DICTIONARY)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.operators.dimensions import Dimensions
+from tillhouse.operators.dimensions import Dimensions, ids_needed_by
 from tillhouse.sources import files, stored
 from tillhouse.sources.dimension_store import DimensionStore
-from tillhouse.sources.jdbc import Database, DatabaseTable
+from tillhouse.sources.jdbc import Database, DatabaseTable, among_ids, read_text_dimension
 from tillhouse.sources.tables import AppendTable, KeyedTable
 from tillhouse.sources.topics import Topic, open_topic
 
@@ -58,13 +58,15 @@ class Layout:
     """Tables lie in `output` and topics in its `topics`, unless `inputs` places them elsewhere.
 
     Batches are numbered by the checkpoint and recognised by that number in the output, so the two
-    folders belong together: start both anew or neither.
+    folders belong together: start both anew or neither. `database` gets a copy of the summaries.
+    A `dimension_database` is where the shop keeps the six `dim_` tables, as text, if it does.
     """
 
     output: str
     checkpoint: str
     inputs: Mapping[str, str] = field(default_factory=dict)
     database: Database | None = None
+    dimension_database: Database | None = None
 
     def path(self, name: str) -> str:
         """The location of the named table."""
@@ -94,10 +96,22 @@ class Layout:
         return DimensionStore(self.path(DIMENSIONS))
 
     def dimensions(self, batch: DataFrame) -> Dimensions:
-        """A batch's dimensions as they stand now: the stored ones under the feed's changes."""
-        spark = batch.sparkSession
+        """The dimensions that a cached batch needs, as they stand now.
+
+        They are the database's, or else the stored ones under the feed's changes.
+        """
+        spark, wanted = batch.sparkSession, ids_needed_by(batch)
         tables = [self.stored(spark, name) for name in ("user_info", "sku_info", "base_dim")]
-        return self.dimension_store().overlay(spark, Dimensions.of(*tables)).needed_by(batch)
+        initial = Dimensions.of(*tables)
+        if not self.dimension_database:
+            return self.dimension_store().overlay(spark, initial.cut_to(wanted), wanted)
+
+        def fetch(name: str) -> DataFrame:
+            condition = among_ids(wanted[name]) if name in wanted else None
+            table, schema = f"dim_{name}", getattr(initial, name).schema
+            return read_text_dimension(spark, self.dimension_database, table, schema, condition)
+
+        return Dimensions(*[fetch(part.name) for part in fields(Dimensions)]).cut_to(wanted)
 
     def summary(self, name: str) -> AppendTable:
         """The closed windows of one of the four summary tables."""

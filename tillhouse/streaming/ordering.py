@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import times
-from tillhouse.operators.windows import EVENT_TIME, duration
+from tillhouse.operators.windows import EVENT_TIME, day_end, duration, expiry, window_start
 
 SIGHTING = "is_sighting"
 
@@ -23,13 +22,8 @@ def held_until_closed(events: DataFrame, window_ms: int, lookahead_ms: int = 0)
     that follow it within the lookahead, and those come again with their own window.
     """
     window = F.window(EVENT_TIME, duration(window_ms + lookahead_ms), duration(window_ms))
-    # Every column depends on the unique seq; grouping by all of them needs no aggregate buffer.
-    return (
-        events.groupBy(window, *events.drop(EVENT_TIME).columns)
-        .count()
-        .withColumn("start_ms", F.unix_millis("window.start"))
-        .drop("window", "count")
-    )
+    content = F.first(F.struct(*events.drop(EVENT_TIME, "seq").columns)).alias("content")
+    return events.groupBy(window, "seq").agg(content).select("seq", "content.*", window_start())
 
 
 def with_first_sightings(
@@ -41,12 +35,11 @@ def with_first_sightings(
     micro-batch as that window, which tells `first_events` that the batch holds the device's first
     event. De-duplicating the events themselves would keep the first to arrive, not the earliest.
     """
-    windows = events.groupBy(F.window(EVENT_TIME, duration(window_ms)), "mid").count()
-    if daily:
-        days = windows.select("mid", F.window("window", duration(times.DAY_MS))).dropDuplicates()
-        sightings = days.select("mid", times.day_of(F.unix_millis("window.start")).alias("dt"))
-    else:
-        sightings = windows.select("mid").dropDuplicates()
+    keys = ["mid", "dt"] if daily else ["mid"]
+    windows = events.groupBy(F.window(EVENT_TIME, duration(window_ms)), *keys).count()
+    # A day that ends within a window is remembered until that window has closed.
+    forgetting = [expiry(windows, "window", day_end() + window_ms)] if daily else []
+    sightings = windows.select(*keys, *forgetting).dropDuplicates().select(keys)
     markers = sightings.withColumn(SIGHTING, F.lit(True))
     return released.withColumn(SIGHTING, F.lit(False)).unionByName(
         markers, allowMissingColumns=True

@@ -2,32 +2,42 @@
 
 from __future__ import annotations
 
+import json
+import math
 import threading
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from enum import StrEnum
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse import schemas
 from tillhouse.functions import times
+from tillhouse.operators.orders import Spread
 from tillhouse.operators.products import LINE_AMOUNT
-from tillhouse.operators.windows import EVENT_TIME
-from tillhouse.session import configured
+from tillhouse.operators.windows import EVENT_TIME, duration, stream_time, within_reach
+from tillhouse.session import concurrently, configured, prepare
 from tillhouse.sources import files
 from tillhouse.sources.tables import cached, fan_out
-from tillhouse.sources.topics import RECORD
+from tillhouse.sources.topics import RECORD, record_text
+from tillhouse.streaming import backlog
 from tillhouse.streaming.layout import Layout
 
 # A disorder longer than the calendar, under which no row is late, and a time beyond both.
 ANY_DISORDER = "3660000 days"
 _END_OF_TIME_MS = 10 * times.LAST_MS
 
+# Rows on their way to the quarantine travel beside a job's results, in a column of this name. They
+# get there if the watermark has reached `from_watermark`.
+_ASIDE = "_aside"
+_SET_ASIDE = StructType([*schemas.REJECTED]).add("from_watermark", schemas.LONG)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _QUERY_DEFAULTS = {
     # State lives on disk rather than on the heap, and a commit uploads only what changed.
@@ -73,13 +83,19 @@ class Settings:
 
     Attributes:
         disorder: how far a row may lag behind the newest; by default the job's own value.
-        max_lead_ms: how far ahead of the clock an event may be. Without a limit, one device with
-            a wrong date would move the watermark and make all other rows late.
+        max_lead_ms: how far ahead of the clock an event may be before it is quarantined. Without
+            a limit, one device with a wrong date moves the watermark and makes other rows late.
+        keep_late: whether rows that come too late are quarantined, for a second read of the input.
+        wait_for_all: whether product statistics wait for the slowest of their eight inputs.
         batch_limit: the most files, or broker records, per input and micro-batch. The disorder
             must then cover the time that the files of one upstream batch span.
+        batch_bytes: instead of a limit and a disorder, for a final run. A larger input is read in
+            batches of about this size, under the least disorder that makes none of its rows late.
         interval: the time between micro-batches of a live run.
         as_of: the moment for ages and report stamps; by default the time of each batch.
-        join_spread: the tasks that share one order in stream joins; fixed by the first run.
+        join_spread: the tasks that share each order in stream joins; fixed by the first run.
+        hot_order_lines: an order with more lines waiting at the first run gets a task for each
+            such number of lines.
         hold_ms: how long jobs that order a device's events gather them before they do. Longer
             is cheaper and later, with the same result. It divides a day; fixed by the first run.
         amount: what a line adds to its SKU's revenue; 'total_amount' adds its whole order's.
@@ -88,11 +104,15 @@ class Settings:
 
     mode: Mode = Mode.LIVE
     disorder: str | None = None
-    max_lead_ms: int | None = times.MINUTE_MS
+    max_lead_ms: int | None = None
+    keep_late: bool = True
+    wait_for_all: bool = False
     batch_limit: int | None = None
+    batch_bytes: int | None = None
     interval: str = "3 seconds"
     as_of: datetime | None = None
-    join_spread: int = 4
+    join_spread: int = 1
+    hot_order_lines: int = 100_000
     hold_ms: int = 5_000
     amount: str = LINE_AMOUNT
     echo: bool = False
@@ -119,6 +139,7 @@ class Flow:
     name: str = "main"
     output_mode: str = "append"
     stateful: bool = True
+    sift: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch
 
     def writer(self) -> DataStreamWriter:
         """The query, ready to be given a checkpoint and a trigger."""
@@ -127,7 +148,7 @@ class Flow:
 
     def _write_stateful(self, batch: DataFrame, batch_id: int) -> None:
         # Counting commits the state of every partition once, even if the writer skips the batch.
-        with cached(batch):
+        with cached(self.sift(batch, batch_id)) as batch:
             if batch.count():
                 with configured(batch.sparkSession, _BATCH_SETTINGS):
                     self.write(batch, batch_id)
@@ -153,18 +174,30 @@ class Run:
 
     def __init__(self, job: Job, spark: SparkSession, layout: Layout, settings: Settings):
         self.job = job
-        self.spark = spark
+        self.spark = prepare(spark)
         self.layout = layout
         self.settings = settings
         self.checkpoint = f"{layout.checkpoint}/{job.name}"
+        self._aside: list[DataFrame] = []
+        self._measured_disorders: dict[str, int] = {}
+
+    @cached_property
+    def batches(self) -> int:
+        """Into how many batches `batch_bytes` cuts the input."""
+        is_paced = self.settings.mode is Mode.FINAL and self.settings.batch_bytes
+        if not is_paced or self.job.in_order:
+            return 1
+        waiting = sum(self.layout.topic(name).waiting_bytes(self.spark) for name in self.job.reads)
+        return max(1, math.ceil(waiting / self.settings.batch_bytes))
 
     def messages(self, topic: str) -> DataFrame:
         """Stream a topic's raw messages."""
-        return self.layout.topic(topic).stream_messages(self.spark, self.settings.batch_limit)
+        limit = self._limit(topic, schemas.RAW_MESSAGE)
+        return self.layout.topic(topic).stream_messages(self.spark, limit)
 
     def records(self, topic: str, schema: StructType) -> DataFrame:
         """Stream a topic's typed records."""
-        return self.layout.topic(topic).stream(self.spark, schema, self.settings.batch_limit)
+        return self.layout.topic(topic).stream(self.spark, schema, self._limit(topic, schema))
 
     def table(self, topic: str, schema: StructType) -> DataFrame:
         """Stream a topic's typed records, also as a view of that name for SQL to query."""
@@ -172,36 +205,52 @@ class Run:
         rows.createOrReplaceTempView(topic)
         return rows
 
-    def has_event_time(self) -> Column:
-        """Whether `ts` is a time that the job can use; watermarks start in 1970."""
-        latest = F.lit(times.LAST_MS)
-        if self.settings.max_lead_ms is not None:
-            latest = F.unix_millis(F.current_timestamp()) + self.settings.max_lead_ms
-        return F.col("ts").isNotNull() & F.col("ts").between(0, latest)
+    def watermarked(self, rows: DataFrame, open_until: Column | None = None) -> DataFrame:
+        """The rows that have a `ts`, of whatever date, with a watermarked `event_time`.
 
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """The rows that have a usable `ts`, with it as watermarked `event_time`.
+        `open_until` is the time up to which the next operator takes a row, such as the end of its
+        window, and by default its own. A row that comes when the watermark is there goes to the
+        quarantine as 'late', and one that the lead guard holds back as 'future'.
 
-        The end-of-input mark passes through the watermark with them and is removed after it. It
+        The end-of-input mark passes through the watermark with the rows and is removed after it. It
         is what lets Spark close the last windows of a finite input.
         """
-        # The first watermark is the epoch itself, so an event of that instant is put just after it.
-        event_time = F.timestamp_micros(F.greatest(F.col("ts") * 1_000, F.lit(1)))
+        rows, ts = rows.dropna(subset="ts"), within_reach(F.col("ts"))
+        text = F.col("message") if "message" in rows.columns else record_text(rows)
+        if self.settings.max_lead_ms is not None:
+            is_ahead = ts > F.unix_millis(F.current_timestamp()) + self.settings.max_lead_ms
+            ahead = rows.where(is_ahead).withColumns({"message": text, "verdict": F.lit("future")})
+            self.set_aside(ahead)
+            rows = rows.where(~is_ahead)
+        if self.settings.keep_late:
+            closing = F.unix_millis(stream_time(ts if open_until is None else open_until))
+            self.set_aside(rows.withColumns({"message": text, "verdict": F.lit("late")}), closing)
         return (
-            rows.where(self.has_event_time())
+            rows.withColumn(EVENT_TIME, stream_time(ts))
             .unionByName(self._end_marks, allowMissingColumns=True)
-            .withColumn(EVENT_TIME, event_time)
-            .withWatermark(EVENT_TIME, self.settings.disorder or self.job.disorder)
+            .withWatermark(EVENT_TIME, self._disorder())
             .where(F.unix_millis(EVENT_TIME) < _END_OF_TIME_MS)
         )
 
+    def spread(self, lines: str) -> Spread:
+        """How a stream join shares out the orders in a topic of lines; fixed by the first run."""
+        path, topic = f"{self.checkpoint}/hot_orders", self.layout.topic(lines)
+        if not files.exists(self.spark, path):
+            hot, most = [], self.settings.hot_order_lines
+            if topic.waiting_bytes(self.spark) > backlog.LEAST_LINE_BYTES * most:
+                waiting = topic.stored_records(self.spark, schemas.record(order_id=schemas.LONG))
+                hot = backlog.hot_keys(waiting, "order_id", most)
+            files.write_note(self.spark, path, json.dumps(hot))
+        return Spread(self.settings.join_spread, json.loads(files.read_note(self.spark, path)))
+
     def quarantine(self, rejected: DataFrame, batch_id: int) -> None:
         """Store a batch of (`seq`, `verdict`, `message`) rows that the job cannot use."""
         self.layout.quarantine(self.job.name).append(rejected, batch_id)
 
-    def quarantining(self, rejected: DataFrame) -> Flow:
-        """A flow that stores a stream of rejected rows."""
-        return Flow(rejected, self.quarantine, name="quarantine", stateful=False)
+    def set_aside(self, rejected: DataFrame, from_watermark: Column | int = 0) -> None:
+        """Have the job's stateful flow take a stream of rejected rows to the quarantine."""
+        marked = rejected.withColumn("from_watermark", F.lit(from_watermark))
+        self._aside.append(marked.to(_SET_ASIDE))
 
     def publisher(self, topic: str) -> BatchWriter:
         """A writer that appends each batch to a topic."""
@@ -232,7 +281,7 @@ class Run:
             flow.writer()
             .option("checkpointLocation", f"{self.checkpoint}/{flow.name}")
             .trigger(**trigger)
-            for flow in self.job.flows(self)
+            for flow in map(self._with_quarantine, self.job.flows(self))
         ]
         # A query copies the session's settings as it starts, so they need only hold until then.
         with _starting, configured(self.spark, self._query_settings()):
@@ -246,7 +295,51 @@ class Run:
     def _end_marks(self) -> DataFrame:
         files.make_folder(self.spark, self._end_folder)
         marks = self.spark.readStream.text(self._end_folder)
-        return marks.select(F.col("value").cast("long").alias("ts"))
+        return marks.select(F.timestamp_millis(F.col("value").cast("long")).alias(EVENT_TIME))
+
+    def _limit(self, name: str, schema: StructType) -> int | None:
+        """The share of a topic that one batch reads; notes the disorder that this brings."""
+        if self.batches == 1:
+            return self.settings.batch_limit
+        topic = self.layout.topic(name)
+        if self.job.disorder and name not in self._measured_disorders:
+            self._measured_disorders[name] = backlog.disorder_ms(self.spark, topic, schema)
+        return files.ByteLimit(topic.waiting_bytes(self.spark) // self.batches + 1)
+
+    def _disorder(self) -> str:
+        if self._measured_disorders:
+            return duration(max(self._measured_disorders.values()))
+        return self.settings.disorder or self.job.disorder
+
+    def _with_quarantine(self, flow: Flow | TextFlow) -> Flow | TextFlow:
+        """Put the rows set aside into a stateful flow, so both go by one clock and watermark."""
+        if not self._aside:
+            return flow
+        aside = reduce(lambda a, b: a.union(b), self._aside).select(F.struct("*").alias(_ASIDE))
+        self._aside = []
+
+        def sift(batch: DataFrame, batch_id: int) -> DataFrame:
+            is_due = F.col(_ASIDE)["from_watermark"] <= self._late_watermark(flow, batch_id)
+            return batch.where(F.isnull(_ASIDE) | is_due)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            def unless_empty(writer: BatchWriter, rows: DataFrame) -> None:
+                if not rows.isEmpty():
+                    writer(rows, batch_id)
+
+            results = batch.where(F.isnull(_ASIDE)).drop(_ASIDE)
+            rejected = batch.where(F.isnotnull(_ASIDE)).select(f"{_ASIDE}.*")
+            parts = (flow.write, results), (self.quarantine, rejected)
+            concurrently(batch.sparkSession, *[partial(unless_empty, *part) for part in parts])
+
+        rows = flow.rows.unionByName(aside, allowMissingColumns=True)
+        return replace(flow, rows=rows, write=write, sift=sift)
+
+    def _late_watermark(self, flow: Flow, batch_id: int) -> int:
+        """Spark drops a batch's late rows by the watermark that it logged for the batch before."""
+        offsets = f"{self.checkpoint}/{flow.name}/offsets"
+        logged = files.read_note(self.spark, f"{offsets}/{batch_id - 1}")
+        return json.loads(logged.splitlines()[1])["batchWatermarkMs"] if logged else 0
 
     def _check_fixed_settings(self) -> None:
         """Refuse settings under which the keys in the stored state would mean something else."""
@@ -280,13 +373,17 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 @dataclass(frozen=True)
 class Job:
-    """A streaming job, the topics and tables that it reads and writes, and its live disorder."""
+    """A streaming job, the topics and tables that it reads and writes, and its live disorder.
+
+    A job that needs its input `in_order` of position gets all that is waiting in one batch.
+    """
 
     name: str
     flows: FlowBuilder
     reads: Sequence[str]
     writes: Sequence[str]
     disorder: str | None = None
+    in_order: bool = False
 
     def start(
         self, spark: SparkSession, layout: Layout, settings: Settings
@@ -298,7 +395,7 @@ class Job:
         """Run the job for as long as its mode says."""
         run = Run(self, spark, layout, settings)
         if settings.mode is Mode.FINAL and self.disorder:
-            if settings.batch_limit:
+            if settings.batch_limit or run.batches > 1:
                 # The mark must not overtake input that is still waiting for a later batch.
                 await_all(run.start())
             run.mark_end_of_input()
@@ -306,7 +403,7 @@ class Job:
 
 
 def job(
-    reads: Sequence[str], writes: Sequence[str], disorder: str | None = None
+    reads: Sequence[str], writes: Sequence[str], disorder: str | None = None, in_order: bool = False
 ) -> Callable[[FlowBuilder], Job]:
     """Declare a function that sets up flows as a job, which also names its checkpoint folder."""
-    return lambda flows: Job(flows.__name__, flows, reads, writes, disorder)
+    return lambda flows: Job(flows.__name__, flows, reads, writes, disorder, in_order)

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators import visits
+from tillhouse.operators.logs import OK, classified, judge_logs
+from tillhouse.sources.files import materialize
 from tillhouse.streaming import layout
-from tillhouse.streaming.jobs import changes, logs, monitors, revenue, trade, traffic
+from tillhouse.streaming.jobs import changes, days, logs, monitors, revenue, trade, traffic
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import Job, Mode, Settings, await_all
 
 TRAFFIC_LAYERS = (logs.log_split, traffic.daily_visitors, traffic.bounces, traffic.visitor_stats)
+ARCHIVE_LAYERS = (logs.archive_import, *TRAFFIC_LAYERS[:3], monitors.unique_views)
 TRADE_LAYERS = (changes.change_routing, trade.order_wide, trade.province_stats)
 WAREHOUSE = (
     *TRAFFIC_LAYERS,
@@ -31,6 +34,7 @@ WAREHOUSE = (
 )
 _FURTHER_JOBS = (
     logs.log_archive,
+    logs.archive_import,
     logs.topic_relay,
     changes.order_mirror,
     changes.line_enrichment,
@@ -42,10 +46,16 @@ _FURTHER_JOBS = (
     revenue.brand_revenue,
     revenue.payment_summary,
     revenue.unpaid_orders,
+    days.shop_days,
 )
 
 JOBS = {job.name: job for job in (*WAREHOUSE, *_FURTHER_JOBS)}
-GROUPS = {"warehouse": WAREHOUSE, "traffic": TRAFFIC_LAYERS, "trade": TRADE_LAYERS}
+GROUPS = {
+    "warehouse": WAREHOUSE,
+    "traffic": TRAFFIC_LAYERS,
+    "trade": TRADE_LAYERS,
+    "archive": ARCHIVE_LAYERS,
+}
 
 
 def select_jobs(names: Sequence[str]) -> list[Job]:
@@ -105,3 +115,28 @@ def control_totals(spark: SparkSession, where: Layout) -> DataFrame:
             .unpivot(["summary", "dt"], None, "measure", "total")
         )
     return totals
+
+
+def account_for_lines(spark: SparkSession, where: Layout) -> DataFrame:
+    """What the archive jobs made of each line: its `kind`, and which topics it has reached."""
+    raw = where.topic(layout.RAW_LOG).read_messages(spark)
+    lines = materialize(classified(judge_logs(raw)).drop("message"))
+    # A device's first message need not be a launch or a page, and then no topic shows its flag.
+    firsts = visits.earliest(lines.dropna(subset="mid").select("mid", "ts", "seq"), "mid")
+    reached = {"is_first": firsts} | {
+        mark: where.topic(topic).read(spark, schemas.record(seq=schemas.LONG))
+        for mark, topic in (
+            ("is_daily_first", layout.DAILY_VISITORS),
+            ("is_bounce", layout.BOUNCES),
+            ("is_unique", monitors.UNIQUE_VIEWS),
+        )
+    }
+    for mark, rows in reached.items():
+        lines = lines.join(rows.select("seq", F.lit(True).alias(mark)), "seq", "left")
+    kind = F.when(F.col("verdict") == OK, F.col("kind")).otherwise("invalid")
+    return lines.fillna(False, list(reached)).select(
+        *logs.archive_place(),
+        kind.alias("kind"),
+        *("mid", "ts", "is_first", "is_daily_first", "is_bounce"),
+        ((kind == "page") & ~F.col("is_unique")).alias("is_repeat"),
+    )
