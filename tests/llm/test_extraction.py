@@ -44,6 +44,15 @@ LAYOUTS = {
     "sections": "<div>{}</div><div><section>{}</section></div>".format(
         MENU, STORY.replace("Short.</p>", "Short.</p></section><section>")
     ),
+    "comments in main": f"<main><div>{STORY}</div><div><h3>Readers</h3>{COMMENTS}</div></main>",
+    "like columns": f'<div><div class="c">{STORY}</div><div class="c"><p>a<p>{NOTICE}</div></div>',
+    "div paragraphs": "<div>{}</div><div>{}</div><div>{}</div>".format(
+        NOTICE, STORY.replace("p>", "div>"), NOTICE
+    ),
+    "in two parts": "<div>{}<div>{}</div></div>".format(
+        HEADLINE, PARAGRAPHS.replace("Short.</p>", f"Short.</p></div><div>{MENU}</div><div>")
+    ),
+    "site name": f"<div><h1>Site</h1>{MENU}</div><div>{REMARK}</div><div>{STORY}</div>",
     "teasers": f"<div>{STORY}</div><div><article><p>{NOTICE}</p></article></div>",
     "unclosed": f"<nav>{MENU}</nav><div>{STORY.replace('</p>', '').replace('<p>', '<p><b>')}<a hre",
 }
@@ -91,7 +100,7 @@ def test_awkward_pages_clashing_columns_and_no_rows(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(re.split("(?=<)", LAYOUTS["interrupted"] + LAYOUTS["table"])) | st.text()))
+@given(st.lists(st.sampled_from(re.split("(?=<)", "".join(LAYOUTS.values()))) | st.text()))
 def test_any_markup_gives_trimmed_lines(fragments):
     text = main_text("".join(fragments))
     assert text == "\n".join(" ".join(line.split()) for line in text.split("\n") if line)

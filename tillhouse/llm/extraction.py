@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.batches import annotate
 from tillhouse.llm.html_lines import HEADINGS, Element, Line, read_lines
 
+# How many lines may lie between a headline and its text, and how that text then counts.
+NEAR_LINES = 3
+HEADLINE_BONUS = 4
+
 
 def extract_main_text(
     pages: DataFrame, html: str = "html", output: str = "text", sigma: float = 1.0
@@ -108,6 +112,8 @@ def _outside_furniture(
     articles = [x for x in elements if x.tag in ("article", "main")]
     is_heading = np.array([line.element.tag in HEADINGS for line in lines], bool)
     is_title = is_heading & _covered(articles, len(lines))
+    # A page's first headline may be the site's name, but a later one is the article's.
+    is_title[np.flatnonzero(is_headline)[1:]] = True
     is_labelled = _covered(others, len(lines)) | (_covered(headers, len(lines)) & ~is_title)
     is_link = np.array(
         [line.link_chars > 0.6 * len(line.text) and line.element.tag != "p" for line in lines], bool
@@ -124,33 +130,34 @@ def _region(
         if chars:
             votes[line.container] += chars
     # An article follows its headline directly, which long reader comments do not.
-    if len(headlines):
-        following = np.flatnonzero(content_chars[headlines[0] + 1 :]) + headlines[0] + 1
-        for at in following[:1]:
-            votes[lines[at].container] *= 4
+    openings = [at + 1 + np.flatnonzero(content_chars[at + 1 :][:NEAR_LINES]) for at in headlines]
+    for container in {lines[opening[0]].container for opening in openings if len(opening)}:
+        votes[container] *= HEADLINE_BONUS
     core = votes.most_common(1)[0][0]
-
     around = [x for x in elements if x.start <= core.start and core.end <= x.end]
-    for tag in ("article", "main"):
-        if marked := [element for element in around if element.tag == tag]:
-            return _covered(marked[-1:], len(lines))
+    if articles := [element for element in around if element.tag == "article"]:
+        return _covered(articles[-1:], len(lines))
 
-    kind = (core.tag, core.classes, core.parent)
-    parts = {x for x in votes if (x.tag, x.classes, x.parent) == kind and _continues(x, core)}
-    is_own = np.array([line.container in parts for line in lines])
     is_prose = np.array([2 * line.link_chars < len(line.text) for line in lines])
+    has_headline = ((core.start <= headlines) & (headlines < core.end)).any()
+    parts = {core, *(x for x in elements if _continues(x, core, has_headline, is_prose))}
+    is_own = np.array([line.container in parts for line in lines])
     first, last = np.flatnonzero(is_own & (is_prose | (content_chars > 0)))[[0, -1]]
     region = np.zeros(len(lines), bool)
     region[first : last + 1] = True
-    if not region[headlines].any():
-        region[headlines[headlines < first][-1:]] = True
+    if not has_headline:
+        region[headlines[(first - NEAR_LINES <= headlines) & (headlines < first)][-1:]] = True
     return region
 
 
-def _continues(sibling: Element, core: Element) -> bool:
-    """Whether a container of the core's kind holds more of the same article.
-
-    Plain `div` elements say nothing by being alike, unless each stands for one paragraph.
-    """
-    are_paragraphs = sibling.end - sibling.start == core.end - core.start == 1
-    return sibling is core or bool(core.classes) or core.tag == "section" or are_paragraphs
+def _continues(other: Element, core: Element, has_headline: bool, is_prose: np.ndarray) -> bool:
+    """Whether an element is a sibling of the core's kind that holds more of the same article."""
+    if (other.parent, other.tag, other.classes) != (core.parent, core.tag, core.classes):
+        return False
+    if core.tag == "section":
+        return True
+    # The cells of a layout and the plain parts of the body are alike without belonging together.
+    is_layout = core.tag == "td" or not (core.classes or (core.parent and core.parent.parent))
+    same_shape = (other.end - other.start == 1) == (core.end - core.start == 1)
+    is_all_prose = is_prose[other.start : other.end].all()
+    return same_shape and is_all_prose and not (has_headline or is_layout)
