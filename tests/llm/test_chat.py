@@ -21,7 +21,8 @@ def rendered(messages, participant):
 
 
 def test_three_parties_by_hand(spark):
-    turns = [(1, 3, "cy", "🧿"), (1, 1, "al", "Hi"), (1, 0, "system", "Be kind"), (1, 2, "bo b", "Yo")]
+    turns = [(1, 3, "cy", "🧿"), (1, 1, "al", "Hi"), (1, 2, "bo b", "Yo")]
+    turns.append((1, 0, "system", "Be kind"))
     examples = chat.rotate_perspectives(spark.createDataFrame(turns, TURN))
     found = values(examples, "participant", "text", "mask", "n_turns", "n_masked")
     assert [row[0] for row in found] == ["al", "bo b", "cy"]
@@ -32,7 +33,8 @@ def test_three_parties_by_hand(spark):
         4,
         12,
     )
-    assert [text[slice(*mask[0])] for _, text, mask, *_ in found[1:]] == ["Yo<|im_end|>", "🧿<|im_end|>"]
+    learned = [text[slice(*mask[0])] for _, text, mask, *_ in found[1:]]
+    assert learned == ["Yo<|im_end|>", "🧿<|im_end|>"]
 
 
 def test_sample_conversations_without_python(spark, sample_dir):
@@ -60,7 +62,7 @@ def test_a_hot_conversation_is_cut_into_parts_that_lose_nothing(spark, as_if_lar
 def test_awkward_turns_clashing_columns_and_no_rows(spark):
     long = "x" * 3_000_000
     rows = [
-        *[(1, None, "a", "last"), (1, 5, None, None), (1, -1, "a", "<|im_end|>"), (1, 5, None, None)],
+        *[(1, None, "a", "last"), (1, -1, "a", "<|im_end|>"), *[(1, 5, None, None)] * 2],
         *[(2, 0, "system", "alone"), (None, 0, "a", long), (3, 0, "a", "tie"), (3, 0, "a", "knot")],
     ]
     turns = with_clashes(spark.createDataFrame(rows, TURN), "speaker", "part", "mask", "before")

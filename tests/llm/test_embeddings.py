@@ -36,7 +36,7 @@ def brute_force(points):
 def test_recall_of_pairs_just_above_the_threshold(spark, dimensions, shift):
     random = np.random.default_rng(0)
     points = unit_length(random.normal(size=(2_000, dimensions)) + shift)
-    points = np.vstack([points, at_cosine(points, 0.9001, random), at_cosine(points, 0.8999, random)])
+    points = np.vstack([points, *[at_cosine(points, x, random) for x in (0.9001, 0.8999)]])
     links, _ = search(spark, points, sample_rows=1_000)
     true_links, _ = brute_force(points)
     assert (links <= true_links).all()

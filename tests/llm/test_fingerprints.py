@@ -34,7 +34,8 @@ def test_counts_equal_a_byte_by_byte_count():
 
 def test_difference_equals_plain_python_and_grows_with_the_edit(spark):
     words = prose(400, 0).split()
-    texts = [" ".join(words[: 400 - n] + prose(n, 1, "south").split()) for n in (0, 4, 60, 200, 400)]
+    edits = (0, 4, 60, 200, 400)
+    texts = [" ".join(words[: 400 - n] + prose(n, 1, "south").split()) for n in edits]
     digests = [fingerprints.digest(text.encode()) for text in [*texts, "", "a"]]
     pairs = [(one, other) for one in digests for other in digests]
     rows = [(number, *pair) for number, pair in enumerate([*pairs, (None, digests[0])])]

@@ -79,7 +79,8 @@ def test_one_whole_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     docs = with_clashes(documents(spark, [text for _, text in rows], [i for i, _ in rows]), "row")
     kept = minhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id", "text") == [(None, three), *sorted([(5, one), (5, two)]), (9, None)]
+    expected = [(None, three), *sorted([(5, one), (5, two)]), (9, None)]
+    assert values(kept, "doc_id", "text") == expected
 
 
 def test_no_rows(spark):

@@ -23,7 +23,7 @@ def assert_near_targets(plan, slack=1.0):
     for rows in by_source.values():
         rate = rows[0].target / rows[0].source_size
         assert rows[0].source_size == sum(row.size for row in rows)
-        assert all(abs(row.copies - rate) < 1 and row.taken == row.copies * row.size for row in rows)
+        assert all(abs(x.copies - rate) < 1 and x.taken == x.copies * x.size for x in rows)
         assert abs(sum(row.copies for row in rows) - rate * len(rows)) < 1
         missed = abs(sum(row.taken for row in rows) - rows[0].target)
         assert missed <= slack * max(row.size for row in rows)
@@ -40,7 +40,7 @@ def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
 
 def test_a_sliced_hot_source_meets_its_target_however_it_is_partitioned(spark, as_if_large):
     dice = random.Random(0)
-    sizes = {name: [dice.randrange(200) for _ in range(n)] for name, n in (("hot", 3000), ("b", 900))}
+    sizes = {"hot": dice.choices(range(200), k=3000), "b": dice.choices(range(200), k=900)}
     plans = [
         mixing.plan_mix(corpus(spark, sizes).repartition(parts), (1,), seed=seed, slice_rows=500)
         for parts, seed in ((1, 0), (5, 0), (5, 1))
@@ -71,6 +71,7 @@ def test_awkward_rows_clashing_columns_and_no_rows(spark):
     docs = with_clashes(docs, "size", "lot", "copies", "key", "slice")
     plan = mixing.plan_mix(docs, (1,), budget=2)
     sizes = [0, 0, 0, 1, 2, 4, 7, 5, 5, 10**6, 0]
-    assert [row[1:] for row in values(plan, "doc_id", "size", "taken")] == [(n, 2 * n) for n in sizes]
+    planned = [row[1:] for row in values(plan, "doc_id", "size", "taken")]
+    assert planned == [(size, 2 * size) for size in sizes]
     assert Counter(values(mixing.apply_mix(docs, plan), "text")) == Counter(texts * 2)
     assert mixing.plan_mix(docs.limit(0), (1,)).collect() == []

@@ -15,7 +15,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     langs = list(SYLLABLES)
     rows = [(n, prose(100, n, langs[n % 3]), langs[n % 3], "ab"[n % 2], None) for n in range(60)]
     rows += [
-        *[(100, None, None, None, None), (101, "12 34", "north", "a", 5), (102, "", "north", "a", 0)],
+        (100, None, None, None, None),
+        *[(101, "12 34", "north", "a", 5), (102, "", "north", "a", 0)],
         *[(103, *rows[0][1:]), (104, rows[1][1] + " mio", *rows[1][2:]), rows[2]],
         (105, prose(99, "leak") + " token=made-up-for-a-test", None, "b", None),
         (None, prose(100, "no id"), "north", "b", None),
@@ -31,7 +32,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert values(distinct, "doc_id") == values(redacted, "doc_id") == [None, *range(60), 105]
     changed = redacted.select("text").subtract(distinct.select("text"))
     assert values(changed, "text") == [prose(99, "leak") + " token=[SECRET]"]
-    assert Counter(values(mixed, "source")) in ({"a": a, "b": b} for a in (20, 21) for b in (41, 42))
+    per_source = Counter(values(mixed, "source"))
+    assert per_source["a"] in (20, 21) and per_source["b"] in (41, 42)
     library = sentencepiece.SentencePieceProcessor(model_file=queries.piece_model())
     decoded = [(doc_id, library.decode(ids)) for doc_id, ids in values(tokens, "doc_id", "ids")]
     assert decoded == values(mixed, "doc_id", "text")

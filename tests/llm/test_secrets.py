@@ -11,27 +11,28 @@ from hypothesis import strategies as st
 from tests.llm.corpus import AWKWARD_TEXTS, column, documents, with_clashes
 from tests.support import values
 from tillhouse.llm import queries, secrets
-from tillhouse.llm.trigrams import EVERYTHING, AllOf, AnyOf, TrigramIndex, trigram_query, trigrams_in
+from tillhouse.llm.trigrams import (
+    EVERYTHING,
+    AllOf,
+    AnyOf,
+    TrigramIndex,
+    trigram_query,
+    trigrams_in,
+)
 
 HEX = "0123456789abcdef"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    ("assign", ASSIGNMENT, 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
 
 ATOMS = st.sampled_from(["a", "b", "ab", "Abc", "é", "[ab]", "[a-c]", "[^a]", ".", r"\b", r"\w"])
-PATTERNS = st.recursive(
-    ATOMS,
-    lambda inner: st.builds(
-        str.format,
-        st.sampled_from(["{}{}", "(?:{}|{})", "({})?{}", "(?:{})+{}", "{}(?:{}){{2,4}}", "(?i:{}{})",
-                         "{}(?:{})*c", "(?!{}){}"]),
-        inner,
-        inner,
-    ),
-    max_leaves=6,
+FORMS = st.sampled_from(
+    "{}{} (?:{}|{}) ({})?{} (?:{})+{} {}(?:{}){{2,4}} (?i:{}{}) {}(?:{})*c (?!{}){}".split()
 )
+PATTERNS = st.recursive(ATOMS, lambda part: st.builds(str.format, FORMS, part, part), max_leaves=6)
 
 
 def test_sample_corpus_equals_a_full_scan(spark, sample_dir):
@@ -64,7 +65,8 @@ def test_queries_derived_from_patterns():
 
 def test_the_index_passes_over_texts_that_lack_a_trigram():
     query = trigram_query("token|secret")
-    index = TrigramIndex(pa.array(["TOKEN", "toke", "n", "", "oken tok", "secret"]), trigrams_in(query))
+    texts = pa.array(["TOKEN", "toke", "n", "", "oken tok", "secret"])
+    index = TrigramIndex(texts, trigrams_in(query))
     assert index.search(query).tolist() == [0, 4, 5]
 
 

@@ -15,7 +15,8 @@ from tillhouse.llm import queries, warc, warc_format
 PAGE = "page_id long, url string, html string"
 RECORD = (
     b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Date: 2024-02-20T10:00:00Z\r\n"
-    b"WARC-Record-ID: <urn:x:1>\r\nNote: one\r\n two\r\nContent-Length: 8\r\n\r\nab\r\n\r\ncd\r\n\r\n"
+    b"WARC-Record-ID: <urn:x:1>\r\nNote: one\r\n two\r\nContent-Length: 8\r\n\r\n"
+    b"ab\r\n\r\ncd\r\n\r\n"
 )
 
 
@@ -41,10 +42,11 @@ def expected_records(pages):
 def test_round_trip_with_revisits_and_awkward_pages(spark, tmp_path, as_if_large):
     large, small = "é" * 500, "x" * 999
     pages = [
-        *[(number, f"http://example.org/{number}", prose(200, number % 30)) for number in range(50)],
+        *[(n, f"http://example.org/{n}", prose(200, n % 30)) for n in range(50)],
         *[(60, None, large), (61, "http://example.org/\r\nWARC-Type: revisit", large)],
         *[(None, "", large), (60, None, large), (62, "u", small), (63, "u", small)],
-        *[(64, "u", None), (65, "u", ""), (66, "u", "\r\n\r\nWARC/1.1\r\n\x00"), (67, "u", "y" * 10**7)],
+        *[(64, "u", None), (65, "u", ""), (66, "u", "\r\n\r\nWARC/1.1\r\n\x00")],
+        (67, "u", "y" * 10**7),
     ]
     stored = with_clashes(spark.createDataFrame(pages, PAGE), "payload", "digest", "key")
     stored.coalesce(2).write.parquet(str(tmp_path / "pages.parquet"))
@@ -66,7 +68,7 @@ def test_sample_pages_make_archives_that_a_plain_decompressor_reads(spark, sampl
 
     for limit in (0, len(content)):
         records = warc.read_archives(spark, str(folder), stream_above_bytes=limit)
-        assert values(records.selectExpr("string(payload) AS html"), "html") == values(pages, "html")
+        assert values(records.selectExpr("string(payload)")) == values(pages.select("html"))
     offset, length, payload = values(records, "offset", "length", "payload")[7]
     assert payload in decompressor.decompress(content[offset : offset + length])
 

@@ -75,7 +75,11 @@ def plan_mix(
 
 
 def apply_mix(
-    docs: DataFrame, plan: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text"
+    docs: DataFrame,
+    plan: DataFrame,
+    key: str = "doc_id",
+    source: str = "source",
+    text: str = "text",
 ) -> DataFrame:
     """The whole rows of `docs`, each as often as `plan_mix` decided.
 

@@ -43,7 +43,8 @@ class CharacterMap:
             matched = self._ends_rule[nodes]
             covered[walking[matched]] = depth
             places[walking[matched]] = self._values[self._children[nodes[matched]]]
-        return covered, places, self._terminators[np.searchsorted(self._terminators, places)] - places
+        ends = self._terminators[np.searchsorted(self._terminators, places)]
+        return covered, places, ends - places
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,9 @@ _CHARACTER_MAP, _ADDS_SPACE, _SQUEEZES_SPACES = 2, 3, 4
 _NO_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
-def encode(docs: DataFrame, model_file: str, text: str = "text", decoded: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, model_file: str, text: str = "text", decoded: bool = False
+) -> DataFrame:
     """Add or replace `ids` with the library's ids and an end id, and their `starts` and `ends`.
 
     A piece stands for the bytes from its start up to its end in the text's UTF-8. Where several

@@ -10,8 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import chat, embeddings, extraction, language, minhash, mixing, pieces
-from tillhouse.llm import secrets, warc
+from tillhouse.llm import (
+    chat,
+    embeddings,
+    extraction,
+    language,
+    minhash,
+    mixing,
+    pieces,
+    secrets,
+    warc,
+)
+from tillhouse.session import prepare
 from tillhouse.sources.files import fresh_folder
 from tillhouse.sources.stored import table_path
 
@@ -21,7 +31,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a corpus."""
-    return spark.read.parquet(table_path(data_dir, table))
+    return prepare(spark).read.parquet(table_path(data_dir, table))
 
 
 def piece_model(tokenizer_dir: str | None = None) -> str:
@@ -50,7 +60,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page."""
     extracted = extraction.extract_main_text(read_corpus(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
