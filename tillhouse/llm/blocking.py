@@ -44,15 +44,17 @@ def shared_buckets(entries: DataFrame, slice_items: int) -> DataFrame:
     `weight` is how many ordinary items an item counts for. Adds the number of the bucket's
     `slices` and one of its nodes as the `pivot`.
     """
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("items"),
-        F.ceil(F.sum("weight") / slice_items).alias("slices"),
-        F.min("node").alias("pivot"),
-    )
-    bounded = buckets.withColumn("slices", F.least("slices", "items"))
-    # Stored first, since Spark only splits the hot keys of a join whose sides it both shuffles.
-    shared = materialize(bounded.where(F.col("items") > 1).drop("items"))
-    return materialize(entries.join(shared, "bucket"))
+    return materialize(entries.join(_with_company(entries, slice_items), "bucket"))
+
+
+def merged_buckets(entries: DataFrame, slice_items: int) -> DataFrame:
+    """Like `shared_buckets`, but buckets with the same pivot become one.
+
+    Where only near copies collide, their buckets hold much the same items band after band.
+    """
+    pivots = _with_company(entries, slice_items)
+    merged = entries.join(pivots, "bucket").select(F.col("pivot").alias("bucket"), "node", "weight")
+    return shared_buckets(materialize(merged.distinct()), slice_items)
 
 
 def homes(members: DataFrame) -> DataFrame:
@@ -89,8 +91,20 @@ def component_ids(links: DataFrame, items: DataFrame) -> DataFrame:
     return components.join(heads, "component").select("node", "head")
 
 
+def _with_company(entries: DataFrame, slice_items: int) -> DataFrame:
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("items"),
+        F.ceil(F.sum("weight") / slice_items).alias("slices"),
+        F.min("node").alias("pivot"),
+    )
+    bounded = buckets.withColumn("slices", F.least("slices", "items"))
+    # Stored, since Spark only splits the hot keys of a join whose sides it both shuffles.
+    return materialize(bounded.where(F.col("items") > 1).drop("items"))
+
+
 def _slice_among(slices: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), slices)
+    """Slices are ranges of one hash, so that those of different cuts overlap in few ways."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("node"), 34) * slices, 30)
 
 
 def _panels(members: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ def _links(
     starts = F.sequence(F.lit(1), F.lit(BINS - width + 1), F.lit(width))
     band = F.xxhash64("start", F.substring("signature", F.col("start"), width)).alias("bucket")
     entries = sets.withColumn("start", F.explode(starts)).select(band, "node", "weight")
-    members = blocking.shared_buckets(entries, slice_items)
+    members = blocking.merged_buckets(entries, slice_items)
     items = materialize(sets.join(blocking.homes(members), "node"))
     contents = texts.toDF("first", "text").join(items.select("first", "node"), "first")
     contents = materialize(contents.select("node", "text").dropDuplicates(["node"]))
@@ -200,7 +200,7 @@ def _links(
         tiles = crowded.select(F.col("home").alias("tile"), guests).distinct()
         families = materialize(connected_components(confirm(tiles)))
     items = items.join(families, "node", "left")
-    items = materialize(items.withColumn("family", F.coalesce("component", "node")))
+    items = items.withColumn("family", F.coalesce("component", "node"))
     return confirm(blocking.meetings(members, items, screen)).union(families)
 
 
