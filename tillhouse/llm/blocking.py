@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bloom import likely_among
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.groups import map_groups
 from tillhouse.sources.files import materialize
@@ -53,7 +54,8 @@ def merged_buckets(entries: DataFrame, slice_items: int) -> DataFrame:
     Where only near copies collide, their buckets hold much the same items band after band.
     """
     pivots = _with_company(entries, slice_items)
-    merged = entries.join(pivots, "bucket").select(F.col("pivot").alias("bucket"), "node", "weight")
+    shared = likely_among(entries, pivots, "bucket").join(pivots, "bucket")
+    merged = shared.select(F.col("pivot").alias("bucket"), "node", "weight")
     return shared_buckets(materialize(merged.distinct()), slice_items)
 
 

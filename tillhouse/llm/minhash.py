@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import blocking
 from tillhouse.llm.batches import annotate, offsets_of, scramble, unused_name
+from tillhouse.llm.bloom import likely_among
 from tillhouse.operators.graphs import connected_components, lowest_reachable
 from tillhouse.operators.groups import map_groups, runs
 from tillhouse.sources.files import materialize
@@ -180,7 +181,7 @@ def _links(
     entries = sets.withColumn("start", F.explode(starts)).select(band, "node", "weight")
     members = blocking.merged_buckets(entries, slice_items)
     items = materialize(sets.join(blocking.homes(members), "node"))
-    contents = texts.toDF("first", "text").join(items.select("first", "node"), "first")
+    contents = likely_among(texts.toDF("first", "text"), items, "first").join(items, "first")
     contents = materialize(contents.select("node", "text").dropDuplicates(["node"]))
 
     def confirm(tiles: DataFrame) -> DataFrame:
