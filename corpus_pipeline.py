@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import stages
 from tillhouse.llm.queries import read_corpus
+from tillhouse.session import build_session
 from tillhouse.sources.files import materialize
 
 STAGES = [
@@ -26,3 +29,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenized mix")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.corpus).write.parquet(options.output)
