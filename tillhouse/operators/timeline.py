@@ -34,10 +34,14 @@ Running = tuple[Callable[[Column | str], Column], Column]
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in the order of some non-null numeric columns."""
+    """The rows of each key in the order of some non-null columns of numbers or text.
+
+    Slices have about `slice_rows`, by default as many as the session's setting says.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
+    slice_rows: int | None = None
 
     def earlier(self, rows: DataFrame, **results: Running) -> DataFrame:
         """Add aggregates over the strictly earlier rows of each row's key; null if there are none.
@@ -65,7 +69,8 @@ class Timeline:
         """
         place = [F.xxhash64(F.lit(0), *self.keys).alias("_key"), *self.order]
         places = rows.select(*place)
-        cuts = _cuts(places)
+        usual = rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))
+        cuts = _cuts(places, self.slice_rows or int(usual))
         if not cuts:
             return None
         is_large = place[0].isin(sorted({cut[0] for cut in cuts}))
@@ -101,9 +106,8 @@ class Timeline:
         )
 
 
-def _cuts(places: DataFrame) -> list[tuple]:
+def _cuts(places: DataFrame, slice_rows: int) -> list[tuple]:
     """Sorted (key hash, order...) points that cut the large keys evenly."""
-    slice_rows = int(places.sparkSession.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     step = min(SAMPLES_PER_SLICE, slice_rows)
     with cached(places.sample(step / slice_rows, seed=0)) as probe:
         size = probe.count()
