@@ -52,6 +52,7 @@ LAYOUTS = {
     "in two parts": "<div>{}<div>{}</div></div>".format(
         HEADLINE, PARAGRAPHS.replace("Short.</p>", f"Short.</p></div><div>{MENU}</div><div>")
     ),
+    "lead and body": "<div>{}</div></div>".format(STORY.replace("<p>Short", "<div><p>Short")),
     "site name": f"<div><h1>Site</h1>{MENU}</div><div>{REMARK}</div><div>{STORY}</div>",
     "teasers": f"<div>{STORY}</div><div><article><p>{NOTICE}</p></article></div>",
     "unclosed": f"<nav>{MENU}</nav><div>{STORY.replace('</p>', '').replace('<p>', '<p><b>')}<a hre",

@@ -125,15 +125,7 @@ def _region(
     lines: list[Line], elements: list[Element], content_chars: np.ndarray, headlines: np.ndarray
 ) -> np.ndarray:
     """The lines of the container that holds the most content, and of those that continue it."""
-    votes: Counter[Element] = Counter()
-    for line, chars in zip(lines, content_chars.tolist()):
-        if chars:
-            votes[line.container] += chars
-    # An article follows its headline directly, which long reader comments do not.
-    openings = [at + 1 + np.flatnonzero(content_chars[at + 1 :][:NEAR_LINES]) for at in headlines]
-    for container in {lines[opening[0]].container for opening in openings if len(opening)}:
-        votes[container] *= HEADLINE_BONUS
-    core = votes.most_common(1)[0][0]
+    core = _core(lines, content_chars, headlines)
     around = [x for x in elements if x.start <= core.start and core.end <= x.end]
     if articles := [element for element in around if element.tag == "article"]:
         return _covered(articles[-1:], len(lines))
@@ -145,11 +137,28 @@ def _region(
     first, last = np.flatnonzero(is_own & (is_prose | (content_chars > 0)))[[0, -1]]
     region = np.zeros(len(lines), bool)
     region[first : last + 1] = True
-    if not has_headline:
-        region[headlines[(first - NEAR_LINES <= headlines) & (headlines < first)][-1:]] = True
+    before = headlines[(first - NEAR_LINES <= headlines) & (headlines < first)]
+    if len(before) and not has_headline:
+        headline = before[-1]
+        has_lead = lines[headline].container is core.container
+        region[headline : first if has_lead else headline + 1] = True
     return region
 
 
+def _core(lines: list[Line], content_chars: np.ndarray, headlines: np.ndarray) -> Element:
+    """The container with the most content. Unlike long comments, an article follows a headline."""
+    votes: Counter[Element] = Counter()
+    for line, chars in zip(lines, content_chars.tolist()):
+        if chars:
+            votes[line.container] += chars
+    favoured = set()
+    for at in headlines:
+        near = at + 1 + np.flatnonzero(content_chars[at + 1 :][:NEAR_LINES])
+        following = [lines[line].container for line in near]
+        favoured.update(following[:1], (x for x in following if x.container is lines[at].container))
+    return max(votes, key=lambda x: votes[x] * (HEADLINE_BONUS if x in favoured else 1))
+
+
 def _continues(other: Element, core: Element, has_headline: bool, is_prose: np.ndarray) -> bool:
     """Whether an element is a sibling of the core's kind that holds more of the same article."""
     if (other.parent, other.tag, other.classes) != (core.parent, core.tag, core.classes):
