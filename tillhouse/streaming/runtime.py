@@ -25,7 +25,7 @@ from tillhouse.operators.windows import EVENT_TIME, duration, stream_time, withi
 from tillhouse.session import concurrently, configured, prepare
 from tillhouse.sources import files
 from tillhouse.sources.tables import cached, fan_out
-from tillhouse.sources.topics import RECORD, record_text
+from tillhouse.sources.topics import RECORD, FolderTopic, record_text
 from tillhouse.streaming import backlog
 from tillhouse.streaming.layout import Layout
 
@@ -184,10 +184,13 @@ class Run:
     @cached_property
     def batches(self) -> int:
         """Into how many batches `batch_bytes` cuts the input."""
+        topics = [self.layout.topic(name) for name in self.job.reads]
         is_paced = self.settings.mode is Mode.FINAL and self.settings.batch_bytes
         if not is_paced or self.job.in_order:
             return 1
-        waiting = sum(self.layout.topic(name).waiting_bytes(self.spark) for name in self.job.reads)
+        if not all(isinstance(topic, FolderTopic) for topic in topics):
+            raise ValueError("batch_bytes needs stored inputs; give a broker a batch_limit")
+        waiting = sum(topic.waiting_bytes(self.spark) for topic in topics)
         return max(1, math.ceil(waiting / self.settings.batch_bytes))
 
     def messages(self, topic: str) -> DataFrame:
