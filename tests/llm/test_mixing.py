@@ -16,7 +16,7 @@ def corpus(spark, sizes):
     return spark.createDataFrame(rows, DOCUMENT)
 
 
-def assert_near_targets(plan, slack=1.0):
+def assert_near_targets(plan):
     by_source = defaultdict(list)
     for row in plan:
         by_source[row.source].append(row)
@@ -26,7 +26,7 @@ def assert_near_targets(plan, slack=1.0):
         assert all(abs(x.copies - rate) < 1 and x.taken == x.copies * x.size for x in rows)
         assert abs(sum(row.copies for row in rows) - rate * len(rows)) < 1
         missed = abs(sum(row.taken for row in rows) - rows[0].target)
-        assert missed <= slack * max(row.size for row in rows)
+        assert missed <= max(row.size for row in rows)
 
 
 def test_excess_is_shared_out_until_no_source_is_above_its_limit(spark):
@@ -42,12 +42,12 @@ def test_a_sliced_hot_source_meets_its_target_however_it_is_partitioned(spark, a
     dice = random.Random(0)
     sizes = {"hot": dice.choices(range(200), k=3000), "b": dice.choices(range(200), k=900)}
     plans = [
-        mixing.plan_mix(corpus(spark, sizes).repartition(parts), (1,), seed=seed, slice_rows=500)
+        mixing.plan_mix(corpus(spark, sizes).repartition(parts), (1,), seed=seed)
         for parts, seed in ((1, 0), (5, 0), (5, 1))
     ]
     one, again, reseeded = (sorted(plan.collect()) for plan in plans)
     assert one == again != reseeded
-    assert_near_targets(one, slack=2)
+    assert_near_targets(one)
 
 
 def test_sample_corpus(spark, sample_dir):

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import unused_name
+from tillhouse.functions.numbers import or_zero
+from tillhouse.llm.batches import unused_name, whole_text
+from tillhouse.operators.timeline import Timeline
 from tillhouse.sources.files import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Expected copies are decimals, so that their sums are the same in any order.
 _COPIES = "decimal(20, 12)"
-_SIZE_CLASSES_PER_DOUBLING = 16
+_SLICES_PER_TASK = 2
+_LEAST_SLICE_ROWS = 128
 
 # A weight for each source's name, or a cycle of weights for the sources in order of their names.
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -29,7 +32,6 @@ def plan_mix(
     key: str = "doc_id",
     source: str = "source",
     text: str = "text",
-    slice_rows: int = 100_000,
 ) -> DataFrame:
     """For each row its `key`, `source`, `size`, `source_size`, `target`, `copies` and `taken`.
 
@@ -39,11 +41,12 @@ def plan_mix(
 
     Each document expects target / source size copies. These are summed along the source, shifted
     by one random offset, and the document gets a copy for each integer that its stretch crosses.
-    The sum runs in order of size, so a source misses its target by about one document at most.
+    The sum runs in order of size, so a source misses its target by one document at most.
 
     A null text has no words and a source without words no copies. A null source is a source, and
     rows with a null or repeated key are documents like any other. Other columns are ignored; no
-    rows give no rows. The same rows and seed give the same plan, however they are partitioned.
+    rows give no rows. The same rows and seed give the same plan, however they are partitioned. The
+    further column `lot` is how `apply_mix` finds each row again.
     """
     sized = docs.select(
         F.col(key).alias("key"),
@@ -51,18 +54,23 @@ def plan_mix(
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         _lot(key, source, text).alias("lot"),
     )
-    sized = materialize(sized)
-    sources = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / slice_rows).alias("slices")
-    )
+    # The stored position parts even equal rows, which are interchangeable.
+    sized = materialize(sized.withColumn("position", F.monotonically_increasing_id()))
+    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = share_out(materialize(_weighted(sources, weights)), budget, max_copies)
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES)
-    placed = _join(sized, targets.withColumn("expected", expected), "source")
-
+    placed = sized.join(targets.withColumnRenamed("source", "of"), F.equal_null("source", "of"))
+
+    # A large source is summed in slices, a few for each task.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(_LEAST_SLICE_ROWS, sized.count() // (_SLICES_PER_TASK * tasks))
+    expected = or_zero(F.try_divide("target", "source_size")).cast(_COPIES)
+    summed = Timeline(["source"], ["size", "draw", "position"], slice_rows).earlier(
+        placed.withColumn("draw", F.xxhash64("lot", F.lit(seed))), before=(F.sum, expected)
+    )
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**9)) / 10**9).cast(_COPIES)
-    reached = F.col("expected_so_far") + offset
-    copies = (F.floor(reached) - F.floor(reached - F.col("expected"))).cast("long")
-    return _with_prefix_sums(placed, seed).select(
+    start = or_zero("before").cast("decimal(30, 12)") + offset
+    copies = (F.floor(start + expected) - F.floor(start)).cast("long")
+    return summed.select(
         F.col("key").alias(key),
         F.col("source").alias(source),
         "size",
@@ -115,13 +123,6 @@ def _lot(key: str, source: str, text: str) -> Column:
     return F.xxhash64(key, F.isnull(source), source, F.isnull(text), text)
 
 
-def _join(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
-    """Join on keys that may be null. Stored first, `facts` is broadcast only if it is small."""
-    facts = materialize(facts)
-    joined = rows.join(facts, [rows[key].eqNullSafe(facts[key]) for key in keys])
-    return joined.drop(*[facts[key] for key in keys])
-
-
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(map(float, weights.values() if isinstance(weights, Mapping) else weights))
     if not values or min(values) < 0:
@@ -130,28 +131,7 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         names = F.array(*[F.struct(F.lit(name).cast("string").alias("source")) for name in weights])
         place = F.array_position(names, F.struct("source")) - 1
     else:
-        by_name = Window.orderBy(F.asc_nulls_last("source"))
-        place = (F.row_number().over(by_name) - 1) % len(values)
-    weight = F.coalesce(F.get(F.lit(values), place.cast("int")), F.lit(0.0))
-    return sources.withColumn("weight", weight)
-
-
-def _with_prefix_sums(rows: DataFrame, seed: int) -> DataFrame:
-    """Add `expected_so_far` along each source, without giving a large source to one task.
-
-    A source is cut into classes of like size and these into slices. The sum runs within each
-    slice, and over the slices' totals.
-    """
-    size_class = F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
-    draw = F.xxhash64("lot", F.lit(seed))
-    sliced = rows.withColumn("slice", size_class * F.col("slices") + F.pmod(draw, F.col("slices")))
-
-    def running(keys: list[str], *order: str | Column) -> Column:
-        frame = Window.partitionBy(*keys).orderBy(*order)
-        return F.sum("expected").over(frame.rowsBetween(Window.unboundedPreceding, 0))
-
-    keys = ["source", "slice"]
-    totals = sliced.groupBy(*keys).agg(F.sum("expected").alias("expected"))
-    before = running(["source"], "slice").cast("decimal(30, 12)") - F.col("expected")
-    started = _join(sliced, totals.select(*keys, before.alias("before")), *keys)
-    return started.withColumn("expected_so_far", F.col("before") + running(keys, "size", draw))
+        order = {"unnamed": F.isnull("source").cast("int"), "name": whole_text("source")}
+        sources = Timeline([], list(order)).numbered(sources.withColumns(order), "place")
+        place = (F.col("place") - 1) % len(values)
+    return sources.withColumn("weight", or_zero(F.get(F.lit(values), place.cast("int"))))
