@@ -37,7 +37,7 @@ def test_three_parties_by_hand(spark):
     assert learned == ["Yo<|im_end|>", "🧿<|im_end|>"]
 
 
-def test_sample_conversations_without_python(spark, sample_dir):
+def test_sample_conversations_in_one_shuffle_without_python(spark, sample_dir):
     talks = defaultdict(list)
     for conv_id, _, role, text in values(queries.read_corpus(spark, sample_dir, "conversations")):
         talks[conv_id].append((role, text))
@@ -49,6 +49,7 @@ def test_sample_conversations_without_python(spark, sample_dir):
     ]
     plan = examples._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert plan.count("Exchange") == 1
 
 
 def test_a_hot_conversation_is_cut_into_parts_that_lose_nothing(spark, as_if_large):

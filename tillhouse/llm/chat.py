@@ -10,10 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.timeline import Timeline
+from tillhouse.sources.files import materialize
 
 UNKNOWN_SPEAKER = "unknown"
 
+_ORDER = ["unnumbered", "turn", "tie"]
+
 
 @dataclass(frozen=True)
 class Template:
@@ -63,30 +67,38 @@ def rotate_perspectives(
     in all four columns are one turn. Other columns are ignored; no rows give no rows.
     """
     messages = turns.select(
-        F.col(conversation).alias("conversation"),
+        # Inside a struct, a null is a key like any other.
+        F.struct(F.col(conversation).alias("id")).alias("conversation"),
         F.isnull(turn).cast("int").alias("unnumbered"),
         F.coalesce(turn, F.lit(0)).alias("turn"),
         F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(text, F.lit("")).alias("text"),
-    ).distinct()
-    order = ["unnumbered", "turn", "tie"]
+    ).withColumn("tie", F.xxhash64("speaker", "text"))
     size = F.length("text") + F.length("speaker") + len(template.opening + template.closing)
-    placed = Timeline(["conversation"], order).earlier(
-        messages.withColumn("tie", F.xxhash64("speaker", "text")), before=(F.sum, size)
-    )
-    message = F.struct(*order, "speaker", template.defused(F.col("text")).alias("text"))
-    part = F.coalesce(F.floor(F.col("before") / part_chars), F.lit(0)).alias("part")
-    parts = placed.groupBy("conversation", part).agg(
-        F.array_sort(F.collect_list(message)).alias("messages")
-    )
-
+    sizes = messages.groupBy("conversation").agg(F.sum(size).alias("size"))
+    long = materialize(sizes.where(F.col("size") > part_chars))
+    message = F.struct(*_ORDER, "speaker", template.defused(F.col("text")).alias("text"))
+    in_order = F.sort_array(F.collect_set(message)).alias("messages")
+
+    def in_one_part(short: DataFrame) -> DataFrame:
+        whole = short.groupBy("conversation").agg(in_order)
+        return _render(whole.withColumn("part", F.lit(0).cast("long")), template)
+
+    if long.isEmpty():
+        examples = in_one_part(messages)
+    else:
+        to_cut = materialize(messages.join(long, "conversation", "left_semi").distinct())
+        placed = Timeline(["conversation"], _ORDER).earlier(to_cut, before=(F.sum, size))
+        part = F.floor(or_zero("before") / part_chars).alias("part")
+        cut = _render(placed.groupBy("conversation", part).agg(in_order), template)
+        examples = in_one_part(messages.join(long, "conversation", "left_anti")).union(cut)
+    return examples.select(F.col("conversation.id").alias(conversation), *examples.columns[1:])
+
+
+def _render(parts: DataFrame, template: Template) -> DataFrame:
+    """Lay out each part's `messages` for each participant, without a further shuffle."""
     participants = F.array_remove(F.array_distinct("messages.speaker"), template.system_speaker)
     rotated = parts.withColumn("participant", F.explode_outer(participants))
-    return _render(rotated, template).withColumnRenamed("conversation", conversation)
-
-
-def _render(rotated: DataFrame, template: Template) -> DataFrame:
-    """Lay out the messages of each perspective, on the partitioning that the parts already have."""
     example = ["conversation", "part", "participant"]
     lines = rotated.select(*example, F.posexplode("messages").alias("place", "message"))
     speaker, participant = F.col("message.speaker"), F.col("participant")
@@ -101,8 +113,8 @@ def _render(rotated: DataFrame, template: Template) -> DataFrame:
     ended = lines.withColumn("end", F.sum(F.length("line")).over(so_far) - 1)
     span = F.struct((F.col("end") - F.col("learned")).alias("start"), "end")
     return ended.groupBy(*example).agg(
-        F.concat_ws("", F.array_sort(F.collect_list(F.struct("place", "line"))).line).alias("text"),
-        F.array_sort(F.collect_list(F.when(F.col("learned").isNotNull(), span))).alias("mask"),
+        F.concat_ws("", F.sort_array(F.collect_list(F.struct("place", "line"))).line).alias("text"),
+        F.sort_array(F.collect_list(F.when(F.col("learned").isNotNull(), span))).alias("mask"),
         F.count("*").alias("n_turns"),
         F.coalesce(F.sum("learned"), F.lit(0)).alias("n_masked"),
     )
