@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.operators.groups import runs
+from tillhouse.session import prepare
 
 PORTION_BYTES = 1 << 21
 PORTION_ROWS = 4096
@@ -23,6 +24,12 @@ def whole_text(column: str | Column) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a few portions at a time, unless the session has a size of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    prepare(spark).conf.set(setting, spark.conf.get(setting, str(4 * PORTION_BYTES)))
+
+
 def unused_name() -> str:
     """A column name that no caller's table has."""
     return f"_{uuid.uuid4().hex}"
@@ -53,12 +60,15 @@ def annotate(
 
     They replace columns of the same names. Only the text goes to Python, and nothing is shuffled.
     """
+    bound_batches(rows.sparkSession)
 
     @F.arrow_udf(from_arrow_schema(fields))
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in portions(texts):
                 yield pa.record_batch(list(compute(texts[part])), schema=fields).to_struct_array()
+        # The worker may now idle beside those of other stages.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that a later filter on a field does not compute everything a second time.
     return with_fields(rows, annotations.asNondeterministic()(whole_text(text)), fields.names)
