@@ -24,6 +24,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every streaming query has a session of its own. With one class loader for all, and room for
+    # their generated classes, a plan's code is compiled once and stays warm from batch to batch.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan to its listeners whenever adaptive execution changes it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
