@@ -33,6 +33,7 @@ RECOVERED = {
     replays.order_wide: layers_sql.ORDER_WIDE,
     replays.payment_wide: layers_sql.PAYMENT_WIDE,
     replays.product_keywords: layers_sql.PRODUCT_KEYWORD_STATS,
+    replays.dimension_layers: replays_sql.ARRIVED_LINES,
     replays.whole_warehouse: replays_sql.CONTROL_TOTALS,
     replays.order_mirror: replays_sql.ORDER_MIRROR,
     replays.line_enrichment: replays_sql.ENRICHED_LINES,
@@ -72,8 +73,8 @@ def interrupted_replays(spark, tmp_path, monkeypatch):
             folder.mkdir(exist_ok=True)
             pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
 
-    def replay(spark, data_dir, *jobs):
-        whole = replays.history_layout(spark, data_dir, jobs)
+    def replay(spark, data_dir, *jobs, **places):
+        whole = replace(replays.history_layout(spark, data_dir, jobs), **places)
         inboxes = {
             name: f"{tmp_path}/{name}.parquet" + "".join(source.partition("#")[1:])
             for name, source in whole.inputs.items()

@@ -38,6 +38,7 @@ STATED = {
     replays.product_keywords: layers_sql.PRODUCT_KEYWORD_STATS,
     replays.traffic_layers: replays_sql.VISITOR_STATS_FROM_RAW,
     replays.trade_layers: replays_sql.PROVINCE_STATS_FROM_RAW,
+    replays.dimension_layers: replays_sql.ARRIVED_LINES,
     replays.whole_warehouse: replays_sql.CONTROL_TOTALS,
     replays.topic_relay: replays_sql.RELAY_TOTALS,
     replays.order_mirror: replays_sql.ORDER_MIRROR,

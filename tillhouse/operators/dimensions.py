@@ -7,7 +7,7 @@ beyond that shuffles it, with adaptive execution splitting the partitions of hot
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,9 @@ class Dimensions:
         return replace(self, **cut)
 
 
+DIMENSION_NAMES = tuple(part.name for part in fields(Dimensions))
+
+
 def ids_needed_by(batch: DataFrame) -> dict[str, DataFrame]:
     """The ids that a cached batch refers to, for each of the two dimensions that grow."""
     return {

@@ -9,6 +9,7 @@ backfilled in batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
@@ -21,9 +22,19 @@ from tillhouse.operators import skus, visits
 from tillhouse.plans import layers
 from tillhouse.session import concurrently, configured
 from tillhouse.sources import files
+from tillhouse.sources.jdbc import Database, default_database
 from tillhouse.sources.stored import REPORT_TIME, load, table_path
 from tillhouse.streaming import layout, warehouse
-from tillhouse.streaming.jobs import changes, days, logs, monitors, revenue, trade, traffic
+from tillhouse.streaming.jobs import (
+    arrivals,
+    changes,
+    days,
+    logs,
+    monitors,
+    revenue,
+    trade,
+    traffic,
+)
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import ANY_DISORDER, Job, Mode, Settings
 
@@ -98,9 +109,14 @@ def history_layout(spark: SparkSession, data_dir: str, jobs: Sequence[Job]) -> L
     return Layout(f"{root}/output", f"{root}/checkpoint", inputs)
 
 
-def replay(spark: SparkSession, data_dir: str, *jobs: Job, settings: Settings = REPLAY) -> Layout:
-    """Run jobs over the stored history, and return the layout that holds their output."""
-    where = history_layout(spark, data_dir, jobs)
+def replay(
+    spark: SparkSession, data_dir: str, *jobs: Job, settings: Settings = REPLAY, **places: object
+) -> Layout:
+    """Run jobs over the stored history, and return the layout that holds their output.
+
+    `places` are further fields of that layout, such as its databases.
+    """
+    where = replace(history_layout(spark, data_dir, jobs), **places)
     cores = spark.sparkContext.defaultParallelism
     batch_bytes = settings.batch_bytes or BATCH_BYTES_PER_CORE * cores
     warehouse.run_jobs(spark, jobs, where, replace(settings, batch_bytes=batch_bytes))
@@ -201,6 +217,21 @@ def trade_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return where.read_summary(spark, layout.PROVINCE_STATS)
 
 
+def dimension_layers(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Joined order lines with the dimension values of their arrival, from the raw changes.
+
+    The dimensions are kept in new tables of the database at the JDBC `url`, or else the session's.
+    """
+    where = replay(
+        spark,
+        data_dir,
+        *warehouse.DIMENSION_LAYERS,
+        dimension_database=Database(url) if url else default_database(spark),
+        dimension_prefix=f"dim_{uuid.uuid4().hex[:8]}_",
+    )
+    return where.topic(arrivals.ARRIVED_LINES).read(spark, arrivals.ARRIVED_LINE)
+
+
 def whole_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily control totals of the four summary tables, reached from the two raw topics."""
     return warehouse.control_totals(spark, replay(spark, data_dir, *warehouse.WAREHOUSE))

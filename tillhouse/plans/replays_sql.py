@@ -61,14 +61,16 @@ _CELLS = rf"""
         SELECT *, [coalesce(data ->> k, '') FOR k IN key_columns] AS key_values,
                unnest(table_columns) AS column_name
         FROM dimension_changes),
-    cells AS (
-        SELECT sink_table, array_to_string(key_values, ',') AS row_key, column_name,
-               arg_max(coalesce(if(json_type(data -> column_name) = 'DOUBLE',
-                                   regexp_replace(data ->> column_name, '\.0$', ''),
-                                   data ->> column_name), ''), seq) AS cell
+    writes AS (
+        SELECT seq, sink_table, array_to_string(key_values, ',') AS row_key, column_name,
+               coalesce(if(json_type(data -> column_name) = 'DOUBLE',
+                           regexp_replace(data ->> column_name, '\.0$', ''),
+                           data ->> column_name), '') AS cell
         FROM written
-        WHERE list_contains(listed, column_name) AND NOT list_contains(key_values, '')
-        GROUP BY 1, 2, 3)"""
+        WHERE list_contains(listed, column_name) AND NOT list_contains(key_values, '')),
+    cells AS (
+        SELECT sink_table, row_key, column_name, arg_max(cell, seq) AS cell
+        FROM writes GROUP BY 1, 2, 3)"""
 
 DIMENSION_CELLS = f"WITH {layers_sql.ROUTED}, {_CELLS} SELECT * FROM cells"
 
@@ -105,6 +107,56 @@ PROVINCE_STATS_FROM_RAW = f"""
     SELECT * FROM province_stats"""
 
 
+def _on_arrival(dimension: str, key: str, column: str) -> str:
+    return f"""(
+        SELECT arg_max(cell, seq) FROM history
+        WHERE sink_table = 'dim_{dimension}' AND column_name = '{column}'
+          AND try_cast(row_key AS BIGINT) = {key} AND seq < greatest(order_seq, line_seq))"""
+
+
+def _id_on_arrival(column: str) -> str:
+    whole = f"regexp_extract({_on_arrival('sku_info', 'sku_id', column)}, '^-?[0-9]+$')"
+    return f"try_cast({whole} AS BIGINT) AS {column}"
+
+
+ARRIVED_LINES = f"""
+    WITH {layers_sql.ROUTED}, {_CELLS},
+    supplied(sink_table, id, column_name, cell) AS (
+        SELECT 'dim_user_info', id, 'gender', gender FROM user_info
+        UNION ALL
+        SELECT 'dim_sku_info', id, unnest(['sku_name', 'price', 'spu_id', 'tm_id', 'category3_id']),
+               unnest([sku_name, price::TEXT, spu_id::TEXT, tm_id::TEXT, category3_id::TEXT])
+        FROM sku_info
+        UNION ALL
+        SELECT if(dim = 'spu', 'dim_spu_info', 'dim_base_' || dim), id,
+               CASE dim WHEN 'spu' THEN 'spu_name' WHEN 'trademark' THEN 'tm_name' ELSE 'name' END,
+               name
+        FROM base_dim),
+    history AS (
+        FROM writes
+        UNION ALL SELECT -1, sink_table, id::TEXT, column_name, coalesce(cell, '') FROM supplied),
+    facts AS (SELECT seq, sink_table, payload::JSON AS data FROM routed WHERE sink_type = 'kafka'),
+    heads AS (
+        SELECT seq, {layers_sql.ORDER_COLUMNS} FROM facts WHERE sink_table = 'dwd_order_info'),
+    lines AS (SELECT seq, {_LINE_COLUMNS} FROM facts WHERE sink_table = 'dwd_order_detail'),
+    pairs AS (
+        SELECT o.seq AS order_seq, l.seq AS line_seq, order_id, user_id, province_id, sku_id,
+               split_total_amount
+        FROM heads o JOIN lines l ON o.id = l.order_id
+        WHERE abs({readable("o.create_time")} - {readable("l.create_time")}) <= 300000),
+    with_skus AS (
+        SELECT *, {_on_arrival("user_info", "user_id", "gender")} AS user_gender,
+               {_on_arrival("base_province", "province_id", "name")} AS province_name,
+               {_on_arrival("sku_info", "sku_id", "sku_name")} AS sku_name,
+               try_cast({_on_arrival("sku_info", "sku_id", "price")} AS DECIMAL(20,2)) order_price,
+               {", ".join(map(_id_on_arrival, ["spu_id", "tm_id", "category3_id"]))}
+        FROM pairs)
+    SELECT *, {_on_arrival("spu_info", "spu_id", "spu_name")} AS spu_name,
+           {_on_arrival("base_trademark", "tm_id", "tm_name")} AS tm_name,
+           {_on_arrival("base_category3", "category3_id", "name")} AS category3_name
+    FROM with_skus"""
+
+
 def _daily_totals(summary: str, table: str, measures: list[str]) -> str:
     sums = ", ".join(money_total(measure) for measure in measures)
     return f"""

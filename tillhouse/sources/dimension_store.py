@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, fields, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from tillhouse import schemas
 from tillhouse.functions import documents
 from tillhouse.operators.changes import latest_by_id
-from tillhouse.operators.dimensions import Dimensions
+from tillhouse.operators.dimensions import DIMENSION_NAMES, Dimensions
 from tillhouse.session import concurrently
 from tillhouse.sources import files
 from tillhouse.sources.tables import KeyedTable
@@ -50,6 +50,10 @@ def _cell(name: str) -> Column:
     return F.coalesce(documents.plain_text(F.try_element_at("data", F.lit(name))), F.lit(""))
 
 
+def _is_listed(name: Column) -> Column:
+    return F.find_in_set(name, F.col("sink_columns")) > 0
+
+
 def _with_data(changes: DataFrame) -> DataFrame:
     return changes.withColumn("data", documents.once(documents.entries(F.parse_json("payload"))))
 
@@ -89,6 +93,23 @@ class DimensionStore:
         concurrently(changes.sparkSession, *upserts)
         return keyed.where(lacks_key).select(changes.columns)
 
+    def writes(self, changes: DataFrame) -> DataFrame:
+        """Add the `cells` that each routed change writes, by column, and the `id` of their row.
+
+        The id is null if it is no number or the change lacks a key value. No row is stored.
+        """
+        cells = F.lit(None).cast("map<string, string>")
+        for definition in self._define(changes):
+            texts = F.array(*map(_cell, definition.columns))
+            row = F.map_from_arrays(F.lit(definition.columns), texts)
+            listed = F.map_filter(row, lambda name, _: _is_listed(name))
+            is_own = F.col("sink_table") == definition.name
+            has_key = ~F.array_contains(definition.key_values(), "")
+            cells = F.when(is_own & has_key, listed).otherwise(cells)
+        row_id = F.when(F.isnotnull("cells"), _cell(DEFAULT_KEY).try_cast("long")).alias("id")
+        written = _with_data(changes).withColumn("cells", cells)
+        return written.select(*changes.columns, "cells", row_id)
+
     def cells(self, spark: SparkSession) -> DataFrame:
         """Every written cell of every table: `sink_table`, `row_key`, `column_name`, `cell`."""
         layout = "sink_table string, row_key string, column_name string, cell string"
@@ -114,12 +135,12 @@ class DimensionStore:
         """
         definitions = self.definitions(spark)
         current = {}
-        for dimension in fields(Dimensions):
-            if definition := definitions.get(f"dim_{dimension.name}"):
-                before = getattr(initial, dimension.name)
-                changed = self._typed(definition, before, (wanted or {}).get(dimension.name))
+        for name in DIMENSION_NAMES:
+            if definition := definitions.get(f"dim_{name}"):
+                before = getattr(initial, name)
+                changed = self._typed(definition, before, (wanted or {}).get(name))
                 kept = before.join(changed, "id", "left_anti")
-                current[dimension.name] = kept.unionByName(latest_by_id(changed).drop("last_seq"))
+                current[name] = kept.unionByName(latest_by_id(changed).drop("last_seq"))
         return replace(initial, **current)
 
     def _folder(self, name: str) -> str:
@@ -139,8 +160,8 @@ class DimensionStore:
 
     def _upsert(self, definition: Definition, changes: DataFrame, batch_id: files.BatchId) -> None:
         def last_written(name: str) -> Column:
-            is_listed = F.find_in_set(F.lit(name), F.col("sink_columns")) > 0
-            return F.max(F.when(is_listed, F.struct("seq", _cell(name).alias("text"))))
+            cell = F.struct("seq", _cell(name).alias("text"))
+            return F.max(F.when(_is_listed(F.lit(name)), cell))
 
         cells = [last_written(name).alias(to) for name, to in definition.stored_names().items()]
         own = changes.where(F.col("sink_table") == definition.name)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,8 +56,13 @@ class Database:
 
     def quoted(self, spark: SparkSession, column: str) -> str:
         """A column's name as Spark writes it when it creates a table."""
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(column)
+        return self._dialect(spark).quoteIdentifier(column)
+
+    def text_type(self, spark: SparkSession) -> str:
+        """The database's type for text of any length."""
+        string = getattr(spark._jvm, "org.apache.spark.sql.types.DataTypes").StringType
+        own = self._dialect(spark).getJDBCType(string)
+        return own.get().databaseTypeDefinition() if own.isDefined() else "TEXT"
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Have the database carry out statements, in one transaction."""
@@ -75,6 +80,20 @@ class Database:
         finally:
             connection.close()
 
+    def _dialect(self, spark: SparkSession):
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+
+def _with_retries(write: Callable[[], None]) -> None:
+    """Repeat a write that fails, as when a task runs again after it has committed its keys."""
+    for attempts_left in reversed(range(WRITE_ATTEMPTS)):
+        try:
+            write()
+            return
+        except Py4JJavaError:
+            if not attempts_left:
+                raise
+
 
 def default_database(spark: SparkSession) -> Database:
     """The database that the session names; in local mode, else a new one inside Spark's JVM."""
@@ -122,6 +141,72 @@ def among_ids(ids: DataFrame) -> str | None:
     return f"ID IN ({', '.join(listed)})" if listed else "1 = 0"
 
 
+@dataclass(frozen=True)
+class TextDimension:
+    """A table of text columns with the primary key `id`. Only a cell never written is null."""
+
+    database: Database
+    name: str
+
+    def read(self, spark: SparkSession, schema: StructType, ids: DataFrame | None) -> DataFrame:
+        """The typed rows. If the `ids` needed are few, the database picks them by its key."""
+        condition = None if ids is None else among_ids(ids)
+        return read_text_dimension(spark, self.database, self.name, schema, condition)
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Create the table if there is none, and insert the rows of new ids, with null as ''."""
+        spark = rows.sparkSession
+        as_text = rows.dropna(subset="id").select([rows[c].cast("string") for c in rows.columns])
+
+        def insert() -> None:
+            self._create(spark, self.name, rows.columns)
+            stored = self.read(spark, as_text.select("id").schema, None)
+            self.database.append(as_text.fillna("").join(stored, "id", "left_anti"), self.name)
+
+        _with_retries(insert)
+
+    def upsert(self, writes: DataFrame) -> None:
+        """Apply `cells`, maps from column to text, to the rows of their `id` in order of `seq`.
+
+        Other cells keep their value. Tasks fill a staging table made for the purpose, and one
+        transaction takes it over, so a second call with the same writes changes nothing.
+        """
+        spark, table = writes.sparkSession, self.name
+        columns = [name for name in self.database.read(spark, table).columns if name != "id"]
+
+        def last_written(name: str) -> Column:
+            text = F.try_element_at("cells", F.lit(name))
+            return F.max_by(text, F.when(text.isNotNull(), F.col("seq"))).alias(name)
+
+        by_id = writes.groupBy(F.col("id").cast("string").alias("id"))
+        rows = by_id.agg(*map(last_written, columns))
+
+        def take_over() -> None:
+            stage, listed = f"{table}_{uuid.uuid4().hex[:8]}", ", ".join(rows.columns)
+            same_row = f"FROM {stage} WHERE {stage}.id = {table}.id"
+            updates = [
+                f"UPDATE {table} SET {name} = (SELECT {name} {same_row}) "
+                f"WHERE id IN (SELECT id FROM {stage} WHERE {name} IS NOT NULL)"
+                for name in columns
+            ]
+            insert = (
+                f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {stage} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.id = s.id)"
+            )
+            self._create(spark, stage, rows.columns)
+            try:
+                self.database.append(rows, stage)
+                self.database.execute(spark, *updates, insert)
+            finally:
+                self.database.execute(spark, f"DROP TABLE {stage}")
+
+        _with_retries(take_over)
+
+    def _create(self, spark: SparkSession, table: str, columns: Sequence[str]) -> None:
+        texts = [f"{name} {self.database.text_type(spark)}" for name in columns if name != "id"]
+        self.database.create_table(spark, table, ", ".join(["id VARCHAR(20) PRIMARY KEY", *texts]))
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """An existing summary table whose primary key, `key`, includes the window start `stt`."""
@@ -140,13 +225,7 @@ class DatabaseTable:
         A repeated batch therefore adds nothing, whatever its id. A task that is run again after
         it has committed breaks the primary key; the next attempt then inserts what is missing.
         """
-        for attempts_left in reversed(range(WRITE_ATTEMPTS)):
-            try:
-                self.database.append(self._missing(without_helpers(rows)), self.name)
-                return
-            except Py4JJavaError:
-                if not attempts_left:
-                    raise
+        _with_retries(lambda: self.database.append(self._missing(without_helpers(rows)), self.name))
 
     def upsert(self, rows: DataFrame) -> None:
         """Put rows, whose keys hold no null, in place of those with the same keys.

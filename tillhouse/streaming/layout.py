@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
-from tillhouse.operators.dimensions import Dimensions, ids_needed_by
+from tillhouse.operators.dimensions import DIMENSION_NAMES, Dimensions, ids_needed_by
 from tillhouse.sources import files, stored
 from tillhouse.sources.dimension_store import DimensionStore
-from tillhouse.sources.jdbc import Database, DatabaseTable, among_ids, read_text_dimension
+from tillhouse.sources.jdbc import Database, DatabaseTable, TextDimension
 from tillhouse.sources.tables import AppendTable, KeyedTable
 from tillhouse.sources.topics import Topic, open_topic
 
@@ -59,7 +59,8 @@ class Layout:
 
     Batches are numbered by the checkpoint and recognised by that number in the output, so the two
     folders belong together: start both anew or neither. `database` gets a copy of the summaries.
-    A `dimension_database` is where the shop keeps the six `dim_` tables, as text, if it does.
+    A `dimension_database` is where the shop keeps the six dimensions, as text, if it does; the
+    names of their tables begin with `dimension_prefix`.
     """
 
     output: str
@@ -67,6 +68,7 @@ class Layout:
     inputs: Mapping[str, str] = field(default_factory=dict)
     database: Database | None = None
     dimension_database: Database | None = None
+    dimension_prefix: str = "dim_"
 
     def path(self, name: str) -> str:
         """The location of the named table."""
@@ -95,23 +97,31 @@ class Layout:
         """The dimension tables written from the change feed."""
         return DimensionStore(self.path(DIMENSIONS))
 
+    def stored_dimensions(self, spark: SparkSession) -> Dimensions:
+        """The dimensions as they were supplied, before any change."""
+        tables = [self.stored(spark, name) for name in ("user_info", "sku_info", "base_dim")]
+        return Dimensions.of(*tables)
+
+    def dimension_table(self, name: str) -> TextDimension:
+        """One of the six tables in the dimension database."""
+        if not self.dimension_database:
+            raise ValueError("This job needs a dimension database")
+        return TextDimension(self.dimension_database, self.dimension_prefix + name)
+
     def dimensions(self, batch: DataFrame) -> Dimensions:
         """The dimensions that a cached batch needs, as they stand now.
 
         They are the database's, or else the stored ones under the feed's changes.
         """
         spark, wanted = batch.sparkSession, ids_needed_by(batch)
-        tables = [self.stored(spark, name) for name in ("user_info", "sku_info", "base_dim")]
-        initial = Dimensions.of(*tables)
+        initial = self.stored_dimensions(spark)
         if not self.dimension_database:
             return self.dimension_store().overlay(spark, initial.cut_to(wanted), wanted)
-
-        def fetch(name: str) -> DataFrame:
-            condition = among_ids(wanted[name]) if name in wanted else None
-            table, schema = f"dim_{name}", getattr(initial, name).schema
-            return read_text_dimension(spark, self.dimension_database, table, schema, condition)
-
-        return Dimensions(*[fetch(part.name) for part in fields(Dimensions)]).cut_to(wanted)
+        fetched = [
+            self.dimension_table(name).read(spark, getattr(initial, name).schema, wanted.get(name))
+            for name in DIMENSION_NAMES
+        ]
+        return Dimensions(*fetched).cut_to(wanted)
 
     def summary(self, name: str) -> AppendTable:
         """The closed windows of one of the four summary tables."""

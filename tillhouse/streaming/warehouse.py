@@ -16,13 +16,23 @@ from tillhouse.operators import visits
 from tillhouse.operators.logs import OK, classified, judge_logs
 from tillhouse.sources.files import materialize
 from tillhouse.streaming import layout
-from tillhouse.streaming.jobs import changes, days, logs, monitors, revenue, trade, traffic
+from tillhouse.streaming.jobs import (
+    arrivals,
+    changes,
+    days,
+    logs,
+    monitors,
+    revenue,
+    trade,
+    traffic,
+)
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import Job, Mode, Settings, await_all
 
 TRAFFIC_LAYERS = (logs.log_split, traffic.daily_visitors, traffic.bounces, traffic.visitor_stats)
 ARCHIVE_LAYERS = (logs.archive_import, *TRAFFIC_LAYERS[:3], monitors.unique_views)
 TRADE_LAYERS = (changes.change_routing, trade.order_wide, trade.province_stats)
+DIMENSION_LAYERS = (changes.change_routing, arrivals.orders_on_arrival)
 WAREHOUSE = (
     *TRAFFIC_LAYERS,
     *TRADE_LAYERS,
@@ -38,6 +48,7 @@ _FURTHER_JOBS = (
     logs.topic_relay,
     changes.order_mirror,
     changes.line_enrichment,
+    arrivals.orders_on_arrival,
     monitors.late_data,
     monitors.unique_views,
     monitors.gap_sessions,
@@ -54,6 +65,7 @@ GROUPS = {
     "warehouse": WAREHOUSE,
     "traffic": TRAFFIC_LAYERS,
     "trade": TRADE_LAYERS,
+    "dimensions": DIMENSION_LAYERS,
     "archive": ARCHIVE_LAYERS,
 }
 
