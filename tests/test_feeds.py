@@ -136,6 +136,18 @@ def test_state_of_a_replay_follows_the_disorder_and_not_the_history(spark, tmp_p
     assert len(json_records(where.topic(layout.BOUNCES).path)) == hours * per_hour
 
 
+def test_a_repeat_in_an_older_file_than_its_original_is_removed(spark, tmp_path):
+    older = [view(200, MIDNIGHT_MS), view(201, MIDNIGHT_MS + 1)]
+    newer = [view(100, MIDNIGHT_MS), view(101, MIDNIGHT_MS + 2)]
+    for n, pages in enumerate([older, newer]):
+        write_rows(path := f"{tmp_path}/page_log.parquet/{n}.parquet", schemas.PAGE_EVENT, pages)
+        os.utime(path, (1_000 + n, 1_000 + n))
+    settings = replace(REPLAY, batch_bytes=os.path.getsize(path))
+    where = replays.replay(spark, str(tmp_path), monitors.unique_views, settings=settings)
+    kept = where.topic(monitors.UNIQUE_VIEWS).read(spark, schemas.PAGE_EVENT)
+    assert values(kept, "seq") == [100, 101, 201]
+
+
 @pytest.mark.parametrize("plan", [replays.whole_warehouse, replays.product_stats])
 def test_measured_disorder_changes_no_result(spark, awkward_dir, monkeypatch, plan):
     monkeypatch.setattr(Run, "batches", 2)

@@ -73,12 +73,13 @@ def late_data(run: Run) -> list[Flow]:
     return [Flow(pages.select("seq", "ts", RECORD).dropna(subset="ts"), write, stateful=False)]
 
 
-@job(reads=[layout.PAGE_LOG], writes=[UNIQUE_VIEWS], disorder="7 days")
+@job(reads=[layout.PAGE_LOG], writes=[UNIQUE_VIEWS], disorder="7 days", in_order=True)
 def unique_views(run: Run) -> list[Flow]:
     """Pass on each page event once, however often the client sent it.
 
     The state holds only each event's identity and lowest position, until the disorder has passed.
-    A batch's view is kept if it is the one at that position.
+    A batch's view is kept if it is the one at that position. What is published cannot be taken
+    back, so an original must not come in a later batch than its repeat.
     """
     views = visits.page_views(checked_pages(run))
     originals = (
