@@ -60,6 +60,39 @@ def test_a_hot_conversation_is_cut_into_parts_that_lose_nothing(spark, as_if_lar
     assert len(parts) > 5 and "".join(parts) == rendered(messages, "a")[0]
 
 
+def test_a_reply_and_its_long_question_reach_both_participants(spark):
+    # These turns are made up for the test.
+    messages = [("system", "Be kind"), ("user", "x" * 1_100_000), ("assistant", "Yes")]
+    turns = spark.createDataFrame([(1, n, *message) for n, message in enumerate(messages)], TURN)
+    found = values(chat.rotate_perspectives(turns), "participant", "part", "text", "mask")
+    assert len(found) == 4
+    assert found == [
+        (participant, part, *rendered(some, participant))
+        for participant in ("assistant", "user")
+        for part, some in enumerate([messages[:2], messages[2:]])
+    ]
+
+
+def test_participants_get_the_parts_in_which_they_are_silent(spark, as_if_large):
+    # These turns are made up for the test.
+    chatter = [("ab"[turn % 2], f"message {turn}") for turn in range(30)]
+    talks = {
+        None: [("system", "rule " * 50), *chatter, ("guest", "Bye")],
+        1: chatter,
+        2: [("system", "rule " * 50)] * 2,
+    }
+    rows = [(talk, n, *message) for talk in talks for n, message in enumerate(talks[talk])]
+    examples = chat.rotate_perspectives(spark.createDataFrame(rows, TURN), part_chars=200)
+    found = values(examples, "conv_id", "participant", "part", "text", "mask")
+    joined = defaultdict(lambda: ("", []))
+    for talk, participant, _, text, mask in found:
+        before, spans = joined[talk, participant]
+        moved = [(len(before) + start, len(before) + end) for start, end in mask]
+        joined[talk, participant] = before + text, spans + moved
+    perspectives = [(None, "a"), (None, "b"), (None, "guest"), (1, "a"), (1, "b"), (2, None)]
+    assert joined == {(talk, who): rendered(talks[talk], who) for talk, who in perspectives}
+
+
 def test_awkward_turns_clashing_columns_and_no_rows(spark):
     long = "x" * 3_000_000
     rows = [

@@ -58,9 +58,10 @@ def rotate_perspectives(
     the participant's texts with their closing markers. `n_masked` is their length. The system
     speaker keeps that role and has no perspective.
 
-    A conversation of more than `part_chars` is cut between turns into parts, each an example for
-    those who speak in it, so no row grows without bound. No turn is cut or dropped: a part in which
-    only the system speaks gives one row with a null participant and an empty mask.
+    A conversation of more than `part_chars` is cut between turns into parts, so no row grows
+    without bound. Each participant gets every part, with an empty mask where they are silent, so
+    their parts join up to the whole dialogue. No turn is cut or dropped: a conversation in which
+    only the system speaks gives one row per part, with a null participant and an empty mask.
 
     A null text is empty, a null speaker `unknown`, and turns with a null conversation form one. A
     null turn number comes last, and equal numbers are ordered by a hash of the message. Rows equal
@@ -82,7 +83,9 @@ def rotate_perspectives(
 
     def in_one_part(short: DataFrame) -> DataFrame:
         whole = short.groupBy("conversation").agg(in_order)
-        return _render(whole.withColumn("part", F.lit(0).cast("long")), template)
+        speakers = F.array_remove(F.array_distinct("messages.speaker"), template.system_speaker)
+        rotated = whole.withColumn("participant", F.explode_outer(speakers))
+        return _render(rotated.withColumn("part", F.lit(0).cast("long")), template)
 
     if long.isEmpty():
         examples = in_one_part(messages)
@@ -90,15 +93,18 @@ def rotate_perspectives(
         to_cut = materialize(messages.join(long, "conversation", "left_semi").distinct())
         placed = Timeline(["conversation"], _ORDER).earlier(to_cut, before=(F.sum, size))
         part = F.floor(or_zero("before") / part_chars).alias("part")
-        cut = _render(placed.groupBy("conversation", part).agg(in_order), template)
+        parts = placed.groupBy("conversation", part).agg(in_order)
+        spoken = to_cut.where(F.col("speaker") != template.system_speaker)
+        participants = spoken.select("conversation", F.col("speaker").alias("participant"))
+        # Stored, so that Spark broadcasts them if they are few, and else splits a hot conversation.
+        participants = materialize(participants.distinct())
+        cut = _render(parts.join(participants, "conversation", "left"), template)
         examples = in_one_part(messages.join(long, "conversation", "left_anti")).union(cut)
     return examples.select(F.col("conversation.id").alias(conversation), *examples.columns[1:])
 
 
-def _render(parts: DataFrame, template: Template) -> DataFrame:
-    """Lay out each part's `messages` for each participant, without a further shuffle."""
-    participants = F.array_remove(F.array_distinct("messages.speaker"), template.system_speaker)
-    rotated = parts.withColumn("participant", F.explode_outer(participants))
+def _render(rotated: DataFrame, template: Template) -> DataFrame:
+    """Lay out each row's `messages` from the perspective of its `participant`."""
     example = ["conversation", "part", "participant"]
     lines = rotated.select(*example, F.posexplode("messages").alias("place", "message"))
     speaker, participant = F.col("message.speaker"), F.col("participant")
