@@ -65,6 +65,12 @@ def test_only_the_article_is_kept(layout):
     assert main_text(head + LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_dense_text_wins_over_a_sparse_element_marked_as_the_article(tag):
+    offer = f"<{tag}><p><b>New</b> <i>offers</i></p></{tag}>"
+    assert main_text(f"{offer}{MENU}<div>{PARAGRAPHS}</div>").split("\n") == BLOCKS[1:]
+
+
 def test_references_white_space_and_inline_markup():
     page = (
         "<article><p> Fish\n\t&amp;&nbsp;chips &lt;b&gt; &#233;&#x1F9FF; &amp;amp; un<i>cut</i> "

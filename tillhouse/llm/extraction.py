@@ -47,18 +47,20 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     own_chars = np.array([max(0, len(line.text) - line.link_chars) for line in lines])
     is_headline = np.array([line.element.tag == "h1" for line in lines], bool)
     eligible = _outside_furniture(lines, elements, own_chars, is_headline)
-    for tag in ("main", "article"):
-        marked = eligible & _covered([x for x in elements if x.tag == tag], len(lines))
-        if _is_story(marked, eligible, own_chars, is_headline):
-            eligible = marked
     own_chars = own_chars * eligible
     if not own_chars.any():
         return ""
     ratios = own_chars / np.array([max(1, line.tags) for line in lines])
     smoothed = smooth(np.log1p(ratios), sigma)
     is_dense = smoothed >= min(cluster_threshold(smoothed), smoothed[own_chars > 0].max())
-    region = _region(lines, elements, own_chars * is_dense, np.flatnonzero(is_headline & eligible))
-    return "\n".join(line.text for line, is_kept in zip(lines, region & eligible) if is_kept)
+    content_chars = own_chars * is_dense
+    headlines = np.flatnonzero(is_headline & eligible)
+    region = eligible & _region(lines, elements, content_chars, headlines)
+    for tag in ("main", "article"):
+        marked = region & _covered([x for x in elements if x.tag == tag], len(lines))
+        if _is_story(marked, region, content_chars, is_headline):
+            region = marked
+    return "\n".join(line.text for line, is_kept in zip(lines, region) if is_kept)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -86,12 +88,12 @@ def _covered(elements: list[Element], size: int) -> np.ndarray:
 
 
 def _is_story(
-    marked: np.ndarray, eligible: np.ndarray, own_chars: np.ndarray, is_headline: np.ndarray
+    marked: np.ndarray, region: np.ndarray, content_chars: np.ndarray, is_headline: np.ndarray
 ) -> bool:
     """Whether lines marked as the article are that, and not teasers beside the headline's text."""
-    chars = own_chars[marked].sum()
-    has_rival = is_headline[eligible].any() and not is_headline[marked].any()
-    return chars > 0 and not (has_rival and 3 * chars < own_chars[eligible].sum())
+    chars = content_chars[marked].sum()
+    has_rival = is_headline[region].any() and not is_headline[marked].any()
+    return chars > 0 and not (has_rival and 3 * chars < content_chars[region].sum())
 
 
 def _outside_furniture(
