@@ -7,7 +7,7 @@ import sentencepiece
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENT, SYLLABLES, documents, prose, with_clashes
 from tests.support import values
-from tillhouse.llm import queries
+from tillhouse.llm import queries, stages
 from tillhouse.sources.files import materialize
 
 
@@ -39,6 +39,14 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert decoded == values(mixed, "doc_id", "text")
 
 
+def test_tokens_come_with_the_bytes_they_stand_for(spark, tmp_path):
+    text = "Tea at the café 🧿 today"
+    (row,) = stages.tokenize(spark, documents(spark, [text]), str(tmp_path)).collect()
+    covered = [text.encode()[start:end] for start, end in zip(row.starts, row.ends, strict=True)]
+    assert len(covered) == len(row.ids) == row.n_tokens
+    assert b"".join(covered) == text.encode()
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn each document into its token ids."""
+    """Turn each document into its token `ids`, with their `starts` and `ends` in its UTF-8."""
     encoded = pieces.encode(docs, piece_model())
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "ids")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "ids", "starts", "ends")
