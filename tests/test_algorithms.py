@@ -157,6 +157,15 @@ def test_components_join_long_chains_and_stars(spark, task_edges):
     assert sorted(members.values()) == [[-6, -5], list(range(401)), list(range(1_000, 1_300))]
 
 
+@pytest.mark.parametrize("groups", [[], [[1, 2, 3, 4, 5], [8, 9]]])
+def test_components_are_found_without_gathering_the_graph_in_one_task(spark, groups):
+    pairs = [(7, 7), *[pair for group in groups for pair in zip(group, group[1:])]]
+    labels = graphs.connected_components(spark.createDataFrame(pairs, "source long, target long"))
+    members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    assert values(members, "nodes") == groups
+    assert "MapInArrow" not in labels._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pagerank_equals_power_iteration(spark, dice):
     size = 30
     targets = [dice.choice([0, dice.randrange(25)]) for _ in range(150)]

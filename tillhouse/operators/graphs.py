@@ -43,19 +43,19 @@ def lowest_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> np.
     return roots
 
 
-def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 0) -> DataFrame:
     """Each `node` of an edge between two nodes, with one node of its `component` as the label.
 
     Every node is merged into the neighbour with the lowest hash, with a new hash each time. That
     shrinks even a long chain by a constant factor per iteration (Bögeholz, Brand and Todor, 2020).
-    One task finishes the graph once it has shrunk to `task_edges` edges.
+    This goes on until no edge is left, unless the caller lets one task finish `task_edges` edges.
     """
     merges = []
     for seed in count():
         ends = F.least("source", "target"), F.greatest("source", "target")
         proper = edges.where(F.col("source") != F.col("target"))
         edges = materialize(proper.select(*ends).toDF("source", "target").distinct())
-        if edges.count() <= task_edges:
+        if (remaining := edges.count()) <= task_edges:
             break
         choices = both_ways(edges).select(
             "source", F.explode(F.array("source", "target")).alias("choice")
@@ -68,7 +68,10 @@ def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataF
             .join(merged.toDF("target", "new_target"), "target")
             .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
         )
-    labels = edges.coalesce(1).mapInArrow(_label_nodes, edges.schema).toDF("node", "component")
+    if remaining:
+        labels = edges.coalesce(1).mapInArrow(_label_nodes, edges.schema).toDF("node", "component")
+    else:
+        labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         followed = merged.join(labels.toDF("component", "final"), "component", "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
