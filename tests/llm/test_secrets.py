@@ -38,7 +38,7 @@ PATTERNS = st.recursive(ATOMS, lambda part: st.builds(str.format, FORMS, part, p
 def test_sample_corpus_equals_a_full_scan(spark, sample_dir):
     def scanned(doc_id, text):
         spans = sorted(
-            (found.start(group), rank, kind, found.end(group))
+            (found.start(), rank, kind, found.end())
             for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
             for found in re.finditer(pattern, text)
             if len(found[group]) >= least
@@ -53,6 +53,15 @@ def test_sample_corpus_equals_a_full_scan(spark, sample_dir):
     assert values(queries.document_secrets(spark, sample_dir).drop("spans")) == expected
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    texts = [f"🧿 Token = '{HEX}'", "password = elevenchars", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_secrets(spark, str(tmp_path))
+    spans = ["assign:2:27,hex:11:27", "", ""]
+    assert column(found, "spans") == spans
+    assert column(found, "base_sha256") == [hashlib.sha256(x.encode()).hexdigest() for x in spans]
+
+
 def test_queries_derived_from_patterns():
     assert trigram_query("AKIA[A-Z0-9]+") == AllOf(frozenset({b"aki", b"kia"}))
     assert trigram_query("ab[cd]") == AnyOf(frozenset({b"abc", b"abd"}))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,20 +27,21 @@ class Rule:
     """A kind of secret: the `group` of each leftmost non-overlapping match of `pattern`.
 
     Patterns are Python's, in ASCII mode. A match whose group has fewer than `min_chars` is
-    dropped, but still uses up its text.
+    dropped, but still uses up its text. With `whole_match`, the span is that of the match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
         """The secrets of this kind in a text."""
         for found in re.finditer(self.pattern, text, re.ASCII):
             start, end = found.span(self.group)
             if end - start >= self.min_chars:
-                yield self.kind, start, end
+                yield self.kind, *found.span(0 if self.whole_match else self.group)
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
@@ -71,6 +72,9 @@ RULES = (
     ),
 )
 
+# For reports, which locate a whole assignment; redaction leaves its name readable.
+REPORT_RULES = tuple(replace(rule, whole_match=rule in BASE_RULES) for rule in RULES)
+
 
 def scan(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """Add or replace `secrets`: the `kind`, `start` and exclusive `end` of each, in code points.
