@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions import times
 from tillhouse.functions.numbers import money_total, numeric_id, total
 from tillhouse.operators.dimensions import Dimensions, with_product
 from tillhouse.operators.orders import with_time
 from tillhouse.operators.windows import labelled, per_window
 
 WINDOW_MS = 5_000
+PORTION_ROWS = 400_000
 
 # The page that shows one SKU, the display item that is one, and the four- and five-star reviews.
 DETAIL_PAGE = "good_detail"
@@ -113,6 +115,17 @@ def stacked(*measures: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.union(b), measures)
 
 
+def in_portions(measures: DataFrame) -> DataFrame:
+    """Deal a table of measures out by five seconds and SKU, about `PORTION_ROWS` to a task.
+
+    So short a window has nearly as many sums as events. Summing before the shuffle would save
+    little, and fill each task's memory with its whole input. Runs a job to count the rows.
+    """
+    cores = measures.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, measures.count() // PORTION_ROWS + 1)
+    return measures.repartition(tasks, times.floor_to(F.col("ts"), WINDOW_MS), "sku_id")
+
+
 def product_orders(measures: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
     """Sum measures per window, SKU, kind and order; events without an order share the null order.
 

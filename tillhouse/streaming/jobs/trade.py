@@ -14,7 +14,7 @@ from tillhouse.operators import keywords, orders, products
 from tillhouse.operators.windows import window_end
 from tillhouse.sources.tables import cached
 from tillhouse.sources.topics import RECORD, record_text
-from tillhouse.streaming import layout
+from tillhouse.streaming import layout, ordering
 from tillhouse.streaming.runtime import Flow, Run, job
 
 _ACTION_TOPICS = {
@@ -85,11 +85,16 @@ def product_stats(run: Run) -> list[Flow]:
     With `wait_for_all` each has its own, so that a topic that lags loses no row.
     """
     amount = run.settings.amount
+    of_line = "order_id", "sku_id", amount
+    pages = run.records(layout.PAGE_LOG, schemas.PAGE_EVENT, "ts", "page")
+    displays = run.records(layout.DISPLAY_LOG, schemas.DISPLAY_EVENT, "ts", "item", "item_type")
+    ordered = run.records(layout.ORDER_WIDE, schemas.ORDER_WIDE, "create_time", "sku_num", *of_line)
+    paid = run.records(layout.PAYMENT_WIDE, schemas.PAYMENT_WIDE, "payment_create_time", *of_line)
     inputs = [
-        products.click_measures(run.records(layout.PAGE_LOG, schemas.PAGE_EVENT)),
-        products.display_measures(run.records(layout.DISPLAY_LOG, schemas.DISPLAY_EVENT)),
-        products.order_measures(run.records(layout.ORDER_WIDE, schemas.ORDER_WIDE), amount),
-        products.payment_measures(run.records(layout.PAYMENT_WIDE, schemas.PAYMENT_WIDE), amount),
+        products.click_measures(pages),
+        products.display_measures(displays),
+        products.order_measures(ordered, amount),
+        products.payment_measures(paid, amount),
     ]
     for name, topic in _ACTION_TOPICS.items():
         actions = run.records(topic, schemas.SKU_ACTION).withColumn("topic", F.lit(name))
@@ -99,13 +104,13 @@ def product_stats(run: Run) -> list[Flow]:
         measures = products.stacked(*map(watermarked, inputs))
     else:
         measures = watermarked(products.stacked(*inputs))
-    per_order = products.product_orders(measures)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stats = products.product_stats(batch, run.layout.dimensions(batch))
+        per_order = products.product_orders(products.in_portions(batch))
+        stats = products.product_stats(per_order, run.layout.dimensions(batch))
         run.write_summary(layout.PRODUCT_STATS, stats, batch_id, layout.PRODUCT_STATS_TOPIC)
 
-    return [Flow(per_order, write)]
+    return [Flow(ordering.held_in_parcels(measures, products.WINDOW_MS), write)]
 
 
 @job(reads=[layout.ORDER_WIDE], writes=[layout.PROVINCE_STATS], disorder="5 seconds")

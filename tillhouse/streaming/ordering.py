@@ -7,12 +7,19 @@ the table operators then run on each batch of closed windows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.windows import EVENT_TIME, day_end, duration, expiry, window_start
 
 SIGHTING = "is_sighting"
+PARCEL_ROWS = 4_096
+# Windows that share a counter only get smaller parcels.
+_PARCEL_COUNTERS = 1 << 20
 
 
 def held_until_closed(events: DataFrame, window_ms: int, lookahead_ms: int = 0) -> DataFrame:
@@ -26,6 +33,31 @@ def held_until_closed(events: DataFrame, window_ms: int, lookahead_ms: int = 0)
     return events.groupBy(window, "seq").agg(content).select("seq", "content.*", window_start())
 
 
+def held_in_parcels(events: DataFrame, window_ms: int, parcel_rows: int = PARCEL_ROWS) -> DataFrame:
+    """Release narrow watermarked events, unchanged, once the watermark has passed their window.
+
+    The state store's cost is per row, so each task packs its events of a window into parcels. One
+    micro-batch gives a parcel at most `parcel_rows` events and one Arrow batch more.
+    """
+
+    @F.arrow_udf("long")
+    def parcel_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packed = np.zeros(_PARCEL_COUNTERS, np.int64)
+        for moments in batches:
+            counters = moments.to_numpy() // window_ms % _PARCEL_COUNTERS
+            yield pa.array(packed[counters] // parcel_rows)
+            np.add.at(packed, counters, 1)
+
+    number = parcel_numbers.asNondeterministic()(F.unix_millis(EVENT_TIME))
+    content = F.collect_list(F.struct(*events.drop(EVENT_TIME).columns)).alias("content")
+    return (
+        events.withColumns({"task": F.spark_partition_id(), "parcel": number})
+        .groupBy(F.window(EVENT_TIME, duration(window_ms)), "task", "parcel")
+        .agg(content)
+        .select(F.inline("content"))
+    )
+
+
 def with_first_sightings(
     released: DataFrame, events: DataFrame, window_ms: int, daily: bool = False
 ) -> DataFrame:

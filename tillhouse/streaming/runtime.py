@@ -24,8 +24,8 @@ from tillhouse.operators.products import LINE_AMOUNT
 from tillhouse.operators.windows import EVENT_TIME, duration, stream_time, within_reach
 from tillhouse.session import concurrently, configured, prepare
 from tillhouse.sources import files
-from tillhouse.sources.tables import cached, fan_out
-from tillhouse.sources.topics import RECORD, FolderTopic, record_text
+from tillhouse.sources.tables import cached
+from tillhouse.sources.topics import RECORD, FolderTopic, StoredTopic, record_text
 from tillhouse.streaming import backlog
 from tillhouse.streaming.layout import Layout
 
@@ -198,9 +198,15 @@ class Run:
         limit = self._limit(topic, schemas.RAW_MESSAGE)
         return self.layout.topic(topic).stream_messages(self.spark, limit)
 
-    def records(self, topic: str, schema: StructType) -> DataFrame:
-        """Stream a topic's typed records."""
-        return self.layout.topic(topic).stream(self.spark, schema, self._limit(topic, schema))
+    def records(self, topic: str, schema: StructType, *needed: str) -> DataFrame:
+        """Stream a topic's typed records. If fields are named as `needed`, no others are parsed.
+
+        `record` is whole either way.
+        """
+        source = self.layout.topic(topic)
+        if needed and not isinstance(source, StoredTopic):
+            schema = StructType([field for field in schema if field.name in needed])
+        return source.stream(self.spark, schema, self._limit(topic, schema))
 
     def table(self, topic: str, schema: StructType) -> DataFrame:
         """Stream a topic's typed records, also as a view of that name for SQL to query."""
@@ -260,12 +266,15 @@ class Run:
         return self.layout.topic(topic).publish
 
     def write_summary(self, name: str, rows: DataFrame, batch_id: int, *topics: str) -> None:
-        """Send closed windows to a summary's tables and to any topics."""
-        tables = [self.layout.summary(name), self.layout.database_table(name)]
-        writers = [table.append for table in tables if table]
-        writers += [self.publisher(topic) for topic in topics]
-        echo = [lambda shown: shown.show(truncate=False)] if self.settings.echo else []
-        fan_out(rows, *[partial(write, batch_id=batch_id) for write in writers], *echo)
+        """Store closed windows in a summary, then copy them to any database and topics."""
+        summary, copy = self.layout.summary(name), self.layout.database_table(name)
+        summary.append(rows, batch_id)
+        writers = [self.publisher(topic) for topic in topics] + ([copy.append] if copy else [])
+        if self.settings.echo:
+            writers.append(lambda shown, _: shown.show(truncate=False))
+        if writers:
+            stored = summary.read(rows.sparkSession, batch_id)
+            concurrently(rows.sparkSession, *[partial(x, stored, batch_id) for x in writers])
 
     def mark_end_of_input(self) -> None:
         """Declare that no rows will follow those that the inputs hold now.
