@@ -116,7 +116,7 @@ def replay(
 
     `places` are further fields of that layout, such as its databases.
     """
-    where = replace(history_layout(spark, data_dir, jobs), **places)
+    where = replace(history_layout(spark, data_dir, jobs), compress_topics=True, **places)
     cores = spark.sparkContext.defaultParallelism
     batch_bytes = settings.batch_bytes or BATCH_BYTES_PER_CORE * cores
     warehouse.run_jobs(spark, jobs, where, replace(settings, batch_bytes=batch_bytes))

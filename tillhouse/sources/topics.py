@@ -27,6 +27,12 @@ from tillhouse.sources.lines import placed
 RECORD = "record"
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# A gzip file is read by one task, so none may grow large.
+_GZIP_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "100000",
+}
 
 
 def as_records(rows: DataFrame) -> DataFrame:
@@ -97,10 +103,12 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A folder with one subfolder per batch: JSON lines for records, Parquet for raw messages.
 
-    One job writes it. A batch appears whole and only once, however often it is written.
+    One job writes it. A batch appears whole and only once, however often it is written. Records
+    are written with gzip if the topic is `compressed`; readers take both forms.
     """
 
     path: str
+    compressed: bool = field(default=False, kw_only=True)
 
     def waiting_bytes(self, spark):
         return files.size(spark, self.path)
@@ -131,8 +139,9 @@ class FolderTopic(Topic):
         files.create_once(messages.sparkSession, self._batch(batch_id), envelopes.write.parquet)
 
     def publish(self, rows, batch_id):
-        lines = rows.select(record_text(rows))
-        files.create_once(rows.sparkSession, self._batch(batch_id), lines.write.text)
+        options = _GZIP_OPTIONS if self.compressed else {}
+        writer = rows.select(record_text(rows)).write.options(**options)
+        files.create_once(rows.sparkSession, self._batch(batch_id), writer.text)
 
     def read_messages(self, spark: SparkSession) -> DataFrame:
         """All raw messages so far, as a table."""
@@ -250,7 +259,7 @@ class KafkaTopic(Topic):
         rows.select(text.alias("value")).write.save(format="kafka", **self.write_options())
 
 
-def open_topic(location: str) -> Topic:
+def open_topic(location: str, compressed: bool = False) -> Topic:
     """The topic at `kafka://servers/name?option=value`, `table.parquet[#part]` or a folder."""
     if location.startswith("kafka://"):
         parts = urlsplit(location)
@@ -258,4 +267,4 @@ def open_topic(location: str) -> Topic:
     path, _, part = location.rstrip("/").partition("#")
     if path.endswith(".parquet"):
         return StoredTopic(path, part or None)
-    return FolderTopic(location.rstrip("/"))
+    return FolderTopic(location.rstrip("/"), compressed=compressed)

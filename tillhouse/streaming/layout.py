@@ -60,7 +60,8 @@ class Layout:
     Batches are numbered by the checkpoint and recognised by that number in the output, so the two
     folders belong together: start both anew or neither. `database` gets a copy of the summaries.
     A `dimension_database` is where the shop keeps the six dimensions, as text, if it does; the
-    names of their tables begin with `dimension_prefix`.
+    names of their tables begin with `dimension_prefix`. With `compress_topics`, the records of
+    folder topics are written with gzip.
     """
 
     output: str
@@ -69,6 +70,7 @@ class Layout:
     database: Database | None = None
     dimension_database: Database | None = None
     dimension_prefix: str = "dim_"
+    compress_topics: bool = False
 
     def path(self, name: str) -> str:
         """The location of the named table."""
@@ -77,7 +79,7 @@ class Layout:
     def topic(self, name: str) -> Topic:
         """The named topic. Rules name topics freely, so they are kept apart from the tables."""
         own = f"{self.output}/topics/{files.folder_name(name)}"
-        return open_topic(self.inputs.get(name, own))
+        return open_topic(self.inputs.get(name, own), self.compress_topics)
 
     def stored(self, spark: SparkSession, name: str) -> DataFrame:
         """The present content of a table kept by someone else; empty if it was never supplied."""
