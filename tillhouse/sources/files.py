@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -172,3 +173,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = fresh_folder(spark, "interim")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block; the folder made for it is then removed.
+
+    Tasks that read a cache take whole partitions with all their columns, and report the metrics of
+    every operator that led to it. Those that read this table do neither.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "staged")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        system, made = _locate(spark, path)
+        system.delete(made, True)

@@ -90,7 +90,8 @@ def unique_views(run: Run) -> list[Flow]:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        positions = batch.select(F.col("original_seq").alias("seq"))
+        # There is one for every event, though the column's size would let Spark broadcast it.
+        positions = batch.select(F.col("original_seq").alias("seq")).hint("merge")
         # Repeats are few as a rule, and then the events themselves need not be shuffled.
         with measured(batch.select("seq").dropna().join(positions, "seq", "left_anti")) as repeats:
             kept = batch.dropna(subset="seq").join(repeats, "seq", "left_anti")

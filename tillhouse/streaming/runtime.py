@@ -7,6 +7,7 @@ import math
 import threading
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from enum import StrEnum
@@ -24,7 +25,7 @@ from tillhouse.operators.products import LINE_AMOUNT
 from tillhouse.operators.windows import EVENT_TIME, duration, stream_time, within_reach
 from tillhouse.session import concurrently, configured, prepare
 from tillhouse.sources import files
-from tillhouse.sources.tables import cached
+from tillhouse.sources.tables import measured
 from tillhouse.sources.topics import RECORD, FolderTopic, StoredTopic, record_text
 from tillhouse.streaming import backlog
 from tillhouse.streaming.layout import Layout
@@ -140,6 +141,7 @@ class Flow:
     output_mode: str = "append"
     stateful: bool = True
     sift: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch
+    keep: Callable[[DataFrame], AbstractContextManager[DataFrame]] = measured
 
     def writer(self) -> DataStreamWriter:
         """The query, ready to be given a checkpoint and a trigger."""
@@ -147,9 +149,9 @@ class Flow:
         return self.rows.writeStream.outputMode(self.output_mode).foreachBatch(write)
 
     def _write_stateful(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting commits the state of every partition once, even if the writer skips the batch.
-        with cached(self.sift(batch, batch_id)) as batch:
-            if batch.count():
+        # Keeping it commits the state of every partition once, even if the writer skips the batch.
+        with self.keep(self.sift(batch, batch_id)) as batch:
+            if not batch.isEmpty():
                 with configured(batch.sparkSession, _BATCH_SETTINGS):
                     self.write(batch, batch_id)
 
@@ -289,11 +291,15 @@ class Run:
         self._check_fixed_settings()
         live = self.settings.mode is Mode.LIVE
         trigger = {"processingTime": self.settings.interval} if live else {"availableNow": True}
+        flows = map(self._with_quarantine, self.job.flows(self))
+        if not live:
+            # The batches of a backlog are too large for the cache.
+            flows = [replace(x, keep=files.staged) if isinstance(x, Flow) else x for x in flows]
         writers = [
             flow.writer()
             .option("checkpointLocation", f"{self.checkpoint}/{flow.name}")
             .trigger(**trigger)
-            for flow in map(self._with_quarantine, self.job.flows(self))
+            for flow in flows
         ]
         # A query copies the session's settings as it starts, so they need only hold until then.
         with _starting, configured(self.spark, self._query_settings()):
