@@ -21,10 +21,14 @@ MEASURES = ("uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum")
 DEVICE_TIMELINE = Timeline(keys=["mid"], order=["ts", "seq"])
 
 
+def is_entry() -> Column:
+    """Whether a page event follows no other page."""
+    return F.coalesce("page.last_page_id", F.lit("")) == ""
+
+
 def flatten(pages: DataFrame) -> DataFrame:
     """Lift the `common` and `page` fields to columns, and mark entries: pages that follow none."""
-    is_entry = F.coalesce("page.last_page_id", F.lit("")) == ""
-    flat = pages.select("*", "common.*", "page.*", is_entry.alias("is_entry"))
+    flat = pages.select("*", "common.*", "page.*", is_entry().alias("is_entry"))
     return flat.drop("common", "page")
 
 

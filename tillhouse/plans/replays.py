@@ -67,15 +67,21 @@ _HISTORY = {
 Plan = Callable[[SparkSession, str], DataFrame]
 
 
-def _whole_events(picked: Plan, spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "page_log").join(picked(spark, data_dir), "seq", "left_semi")
+def _whole_events(
+    picked: Plan, spark: SparkSession, data_dir: str, only_entries: bool = False
+) -> DataFrame:
+    """The page events at the picked positions, which are hashed so that no event is sorted."""
+    pages = load(spark, data_dir, "page_log")
+    candidates = pages.where(visits.is_entry()) if only_entries else pages
+    positions = picked(spark, data_dir).select("seq").hint("shuffle_hash")
+    return candidates.join(positions, "seq", "left_semi")
 
 
 # For each job, the derived topics that it reads, with no more in them than it needs.
 _BACKFILLS: dict[str, dict[str, Plan]] = {
     traffic.visitor_stats.name: {
         layout.DAILY_VISITORS: partial(_whole_events, layers.daily_visitors),
-        layout.BOUNCES: partial(_whole_events, layers.bounces),
+        layout.BOUNCES: partial(_whole_events, layers.bounces, only_entries=True),
     },
     trade.product_keywords.name: {layout.PRODUCT_STATS_TOPIC: layers.active_products},
     trade.product_stats.name: {
