@@ -25,6 +25,14 @@ def check(spark):
     return assert_maps
 
 
+def test_list_elements_are_parsed_once_for_all_their_fields(spark, capsys):
+    texts = spark.createDataFrame([('{"displays":[{"item":7,"order":"2"}]}',)], "record string")
+    typed = documents.with_fields(texts, "record", schemas.PAGE_EVENT)
+    typed.explain()
+    assert capsys.readouterr().out.count("from_json(") == 2
+    assert typed.first().displays == [(None, "7", None, 2, None)]
+
+
 def test_only_real_and_exactly_written_times_are_readable(check):
     unreadable = [
         *("", "2023-02-29 00:00:00", "2024-02-29 24:00:00", "2024-02-29 23:59:60", None),

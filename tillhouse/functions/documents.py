@@ -151,7 +151,9 @@ def _converted(sent: Column, kind: DataType) -> Column:
         return sent
     if isinstance(kind, ArrayType):
         inner = kind.elementType
-        return F.transform(sent, lambda item: _converted(F.from_json(item, _as_sent(inner)), inner))
+        # In one step, Spark would parse each element anew for every use of one of its fields.
+        parsed = F.transform(sent, lambda item: F.from_json(item, _as_sent(inner)))
+        return F.transform(parsed, lambda item: _converted(item, inner))
     if isinstance(kind, StructType):
         return F.struct(*_converted_fields(sent, kind))
     return _whole_number(sent).try_cast(kind)

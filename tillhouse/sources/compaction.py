@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.functions import times
+from tillhouse.functions import documents, times
 from tillhouse.session import configured
 from tillhouse.sources import files
 from tillhouse.sources.journal import Journal
@@ -40,16 +40,18 @@ class CompactedTopic:
         latest = Journal(self.history).latest(spark)
         if not (batches := self._open_batches(spark, latest)):
             return
-        added = files.materialize(self._read_batches(spark, batches))
+        # The typed fields repeat the record, so it travels alone and is typed where it is stored.
+        added = self._read_batches(spark, batches).select(RECORD, "dt")
         days = [day for (day,) in added.select("dt").distinct().collect()]
         is_touched = F.col("dt").isin(days) | (F.isnull("dt") & F.lit(None in days))
-        rows = self.table.read(spark, latest).where(is_touched).unionByName(added)
+        rows = self.table.read(spark, latest).where(is_touched).select(RECORD, "dt").union(added)
         sizing = {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
-            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+            # A task gets few days, and writes them side by side instead of sorting its rows.
+            "spark.sql.maxConcurrentOutputFileWriters": "16",
         }
         with configured(spark, sizing):
-            self.table.replace(rows, merged_through=batches[-1])
+            self.table.replace(rows, expand=self._typed, merged_through=batches[-1])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every row written to the topic so far."""
@@ -67,6 +69,9 @@ class CompactedTopic:
         last = entry.get("merged_through", "")
         return [name for name in files.children(spark, self.topic) if name > last]
 
+    def _typed(self, records: DataFrame) -> DataFrame:
+        return documents.with_fields(records, RECORD, self.schema)
+
     def _read_batches(self, spark: SparkSession, batches: list[str]) -> DataFrame:
         lines = spark.read.schema("value string").text([f"{self.topic}/{name}" for name in batches])
         return decode(lines, self.schema).withColumn("dt", times.day_of(F.col("ts")))

@@ -78,16 +78,21 @@ class DayTable:
     day_columns: Sequence[str] = ("dt",)
 
     def replace(
-        self, rows: DataFrame, cleared: tuple[date, date] | None = None, **facts: object
+        self,
+        rows: DataFrame,
+        cleared: tuple[date, date] | None = None,
+        expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **facts: object,
     ) -> None:
         """Replace the days that occur in `rows`, and empty the others in the range `cleared`.
 
+        `expand` adds columns that follow from the others, after the rows have been shuffled.
         `facts` are noted in the same journal entry, and so take effect together with the rows.
         """
         spark, journal = rows.sparkSession, Journal(self.path)
         latest = journal.latest(spark)
         run = f"run={latest['number'] + 1:06d}-{uuid.uuid4().hex[:8]}"
-        balanced = rows.to(self.schema).hint("rebalance", *self.day_columns)
+        balanced = expand(rows.hint("rebalance", *self.day_columns)).to(self.schema)
         balanced.write.partitionBy(*self.day_columns).parquet(f"{self.path}/{run}")
         days = latest.get("days", {})
         if cleared:
