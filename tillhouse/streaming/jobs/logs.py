@@ -13,8 +13,9 @@ from tillhouse.functions.numbers import total
 from tillhouse.operators import logs, visits
 from tillhouse.operators.windows import window_end
 from tillhouse.schemas import DATE, LONG, record
+from tillhouse.session import concurrently
 from tillhouse.sources import files, lines
-from tillhouse.sources.tables import KeyedTable, cached, fan_out, measured
+from tillhouse.sources.tables import KeyedTable, cached, measured
 from tillhouse.streaming import layout, ordering
 from tillhouse.streaming.layout import Layout
 from tillhouse.streaming.runtime import Flow, Run, TextFlow, job
@@ -147,7 +148,8 @@ def log_split(run: Run) -> list[Flow]:
     def write(batch: DataFrame, batch_id: int) -> None:
         with measured(ordering.first_events(batch, ["mid"], "seq")) as firsts:
             flagged = visits.flag_new_visitors(batch.where(~F.col(ordering.SIGHTING)), firsts)
-            fan_out(flagged, *[partial(publish, topic, batch_id) for topic in SPLIT])
+            publishers = [partial(publish, topic, batch_id, flagged) for topic in SPLIT]
+            concurrently(batch.sparkSession, *publishers)
 
     return [Flow(ordering.with_first_sightings(released, events, hold_ms), write)]
 
