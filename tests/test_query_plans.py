@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from tillhouse.cli import plans_in
+from tillhouse.operators import products
 from tillhouse.plans import layers, loads
 from tillhouse.reports import audits, buyers, journeys, sales, search, sketches, traffic
 from tillhouse.session import configured
@@ -59,6 +60,14 @@ def test_product_statistics_scan_the_actions_once_and_join_no_order_again(explai
     assert plan.count("sku_action.parquet") == 1 and "order_info.parquet" not in plan
 
 
+def test_product_measures_are_summed_in_bounded_portions(spark, small_dir, explain, monkeypatch):
+    monkeypatch.setattr(products, "PORTION_ROWS", 20)
+    events = layers.product_measures(lambda name: layers.load(spark, small_dir, name)).count()
+    portioning = f", {events // 20 + 1}), REPARTITION_BY_NUM"
+    after, before = explain(layers.product_stats).split(portioning)
+    assert "partial_sum" in after and "partial_sum" not in before
+
+
 def test_visitor_statistics_do_not_go_back_to_the_page_log(explain):
     assert "page_log.parquet" not in explain(layers.visitor_stats)
 

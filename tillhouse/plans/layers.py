@@ -204,7 +204,8 @@ def product_stats(
     spark: SparkSession, data_dir: str, amount: str = products.LINE_AMOUNT
 ) -> DataFrame:
     """Thirteen measures per SKU and five seconds, with product, brand and category."""
-    per_order = products.product_orders(product_measures(partial(load, spark, data_dir), amount))
+    measures = product_measures(partial(load, spark, data_dir), amount)
+    per_order = products.product_orders(products.in_portions(measures))
     return products.product_stats(per_order, dimensions(spark, data_dir))
 
 
@@ -216,7 +217,7 @@ def active_products(spark: SparkSession, data_dir: str) -> DataFrame:
         products.order_measures(joined_lines(spark, data_dir)),
         products.action_measures(carts),
     )
-    per_order = products.product_orders(measures)
+    per_order = products.product_orders(products.in_portions(measures))
     totals = labelled(products.product_totals(per_order), products.WINDOW_MS)
     named = lookup(totals, "sku_id", load(spark, data_dir, "sku_info"), "sku_name")
     return named.select("stt", "edt", "sku_name", *keywords.PRODUCT_SOURCES.values())
