@@ -27,7 +27,8 @@ VISITS = "visits"
 TRENDING_SKUS = "trending_skus"
 HOT_SKUS = "hot_skus"
 
-EVENT_IDENTITY = ["mid", "ts", "page_id", "last_page_id", "item", "during_time"]
+_PAGE_IDENTITY = ["page_id", "last_page_id", "item", "during_time"]
+EVENT_IDENTITY = ["mid", "ts", *_PAGE_IDENTITY]
 VISIT_GAP_MS = 30 * times.MINUTE_MS
 TREND_WINDOW_MS = times.HOUR_MS
 TREND_SLIDE_MS = 10 * times.MINUTE_MS
@@ -81,7 +82,7 @@ def unique_views(run: Run) -> list[Flow]:
     A batch's view is kept if it is the one at that position. What is published cannot be taken
     back, so an original must not come in a later batch than its repeat.
     """
-    views = visits.page_views(checked_pages(run))
+    views = visits.page_views(checked_pages(run, *_PAGE_IDENTITY))
     originals = (
         run.watermarked(views.select("seq", *EVENT_IDENTITY, RECORD))
         .groupBy(EVENT_TIME, *EVENT_IDENTITY)
